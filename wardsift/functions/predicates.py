@@ -62,11 +62,6 @@ def after_day(column: str, day: date) -> Column:
     return _false_if_null(F.col(column).cast("date") > day)
 
 
-def names_that_hold(conditions: Mapping[str, Column]) -> Column:
-    """An array of the names of those conditions that are true for the row."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
-
-
 def _named(tests: Mapping[str, Test], name: str) -> Test:
     if name not in tests:
         raise ValueError(f"unknown filter {name!r}")

@@ -1 +1 @@
-"""Declarations of source tables, cohort criteria and mart entities. Nothing here needs a session."""
+"""Declarations of source tables, cohort criteria and mart entities."""

@@ -92,7 +92,9 @@ def criteria_flags(
         own = {each.name: F.expr(each.where) for each in criteria if each.table == table}
         marked = [met.alias(f"by_{name}") for name, met in own.items()]
         if time := (dated_by or {}).get(table):
-            marked += [F.when(met, F.col(time)).alias(f"{name}_met_at") for name, met in own.items()]
+            marked += [
+                F.when(met, F.col(time)).alias(f"{name}_met_at") for name, met in own.items()
+            ]
         matching = read(table).where(reduce(operator.or_, own.values()))
         marks.append(matching.select("patient_id", *marked))
 

@@ -62,7 +62,8 @@ def repeat_stays(stay_versions: DataFrame, mart: Mart) -> DataFrame:
     repeats = over_earlier_rows(stays, ["patient_id"], "second", earlier).dropna(subset="earlier")
 
     decided = mart.table(REGISTER).read_sized().reduced(decisions)
-    admitted, admitted_before = (time_of_second(F.col(each)) for each in ("second", "before.second"))
+    admitted = time_of_second(F.col("second"))
+    admitted_before = time_of_second(F.col("before.second"))
     return join_per_key(repeats, decided, ["patient_id"], "left").select(
         "patient_id",
         admitted.alias("admission_date"),

@@ -5,9 +5,9 @@ third is one slip apart: a character that is wrong, missing, extra or out of pla
 month exchanged. Records whose last and first name are exchanged are suggested as well.
 
 Pairs are never compared. Two texts are one slip apart exactly if dropping at most one character
-from each makes them equal, so every record emits those shortened forms and a grouping brings the
-near matches together. Everyone in such a group is suggested against its least id, which keeps the
-whole group connected with one suggestion per member.
+from each makes them equal, so every record emits hashes of those shortened forms and a grouping
+brings the near matches together. Everyone in such a group is suggested against its least id, which
+keeps the whole group connected with one suggestion per member.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,83 +16,111 @@ from pyspark.sql import functions as F
 from wardsift.operators.dedupe import first_per_key
 from wardsift.operators.joins import join_per_key
 from wardsift.plans.identity.duplicates import comparable_identities, shared_values
-from wardsift.runtime.scratch import materialize
+from wardsift.runtime.scratch import Sized, materialize
 
 _FIELDS = ["last_name", "first_name", "birth_date"]
+_RECORD = ["patient_id", "spelling"]
 
 # In shorter names one character tells different people apart, as with twins called Mia and Pia.
 _SHORTEST_INEXACT = 4
 
 
 def likely_duplicates(stay_versions: DataFrame) -> DataFrame:
-    """One row per suggested pair, `patient_id` and the lesser `match_id`.
+    """One row per suggested pair, `patient_id` and the lesser `match_patient_id`.
 
-    It names the field that the pair `differs_in`, gives a `similarity` of at most 1, and shows
-    the two closest spellings. Every spelling that an id ever had takes part.
+    It names what the pair `differs_in`, gives a `similarity` of at most 1, and shows the two
+    closest spellings. Every complete spelling that an id ever had takes part.
     """
     complete = comparable_identities(stay_versions).select("patient_id", *_FIELDS).dropna()
-    records = _with_one_field_open(materialize(complete.distinct(), "records").rows)
+    spellings = complete.distinct().withColumn("spelling", F.xxhash64(*_FIELDS))
+    records = materialize(spellings, "records")
+    matches = records.reduced(lambda rows: rows.toDF(*_of_match(rows.columns)))
 
+    pairs = materialize(_near_records(records), "pairs").rows
+    pairs = join_per_key(pairs, records, _RECORD, "inner")
+    described = join_per_key(pairs, matches, _of_match(_RECORD), "inner").select(
+        "patient_id",
+        "match_patient_id",
+        F.when(_slips() == 0, "nothing").otherwise(F.col("way")).alias("differs_in"),
+        (1 - _slips() / F.length(F.concat_ws("", *_FIELDS))).alias("similarity"),
+        *_FIELDS,
+        *_of_match(_FIELDS),
+    )
+    closest_first = F.struct(-F.col("similarity"), *described.columns)
+    return first_per_key(described, ["patient_id", "match_patient_id"], closest_first)
+
+
+def _near_records(records: Sized) -> DataFrame:
+    """Each record with the least record of another id that shares one of its shortened forms."""
+    opened = _with_one_field_open(records.rows)
     # Most records agree with nobody else in two fields, and need no shortened forms at all.
-    contested = join_per_key(records, shared_values(records, "block"), ["block"], "left_semi")
-    forms = materialize(_with_shortened_forms(contested), "forms")
+    contested = join_per_key(opened, shared_values(opened, ["block"]), ["block"], "left_semi")
+    forms = materialize(_shortened_forms(contested), "forms").rows
 
     group = ["block", "form"]
-    least = forms.reduced(
-        lambda rows: rows.groupBy(*group)
-        .agg(F.min(F.struct("patient_id", *_FIELDS)).alias("match"), F.max("patient_id").alias("last"))
-        .where(F.col("match.patient_id") < F.col("last"))
+    members = materialize(join_per_key(forms, shared_values(forms, group), group, "inner"), "near")
+    least = members.reduced(
+        lambda rows: rows.where(F.col("patient_id") == F.col("least_id"))
+        .groupBy(*group)
+        .agg(F.min("spelling").alias("match_spelling"))
     )
-    pairs = join_per_key(forms.rows, least, group, "inner")
-    pairs = pairs.where(F.col("patient_id") != F.col("match.patient_id")).select(
-        "patient_id",
-        F.col("match.patient_id").alias("match_id"),
-        F.when(_slips() == 0, "nothing").otherwise(F.col("open_field")).alias("differs_in"),
-        (1 - _slips() / F.length(F.concat_ws("", *_FIELDS))).alias("similarity"),
-        *_FIELDS,
-        *(F.col("match")[name].alias(f"match_{name}") for name in _FIELDS),
+    others = members.rows.where(F.col("patient_id") != F.col("least_id"))
+    return (
+        join_per_key(others, least, group, "inner")
+        .select(*_RECORD, F.col("least_id").alias("match_patient_id"), "match_spelling", "way")
+        .distinct()
     )
-    closest_first = F.struct(-F.col("similarity"), *pairs.columns)
-    return first_per_key(pairs, ["patient_id", "match_id"], closest_first)
 
 
 def _with_one_field_open(records: DataFrame) -> DataFrame:
-    """Repeat each record for every way to differ: a `block` that must agree, a `text` that may not."""
+    """Repeat each record for every `way` to differ, with the `text` in which it then may.
+
+    `block` and `check` are independent hashes of the fields that have to agree.
+    """
     last, first, born = map(F.col, _FIELDS)
-    day_and_month = F.array_sort(F.array(F.dayofmonth(born), F.month(born)))
-    ways = [
-        ("last_name", [first, born], last),
-        ("first_name", [last, born], first),
-        ("birth_date", [last, first], F.date_format(born, "yyyyMMdd")),
-        ("day_and_month", [last, first, F.year(born), day_and_month], F.lit("")),
-        ("name_order", [F.least(last, first), F.greatest(last, first), born], F.lit("")),
-    ]
+    day, month = F.dayofmonth(born), F.month(born)
+    ways = {
+        "last_name": ([first, born], last),
+        "first_name": ([last, born], first),
+        "birth_date": ([last, first], F.date_format(born, "yyyyMMdd")),
+        "day_and_month": ([last, first, F.year(born), *_sorted(day, month)], F.lit("")),
+        "name_order": ([*_sorted(last, first), born], F.lit("")),
+    }
     opened = [
         F.struct(
-            F.lit(name).alias("open_field"),
-            F.unhex(F.md5(F.to_json(F.struct(F.lit(name), *fixed)))).alias("block"),
+            F.lit(way).alias("way"),
+            F.xxhash64(F.lit(way), *agreeing).alias("block"),
+            F.hash(*agreeing).alias("check"),
             text.alias("text"),
         )
-        for name, fixed, text in ways
+        for way, (agreeing, text) in ways.items()
     ]
-    return records.select("*", F.inline(F.array(*opened)))
+    return records.select(*_RECORD, F.inline(F.array(*opened)))
 
 
-def _with_shortened_forms(records: DataFrame) -> DataFrame:
+def _shortened_forms(records: DataFrame) -> DataFrame:
     """Repeat each record with a hash of its text and of that text less each single character."""
     text, dropped = F.col("text"), F.col("dropped")
     past_the_end = F.length(text) + 1
     start = F.when(F.length(text) >= _SHORTEST_INEXACT, 1).otherwise(past_the_end)
-    form = F.concat(F.left(text, dropped - 1), F.substr(text, dropped + 1))
+    form = F.xxhash64("check", F.overlay(text, F.lit(""), dropped, 1)).alias("form")
     places = records.withColumn("dropped", F.explode(F.sequence(start, past_the_end)))
-    return places.withColumn("form", F.xxhash64(form)).drop("text", "dropped")
+    return places.select(*_RECORD, "way", "block", form)
 
 
 def _slips() -> Column:
     """The edits between a record and its match; an exchange of two fields counts as one."""
     last, first, born = (
-        F.levenshtein(F.col(name).cast("string"), F.col("match")[name].cast("string"), 2)
-        for name in _FIELDS
+        F.abs(F.levenshtein(F.col(name).cast("string"), F.col(other).cast("string"), 2))
+        for name, other in zip(_FIELDS, _of_match(_FIELDS))
     )
-    edits = F.abs(last) + F.abs(first) + F.abs(born)
-    return F.when(F.col("open_field").isin(_FIELDS), edits).otherwise(F.least(edits, F.lit(1)))
+    edits = last + first + born
+    return F.when(F.col("way").isin(_FIELDS), edits).otherwise(F.least(edits, F.lit(1)))
+
+
+def _sorted(one: Column, other: Column) -> tuple[Column, Column]:
+    return F.least(one, other), F.greatest(one, other)
+
+
+def _of_match(names: list[str]) -> list[str]:
+    return [f"match_{name}" for name in names]

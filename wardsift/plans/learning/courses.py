@@ -80,7 +80,8 @@ def _fill_empty_clusters(
     found = _clusters_around(points, centres)
     while len(found) < clusters:
         distance = F.array_min(_distances(list(found)))
-        farthest = points.where(distance > _SAME_PLACE**2).orderBy(distance.desc(), *_AXES).select(_AXES).first()
+        apart = points.select(_AXES).where(distance > _SAME_PLACE**2)
+        farthest = apart.orderBy(distance.desc(), *_AXES).first()
         if farthest is None:
             break
         found = _settle(points, [*found, tuple(farthest)])

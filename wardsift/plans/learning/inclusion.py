@@ -9,7 +9,7 @@ import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -59,8 +59,8 @@ def score_inclusion(mart: Mart, day: date) -> InclusionScores:
     }
     patients = materialize(_described_patients(mart, day), "features", **per_fold)
     if _rarer_label_count(patients.observed, range(FOLDS)) < 2:
-        undecidable = patients.rows.select("patient_id", label, F.lit(_NO_EVIDENCE).alias("p_include"))
-        return InclusionScores(undecidable, None)
+        even_odds = F.lit(_NO_EVIDENCE).alias("p_include")
+        return InclusionScores(patients.rows.select("patient_id", label, even_odds), None)
 
     fit = partial(_probability_without, patients.rows, patients.observed)
     by_fold = F.array(*in_parallel(mart.spark, fit, range(FOLDS)))
@@ -79,7 +79,8 @@ def _probability_without(patients: DataFrame, label_counts: Mapping[str, int], f
     others = patients.where(F.col("fold") != fold).dropna(subset="known_label")
     regression = LogisticRegression(labelCol="known_label", regParam=0.02, maxIter=25, tol=1e-4)
     model = regression.fit(others.withColumn("features", array_to_vector(F.col("features"))))
-    terms = (F.col("features")[at] * weight for at, weight in enumerate(model.coefficients.toArray().tolist()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col("features")[index] * weight for index, weight in enumerate(weights))
     # Partial sums arrive in varying order, which shows only in digits far beyond these.
     return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 6)
 

@@ -25,7 +25,8 @@ _REGISTER_BITS = 14
 
 def daily_lateness(signals: DataFrame, overlap: timedelta = codes.SYNC_OVERLAP) -> DataFrame:
     """Per series and day of loading, how many rows came later than `overlap`, and their lag."""
-    lags = _with_lag(series_signals(signals)).withColumn("load_day", F.col("loaded_at").cast("date"))
+    lags = _with_lag(series_signals(signals))
+    lags = lags.withColumn("load_day", F.col("loaded_at").cast("date"))
     figures = [
         F.count("*").alias("signals"),
         F.count_if(F.col("lag") > overlap.total_seconds()).alias("late_signals"),
@@ -34,7 +35,9 @@ def daily_lateness(signals: DataFrame, overlap: timedelta = codes.SYNC_OVERLAP)
     ]
     key = ["series_name", "load_day"]
     days = with_exact_quantiles(lags, key, "lag", {"median_lag_s": 0.5}, figures)
-    return days.select(*key, "signals", "late_signals", "early_signals", "median_lag_s", "max_lag_s")
+    return days.select(
+        *key, "signals", "late_signals", "early_signals", "median_lag_s", "max_lag_s"
+    )
 
 
 def lag_quantile_estimates(signals: DataFrame) -> DataFrame:
@@ -47,17 +50,18 @@ def lag_quantile_estimates(signals: DataFrame) -> DataFrame:
 
 
 def losses_by_overlap(
-    signals: DataFrame, overlap_minutes: Sequence[int], period: timedelta = codes.SYNC_PERIOD
+    signals: DataFrame,
+    overlap_minutes: Sequence[int] = (0, 10, 30, 60, 240, 1440),
+    period: timedelta = codes.SYNC_PERIOD,
 ) -> DataFrame:
     """How many rows and patients a sync that polls every `period` would miss with each overlap.
 
     A row is missed if it is already behind the cutoff at the first poll that sees it. All overlaps
-    are judged in one pass, from how far each row lies behind its poll's cursor.
+    are tried in one pass, from how far each row lies behind its poll's cursor.
     """
-    loaded = _second_at_or_after(F.col("loaded_at"))
-    polled = series_signals(signals.dropna(subset=["time_stamp", "loaded_at"])).select(
-        "parameter_id", "patient_id", "time_stamp", F.ceil(loaded / period.total_seconds()).alias("poll")
-    )
+    poll = F.ceil(_second_at_or_after(F.col("loaded_at")) / period.total_seconds())
+    timed = series_signals(signals.dropna(subset=["time_stamp", "loaded_at"]))
+    polled = timed.select("src_seq", "parameter_id", "patient_id", "time_stamp", poll.alias("poll"))
     polls = polled.groupBy("parameter_id", "poll").agg(F.max("time_stamp").alias("newest"))
     newest_so_far = {"cursor": Fold(F.max, second_number(F.col("newest")))}
     cursors = over_earlier_rows(polls, ["parameter_id"], "poll", newest_so_far).drop("newest")
@@ -99,8 +103,9 @@ def parameter_coverage(signals: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("patient_id", _REGISTER_BITS).alias("seen"))
     )
     patients = F.hll_sketch_estimate(F.hll_union_agg("seen"))
+    own_month_and_all = F.array(iso_month(F.col("month")), F.lit("all"))
     return (
-        monthly.withColumn("report_month", F.explode(F.array(iso_month(F.col("month")), F.lit("all"))))
+        monthly.withColumn("report_month", F.explode(own_month_and_all))
         .groupBy("parameter_id", "report_month")
         .agg(F.sum("n").alias("signals"), patients.alias("patients_estimate"))
     )

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.functions.clinical import on_scale, series_name
-from wardsift.functions.predicates import names_that_hold
 from wardsift.functions.times import second_number, time_of_second
 from wardsift.model import codes
 from wardsift.model.declarations import Entity
 from wardsift.model.entities import ADMISSIONS, GCS_SCORE, PATIENTS, REGISTER
 from wardsift.model.source import DIM_PARAMETERS_TEXT, DIM_PATIENT, FACT_SIGNAL
 from wardsift.operators.joins import join_per_key, unmatched_keys, with_presence
+from wardsift.operators.matches import rows_per_match
 from wardsift.plans.sync.quarantine import code_keys
 from wardsift.plans.sync.series import series_signals
 from wardsift.runtime.scratch import materialize
@@ -73,8 +73,8 @@ def signal_problems(source: Warehouse) -> DataFrame:
         "unknown_code": ~is_score & code.isNotNull() & ~F.col("is_defined"),
         "unknown_patient": F.col("is_stranger"),
     }
-    problem = F.explode(names_that_hold(problems)).alias("problem")
-    return marked.select("src_seq", problem, "patient_id", "parameter_id")
+    found = rows_per_match(marked, problems, "problem")
+    return found.select("src_seq", "problem", "patient_id", "parameter_id")
 
 
 def conflicting_readings(signals: DataFrame) -> DataFrame:
@@ -92,7 +92,9 @@ def conflicting_readings(signals: DataFrame) -> DataFrame:
             F.when(is_score, F.col("signal_value")).alias("score"),
             F.when(~is_score, F.col("text_id")).alias("code"),
         )
-        .agg(F.count("*").alias("n"), F.min("src_seq").alias("first"), F.max("src_seq").alias("last"))
+        .agg(
+            F.count("*").alias("n"), F.min("src_seq").alias("first"), F.max("src_seq").alias("last")
+        )
     )
     value = F.coalesce(F.col("score").cast("double"), F.col("code").cast("double"))
     figures = {

@@ -64,6 +64,12 @@ def patient_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.outdated_attributes(source, Mart.of_export(spark, folder))
 
 
+def revised_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored patients whose qualifying diagnosis has since been revised."""
+    source = ParquetWarehouse(spark, folder)
+    return reconciliation.revised_diagnoses(source, Mart.of_export(spark, folder))
+
+
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How late each series' rows arrived, day by day."""
     return feed.daily_lateness(_signals(spark, folder))
@@ -71,7 +77,7 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def overlap_window_losses(spark: SparkSession, folder: str) -> DataFrame:
     """What the sync would miss with overlaps from none to a whole day."""
-    return feed.losses_by_overlap(_signals(spark, folder), [0, 10, 30, 60, 240, 1440])
+    return feed.losses_by_overlap(_signals(spark, folder))
 
 
 def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:

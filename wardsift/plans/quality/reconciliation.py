@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.functions.times import time_literal
+from wardsift.model import codes
 from wardsift.model.entities import GCS_SCORE, PATIENTS
 from wardsift.model.source import FACT_SIGNAL
 from wardsift.operators.dedupe import last_per_key
 from wardsift.operators.joins import join_per_key
+from wardsift.plans.review.register import with_decision
 from wardsift.plans.sync.extract import as_stored, extract, is_due
 from wardsift.sources.mart import Mart
 from wardsift.sources.warehouse import Warehouse
 
 
 def score_differences(source: Warehouse, mart: Mart) -> DataFrame:
-    """The seconds up to the cursor in which a stored patient's score is missing, extra or changed."""
+    """The stored patients' scores up to the cursor that are missing, extra or changed."""
     compared = F.col("time_stamp").isNotNull()
     if cursor := mart.cursors([GCS_SCORE]).get(GCS_SCORE.name):
         next_second = cursor.replace(microsecond=0) + timedelta(seconds=1)
@@ -26,7 +28,7 @@ def score_differences(source: Warehouse, mart: Mart) -> DataFrame:
     both = in_source.unionByName(mart.read(GCS_SCORE).where(compared), allowMissingColumns=True)
     patients = mart.table(PATIENTS).read_sized().reduced(lambda rows: rows.select("patient_id"))
 
-    # Only source rows have an arrival number and only stored rows an id, so each pick sees one side.
+    # Only source rows have an arrival number and only stored rows an id: each pick sees one side.
     source_value, stored_value = F.min_by("gcs_value", "src_seq"), F.min_by("gcs_value", "score_id")
     finding = (
         F.when(F.count("score_id") == 0, "missing")
@@ -45,6 +47,28 @@ def score_differences(source: Warehouse, mart: Mart) -> DataFrame:
     )
 
 
+def revised_diagnoses(source: Warehouse, mart: Mart) -> DataFrame:
+    """Stored patients who once had the screened diagnosis but whose current one is another.
+
+    The cohort criterion holds for good once it is met, so nothing else brings them to light.
+    """
+    diagnoses = source.read(FACT_SIGNAL).where(F.col("parameter_id") == codes.DIAGNOSIS_PARAMETER)
+    qualified_at = F.when(F.col("text_id") == codes.SCREENED_DIAGNOSIS, F.col("time_stamp"))
+    revised = (
+        diagnoses.dropna(subset=["time_stamp", "text_id"])
+        .groupBy("patient_id")
+        .agg(
+            F.max(qualified_at).alias("last_qualified_at"),
+            F.max_by("text_id", F.struct("time_stamp", "src_seq")).alias("current_code"),
+            F.max("time_stamp").alias("current_at"),
+        )
+        .dropna(subset="last_qualified_at")
+        .where(F.col("current_code") != codes.SCREENED_DIAGNOSIS)
+    )
+    stored = revised.join(mart.read(PATIENTS), "patient_id", "left_semi")
+    return with_decision(stored, mart).drop("worklist")
+
+
 def outdated_attributes(source: Warehouse, mart: Mart) -> DataFrame:
     """One row per stored name or birth date that differs from the source's newest version."""
     newest = last_per_key(extract(source, PATIENTS), PATIENTS.key, "src_seq")

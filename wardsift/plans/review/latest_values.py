@@ -20,7 +20,7 @@ from wardsift.sources.warehouse import Warehouse
 def latest_measurements(
     signals: DataFrame, parameters: Collection[int] = codes.NUMERIC_PARAMETERS
 ) -> DataFrame:
-    """Per patient and parameter, the last known value, the last reading's time and their display."""
+    """Per patient and parameter, the last known value and last reading time, also as text."""
     latest = (
         readings(signals, parameters)
         .groupBy("patient_id", "parameter_id")
@@ -41,13 +41,13 @@ def latest_codes(source: Warehouse) -> DataFrame:
     coded_parameters = wording.reduced(lambda entries: entries.select("parameter_id").distinct())
 
     dated = source.read(FACT_SIGNAL).dropna(subset=["parameter_id", "time_stamp"])
-    second = second_number(F.col("time_stamp"))
-    first_of_newest_second = F.struct(second, F.bitwise_not("src_seq"))
+    dated = dated.withColumn("second", second_number(F.col("time_stamp")))
+    first_of_newest_second = F.struct("second", F.bitwise_not("src_seq"))
     latest = (
         join_per_key(dated, coded_parameters, ["parameter_id"], "left_semi")
         .groupBy("patient_id", "parameter_id")
         .agg(
-            time_of_second(F.max(second)).alias("latest_time"),
+            time_of_second(F.max("second")).alias("latest_time"),
             F.max_by("text_id", first_of_newest_second).alias("text_id"),
         )
     )

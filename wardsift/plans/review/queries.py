@@ -11,6 +11,7 @@ from wardsift.functions.predicates import after_day, number_filter, text_filter
 from wardsift.functions.times import age_years
 from wardsift.model.entities import PATIENTS, REGISTER
 from wardsift.model.source import EDIT_EVENTS, FACT_SIGNAL
+from wardsift.operators.matches import rows_per_match
 from wardsift.plans.review import latest_values, overview, register, screening, worklists
 from wardsift.plans.sync.outcomes import stored_row_outcomes
 from wardsift.plans.sync.queries import RUN_AT
@@ -113,7 +114,7 @@ def pending_prefix_search(spark: SparkSession, folder: str) -> DataFrame:
     }
     mart = Mart.of_export(spark, folder)
     pending = overview.with_wording(_pending_with_admission(mart), mart, "icu")
-    found = worklists.apply_filters(pending, searches, "search_name")
+    found = rows_per_match(pending, searches, "search_name")
     return found.select("search_name", "patient_id", "last_name", "first_name", "icu")
 
 
@@ -133,7 +134,7 @@ def decided_text_filters(spark: SparkSession, folder: str) -> DataFrame:
     filters["either"] = filters["starts_with"] | filters["ends_with"]
     filters["both"] = filters["starts_with"] & filters["not_contains"]
     decided = register.patients_on(Mart.of_export(spark, folder), "included", "excluded")
-    found = worklists.apply_filters(decided, filters, "filter_name")
+    found = rows_per_match(decided, filters, "filter_name")
     return found.select("filter_name", "patient_id", "registered", "last_name")
 
 
@@ -151,7 +152,7 @@ def pending_age_filters(spark: SparkSession, folder: str) -> DataFrame:
     filters = {test: number_filter("age", test, *values) for test, values in bounds.items()}
     pending = register.patients_on(Mart.of_export(spark, folder), "pending")
     aged = pending.withColumn("age", age_years(F.col("birth_date"), AGES_ON))
-    found = worklists.apply_filters(aged, filters, "filter_name")
+    found = rows_per_match(aged, filters, "filter_name")
     return found.select("filter_name", "patient_id", "age")
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.functions.clinical import worklist_tallies
-from wardsift.functions.predicates import names_that_hold
 from wardsift.model import codes
 from wardsift.model.declarations import BIGINT, INT, TEXT, Entity, columns
 from wardsift.model.entities import PATIENTS
@@ -115,10 +114,5 @@ def sort_worklist(patients: DataFrame, order: Sequence[tuple[str, str]]) -> Data
     return rank_rows(patients, [*chosen, *_most_severe_first()]).rows
 
 
-def apply_filters(patients: DataFrame, filters: Mapping[str, Column], label: str) -> DataFrame:
-    """Run several named filters in one pass: one row per match, with its name in `label`."""
-    return patients.withColumn(label, F.explode(names_that_hold(filters)))
-
-
 def _most_severe_first() -> list[Column]:
     return [F.asc_nulls_last("gcs_latest"), F.asc("patient_id")]

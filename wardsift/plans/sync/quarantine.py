@@ -1,24 +1,24 @@
-"""Check fetched rows against their foreign keys, and keep rejected ones until they can be stored."""
+"""Check fetched rows against their foreign keys, and hold back those that break one."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from wardsift.model.declarations import TEXT, Entity, ForeignKey, Lookup, columns
 from wardsift.operators.joins import with_presence
 from wardsift.plans.sync.extract import Batch
-from wardsift.runtime.scratch import Sized
+from wardsift.runtime.scratch import Sized, materialize
 from wardsift.sources.mart import Mart
 
-_REASONS = StructField("reasons", ArrayType(columns(column=TEXT, parent=TEXT, value=TEXT)))
+_REASON = columns(column=TEXT, parent=TEXT, value=TEXT)
 
 
 @dataclass(frozen=True)
 class CheckedBatch:
-    """A batch whose `rows` carry `reasons`: one entry for each foreign key that the row breaks."""
+    """A batch whose `rows` carry `is_orphan` and `reasons`, one for each foreign key they break."""
 
     batch: Batch
     rows: DataFrame
@@ -26,18 +26,18 @@ class CheckedBatch:
     @property
     def accepted(self) -> Batch:
         """The rows that break nothing; the extent stays that of the whole batch."""
-        sound = self.rows.where(F.size("reasons") == 0).drop("reasons")
+        sound = self.rows.where("NOT is_orphan").drop("is_orphan", "reasons")
         return replace(self.batch, staged=Sized(sound, self.batch.staged.size_bytes))
 
     @property
     def rejected(self) -> DataFrame:
         """The whole source rows that break a key, with their reasons."""
-        return self.rows.where(F.size("reasons") > 0)
+        return self.rows.where("is_orphan").drop("is_orphan")
 
 
 def check_batch(mart: Mart, batch: Batch, foreign_keys: Sequence[ForeignKey]) -> CheckedBatch:
     """Look up each row's parents as they are stored now."""
-    rows, reasons = batch.staged.rows, []
+    rows, is_orphan, reasons = batch.staged.rows, F.lit(False), []
     for number, foreign_key in enumerate(foreign_keys):
         if batch.entity.source_type(foreign_key.column) is None:
             continue
@@ -45,12 +45,13 @@ def check_batch(mart: Mart, batch: Batch, foreign_keys: Sequence[ForeignKey]) ->
         parents = mart.table(foreign_key.parent).read_sized()
         keys = Sized(parents.rows.select(*foreign_key.parent.key).toDF(column), parents.size_bytes)
         rows = with_presence(rows, keys, found)
-        broken = ~F.col(found) & (F.col(column).isNotNull() | F.lit(foreign_key.required))
-        reason = F.lit(foreign_key.column), F.lit(foreign_key.parent.name), F.col(column).cast(TEXT)
-        reasons.append(F.when(broken, F.struct(*reason)))
-    listed = F.array_compact(F.array(*reasons)) if reasons else F.array()
-    listed = listed.cast(_REASONS.dataType).alias(_REASONS.name)
-    return CheckedBatch(batch, rows.select(*batch.staged.rows.columns, listed))
+        broken = ~F.col(found) if foreign_key.required else ~F.col(found) & F.isnotnull(column)
+        reason = F.lit(foreign_key.column), F.lit(foreign_key.parent.name), F.col(column)
+        reasons.append(F.when(broken, F.struct(*reason).cast(_REASON)))
+        is_orphan |= broken
+    listed = F.array_compact(F.array(*reasons).cast(ArrayType(_REASON)))
+    verdict = is_orphan.alias("is_orphan"), listed.alias("reasons")
+    return CheckedBatch(batch, rows.select(*batch.staged.rows.columns, *verdict))
 
 
 def code_keys(entity: Entity) -> list[ForeignKey]:
@@ -61,13 +62,16 @@ def code_keys(entity: Entity) -> list[ForeignKey]:
 def quarantine_of(entity: Entity) -> Entity:
     """The table of an entity's rejected source rows."""
     source = entity.selection.table
-    schema = StructType([*source.schema, _REASONS])
+    schema = StructType([*source.schema, *columns(reasons=ArrayType(_REASON))])
     return Entity(f"{entity.name}_quarantine", schema, key=(source.arrival_column,))
 
 
-def set_aside(mart: Mart, checked: CheckedBatch) -> None:
-    """Add the rejected rows to their quarantine, each once however often it is fetched."""
-    quarantine = mart.table(quarantine_of(checked.batch.entity))
-    version, arrival = quarantine.version(), list(quarantine.identity)
-    unseen = checked.rejected.dropDuplicates(arrival).join(quarantine.read(), arrival, "left_anti")
-    quarantine.append(unseen, version)
+def set_aside(mart: Mart, checked: CheckedBatch) -> int:
+    """Count the rejected rows and quarantine them, each once however often it is fetched."""
+    rejected = materialize(checked.rejected, "rejected")
+    if rejected.count:
+        quarantine = mart.table(quarantine_of(checked.batch.entity))
+        version, arrival = quarantine.version(), list(quarantine.identity)
+        unseen = rejected.rows.distinct().join(quarantine.read(), arrival, "left_anti")
+        quarantine.append(unseen, version)
+    return rejected.count

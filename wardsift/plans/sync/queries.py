@@ -1,7 +1,7 @@
 """Setup, extracts and syncs, bound to a folder that holds the source and an exported mart."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +86,7 @@ def sync_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
 def sync_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's stored series after a run that stopped before its cursors, and its rerun."""
     source, mart = ParquetWarehouse(spark, folder), Mart.trial(spark, folder)
-    last_ids = {each: mart.table(each).greatest_id(each.id_column) for each in SERIES}
+    before = series.stored_extents(mart).drop("newest_time")
 
     (batch,) = fetch(source, [GENERAL_CONSENT], select_cohort(source), mart.cursors(SERIES))
     Sync(source, mart, SERIES, on_orphan="quarantine").store(batch)
@@ -94,19 +94,10 @@ def sync_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     reopened = Mart(spark, mart.root, folder)
     Sync(source, reopened, SERIES, on_orphan="quarantine").run(RUN_AT)
 
-    stored = {
-        each.name: reopened.read(each).withColumn("added", F.col(each.id_column) > last_id)
-        for each, last_id in last_ids.items()
-    }
-    return (
-        series.labelled_by_series(stored)
-        .groupBy("series_name", "patient_id")
-        .agg(
-            F.count("*").alias("stored_rows"),
-            F.count_if("added").alias("added_rows"),
-            F.max("time_stamp").alias("newest_time"),
-        )
-    )
+    before = before.withColumnRenamed("stored_rows", "rows_before")
+    added = (F.col("stored_rows") - F.zeroifnull("rows_before")).alias("added_rows")
+    after = series.stored_extents(reopened).join(before, ["series_name", "patient_id"], "left")
+    return after.select("series_name", "patient_id", "stored_rows", added, "newest_time")
 
 
 def sync_strict_references(spark: SparkSession, folder: str) -> DataFrame:

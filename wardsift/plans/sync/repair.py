@@ -25,7 +25,7 @@ from wardsift.sources.warehouse import Warehouse
 def quarantine_unknown_codes(
     source: Warehouse, mart: Mart, cohort: Cohort, entities: Sequence[Entity] = SYNCED
 ) -> None:
-    """Check all of the cohort's source rows, however old, and set aside those with unknown codes."""
+    """Set aside every source row of the cohort, however old, that has an unknown code."""
 
     def check(batch: Batch) -> None:
         set_aside(mart, check_batch(mart, batch, code_keys(batch.entity)))

@@ -20,7 +20,7 @@ from wardsift.plans.cohort.selection import Cohort, select_cohort
 from wardsift.plans.sync.extract import Batch, fetch
 from wardsift.plans.sync.quarantine import CheckedBatch, check_batch, code_keys, set_aside
 from wardsift.plans.sync.store import Merge, merge_batch
-from wardsift.runtime.concurrency import in_parallel
+from wardsift.runtime.concurrency import in_parallel, side_by_side
 from wardsift.runtime.local import local_frame
 from wardsift.runtime.scratch import materialize
 from wardsift.sources.mart import Mart
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 ORPHAN_POLICIES = ("fail", "quarantine", "allow")
 
-_COUNTS = columns(
+COUNTS_SCHEMA = columns(
     entity=TEXT,
     fetched=BIGINT,
     quarantined=BIGINT,
@@ -76,7 +76,7 @@ class SyncReport:
     def counts(self) -> DataFrame:
         """One row per entity with its counts and the cursor that was stored."""
         rows = [(each.entity.name, *each.counts, each.cursor) for each in self.entities]
-        return local_frame(self.cohort.members.rows.sparkSession, rows, _COUNTS)
+        return local_frame(self.cohort.members.rows.sparkSession, rows, COUNTS_SCHEMA)
 
 
 class OrphanRowsError(RuntimeError):
@@ -96,12 +96,16 @@ def store_batch(
     The others are quarantined, or with `strict` make the whole batch fail.
     """
     checked = check_batch(mart, batch, foreign_keys)
-    orphans = checked.rejected.count() if foreign_keys and batch.count else 0
-    if orphans and strict:
-        raise OrphanRowsError(batch.entity, orphans, _broken_keys(checked))
-    if orphans:
-        set_aside(mart, checked)
-    report = EntityReport(checked, orphans, merge_batch(mart, checked.accepted if orphans else batch))
+    if not (foreign_keys and batch.count):
+        orphans, merge = 0, merge_batch(mart, batch)
+    elif strict:
+        if orphans := checked.rejected.count():
+            raise OrphanRowsError(batch.entity, orphans, _broken_keys(checked))
+        merge = merge_batch(mart, batch)
+    else:
+        jobs = partial(set_aside, mart, checked), partial(merge_batch, mart, checked.accepted)
+        orphans, merge = side_by_side(mart.spark, *jobs)
+    report = EntityReport(checked, orphans, merge)
     log.info(
         "%s: %d fetched, %d quarantined, %d inserted, %d updated", batch.entity.name, *report.counts
     )

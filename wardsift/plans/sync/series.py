@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from wardsift.functions.clinical import series_name
 from wardsift.functions.times import second_number, time_literal, whole_second
 from wardsift.model import codes
-from wardsift.model.entities import SERIES
+from wardsift.model.entities import GCS_SCORE, SERIES
 from wardsift.model.source import FACT_SIGNAL
 from wardsift.operators.dedupe import first_per_key
 from wardsift.plans.cohort.selection import Cohort
 from wardsift.plans.sync.extract import cutoff_of, due_rows, extract
+from wardsift.sources.mart import Mart
 from wardsift.sources.warehouse import Warehouse
 
 
@@ -49,6 +50,15 @@ def labelled_by_series(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
 
 
+def stored_extents(mart: Mart) -> DataFrame:
+    """Per series and patient, the number of `stored_rows` and their `newest_time`."""
+    scores = labelled_by_series({GCS_SCORE.name: mart.read(GCS_SCORE)})
+    stored = mart.consents().unionByName(scores, allowMissingColumns=True)
+    return stored.groupBy("series_name", "patient_id").agg(
+        F.count("*").alias("stored_rows"), F.max("time_stamp").alias("newest_time")
+    )
+
+
 def signals_since(source: Warehouse, cohort: Cohort, cursors: Mapping[str, datetime]) -> DataFrame:
     """The source rows that the next sync would fetch, each with the `cutoff` of its series."""
     due = cohort.restrict(due_rows(source.read(FACT_SIGNAL), SERIES, cursors))

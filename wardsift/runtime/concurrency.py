@@ -1,9 +1,10 @@
 """Submit independent Spark jobs side by side, so that small ones do not wait for large ones."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,19 +13,23 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
-    """Apply `work` to every item and return the results in the items' order.
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run jobs at the same time and return their results in the same order.
 
     The threads inherit the caller's job group and scratch scope. All of them finish before the
     first failure is raised, so no write goes on behind the caller's back.
     """
-    if len(items) <= 1:
-        return [work(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(len(jobs)) as pool:
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
-            for item in items
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]
     return [job.result() for job in running]
+
+
+def in_parallel(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Apply `work` to every item, side by side."""
+    return side_by_side(spark, *(partial(work, item) for item in items))

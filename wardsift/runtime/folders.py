@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -15,12 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside a folder; none if it does not exist."""
-    files, location = locate(spark, folder)
-    if not files.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in files.listStatus(location))
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names inside a folder from last to first, fetched from the JVM only as they are used."""
+    files, pattern = locate(spark, f"{folder}/*")
+    entries = files.globStatus(pattern)
+    for index in reversed(range(len(entries))):
+        yield entries[index].getPath().getName()
 
 
 def size_bytes(spark: SparkSession, path: str) -> int:

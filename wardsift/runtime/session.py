@@ -9,13 +9,18 @@ _DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# One sync generates more classes than Spark keeps by default, and the next needs the same ones.
+_GENERATED_CLASSES = 2000
+
 
 def open_session(name: str = "wardsift") -> SparkSession:
-    """Get or start a session; master, memory and partition counts come from the cluster."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    """The running session, or a new one that takes master, memory and so on from the cluster."""
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config("spark.sql.codegen.cache.maxEntries", _GENERATED_CLASSES).getOrCreate()
     for setting, value in _DEFAULTS.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)

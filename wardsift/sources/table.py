@@ -6,7 +6,7 @@ or deleted, so the layout is safe on object stores, and a running reader keeps t
 with. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
@@ -22,13 +22,22 @@ from wardsift.runtime import folders
 from wardsift.runtime.local import local_frame
 from wardsift.runtime.scratch import Sized, write_observed
 
-_FULL, _ADDED, _CHANGED = "full", "added", "changed"
+# Once a read has to combine more folders than this, the newer ones are merged.
+MOST_FOLDERS = 32
+
+_SEED_VERSION = 0
 _VERSION = StructField("_version", LongType())
 
 
 class _Commit(NamedTuple):
+    """A folder that stands for all versions from `since` to `version`.
+
+    If it `overrides`, its rows replace earlier ones of the same identity.
+    """
+
     version: int
-    kind: str
+    since: int
+    overrides: bool
     path: str
 
 
@@ -37,6 +46,9 @@ class Table:
 
     `identity` names the columns by which `upsert` recognises a stored row. A table without a
     folder shows only its seed and cannot be written.
+
+    Every write returns its number of rows. It may be told the version that its rows are
+    `based_on`, and then fails if the table has moved on since.
     """
 
     def __init__(
@@ -55,12 +67,11 @@ class Table:
 
     def version(self) -> int:
         """The number of commits so far."""
-        commits = self._commits()
-        return commits[-1].version if commits else 0
+        return next((commit.version for commit in self._newest_first()), _SEED_VERSION)
 
     def exists(self) -> bool:
         """Whether the table was ever written or has a seed."""
-        return self._seed is not None or self.version() > 0
+        return self._seed is not None or self.version() > _SEED_VERSION
 
     def read(self) -> DataFrame:
         """The rows as of now; a table that was never written is empty."""
@@ -69,13 +80,13 @@ class Table:
     def read_sized(self) -> Sized:
         """The rows as of now, with the size of the files behind them."""
         seed, commits = self._live()
-        size = sum(folders.size_bytes(self.spark, commit.path) for commit in commits)
-        return Sized(self._rows(seed, commits), size + (seed.size_bytes if seed else 0))
+        size = sum(self._sizes(commits)) + (seed.size_bytes if seed else 0)
+        return Sized(self._rows(seed, commits), size)
 
     def greatest_id(self, id_column: str) -> int:
         """The greatest value of a column that rises with every append, or 0 without rows."""
         seed, commits = self._live()
-        if commits and commits[-1].kind == _ADDED:
+        if commits and not commits[-1].overrides:
             seed, commits = None, commits[-1:]
         if not (seed or commits):
             return 0
@@ -83,30 +94,25 @@ class Table:
         return top[id_column] if top else 0
 
     def append(self, rows: DataFrame, based_on: int | None = None) -> int:
-        """Add rows and return their number.
-
-        Every write takes `based_on`, the version from which the rows were worked out, and fails
-        if the table has moved on since.
-        """
-        return self._commit(_ADDED, rows, based_on)
+        """Add rows."""
+        return self._extend(rows, based_on, overrides=False)
 
     def upsert(self, rows: DataFrame, based_on: int | None = None) -> int:
         """Let rows, at most one per identity, stand in for stored ones. Only they are written."""
         if not self.identity:
             raise ValueError(f"{self.folder} has no identity columns to upsert by")
-        return self._commit(_CHANGED, rows, based_on)
+        return self._extend(rows, based_on, overrides=True)
 
     def replace(self, rows: DataFrame, based_on: int | None = None) -> int:
         """Make `rows`, which may be derived from this table, its whole content."""
-        return self._commit(_FULL, rows, based_on)
+        return self._commit(rows, based_on, since=_SEED_VERSION)
 
-    def compact(self, over: int = 1) -> bool:
-        """Rewrite the table as one folder if a read has to combine more than `over`."""
+    def compact(self) -> None:
+        """Rewrite the table, seed included, as one folder that any Parquet reader can open."""
         seed, commits = self._live()
-        if not commits or len(commits) + (seed is not None) <= over:
-            return False
-        self.replace(self._rows(seed, commits), based_on=commits[-1].version)
-        return True
+        if seed or len(commits) > 1 or any(commit.overrides for commit in commits):
+            version = commits[-1].version if commits else _SEED_VERSION
+            self.replace(self._rows(seed, commits), version)
 
     def live_folders(self) -> list[str]:
         """The folders that a read combines; after `replace` there is exactly one."""
@@ -114,30 +120,34 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new read uses, for a retention policy to dispose of."""
-        commits = self._commits()
-        live = set(self.live_folders())
-        return [commit.path for commit in commits if commit.path not in live]
+        committed = [commit.path for commit in self._newest_first()]
+        return sorted(set(committed) - set(self.live_folders()))
 
-    def _commits(self) -> list[_Commit]:
+    def _newest_first(self) -> Iterator[_Commit]:
         if self.folder is None:
-            return []
-        commits = []
-        for name in folders.names_in(self.spark, f"{self.folder}/_commits"):
-            version, kind, _ = name.split("-")
-            commits.append(_Commit(int(version), kind, f"{self.folder}/{name}"))
-        return commits
+            return
+        for name in folders.names_descending(self.spark, f"{self.folder}/_commits"):
+            version, since, kind, _ = name.split("-")
+            yield _Commit(int(version), int(since), kind == "changes", f"{self.folder}/{name}")
 
     def _live(self) -> tuple[Sized | None, list[_Commit]]:
-        commits = self._commits()
-        full = [index for index, commit in enumerate(commits) if commit.kind == _FULL]
-        return (None, commits[full[-1] :]) if full else (self._seed, commits)
+        live: list[_Commit] = []
+        for commit in self._newest_first():
+            if not live or commit.version < live[0].since:
+                live.insert(0, commit)
+            if live[0].since == _SEED_VERSION:
+                return None, live
+        return self._seed, live
+
+    def _sizes(self, commits: Sequence[_Commit]) -> list[int]:
+        return [folders.size_bytes(self.spark, commit.path) for commit in commits]
 
     def _rows(self, seed: Sized | None, commits: Sequence[_Commit]) -> DataFrame:
         parts = [seed.rows] if seed else []
-        if plain := [commit.path for commit in commits if commit.kind != _CHANGED]:
+        if plain := [commit.path for commit in commits if not commit.overrides]:
             parts.append(self.spark.read.schema(self.schema).parquet(*plain))
-        if changed := [commit.path for commit in commits if commit.kind == _CHANGED]:
-            newest = self._newest_versions(changed)
+        if changes := [commit.path for commit in commits if commit.overrides]:
+            newest = self._newest_versions(changes)
             parts = [join_null_safe(part, newest, self.identity, "left_anti") for part in parts]
             parts.append(newest)
         if not parts:
@@ -150,17 +160,43 @@ class Table:
             versions = last_per_key(versions, self.identity, _VERSION.name)
         return versions.select(self.schema.names)
 
-    def _commit(self, kind: str, rows: DataFrame, based_on: int | None) -> int:
+    def _extend(self, rows: DataFrame, based_on: int | None, *, overrides: bool) -> int:
+        count = self._commit(rows, based_on, overrides=overrides)
+        seed, commits = self._live()
+        if len(commits) > MOST_FOLDERS:
+            self._merge_newer(commits, has_seed=seed is not None)
+        return count
+
+    def _merge_newer(self, commits: Sequence[_Commit], *, has_seed: bool) -> None:
+        """Merge folders, but leave each old one that outweighs all later ones together."""
+        sizes = self._sizes(commits)
+        kept = 0
+        while kept < len(commits) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        merged = commits[kept:]
+        overrides = (has_seed or kept > 0) and any(commit.overrides for commit in merged)
+        rows = self._rows(None, merged)
+        self._commit(rows, merged[-1].version, since=merged[0].since, overrides=overrides)
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        based_on: int | None,
+        *,
+        since: int | None = None,
+        overrides: bool = False,
+    ) -> int:
         if self.folder is None:
             raise PermissionError("this table was opened for reading only")
-        previous = self.version() if based_on is None else based_on
-        name = f"{previous + 1:012d}-{kind}-{uuid4().hex}"
+        version = (self.version() if based_on is None else based_on) + 1
+        kind = "changes" if overrides else "rows"
+        name = f"{version:012d}-{version if since is None else since}-{kind}-{uuid4().hex}"
         stored = rows.select(self.schema.names).to(self.schema)
-        if kind == _CHANGED:
-            stored = stored.withColumn(_VERSION.name, F.lit(previous + 1).cast("long"))
+        if overrides:
+            stored = stored.withColumn(_VERSION.name, F.lit(version).cast("long"))
         count, _ = write_observed(stored, f"{self.folder}/{name}")
-        if count or kind == _FULL:
-            if self.version() != previous:
+        if count or since is not None:
+            if self.version() != version - 1:
                 raise ConcurrentWriteError(f"{self.folder} was changed by another job")
             folders.create_marker(self.spark, f"{self.folder}/_commits/{name}")
         return count

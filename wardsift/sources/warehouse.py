@@ -1,11 +1,12 @@
 """The source system, read as Parquet tables in batches or as streams."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardsift.errors import MissingColumnsError
 from wardsift.functions.times import time_literal
@@ -38,10 +39,17 @@ class ParquetWarehouse:
 
     spark: SparkSession
     folder: str
+    _file_schemas: dict[str, StructType] = field(default_factory=dict, init=False, repr=False)
 
     def read(self, table: SourceTable) -> DataFrame:
-        """The table's current rows in its declared schema."""
-        return as_declared(self.spark.read.parquet(f"{self.folder}/{table.name}.parquet"), table)
+        """The table's current rows in its declared schema. Its columns are looked up only once."""
+        reader = self.spark.read
+        if table.name in self._file_schemas:
+            reader = reader.schema(self._file_schemas[table.name])
+        found = reader.parquet(f"{self.folder}/{table.name}.parquet")
+        declared = as_declared(found, table)
+        self._file_schemas[table.name] = found.schema
+        return declared
 
     def stream(self, table: SourceTable, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first, in its declared schema."""

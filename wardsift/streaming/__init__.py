@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables of a mart current.
 
 Each job keeps its checkpoint inside the mart and applies a micro-batch in a way that a replay
-cannot double, so it can be stopped at any moment and started again. With `every`, such as
-"1 minute", a job runs until it is stopped; without, it works off what has arrived and ends.
+cannot double, so it can be stopped at any moment and started again. Given an interval `every`, a
+job runs until it is stopped; without one, it works off what has arrived and ends.
 """

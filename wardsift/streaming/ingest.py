@@ -17,7 +17,7 @@ from wardsift.plans.sync.extract import due_rows, stage
 from wardsift.plans.sync.store import merge_batch
 from wardsift.runtime.concurrency import in_parallel
 from wardsift.sources.mart import Mart
-from wardsift.streaming.running import checkpoint_in, start_stream
+from wardsift.streaming.running import as_interval, checkpoint_in, start_stream
 
 
 def ingest_signals(
@@ -25,7 +25,7 @@ def ingest_signals(
     mart: Mart,
     current_cohort: Callable[[], Cohort],
     series: Sequence[Entity] = SERIES,
-    every: str | None = None,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Store the first dated signal of each member and second, however late it comes.
 
@@ -47,7 +47,7 @@ def ingest_timely_signals(
     cohort: Cohort,
     series: Entity = GCS_SCORE,
     lateness: timedelta = codes.SYNC_OVERLAP,
-    every: str | None = None,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Store one dated signal of each member and second, giving up on rows past `lateness`.
 
@@ -61,7 +61,7 @@ def ingest_timely_signals(
     timely = (
         cohort.restrict(dated)
         .withColumn("instant", instant)
-        .withWatermark("instant", f"{lateness.total_seconds():.0f} seconds")
+        .withWatermark("instant", as_interval(lateness))
         .dropDuplicates(["patient_id", "instant"])
         .drop("instant")
     )

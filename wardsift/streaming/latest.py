@@ -8,6 +8,7 @@ those, only one row per patient and parameter is stored.
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,7 +83,9 @@ class LatestReadings:
         return self.mart.table(Entity(self.name, _LATEST, key=tuple(_SERIES_KEY)))
 
 
-def track_latest_values(signals: DataFrame, mart: Mart, every: str | None = None) -> StreamingQuery:
+def track_latest_values(
+    signals: DataFrame, mart: Mart, every: timedelta | None = None
+) -> StreamingQuery:
     """Keep `LatestReadings(mart)` current with the scores and consents of all patients."""
     latest = LatestReadings(mart)
     checkpoint = checkpoint_in(mart, latest.name)

@@ -75,9 +75,10 @@ def stream_worklists(spark: SparkSession, folder: str) -> DataFrame:
 def stream_register_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each list before the edits were streamed into the register, and after."""
     source, mart = ParquetWarehouse(spark, folder), Mart.trial(spark, folder)
-    before = review.register_counts(mart).withColumnRenamed("patients", "patients_before")
+    before = review.register_counts(Mart.of_export(spark, folder))
     review.track_register(source.stream(EDIT_EVENTS), mart).awaitTermination()
-    return before.join(mart.read(review.REGISTER_COUNTS), "worklist")
+    after = mart.read(review.REGISTER_COUNTS)
+    return before.withColumnRenamed("patients", "patients_before").join(after, "worklist")
 
 
 def screening_service_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Keep the register and the worklists current as study staff send edits."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ from wardsift.plans.review.worklists import (
     rank_worklists,
 )
 from wardsift.plans.sync.extract import is_due
-from wardsift.runtime.concurrency import in_parallel
+from wardsift.runtime.concurrency import side_by_side
 from wardsift.sources.mart import Mart
 from wardsift.streaming.latest import LatestReadings
 from wardsift.streaming.running import checkpoint_in, start_stream
@@ -38,7 +40,7 @@ def register_counts(mart: Mart) -> DataFrame:
     return count_worklists(mart).unpivot([], [*codes.DECISIONS, "unlisted"], "worklist", "patients")
 
 
-def track_register(edits: DataFrame, mart: Mart, every: str | None = None) -> StreamingQuery:
+def track_register(edits: DataFrame, mart: Mart, every: timedelta | None = None) -> StreamingQuery:
     """Apply edits to the register in whatever order they come, and publish `REGISTER_COUNTS`.
 
     The state remembers each patient's last edit by `seq`, so one that is delayed or sent again
@@ -54,7 +56,7 @@ def track_register(edits: DataFrame, mart: Mart, every: str | None = None) -> St
 
 
 def track_worklists(
-    signals: DataFrame, edits: DataFrame, mart: Mart, every: str | None = None
+    signals: DataFrame, edits: DataFrame, mart: Mart, every: timedelta | None = None
 ) -> StreamingQuery:
     """Publish `LIVE_WORKLISTS` and their sizes as scores and edits arrive, ahead of any sync.
 
@@ -64,11 +66,11 @@ def track_worklists(
     scores = LatestReadings(mart, "live_scores", [codes.GCS_PARAMETER])
 
     def absorb_and_publish(batch: DataFrame) -> None:
-        updates = [
+        side_by_side(
+            mart.spark,
             lambda: scores.absorb(batch),
             lambda: _absorb_decisions(mart, batch.dropna(subset="seq")),
-        ]
-        in_parallel(mart.spark, lambda update: update(), updates)
+        )
         _publish_live_worklists(mart, scores)
 
     both = scores.relevant(signals).unionByName(decision_edits(edits), allowMissingColumns=True)

@@ -1,6 +1,7 @@
 """Start streaming queries in the same way everywhere."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +14,7 @@ def start_stream(
     stream: DataFrame,
     checkpoint: str,
     apply_batch: Callable[[DataFrame], object],
-    every: str | None = None,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch to `apply_batch`, and free its scratch tables afterwards.
 
@@ -25,7 +26,7 @@ def start_stream(
         with scratch_scope(spark):
             apply_batch(batch)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    trigger = {"processingTime": as_interval(every)} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -35,6 +36,11 @@ def start_stream(
     )
 
 
+def as_interval(duration: timedelta) -> str:
+    """A duration as Spark's triggers, windows and watermarks take it."""
+    return f"{duration // timedelta(milliseconds=1)} milliseconds"
+
+
 def checkpoint_in(mart: Mart, job: str) -> str:
     """Where a job keeps its progress: beside its tables, so that the two move together."""
     if mart.root is None:

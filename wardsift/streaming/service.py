@@ -7,20 +7,28 @@ only read. All that has to survive a restart is in the mart.
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from wardsift.functions.times import time_literal
 from wardsift.model import codes
+from wardsift.model.declarations import TIME, Entity, columns
 from wardsift.model.entities import LOOKUPS, REGISTER
 from wardsift.plans.review.worklists import publish_worklists, refresh_worklists
-from wardsift.plans.sync.run import Sync
+from wardsift.plans.sync.run import COUNTS_SCHEMA, Sync
 from wardsift.plans.sync.setup import set_up_mart
 from wardsift.runtime.scratch import scratch_path, scratch_scope
 from wardsift.streaming.review import track_register
-from wardsift.streaming.running import start_stream
+from wardsift.streaming.running import as_interval
+
+# The counts of every sync that the service has completed.
+SYNC_RUNS = Entity("sync_runs", StructType([*columns(run_at=TIME), *COUNTS_SCHEMA]))
 
 
 class ScreeningService:
@@ -33,13 +41,20 @@ class ScreeningService:
         self,
         sync: Sync,
         edits: DataFrame,
-        sync_every: str = f"{codes.SYNC_PERIOD.total_seconds():.0f} seconds",
-        refresh_every: str = "10 seconds",
+        sync_every: timedelta = codes.SYNC_PERIOD,
+        refresh_every: timedelta = timedelta(seconds=30),
+        edits_every: timedelta = timedelta(seconds=1),
         clock: Callable[[], datetime] = datetime.now,
     ) -> None:
-        self._sync, self._mart, self._edits = sync, sync.mart, edits
-        self._sync_every, self._refresh_every, self._clock = sync_every, refresh_every, clock
+        self._sync = sync
+        self._mart = sync.mart
+        self._edits = edits
+        self._sync_every = sync_every
+        self._refresh_every = refresh_every
+        self._edits_every = edits_every
+        self._clock = clock
         self._queries: dict[str, StreamingQuery] = {}
+        self._stopping = threading.Event()
         self._refreshing = threading.Lock()
         self._published_state: tuple | None = None
 
@@ -51,15 +66,18 @@ class ScreeningService:
         self.stop()
 
     def start(self) -> None:
-        """Set the mart up if that was never finished, sync once, then start the three queries.
+        """Finish the setup and catch up on the sync where needed, then start the three queries.
 
-        Syncing first lets edits that piled up during a stop find their patients.
+        A restart soon after a sync does not run another, so a crash loop cannot flood the source.
         """
+        self._stopping.clear()
         if not all(self._mart.table(lookup).version() for lookup in LOOKUPS):
             with scratch_scope(self._mart.spark):
                 set_up_mart(self._sync.source, self._mart)
-        self._run_sync()
-        self._queries["edits"] = track_register(self._edits, self._mart, every="1 second")
+        recent = F.col("run_at") > time_literal(self._clock() - self._sync_every)
+        if self._mart.read(SYNC_RUNS).where(recent).isEmpty():
+            self._run_sync()
+        self._queries["edits"] = track_register(self._edits, self._mart, self._edits_every)
         self._queries["sync"] = self._repeat(self._run_sync, self._sync_every)
         self._queries["refresh"] = self._repeat(self.refresh, self._refresh_every)
 
@@ -83,22 +101,34 @@ class ScreeningService:
         while queries and not any(query.awaitTermination(1) for query in queries):
             pass
 
-    def stop(self) -> None:
-        """Stop all queries. Work that is cut short is repeated after the next start."""
+    def stop(self, patience: timedelta = timedelta(minutes=1)) -> None:
+        """Let running work finish for a while, then stop. What is cut short is repeated later."""
+        self._stopping.set()
+        deadline = time.monotonic() + patience.total_seconds()
         while self._queries:
-            self._queries.popitem()[1].stop()
+            _, query = self._queries.popitem()
+            while query.status["isTriggerActive"] and time.monotonic() < deadline:
+                time.sleep(0.05)
+            query.stop()
 
     def _run_sync(self) -> None:
         with scratch_scope(self._mart.spark):
-            self._sync.run(self._clock())
+            report = self._sync.run(self._clock())
+            logged = report.counts().withColumn("run_at", time_literal(report.run_at))
+            self._mart.table(SYNC_RUNS).append(logged.coalesce(1))
 
-    def _repeat(self, job: Callable[[], None], every: str) -> StreamingQuery:
+    def _repeat(self, job: Callable[[], None], every: timedelta) -> StreamingQuery:
         """Run a job on each tick of a stream but the first, which comes at once."""
         spark = self._mart.spark
 
-        def on_tick(tick: DataFrame) -> None:
-            if not tick.where("value > 0").isEmpty():
+        def on_tick(_rows: DataFrame, tick_no: int) -> None:
+            if tick_no and not self._stopping.is_set():
                 job()
 
         ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-        return start_stream(ticks, scratch_path(spark, "ticks"), on_tick, every)
+        return (
+            ticks.writeStream.option("checkpointLocation", scratch_path(spark, "ticks"))
+            .trigger(processingTime=as_interval(every))
+            .foreachBatch(on_tick)
+            .start()
+        )

@@ -6,6 +6,7 @@ aggregates do not depend on the order of arrival.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from wardsift.plans.cohort.selection import criteria_flags, meets_all
 from wardsift.plans.sync.extract import as_stored
 from wardsift.plans.sync.series import series_signals
 from wardsift.sources.mart import Mart
-from wardsift.streaming.running import checkpoint_in, start_stream
+from wardsift.streaming.running import as_interval, checkpoint_in, start_stream
 
 LIVE_ADMISSIONS = Entity(
     "live_admissions",
@@ -59,7 +60,7 @@ def cohort_entries(criteria: Sequence[Criterion] = SCREENING_CRITERIA) -> Entity
 
 
 def track_admissions(
-    stay_versions: DataFrame, mart: Mart, every: str | None = None
+    stay_versions: DataFrame, mart: Mart, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep `LIVE_ADMISSIONS` at the newest version of every patient's stays."""
     versions = as_stored(ADMISSIONS, stay_versions).withColumnRenamed("src_seq", "last_seq")
@@ -71,7 +72,7 @@ def track_cohort(
     stream_of: Callable[[SourceTable], DataFrame],
     mart: Mart,
     criteria: Sequence[Criterion] = SCREENING_CRITERIA,
-    every: str | None = None,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Add each patient to `cohort_entries` once rows of the streams have met all criteria."""
     flags = criteria_flags(stream_of, criteria, {each.table: "loaded_at" for each in criteria})
@@ -81,9 +82,9 @@ def track_cohort(
     return _keep_current(members, mart, cohort_entries(criteria), every)
 
 
-def monitor_feed(signals: DataFrame, mart: Mart, every: str | None = None) -> StreamingQuery:
+def monitor_feed(signals: DataFrame, mart: Mart, every: timedelta | None = None) -> StreamingQuery:
     """Keep `FEED_PERIODS` at the volume, lateness and freshness of each series per sync period."""
-    period = F.window("loaded_at", f"{codes.SYNC_PERIOD.total_seconds():.0f} seconds")
+    period = F.window("loaded_at", as_interval(codes.SYNC_PERIOD))
     is_late = F.col("loaded_at") - F.col("time_stamp") > F.lit(codes.SYNC_OVERLAP)
     periods = (
         series_signals(signals.dropna(subset="loaded_at"))
@@ -100,7 +101,7 @@ def monitor_feed(signals: DataFrame, mart: Mart, every: str | None = None) -> St
 
 
 def _keep_current(
-    aggregate: DataFrame, mart: Mart, entity: Entity, every: str | None
+    aggregate: DataFrame, mart: Mart, entity: Entity, every: timedelta | None
 ) -> StreamingQuery:
     changes = aggregate.select(entity.schema.names)
     return start_stream(changes, checkpoint_in(mart, entity.name), mart.table(entity).upsert, every)
