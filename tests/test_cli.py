@@ -26,6 +26,11 @@ def test_a_day_at_the_command_line(spark, hospital, tmp_path, capsys):
     main(["report", "worklist-counts", *mart, "--output", str(tmp_path / "counts")])
     assert rows_of(spark.read.parquet(str(tmp_path / "counts"))) == [(3, 2, 1, 0, 0)]
 
+    filters = ["--text", "icu", "starts_with", "UNIT", "--admitted-after", "2026-04-30"]
+    listed = str(tmp_path / "listed")
+    main(["list", "pending", *mart, *filters, "--sort", "icu", "desc", "--output", listed])
+    assert rows_of(spark.read.parquet(listed), "list_rank", "patient_id") == [(1, 3), (2, 2)]
+
     main(["sql", *mart, "SELECT last_name FROM patients JOIN register USING (patient_id)"])
     assert "Zorn" in capsys.readouterr().out
 

@@ -100,7 +100,7 @@ def test_nothing_to_rank(spark):
 
 def test_folds_see_earlier_rows_in_other_blocks(spark):
     rows = sequence_rows(1)
-    folds = {"earlier": Fold(F.sum, F.lit(1)), "before": previous("position", "state")}
+    folds = {"earlier": Fold(F.sum, F.lit(1)), **previous("before", "position", "state")}
     result = over_earlier_rows(local_frame(spark, rows, SEQUENCE), ["key"], "position", folds)
 
     expected = []
@@ -109,14 +109,14 @@ def test_folds_see_earlier_rows_in_other_blocks(spark):
         for index, (_, position, state) in enumerate(group):
             expected.append((key, position, index or None, *before))
             before = (position, state)
-    found = rows_of(result, "key", "position", "earlier", "before.position", "before.state")
+    found = rows_of(result, "key", "position", "earlier", "before_position", "before_state")
     assert found == expected
 
 
 def test_one_keys_rows_are_folded_by_many_tasks(spark):
     rows = spark.range(20_000).select(F.lit(0).alias("key"), (F.col("id") * 4096).alias("position"))
-    folded = over_earlier_rows(rows, ["key"], "position", {"before": previous("position")})
-    assert largest_share(folded.dropna(subset="before")) < 0.35
+    folded = over_earlier_rows(rows, ["key"], "position", previous("before", "position"))
+    assert largest_share(folded.dropna(subset="before_position")) < 0.35
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -145,7 +145,7 @@ def test_an_as_of_join_takes_the_newest_entry_even_if_it_is_blank(spark):
         known = [row for row in history if position is not None and row[:2] <= (key, position)]
         return known[-1][1:] if known and known[-1][0] == key else (None, None)
 
-    found = rows_of(joined, "key", "position", "then.position", "then.state")
+    found = rows_of(joined, "key", "position", "then_position", "then_state")
     assert Counter(found) == Counter((*row, *newest(*row)) for row in asked)
 
 

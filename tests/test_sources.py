@@ -14,7 +14,7 @@ from wardsift.model.source import DIM_PATIENT, FACT_SIGNAL
 from wardsift.plans.quality.integrity import signal_problems
 from wardsift.plans.sync.extract import due_rows
 from wardsift.plans.sync.run import Sync
-from wardsift.plans.sync.series import series_tables
+from wardsift.plans.sync.series import split_signals
 from wardsift.runtime.local import local_frame
 from wardsift.sources.database import DatabaseWarehouse
 from wardsift.sources.mart import Mart
@@ -22,9 +22,18 @@ from wardsift.sources.warehouse import ParquetWarehouse
 
 
 @pytest.fixture
-def database(spark):
+def set_jvm_zone(spark):
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    yield lambda name: zones.setDefault(zones.getTimeZone(name))
+    zones.setDefault(original)
+
+
+@pytest.fixture
+def database(spark, set_jvm_zone):
     """A database inside the Spark process; it needs no server and writes no log."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    set_jvm_zone("UTC")
     url = f"jdbc:derby:memory:test{uuid4().hex};create=true"
     return DatabaseWarehouse(spark, {"url": url}, connections=3)
 
@@ -48,6 +57,13 @@ def test_values_come_back_from_a_database_unchanged(spark, database):
     assert database.query("SELECT seq FROM people WHERE seq > 5", split_by="seq").collect() == []
 
 
+def test_times_are_not_read_in_a_jvm_zone_that_would_shift_them(spark, database, set_jvm_zone):
+    load(database, "visits", local_frame(spark, [(1, NOW)], columns(seq=BIGINT, seen=TIME)))
+    set_jvm_zone("Europe/Zurich")
+    with pytest.raises(RuntimeError, match="user.timezone=UTC"):
+        database.query("SELECT seq, seen FROM visits", split_by="seq")
+
+
 def test_a_failed_query_or_connection_is_an_error(spark, database):
     with pytest.raises(SOURCE_FAILURES):
         database.query("SELECT seq FROM absent", split_by="seq")
@@ -79,8 +95,9 @@ def test_a_source_without_a_declared_column_is_rejected(spark, tmp_path):
 
 
 def test_each_series_has_only_its_own_columns(hospital):
-    values = {name: rows.columns[3:] for name, rows in series_tables(hospital.source).items()}
-    assert values == {
+    tables = split_signals(hospital.source.read(FACT_SIGNAL)).tables()
+    assert [rows.count() for rows in tables.values()] == [4, 1, 6]
+    assert {name: rows.columns[3:] for name, rows in tables.items()} == {
         "general_consent": ["text_id"],
         "unit_consent": ["text_id"],
         "gcs_score": ["gcs_value"],

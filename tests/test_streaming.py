@@ -26,6 +26,13 @@ ROCKSDB = {
 }
 
 
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.3)
+
+
 @pytest.fixture
 def run_with_a_crash(spark, awkward_tables, tmp_path, monkeypatch):
     """Run a query one file at a time, kill it in its second batch, and run it again.
@@ -148,10 +155,8 @@ def test_the_service_picks_up_new_rows_by_itself_and_resumes_after_a_restart(hos
     with service(sync_every=timedelta(seconds=2), refresh_every=timedelta(seconds=1)):
         hospital.add(FACT_SIGNAL, diagnosis(6))
         hospital.add(EDIT_EVENTS, edit(3, "Nein"))
-        deadline = time.monotonic() + 120
-        while published() != {1: "included", 2: "pending", 3: "excluded", 6: "pending"}:
-            assert time.monotonic() < deadline
-            time.sleep(0.5)
+        expected = {1: "included", 2: "pending", 3: "excluded", 6: "pending"}
+        wait_until(lambda: published() == expected)
 
     versions = [hospital.mart.table(entity).version() for entity in (UNITS, SYNC_RUNS)]
     hospital.add(EDIT_EVENTS, edit(6, "Ja"), edit(1, "Nein", seq=0))
@@ -162,3 +167,14 @@ def test_the_service_picks_up_new_rows_by_itself_and_resumes_after_a_restart(hos
     sizes = dict(rows_of(hospital.mart.read(PUBLISHED_SIZES)))
     assert sizes == {"pending": 1, "included": 2, "excluded": 1}
     assert not hospital.mart.spark.streams.active
+
+
+def test_the_service_outlasts_an_outage_of_the_source(hospital, monkeypatch, caplog):
+    sync = Sync(hospital.source, hospital.mart, [PATIENTS])
+    edits = hospital.source.stream(EDIT_EVENTS)
+    with ScreeningService(sync, edits, sync_every=timedelta(seconds=1)):
+        with monkeypatch.context() as outage:
+            outage.setattr(ParquetWarehouse, "read", lambda source, _: source.spark.table("absent"))
+            wait_until(lambda: "will be tried again" in caplog.text)
+            hospital.add(FACT_SIGNAL, diagnosis(6))
+        wait_until(lambda: hospital.mart.read(PATIENTS).count() == 4)

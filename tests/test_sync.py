@@ -56,7 +56,7 @@ def test_a_second_run_writes_nothing(hospital):
     assert hospital.mart.cursors(SERIES) == cursors
 
 
-def test_late_rows_are_fetched_only_inside_the_overlap(hospital):
+def test_late_rows_are_fetched_only_inside_the_overlap_or_by_a_reread(hospital):
     hospital.sync(GCS_SCORE)
     stored = rows_of(hospital.mart.read(GCS_SCORE))
     late = ["2026-06-03 12:00:00", "2026-06-03 10:50:00", "2026-06-03 10:50:01", None]
@@ -68,6 +68,9 @@ def test_late_rows_are_fetched_only_inside_the_overlap(hospital):
     assert in_id_order[:4] == stored
     assert [row[2] for row in in_id_order[4:]] == [at(late[0]), at(late[2])]
 
+    (recovery,) = hospital.sync(GCS_SCORE, reread=True).entities
+    assert (recovery.merge.inserted, recovery.cursor) == (2, report.cursor)
+
 
 def test_admissions_are_overwritten_but_names_are_not(hospital):
     hospital.add(DIM_PATIENT, stay(1, None, bed_id=1))

@@ -47,10 +47,18 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table, frame):
 
 def test_a_reader_keeps_the_rows_it_began_with(table, frame):
     table.replace(frame((1, "old")))
-    reading, old_folders = table.read(), table.live_folders()
+    reading = table.read()
     table.replace(table.read().withColumn("text", F.lit("new")))
     assert (rows_of(reading), rows_of(table.read())) == ([(1, "old")], [(1, "new")])
-    assert table.superseded_folders() == old_folders
+
+
+def test_only_what_no_read_needs_is_listed_as_superseded(table, frame):
+    table.append(frame((2, "old")))
+    (old,) = map(Path, table.live_folders())
+    table.compact()
+    table.append(frame((3, "new")))
+    (old.parent / "notes.txt").write_text("not the table's")
+    assert table.superseded_paths() == [str(old), str(old.parent / "_commits" / old.name)]
 
 
 def test_a_write_based_on_an_outdated_version_is_refused(table, frame):

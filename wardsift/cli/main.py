@@ -3,18 +3,27 @@
 import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 from wardsift.cli.catalogue import REPORTS, STREAMS
 from wardsift.cli.options import Invocation, UsageError, add_options
+from wardsift.functions.predicates import after_day, number_filter, text_filter
+from wardsift.model.codes import DECISIONS
 from wardsift.model.entities import MART_TABLES
-from wardsift.model.source import EDIT_EVENTS
+from wardsift.model.source import EDIT_EVENTS, FACT_SIGNAL
 from wardsift.plans.audit.reports import export_register
 from wardsift.plans.review.register import apply_edits
 from wardsift.plans.review.screening import screen_without_mart, sync_and_refresh
-from wardsift.plans.review.worklists import publish_worklists, refresh_worklists
+from wardsift.plans.review.worklists import (
+    publish_worklists,
+    published_worklists,
+    refresh_worklists,
+    sort_worklist,
+)
 from wardsift.plans.sync.repair import release_quarantined, remove_repeated_rows
 from wardsift.plans.sync.run import OrphanRowsError
+from wardsift.plans.sync.series import split_signals
 from wardsift.plans.sync.setup import set_up_mart
 from wardsift.runtime.session import open_session
 from wardsift.streaming.service import ScreeningService
@@ -60,6 +69,18 @@ def _run(call: Invocation) -> None:
     report.counts().show(truncate=False)
 
 
+def _list(call: Invocation) -> None:
+    """Filter and sort one of the published worklists."""
+    patients = published_worklists(call.mart).named(call.options.name)
+    for column, test, *text in call.options.text:
+        patients = patients.where(text_filter(column, test, *text))
+    for test, *bounds in call.options.age:
+        patients = patients.where(number_filter("age", test, *map(float, bounds)))
+    if call.options.admitted_after:
+        patients = patients.where(after_day("admission_day", call.options.admitted_after))
+    call.deliver(sort_worklist(patients, call.options.sort).orderBy("list_rank"))
+
+
 def _edits(call: Invocation) -> None:
     """Apply the edit log to the register."""
     apply_edits(call.mart, call.edits)
@@ -82,6 +103,12 @@ def _screen(call: Invocation) -> None:
     call.deliver(screen_without_mart(call.source, call.edits).orderBy("list_rank"))
 
 
+def _split(call: Invocation) -> None:
+    """Write the scores and consents of all patients as one new table per series."""
+    for name, rows in split_signals(call.source.read(FACT_SIGNAL)).tables().items():
+        rows.write.parquet(f"{call.options.folder}/{name}.parquet")
+
+
 def _report(call: Invocation) -> None:
     """Run one report or check."""
     call.deliver(REPORTS[call.options.name](call))
@@ -104,11 +131,11 @@ def _repair(call: Invocation) -> None:
 
 
 def _compact(call: Invocation) -> None:
-    """Rewrite each table as one folder, and print the folders that are no longer read."""
+    """Rewrite each table as one folder, and print the paths that are no longer read."""
     for entity in MART_TABLES:
         call.mart.table(entity).compact()
-    for folder in call.mart.superseded_folders():
-        print(folder)
+    for path in call.mart.superseded_paths():
+        print(path)
 
 
 def _parser() -> ArgumentParser:
@@ -126,12 +153,20 @@ def _parser() -> ArgumentParser:
     add(_sync, "source", "mart", "sync", "run_at")
     add(_refresh, "mart", "day")
     add(_run, "source", "mart", "sync", "run_at", "day")
+    listing = add(_list, "mart", "output")
+    listing.add_argument("name", choices=DECISIONS)
+    repeatable = partial(listing.add_argument, action="append", default=[])
+    repeatable("--text", nargs="+", help="a column, a test and a text: last_name starts_with br")
+    repeatable("--age", nargs="+", help="a test and its bounds: in_range 18 65")
+    repeatable("--sort", nargs=2, metavar=("COLUMN", "asc|desc"))
+    listing.add_argument("--admitted-after", type=date.fromisoformat, metavar="DAY")
     add(_edits, "source", "edits", "mart")
     add(_serve, "source", "edits", "mart", "sync")
     stream = add(_stream, "source", "edits", "mart")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", type=float, help="seconds between batches (default: run once)")
     add(_screen, "source", "edits", "output")
+    add(_split, "source").add_argument("folder")
     add(_report, "source", "edits", "mart", "day", "output").add_argument("name", choices=REPORTS)
     add(_sql, "mart", "output").add_argument("statement")
     add(_export, "mart").add_argument("folder")

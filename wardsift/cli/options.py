@@ -31,6 +31,7 @@ _OPTIONS = {
             choices=ORPHAN_POLICIES, default="fail", help="what a row with an unknown code leads to"
         ),
         "--backfill": dict(action="store_true", help="load the whole history of new members"),
+        "--reread": dict(action="store_true", help="ignore the cursors to recover late rows"),
         "--skip-failed-criteria": dict(
             action="store_true", help="go on without a criterion whose source fails"
         ),
@@ -108,6 +109,7 @@ class Invocation:
             self.mart,
             on_orphan=self.options.on_orphan,
             backfill=self.options.backfill,
+            reread=self.options.reread,
             skip_failed_criteria=self.options.skip_failed_criteria,
         )
 

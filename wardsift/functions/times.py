@@ -28,6 +28,11 @@ def second_number(time: Column) -> Column:
     return (time - F.expr(_ORIGIN)).cast("long")
 
 
+def next_second_number(time: Column) -> Column:
+    """The number of the first whole second that is not before `time`."""
+    return (time - F.expr(f"{_ORIGIN} + INTERVAL 1 MICROSECOND")).cast("long") + 1
+
+
 def time_of_second(number: Column) -> Column:
     """The time at which a numbered second starts."""
     return F.expr(_ORIGIN) + number.cast("interval second")

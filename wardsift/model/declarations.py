@@ -29,7 +29,11 @@ def columns(**types: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class SourceTable:
-    """A table of the source system; `arrival_column` numbers its rows in order of arrival."""
+    """A table of the source system.
+
+    `arrival_column` numbers its rows in order of arrival. It is never null, and only copies of a
+    row share a number.
+    """
 
     name: str
     schema: T.StructType = field(repr=False)
@@ -109,6 +113,11 @@ class Entity:
             raise DeclarationError(f"{self.name} has no source to fetch from")
         return self.source
 
+    @property
+    def arrival(self) -> str:
+        """The source column that says which of a key's rows came first."""
+        return self.selection.table.arrival_column
+
     @property
     def fetched_schema(self) -> T.StructType:
         """The stored columns without the id, which is given only when a row is stored."""

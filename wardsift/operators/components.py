@@ -6,12 +6,17 @@ edges inside a merged node vanish. The graph is expected to shrink by a constant
 so even a long chain takes only logarithmically many steps, each cheaper than the one before.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.operators.joins import join_per_key
 from wardsift.runtime.scratch import Sized, materialize
 
+# Under one hash a hub gathers all its neighbours within two steps, so each is kept for a few.
+_STEPS_PER_ORDER = 6
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`node`, `component` (its least node) and `component_size` for every linked node.
@@ -47,12 +52,11 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 def _contraction(edges: Sized, step_no: int) -> Sized:
     """The `target` to which each `node` moves; there are at most two nodes per edge."""
-    lower_end = F.when(
-        F.xxhash64(F.lit(step_no), "a") < F.xxhash64(F.lit(step_no), "b"), F.col("a")
-    ).otherwise(F.col("b"))
+    order = partial(F.xxhash64, F.lit(step_no // _STEPS_PER_ORDER))
+    lower_end = F.when(order("a") < order("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.rows.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("end"))
-    lowest = F.min_by("end", F.xxhash64(F.lit(step_no), "end"))
-    return Sized(offers.groupBy("node").agg(lowest.alias("target")), 2 * edges.size_bytes)
+    targets = offers.groupBy("node").agg(F.min_by("end", order("end")).alias("target"))
+    return Sized(targets, 2 * edges.size_bytes)
 
 
 def _moved(rows: DataFrame, column: str, moves: Sized) -> DataFrame:

@@ -9,25 +9,28 @@ As a key has about one row per position, a block's size is bounded by its width.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardsift.operators.dedupe import last_per_key
+
 # A block spans 262,144 positions, which is about three days of seconds.
 BLOCK_BITS = 18
 
 
 class Fold(NamedTuple):
-    """An aggregate of `value` that can be applied again to its own results: sum, min or max."""
+    """An aggregate of `value` that can be applied again to its own results, such as a sum."""
 
     aggregate: Callable[[str], Column]
     value: Column
 
 
-def previous(position: str, *columns: str) -> Fold:
-    """The fold that gives the preceding row's position and `columns` as a struct."""
-    return Fold(F.max, F.struct(position, *columns))
+def previous(prefix: str, position: str, *columns: str) -> dict[str, Fold]:
+    """The folds that give the preceding row's position and `columns`, each as `PREFIX_NAME`."""
+    return _newest(prefix, position, {name: F.col(name) for name in (position, *columns)})
 
 
 def over_earlier_rows(
@@ -64,20 +67,22 @@ def over_earlier_rows(
 def as_of_join(
     rows: DataFrame, key: Sequence[str], position: str, histories: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Add, for each history, a struct of its newest entry at or before the row's position.
+    """Add each history's newest entry at or before the row's position, as `HISTORY_COLUMN`.
 
     A history has the key, the position and further columns, of which the first decides between
     entries of equal position: the greatest wins. Rows without a position match nothing.
     """
     placed = F.col(position).isNotNull()
-    merged = rows.where(placed).withColumn("_is_row", F.lit(True))
-    for name, history in histories.items():
-        entry = F.struct(position, *history.drop(*key, position).columns)
-        entries = history.where(placed).groupBy(*key, position).agg(F.max(entry).alias(name))
-        merged = merged.unionByName(entries, allowMissingColumns=True)
-
-    newest = {name: Fold(F.max, F.col(name)) for name in histories}
-    matched = over_earlier_rows(merged, key, position, newest, ties=["_is_row"])
+    merged, folds = rows.where(placed).withColumn("_is_row", F.lit(True)), {}
+    for prefix, history in histories.items():
+        values = history.drop(*key, position).columns
+        renames = {name: f"{prefix}_{name}" for name in (position, *values)}
+        entries = last_per_key(history.where(placed), [*key, position], F.struct(*values))
+        entries = entries.withColumns({new: F.col(old) for old, new in renames.items()})
+        merged = merged.unionByName(entries.drop(*values), allowMissingColumns=True)
+        folds |= _newest(prefix, position, {old: F.col(new) for old, new in renames.items()})
+
+    matched = over_earlier_rows(merged, key, position, folds, ties=["_is_row"])
     matched = matched.where("_is_row").drop("_is_row")
     return matched.unionByName(rows.where(~placed), allowMissingColumns=True)
 
@@ -104,12 +109,18 @@ def runs(
         F.lit(None).cast("long").alias("next_position"),
         *(fold.value.alias(name) for name, fold in folds.items()),
     )
-    in_blocks = _join_neighbours(single_rows, [*key, "_block"], state, folds).drop("_block")
+    in_blocks = _join_neighbours(single_rows, [*key, "_block"], state, folds)
+
+    # Only the first and the last run of a block can go on in another, so only they are pooled.
+    is_inner = (F.col("_run") > 1) & F.col("next_position").isNotNull()
+    pooled = in_blocks.withColumn("_block", F.when(is_inner, F.col("_block")))
+    return _join_neighbours(pooled, [*key, "_block"], state, folds).drop("_block", "_run")
+
 
-    # Only the first and the last run of a block can go on in another block.
-    at_edge = (F.col("_run") == 1) | F.col("next_position").isNull()
-    across_blocks = _join_neighbours(in_blocks.where(at_edge), key, state, folds)
-    return in_blocks.where(~at_edge).unionByName(across_blocks).drop("_run")
+def _newest(prefix: str, position: str, values: Mapping[str, Column]) -> dict[str, Fold]:
+    """Folds that take all `values` from the row in which the one named `position` is greatest."""
+    of_newest_row = partial(F.max_by, ord=f"{prefix}_{position}")
+    return {f"{prefix}_{name}": Fold(of_newest_row, value) for name, value in values.items()}
 
 
 def _join_neighbours(

@@ -37,7 +37,7 @@ def scores_with_consent(mart: Mart) -> DataFrame:
         series.name: _with_second(mart.read(series)).drop("time_stamp") for series in CONSENTS
     }
     scores = _with_second(mart.read(GCS_SCORE))
-    general, unit = (F.col(series.name)["text_id"] for series in CONSENTS)
+    general, unit = (F.col(f"{series.name}_text_id") for series in CONSENTS)
     return as_of_join(scores, ["patient_id"], "second", histories).select(
         "score_id",
         "patient_id",

@@ -36,13 +36,12 @@ def decision_trail(edits: DataFrame) -> DataFrame:
     """
     first_edit = {"first_edit": Fold(F.min, F.struct("seq", "edited_at"))}
     versions = runs(decision_edits(edits).distinct(), ["patient_id"], "seq", "decision", first_edit)
-    earlier = {"earlier": Fold(F.sum, F.lit(1)), "before": previous("first_position", "decision")}
     versions = materialize(versions, "versions").rows
+    earlier = {"earlier": Fold(F.sum, F.lit(1))} | previous("last", "first_position", "decision")
     numbered = over_earlier_rows(versions, ["patient_id"], "first_position", earlier)
 
-    now_final, was_final = (
-        F.col(name).isin(_FINAL_DECISIONS) for name in ("decision", "before.decision")
-    )
+    now_final = F.col("decision").isin(_FINAL_DECISIONS)
+    was_final = F.col("last_decision").isin(_FINAL_DECISIONS)
     return numbered.select(
         "patient_id",
         (F.zeroifnull("earlier") + 1).alias("version_no"),

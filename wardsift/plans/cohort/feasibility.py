@@ -24,6 +24,7 @@ def cohort_size_estimates(source: Warehouse) -> DataFrame:
         source.read(DIM_PATIENT)
         .groupBy("patient_id", "logical_unit_id")
         .agg(F.bool_or(F.expr(ADMITTED_RECENTLY.where)).alias("recent"))
+        # By now a patient has at most one row per unit.
         .withColumn("recent", F.expr("bool_or(recent) OVER (PARTITION BY patient_id)"))
     )
     recent_patient = F.when(F.col("recent"), F.col("patient_id"))

@@ -1,20 +1,24 @@
 """Select a cohort as the patients who meet every one of some declared criteria."""
 
+from __future__ import annotations
+
 import logging
 import operator
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.errors import SOURCE_FAILURES, MissingColumnsError
+from wardsift.functions.times import time_literal
 from wardsift.model.declarations import BIGINT, Criterion, SourceTable, columns
 from wardsift.model.source import SCREENING_CRITERIA
 from wardsift.operators.joins import join_per_key
 from wardsift.runtime.local import local_frame
-from wardsift.runtime.scratch import Materialized, materialize
+from wardsift.runtime.scratch import Sized, materialize
 from wardsift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,13 +31,15 @@ class Cohort:
     `skipped` holds the error of each criterion that was left out, by its name.
     """
 
-    members: Materialized
+    members: Sized
+    size: int
     skipped: Mapping[str, str] = field(default_factory=dict)
 
-    @property
-    def size(self) -> int:
-        """The number of members."""
-        return self.members.count
+    @classmethod
+    def of(cls, patients: DataFrame) -> Cohort:
+        """Fix a frame of distinct `patient_id` values as a cohort."""
+        written = materialize(patients, "cohort")
+        return cls(written, written.count)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of members."""
@@ -52,7 +58,7 @@ def select_cohort(
     `skip_failed` it is left out all the same, logged and reported in the result.
     """
     if not skip_failed:
-        return Cohort(materialize(cohort_members(source, criteria), "cohort"))
+        return Cohort.of(cohort_members(source, criteria))
 
     sets, skipped = [], {}
     for criterion in criteria:
@@ -62,7 +68,38 @@ def select_cohort(
             log.warning("skipping criterion %s: %s", criterion.name, error)
             skipped[criterion.name] = str(error)
     members = reduce(DataFrame.intersect, sets) if sets else cohort_members(source, [])
-    return Cohort(materialize(members, "cohort"), skipped)
+    return replace(Cohort.of(members), skipped=skipped)
+
+
+def past_cohorts(
+    source: Warehouse,
+    moments: Sequence[datetime],
+    criteria: Sequence[Criterion] = SCREENING_CRITERIA,
+) -> list[Cohort]:
+    """The cohort at each moment, going by the rows loaded until then. One scan serves them all."""
+    if not criteria:
+        return [select_cohort(source, criteria)] * len(moments)
+    entered = [F.col("entered_at") <= time_literal(moment) for moment in moments]
+    sizes = F.array(*map(F.count_if, entered))
+    entries = materialize(entry_times(source.read, criteria), "entries", sizes=sizes)
+    return [
+        Cohort(Sized(entries.rows.where(by_then).select("patient_id"), entries.size_bytes), size)
+        for by_then, size in zip(entered, entries.observed["sizes"])
+    ]
+
+
+def entry_times(
+    read: Callable[[SourceTable], DataFrame], criteria: Sequence[Criterion]
+) -> DataFrame:
+    """Each member with `NAME_met_at`, when a row first showed each criterion, and `entered_at`.
+
+    That is the last of those times, or null if one of them is unknown. `read` may return streams.
+    """
+    flags = criteria_flags(read, criteria, {each.table: "loaded_at" for each in criteria})
+    met_at = [f"{criterion.name}_met_at" for criterion in criteria]
+    all_known = reduce(operator.and_, map(F.isnotnull, met_at))
+    entered_at = F.when(all_known, F.array_max(F.array(*met_at))).alias("entered_at")
+    return flags.where(meets_all(criteria)).select("patient_id", *met_at, entered_at)
 
 
 def cohort_members(

@@ -76,9 +76,9 @@ def deteriorations(
     scores: DataFrame, least_drop: float = 2, within: timedelta = timedelta(days=1)
 ) -> DataFrame:
     """The `source_scores` that lie well below the patient's previous one, soon after it."""
-    before = {"before": previous("second", "gcs_value")}
-    points_lost = F.col("before.gcs_value") - F.col("gcs_value")
-    waited = F.col("second") - F.col("before.second")
+    before = previous("previous", "second", "gcs_value")
+    points_lost = F.col("previous_gcs_value") - F.col("gcs_value")
+    waited = F.col("second") - F.col("previous_second")
     return (
         over_earlier_rows(scores, ["patient_id"], "second", before)
         .where((points_lost >= least_drop) & (waited <= within.total_seconds()))
@@ -86,8 +86,8 @@ def deteriorations(
             "patient_id",
             time_of_second(F.col("second")).alias("time_stamp"),
             "gcs_value",
-            time_of_second(F.col("before.second")).alias("previous_time"),
-            F.col("before.gcs_value").alias("previous_value"),
+            time_of_second(F.col("previous_second")).alias("previous_time"),
+            F.col("previous_gcs_value").alias("previous_value"),
             points_lost.alias("points_lost"),
         )
     )

@@ -33,11 +33,11 @@ def graded_admissions(mart: Mart) -> DataFrame:
     scores = usable_scores(mart.read(GCS_SCORE)).select(
         "patient_id", second_number(F.col("time_stamp")).alias("second"), "gcs_value"
     )
-    on_first_day = F.col("second") - F.col("stay.second") < SECONDS_PER_DAY
+    on_first_day = F.col("second") - F.col("stay_second") < SECONDS_PER_DAY
     lowest_on_first_day = F.min(F.when(on_first_day, F.col("gcs_value"))).alias("gcs_lowest_24h")
     per_stay = (
         as_of_join(scores, ["patient_id"], "second", {"stay": admissions})
-        .groupBy("stay.admission_id")
+        .groupBy(F.col("stay_admission_id").alias("admission_id"))
         .agg(*score_figures("second"), lowest_on_first_day)
     )
     return admissions.join(per_stay, "admission_id", "left").select(
@@ -58,19 +58,19 @@ def repeat_stays(stay_versions: DataFrame, mart: Mart) -> DataFrame:
     stays = last_per_key(dated, ["patient_id", "second"], "src_seq")
     stays = stays.select("patient_id", "second", "logical_unit_id")
 
-    earlier = {"earlier": Fold(F.sum, F.lit(1)), "before": previous("second", "logical_unit_id")}
-    repeats = over_earlier_rows(stays, ["patient_id"], "second", earlier).dropna(subset="earlier")
+    folds = previous("previous", "second", "logical_unit_id") | {"earlier": Fold(F.sum, F.lit(1))}
+    repeats = over_earlier_rows(stays, ["patient_id"], "second", folds).dropna(subset="earlier")
 
     decided = mart.table(REGISTER).read_sized().reduced(decisions)
     admitted = time_of_second(F.col("second"))
-    admitted_before = time_of_second(F.col("before.second"))
+    admitted_before = time_of_second(F.col("previous_second"))
     return join_per_key(repeats, decided, ["patient_id"], "left").select(
         "patient_id",
         admitted.alias("admission_date"),
         (F.col("earlier") + 1).alias("stay_no"),
         "logical_unit_id",
         admitted_before.alias("previous_date"),
-        F.col("before.logical_unit_id").alias("previous_unit_id"),
+        F.col("previous_logical_unit_id").alias("previous_unit_id"),
         F.datediff(admitted.cast("date"), admitted_before.cast("date")).alias("days_between"),
         decision_text(F.col("registered")).alias("registered"),
     )

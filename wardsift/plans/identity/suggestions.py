@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardsift.operators.dedupe import first_per_key
 from wardsift.operators.joins import join_per_key
 from wardsift.plans.identity.duplicates import comparable_identities, shared_values
-from wardsift.runtime.scratch import Sized, materialize
+from wardsift.runtime.scratch import materialize
 
 _FIELDS = ["last_name", "first_name", "birth_date"]
 _RECORD = ["patient_id", "spelling"]
@@ -36,12 +36,14 @@ def likely_duplicates(stay_versions: DataFrame) -> DataFrame:
     records = materialize(spellings, "records")
     matches = records.reduced(lambda rows: rows.toDF(*_of_match(rows.columns)))
 
-    pairs = materialize(_near_records(records), "pairs").rows
-    pairs = join_per_key(pairs, records, _RECORD, "inner")
+    # Copies of a spelling are tied to its least id, which then stands for them all.
+    identical = materialize(_identical_records(records.rows), "pairs").rows
+    near = materialize(_near_records(records.rows.join(identical, _RECORD, "left_anti")), "pairs")
+    pairs = join_per_key(identical.unionByName(near.rows), records, _RECORD, "inner")
     described = join_per_key(pairs, matches, _of_match(_RECORD), "inner").select(
         "patient_id",
         "match_patient_id",
-        F.when(_slips() == 0, "nothing").otherwise(F.col("way")).alias("differs_in"),
+        F.col("way").alias("differs_in"),
         (1 - _slips() / F.length(F.concat_ws("", *_FIELDS))).alias("similarity"),
         *_FIELDS,
         *_of_match(_FIELDS),
@@ -50,9 +52,20 @@ def likely_duplicates(stay_versions: DataFrame) -> DataFrame:
     return first_per_key(described, ["patient_id", "match_patient_id"], closest_first)
 
 
-def _near_records(records: Sized) -> DataFrame:
+def _identical_records(records: DataFrame) -> DataFrame:
+    """Each record with the least other id that has the very same spelling."""
+    copies = join_per_key(records, shared_values(records, _FIELDS), _FIELDS, "inner")
+    return copies.where(F.col("patient_id") != F.col("least_id")).select(
+        *_RECORD,
+        F.col("least_id").alias("match_patient_id"),
+        F.col("spelling").alias("match_spelling"),
+        F.lit("nothing").alias("way"),
+    )
+
+
+def _near_records(records: DataFrame) -> DataFrame:
     """Each record with the least record of another id that shares one of its shortened forms."""
-    opened = _with_one_field_open(records.rows)
+    opened = _with_one_field_open(records)
     # Most records agree with nobody else in two fields, and need no shortened forms at all.
     contested = join_per_key(opened, shared_values(opened, ["block"]), ["block"], "left_semi")
     forms = materialize(_shortened_forms(contested), "forms").rows

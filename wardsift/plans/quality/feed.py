@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.functions.clinical import series_name
 from wardsift.functions.display import iso_month
-from wardsift.functions.times import second_number, seconds_between
+from wardsift.functions.times import next_second_number, second_number, seconds_between
 from wardsift.model import codes
 from wardsift.operators.joins import join_per_key
 from wardsift.operators.quantiles import with_exact_quantiles
@@ -59,17 +59,17 @@ def losses_by_overlap(
     A row is missed if it is already behind the cutoff at the first poll that sees it. All overlaps
     are tried in one pass, from how far each row lies behind its poll's cursor.
     """
-    poll = F.ceil(_second_at_or_after(F.col("loaded_at")) / period.total_seconds())
+    poll = F.ceil(next_second_number(F.col("loaded_at")) / period.total_seconds())
     timed = series_signals(signals.dropna(subset=["time_stamp", "loaded_at"]))
     polled = timed.select("src_seq", "parameter_id", "patient_id", "time_stamp", poll.alias("poll"))
     polls = polled.groupBy("parameter_id", "poll").agg(F.max("time_stamp").alias("newest"))
     newest_so_far = {"cursor": Fold(F.max, second_number(F.col("newest")))}
     cursors = over_earlier_rows(polls, ["parameter_id"], "poll", newest_so_far).drop("newest")
 
-    behind = F.col("cursor") - _second_at_or_after(F.col("time_stamp"))
+    behind = F.col("cursor") - next_second_number(F.col("time_stamp"))
     lost = {minutes: f"lost_{index}" for index, minutes in enumerate(overlap_minutes)}
     per_patient = (
-        join_per_key(polled, materialize(cursors, "cursors"), ["parameter_id", "poll"], "inner")
+        join_per_key(polled, materialize(cursors, "cursors"), ["parameter_id", "poll"], "left")
         .withColumn("behind", behind)
         .groupBy("parameter_id", "patient_id")
         .agg(
@@ -114,7 +114,3 @@ def parameter_coverage(signals: DataFrame) -> DataFrame:
 def _with_lag(signals: DataFrame) -> DataFrame:
     timed = signals.dropna(subset=["time_stamp", "loaded_at"])
     return timed.withColumn("lag", seconds_between(F.col("time_stamp"), F.col("loaded_at")))
-
-
-def _second_at_or_after(time: Column) -> Column:
-    return second_number(time - F.lit(timedelta(microseconds=1))) + 1

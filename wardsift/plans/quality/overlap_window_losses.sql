@@ -13,12 +13,12 @@ with_cursor AS (
         RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MINUTE PRECEDING) AS cursor_at
     FROM polled
 ),
-judged AS (
+tried AS (
     SELECT series_name, patient_id, overlap_minutes,
            time_stamp <= date_trunc('second', cursor_at - to_minutes(overlap_minutes)) AS lost
     FROM (SELECT *, unnest([0, 10, 30, 60, 240, 1440]) AS overlap_minutes FROM with_cursor)
 )
 SELECT series_name, overlap_minutes, count(*) AS signals, count(*) FILTER (lost) AS lost_signals,
        count(DISTINCT patient_id) FILTER (lost) AS patients_affected
-FROM judged
+FROM tried
 GROUP BY ALL

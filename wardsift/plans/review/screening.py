@@ -35,7 +35,7 @@ def screen_without_mart(source: Warehouse, edits: DataFrame) -> DataFrame:
     decided = last_per_key(edits.where(is_due(REGISTER)), ["patient_id"], "seq")
     members = cohort_members(source).join(decided, "patient_id", "left")
     undecided = members.where(worklist_of(F.col("registered")) == "pending").select("patient_id")
-    pending = Cohort(materialize(undecided, "cohort"))
+    pending = Cohort.of(undecided)
 
     latest_version = F.struct("admission_date", "src_seq")
     stays = (

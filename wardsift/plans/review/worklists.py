@@ -87,6 +87,11 @@ def publish_worklists(mart: Mart, worklists: Worklists) -> None:
     publish_sizes(mart, PUBLISHED_SIZES, worklists.sizes)
 
 
+def published_worklists(mart: Mart) -> Worklists:
+    """The lists as they were last published."""
+    return Worklists(mart.read(PUBLISHED_LISTS), dict(mart.read(PUBLISHED_SIZES).collect()))
+
+
 def publish_sizes(mart: Mart, table: Entity, sizes: Mapping[str, int]) -> None:
     """Store list sizes as the whole content of a table of `worklist` and `patients`."""
     mart.table(table).replace(local_frame(mart.spark, sizes.items(), table.schema).coalesce(1))
@@ -105,13 +110,14 @@ def count_worklists(mart: Mart) -> DataFrame:
 def sort_worklist(patients: DataFrame, order: Sequence[tuple[str, str]]) -> DataFrame:
     """Rank a list by pairs of column and "asc" or "desc", in which null is the smallest value.
 
-    Patients who tie stay in severity order.
+    Patients who tie stay in severity order: by their `list_rank` if they have one already.
     """
     directions = {"asc": F.asc_nulls_first, "desc": F.desc_nulls_last}
     if unknown := {direction for _, direction in order} - directions.keys():
         raise ValueError(f"unknown sort directions {sorted(unknown)}")
     chosen = [directions[direction](column) for column, direction in order]
-    return rank_rows(patients, [*chosen, *_most_severe_first()]).rows
+    ties = ["list_rank"] if "list_rank" in patients.columns else _most_severe_first()
+    return rank_rows(patients, [*chosen, *ties]).rows
 
 
 def _most_severe_first() -> list[Column]:

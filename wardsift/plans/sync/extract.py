@@ -52,7 +52,7 @@ def is_due(entity: Entity, cursor: datetime | None = None) -> Column:
 
 def as_stored(entity: Entity, rows: DataFrame, *keep: str | Column) -> DataFrame:
     """Source rows renamed and conformed to the entity, with their arrival number and `keep`."""
-    arrival = entity.selection.table.arrival_column
+    arrival = entity.arrival
     kept = keep if arrival in entity.schema.names else (arrival, *keep)
     renamed = rows.withColumns({new: F.col(old) for old, new in entity.renames.items()})
     conformed = conform(renamed, entity.fetched_schema, kept)
@@ -90,22 +90,25 @@ def fetch(
 def stage(
     rows: DataFrame, entities: Sequence[Entity], cursors: Mapping[str, datetime] | None = None
 ) -> list[Batch]:
-    """Write rows of one source table once, measuring each entity's share in the same pass."""
-    due = {entity: is_due(entity, (cursors or {}).get(entity.name)) for entity in entities}
-    extents = {f"of_{entity.name}": _extent(entity, own) for entity, own in due.items()}
-    staged = materialize(rows, "fetched", **extents)
-    return [
-        Batch(
-            entity,
-            Sized(staged.rows.where(own), staged.size_bytes),
-            *staged.observed[f"of_{entity.name}"],
-        )
-        for entity, own in due.items()
-    ]
+    """Write rows of one source table once, measuring each entity's share in the same pass.
+
+    If the entities select different rows, the copy is partitioned so that each reads only its own.
+    """
+    flags = {entity: f"for_{entity.name}" for entity in entities}
+    due = {flag: is_due(each, (cursors or {}).get(each.name)) for each, flag in flags.items()}
+    extents = {flag: _extent(entity, F.col(flag)) for entity, flag in flags.items()}
+    partition_by = due if len({entity.selection for entity in entities}) > 1 else ()
+    staged = materialize(rows.withColumns(due), "fetched", *partition_by, **extents)
+
+    def batch_of(entity: Entity) -> Batch:
+        own = staged.reduced(lambda copy: copy.where(F.col(flags[entity])).drop(*due))
+        return Batch(entity, own, *staged.observed[flags[entity]])
+
+    return [batch_of(entity) for entity in entities]
 
 
 def _extent(entity: Entity, own: Column) -> Column:
-    arrival = F.when(own, F.col(entity.selection.table.arrival_column))
+    arrival = F.when(own, F.col(entity.arrival))
     time = F.when(own, _source_time(entity))
     counts = F.count(arrival), F.count(arrival) - F.count(time)
     return F.struct(*counts, F.min(arrival), F.max(arrival), F.min(time), F.max(time))

@@ -21,10 +21,9 @@ from wardsift.model.entities import (
     SYNCED,
 )
 from wardsift.model.source import FACT_SIGNAL
-from wardsift.operators.dedupe import first_per_key
 from wardsift.plans.cohort.selection import select_cohort
 from wardsift.plans.sync import outcomes, repair, series
-from wardsift.plans.sync.extract import as_stored, extract, fetch, is_due
+from wardsift.plans.sync.extract import extract, fetch
 from wardsift.plans.sync.run import EntityReport, OrphanRowsError, Sync
 from wardsift.plans.sync.setup import set_up_mart
 from wardsift.runtime.local import local_frame
@@ -62,7 +61,7 @@ def admissions_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def signal_split(spark: SparkSession, folder: str) -> DataFrame:
     """The scores and consents of all patients as typed series."""
-    return series.stacked_series(ParquetWarehouse(spark, folder).read(FACT_SIGNAL))
+    return series.split_signals(ParquetWarehouse(spark, folder).read(FACT_SIGNAL)).stacked
 
 
 def incremental_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +82,12 @@ def sync_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
     return _sync_counts(folder, Mart.trial(spark, folder))
 
 
+def sync_full_reread(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts of a sync that ignores the cursors, to recover every row that came too late."""
+    source, mart = ParquetWarehouse(spark, folder), Mart.trial(spark, folder)
+    return Sync(source, mart, on_orphan="quarantine", reread=True).run(RUN_AT).counts()
+
+
 def sync_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's stored series after a run that stopped before its cursors, and its rerun."""
     source, mart = ParquetWarehouse(spark, folder), Mart.trial(spark, folder)
@@ -171,14 +176,8 @@ def backfill_new_members(spark: SparkSession, folder: str) -> DataFrame:
     source = ParquetWarehouse(spark, folder)
     mart = Mart.trial(spark, folder, inherited=[PATIENTS, SYNC_STATE])
     reports = Sync(source, mart, on_orphan="allow").backfill_new_members(select_cohort(source))
-
-    cursors, loaded = mart.cursors(SERIES), {}
-    for report in reports:
-        entity = report.entity
-        due = F.coalesce(is_due(entity, cursors.get(entity.name)), F.lit(False))
-        marked = report.checked.rows.withColumn("behind_cursor", ~due)
-        rows = as_stored(entity, marked, "behind_cursor")
-        loaded[entity.name] = first_per_key(rows, entity.key, "src_seq")
+    cursors = mart.cursors(SERIES)
+    loaded = {each.entity.name: outcomes.backfilled_rows(each, cursors) for each in reports}
     return series.labelled_by_series(loaded).select(
         "series_name", "patient_id", "time_stamp", "text_id", "gcs_value", "behind_cursor"
     )

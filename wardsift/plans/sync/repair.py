@@ -41,9 +41,7 @@ def unknown_codes(source: Warehouse, mart: Mart, entities: Sequence[Entity] = SY
     """
     lookups = list(dict.fromkeys(key.parent for entity in entities for key in code_keys(entity)))
     reasons = [
-        mart.read(quarantine_of(entity)).select(
-            entity.selection.table.arrival_column, "patient_id", F.inline("reasons")
-        )
+        mart.read(quarantine_of(entity)).select(entity.arrival, "patient_id", F.inline("reasons"))
         for entity in entities
         if code_keys(entity)
     ]

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from wardsift.model.declarations import BIGINT, TEXT, TIME, Criterion, Entity, ForeignKey, columns
 from wardsift.model.entities import PATIENTS, SYNCED
 from wardsift.model.source import SCREENING_CRITERIA
-from wardsift.plans.cohort.selection import Cohort, select_cohort
+from wardsift.plans.cohort.selection import Cohort, past_cohorts, select_cohort
 from wardsift.plans.sync.extract import Batch, fetch
 from wardsift.plans.sync.quarantine import CheckedBatch, check_batch, code_keys, set_aside
 from wardsift.plans.sync.store import Merge, merge_batch
 from wardsift.runtime.concurrency import in_parallel, side_by_side
 from wardsift.runtime.local import local_frame
-from wardsift.runtime.scratch import materialize
 from wardsift.sources.mart import Mart
 from wardsift.sources.warehouse import Warehouse, WarehouseAsOf
 
@@ -122,6 +121,7 @@ class Sync:
             keeps the earlier ones, "quarantine" sets the row aside, and "allow" checks nothing.
             Parents count if they are code lists or among `entities`.
         backfill: Whether to load the whole history of new members, which the cursors would skip.
+        reread: Whether to fetch everything, and so recover rows that came behind the cursors.
         skip_failed_criteria: Whether to go on without a criterion whose source fails.
     """
 
@@ -131,6 +131,7 @@ class Sync:
     criteria: Sequence[Criterion] = SCREENING_CRITERIA
     on_orphan: str = "fail"
     backfill: bool = False
+    reread: bool = False
     skip_failed_criteria: bool = False
 
     def __post_init__(self) -> None:
@@ -143,26 +144,30 @@ class Sync:
         log.info("the cohort has %d patients", cohort.size)
         return SyncReport(run_at, cohort, self.load(cohort, run_at) if cohort.size else [])
 
+    def catch_up(self, run_times: Iterable[datetime]) -> list[SyncReport]:
+        """Make up for missed runs in order, each seeing the source as it was at its time."""
+        run_times, reports = sorted(run_times), []
+        for run_at, cohort in zip(run_times, past_cohorts(self.source, run_times, self.criteria)):
+            then = replace(self, source=WarehouseAsOf(self.source, run_at))
+            loaded = then.load(cohort, run_at) if cohort.size else []
+            reports.append(SyncReport(run_at, cohort, loaded))
+        return reports
+
     def load(self, cohort: Cohort, run_at: datetime) -> list[EntityReport]:
         """Fetch and store the rows of a given cohort. An empty one moves no cursor."""
-        batches = fetch(self.source, self.entities, cohort, self.mart.cursors(self.entities))
-        if self.backfill:
+        cursors = {} if self.reread else self.mart.cursors(self.entities)
+        batches = fetch(self.source, self.entities, cohort, cursors)
+        if self.backfill and cursors:
             self.backfill_new_members(cohort)
 
         reports: list[EntityReport] = []
+        may_break = cache(partial(self._may_break, cohort))
         for wave in self._waves(batches):
-            store = partial(self.store, parent_keys=self._parent_keys(wave, cohort))
-            stored = in_parallel(self.mart.spark, store, wave)
+            keys = [key for batch in wave for key in batch.entity.foreign_keys if may_break(key)]
+            stored = in_parallel(self.mart.spark, partial(self.store, parent_keys=keys), wave)
             reports += self._advance_cursors(stored, run_at) if cohort.size else stored
         return reports
 
-    def catch_up(self, run_times: Iterable[datetime]) -> list[SyncReport]:
-        """Make up for missed runs in order, each seeing the source as it was at its time."""
-        return [
-            replace(self, source=WarehouseAsOf(self.source, run_at)).run(run_at)
-            for run_at in sorted(run_times)
-        ]
-
     def backfill_new_members(self, cohort: Cohort) -> list[EntityReport]:
         """Store all series rows of the members who are not in the mart yet; cursors stay.
 
@@ -170,7 +175,7 @@ class Sync:
         longer tell that they were new.
         """
         unseen = cohort.members.rows.join(self.mart.read(PATIENTS), "patient_id", "left_anti")
-        newcomers = Cohort(materialize(unseen, "newcomers"))
+        newcomers = Cohort.of(unseen)
         series = [entity for entity in self.entities if entity.cursor_column]
         return in_parallel(self.mart.spark, self.store, fetch(self.source, series, newcomers, {}))
 
@@ -192,22 +197,18 @@ class Sync:
             waves[-1].append(batch)
         return waves
 
-    def _parent_keys(self, wave: Sequence[Batch], cohort: Cohort) -> list[ForeignKey]:
-        """The wave's keys to entities of this run that have to be checked row by row.
+    def _may_break(self, cohort: Cohort, key: ForeignKey) -> bool:
+        """Whether a key to an entity that this run has stored must be checked row by row.
 
         Only members' rows are fetched, so a parent that holds every member settles all keys by
         patient at once.
         """
-
-        def holds_every_member(key: ForeignKey) -> bool:
-            stored = self.mart.read(key.parent).select(*key.parent.key).toDF("patient_id")
-            return cohort.members.rows.join(stored, "patient_id", "left_anti").isEmpty()
-
-        if self.on_orphan == "allow":
-            return []
-        keys = {key for batch in wave for key in batch.entity.foreign_keys}
-        keys = [key for key in keys if key.parent in self.entities]
-        return [key for key in keys if key.column != "patient_id" or not holds_every_member(key)]
+        if self.on_orphan == "allow" or key.parent not in self.entities:
+            return False
+        if key.column != "patient_id":
+            return True
+        stored = self.mart.read(key.parent).select(*key.parent.key).toDF("patient_id")
+        return not cohort.members.rows.join(stored, "patient_id", "left_anti").isEmpty()
 
     def _advance_cursors(
         self, reports: Sequence[EntityReport], run_at: datetime

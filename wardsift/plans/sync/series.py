@@ -1,6 +1,7 @@
 """Views of the signal table as the typed series that the mart stores."""
 
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
@@ -14,11 +15,27 @@ from wardsift.model.entities import GCS_SCORE, SERIES
 from wardsift.model.source import FACT_SIGNAL
 from wardsift.operators.dedupe import first_per_key
 from wardsift.plans.cohort.selection import Cohort
-from wardsift.plans.sync.extract import cutoff_of, due_rows, extract
+from wardsift.plans.sync.extract import cutoff_of, due_rows
 from wardsift.sources.mart import Mart
 from wardsift.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class SplitSignals:
+    """Typed series rows under their `series_name`; a value of the other kind is null."""
+
+    stacked: DataFrame
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Each series as a table with only its own columns, by name."""
+        return {
+            series.name: self.stacked.where(F.col("series_name") == series.name).select(
+                "src_seq", *series.fetched_schema.names
+            )
+            for series in SERIES
+        }
+
+
 def series_signals(signals: DataFrame) -> DataFrame:
     """The unchanged source rows of the stored series, with their `series_name`."""
     parameter = F.col("parameter_id")
@@ -26,10 +43,10 @@ def series_signals(signals: DataFrame) -> DataFrame:
     return stored.withColumn("series_name", series_name(parameter))
 
 
-def stacked_series(signals: DataFrame) -> DataFrame:
-    """All series from one scan, in whole seconds; each row has only its own kind of value."""
+def split_signals(signals: DataFrame) -> SplitSignals:
+    """Cut the signals of all patients into the stored series, with times in whole seconds."""
     is_score = F.col("parameter_id") == codes.GCS_PARAMETER
-    return series_signals(signals).select(
+    stacked = series_signals(signals).select(
         "src_seq",
         "series_name",
         "patient_id",
@@ -37,11 +54,7 @@ def stacked_series(signals: DataFrame) -> DataFrame:
         F.when(~is_score, F.col("text_id")).alias("text_id"),
         F.when(is_score, F.col("signal_value").cast("double")).alias("gcs_value"),
     )
-
-
-def series_tables(source: Warehouse, cohort: Cohort | None = None) -> dict[str, DataFrame]:
-    """Each series as a table of its own columns, by name."""
-    return {series.name: extract(source, series, cohort) for series in SERIES}
+    return SplitSignals(stacked)
 
 
 def labelled_by_series(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -65,8 +65,7 @@ def current_codes(source: Warehouse, lookup: Lookup) -> DataFrame:
     if absent := [name for name in lookup.schema.names if lookup.source_type(name) is None]:
         raise MissingColumnsError(f"the source of {lookup.name} lacks the columns {absent}")
     coded = extract(source, lookup).dropna(subset=lookup.key)
-    arrival = lookup.source.table.arrival_column
-    return last_per_key(coded, lookup.key, arrival).select(lookup.schema.names)
+    return last_per_key(coded, lookup.key, lookup.arrival).select(lookup.schema.names)
 
 
 def load_lookup(source: Warehouse, mart: Mart, lookup: Lookup) -> LookupLoad:

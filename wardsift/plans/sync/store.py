@@ -29,7 +29,7 @@ def merge_batch(mart: Mart, batch: Batch) -> Merge:
     if not batch.count:
         return Merge(0, 0, stored)
 
-    arrival = entity.selection.table.arrival_column
+    arrival = entity.arrival
     rows = as_stored(entity, batch.staged.rows)
     is_new = ~F.col("is_stored")
 

@@ -44,20 +44,25 @@ class Materialized(Sized):
     observed: Mapping[str, Any]
 
 
-def materialize(rows: DataFrame, label: str, **aggregates: Column) -> Materialized:
+def materialize(
+    rows: DataFrame, label: str, *partition_by: str, **aggregates: Column
+) -> Materialized:
     """Evaluate `rows` once into a scratch table and return a frame that reads it."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    count, observed = write_observed(rows, path, **aggregates)
+    count, observed = write_observed(rows, path, *partition_by, **aggregates)
     stored = spark.read.schema(rows.schema).parquet(path)
     return Materialized(stored, folders.size_bytes(spark, path), count, observed)
 
 
-def write_observed(rows: DataFrame, path: str, **aggregates: Column) -> tuple[int, dict[str, Any]]:
+def write_observed(
+    rows: DataFrame, path: str, *partition_by: str, **aggregates: Column
+) -> tuple[int, dict[str, Any]]:
     """Write a new Parquet folder; return its row count and `aggregates` from the same pass."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    rows.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(path)
+    watched = rows.observe(observation, F.count("*").alias("_rows"), *named)
+    watched.write.parquet(path, partitionBy=partition_by or None)
     observed = dict(observation.get)
     return observed.pop("_rows"), observed
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from wardsift.model.declarations import SourceTable
+from wardsift.model.declarations import TIME, SourceTable
 from wardsift.sources.warehouse import as_declared
 
 
@@ -31,10 +31,13 @@ class DatabaseWarehouse:
         statement = self.statements.get(table.name, f"SELECT * FROM {table.name}")
         return as_declared(self.query(statement, split_by=table.arrival_column), table)
 
-    def query(self, statement: str, split_by: str) -> DataFrame:
+    def query(
+        self, statement: str, split_by: str, renames: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """The result of a statement, read in ranges of the whole-number column `split_by`.
 
         The first and last range are open-ended, so rows that arrive meanwhile are not lost.
+        Databases differ in the case of column names, so these are lower-cased before `renames`.
         """
         bounds = f"SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM ({statement}) ranged"
         low, high = self._reader(bounds).load().first()
@@ -46,7 +49,10 @@ class DatabaseWarehouse:
                 upperBound=int(high),
                 numPartitions=self.connections,
             )
-        return reader.load()
+        rows = reader.load()
+        if any(column.dataType == TIME for column in rows.schema):
+            _require_utc_jvm(self.spark)
+        return rows.toDF(*map(str.lower, rows.columns)).withColumnsRenamed(dict(renames or {}))
 
     def _reader(self, statement: str) -> DataFrameReader:
         options = {"fetchsize": "10000", **self.options}
@@ -55,3 +61,10 @@ class DatabaseWarehouse:
             .options(**options)
             .options(dbtable=f"({statement}) fetched", preferTimestampNTZ=True)
         )
+
+
+def _require_utc_jvm(spark: SparkSession) -> None:
+    """JDBC hands times over in the JVM's own zone, and any but UTC shifts their wall clock."""
+    zones = spark._jvm.java.util.TimeZone
+    if not zones.getDefault().hasSameRules(zones.getTimeZone("UTC")):
+        raise RuntimeError("start all of Spark's JVMs with -Duser.timezone=UTC to read over JDBC")

@@ -128,11 +128,11 @@ class Mart:
         ]
         return reduce(DataFrame.union, counts)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders of all tables that no new read uses. The library itself removes none."""
+    def superseded_paths(self) -> list[str]:
+        """What no new read of any table uses. The library itself removes none of it."""
         names = folders.names_descending(self.spark, self.root) if self.root else ()
         tables = [Table(self.spark, f"{self.root}/{name}", StructType()) for name in names]
-        return sorted(folder for table in tables for folder in table.superseded_folders())
+        return sorted(path for table in tables for path in table.superseded_paths())
 
     def _seed(self, entity: Entity) -> Sized | None:
         if entity not in self._inherited:

@@ -6,6 +6,7 @@ or deleted, so the layout is safe on object stores, and a running reader keeps t
 with. A table has one writer at a time.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -25,6 +26,7 @@ from wardsift.runtime.scratch import Sized, write_observed
 # Once a read has to combine more folders than this, the newer ones are merged.
 MOST_FOLDERS = 32
 
+_WRITE_NAME = re.compile(r"(?P<version>\d+)-(?P<since>\d+)-(?P<kind>rows|changes)-[0-9a-f]{32}")
 _SEED_VERSION = 0
 _VERSION = StructField("_version", LongType())
 
@@ -118,17 +120,28 @@ class Table:
         """The folders that a read combines; after `replace` there is exactly one."""
         return [commit.path for commit in self._live()[1]]
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that no new read uses, for a retention policy to dispose of."""
-        committed = [commit.path for commit in self._newest_first()]
-        return sorted(set(committed) - set(self.live_folders()))
+    def superseded_paths(self) -> list[str]:
+        """The folders and markers that no new read uses, for a retention policy to dispose of."""
+        _, commits = self._live()
+        if not commits:
+            return []
+        live = {commit.path.rpartition("/")[2] for commit in commits}
+        return sorted(
+            f"{parent}/{name}"
+            for parent in (self.folder, f"{self.folder}/_commits")
+            for name in folders.names_descending(self.spark, parent)
+            if (write := _WRITE_NAME.fullmatch(name))
+            and int(write["version"]) <= commits[-1].version
+            and name not in live
+        )
 
     def _newest_first(self) -> Iterator[_Commit]:
         if self.folder is None:
             return
         for name in folders.names_descending(self.spark, f"{self.folder}/_commits"):
-            version, since, kind, _ = name.split("-")
-            yield _Commit(int(version), int(since), kind == "changes", f"{self.folder}/{name}")
+            if write := _WRITE_NAME.fullmatch(name):
+                version, since, kind = write.groups()
+                yield _Commit(int(version), int(since), kind == "changes", f"{self.folder}/{name}")
 
     def _live(self) -> tuple[Sized | None, list[_Commit]]:
         live: list[_Commit] = []

@@ -12,6 +12,7 @@ from wardsift.functions.times import second_number
 from wardsift.model import codes
 from wardsift.model.declarations import Entity
 from wardsift.model.entities import GCS_SCORE, SERIES
+from wardsift.operators.dedupe import first_per_key
 from wardsift.plans.cohort.selection import Cohort
 from wardsift.plans.sync.extract import due_rows, stage
 from wardsift.plans.sync.store import merge_batch
@@ -37,7 +38,7 @@ def ingest_signals(
         batches = stage(current_cohort().restrict(batch), series)
         in_parallel(mart.spark, partial(merge_batch, mart), batches)
 
-    dated = due_rows(signals, series, {}).dropna(subset="time_stamp")
+    dated = _dated_rows(signals, series)
     return start_stream(dated, checkpoint_in(mart, "signal_ingest"), store, every)
 
 
@@ -49,24 +50,23 @@ def ingest_timely_signals(
     lateness: timedelta = codes.SYNC_OVERLAP,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Store one dated signal of each member and second, giving up on rows past `lateness`.
+    """Store the first dated signal of each member and second, giving up on rows past `lateness`.
 
     A watermark plays the part of the periodic sync's cursor. It bounds the state, and keeps every
     micro-batch away from all but the newest stored rows. Other patients' rows are removed first,
     so that they cannot move it.
     """
-    dated = due_rows(signals, [series], {}).dropna(subset="time_stamp")
     # Watermarks need an instant. Second numbers give one without involving any time zone.
     instant = F.timestamp_seconds(second_number(F.col("time_stamp")))
-    timely = (
-        cohort.restrict(dated)
-        .withColumn("instant", instant)
-        .withWatermark("instant", as_interval(lateness))
-        .dropDuplicates(["patient_id", "instant"])
-        .drop("instant")
-    )
+    own = cohort.restrict(_dated_rows(signals, [series])).withColumn("instant", instant)
+    watermarked = own.withWatermark("instant", as_interval(lateness))
+    timely = first_per_key(watermarked, ["patient_id", "instant"], "src_seq").drop("instant")
 
     def store(batch: DataFrame) -> None:
         merge_batch(mart, *stage(batch, [series]))
 
     return start_stream(timely, checkpoint_in(mart, f"timely_{series.name}"), store, every)
+
+
+def _dated_rows(signals: DataFrame, series: Sequence[Entity]) -> DataFrame:
+    return due_rows(signals, series, cursors={}).dropna(subset="time_stamp")

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardsift.functions.times import time_of_second
+from wardsift.functions.latest import newest_known
+from wardsift.functions.times import second_number, time_of_second
 from wardsift.model import codes
 from wardsift.model.declarations import BIGINT, DOUBLE, Entity, columns
 from wardsift.plans.sync.series import readings
@@ -45,20 +46,17 @@ class LatestReadings:
 
     def absorb(self, signals: DataFrame) -> None:
         """Take in a batch of signals, writing only the series that it moves forward."""
-        blanks = self.mart.table(Entity(f"{self.name}_blanks", _BLANKS))
-        arrived = materialize(
-            readings(signals, self.parameters), "readings", oldest=F.min("second")
-        )
-        if not arrived.count:
-            return
-        taken = blanks.read().where(F.col("second") >= arrived.observed["oldest"])
-        counting = arrived.rows.join(taken, _BLANKS.names, "left_anti")
+        latest, blanks = self._latest(), self.mart.table(Entity(f"{self.name}_blanks", _BLANKS))
+        arrived = readings(signals, self.parameters)
+        if blanks.exists():
+            (oldest,) = signals.agg(second_number(F.min("time_stamp"))).first()
+            taken = blanks.read().where(F.col("second") >= oldest)
+            arrived = arrived.join(taken, _BLANKS.names, "left_anti")
+        summaries = materialize(_summaries(arrived), "readings").rows
 
         # A blank is recorded last: from then on, a replay of its batch passes over it.
-        latest = self._latest()
-        latest.upsert(_moved_forward(latest.read(), counting))
-        is_score = F.col("parameter_id") == codes.GCS_PARAMETER
-        blanks.append(counting.where(is_score & F.col("value").isNull()))
+        latest.upsert(_moved_forward(latest.read(), summaries.select(_LATEST.names)))
+        blanks.append(summaries.dropna(subset="blank_second"))
 
     def per_patient(self) -> DataFrame:
         """Each patient's last known score, last score time and newest consent codes."""
@@ -92,10 +90,20 @@ def track_latest_values(
     return start_stream(latest.relevant(signals), checkpoint, latest.absorb, every)
 
 
-def _moved_forward(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _summaries(arrived: DataFrame) -> DataFrame:
+    """The latest of each series' readings; every blank score stays a row of its own."""
+    is_blank_score = (F.col("parameter_id") == codes.GCS_PARAMETER) & F.col("value").isNull()
+    blank_second = F.when(is_blank_score, F.col("second")).alias("blank_second")
+    return arrived.groupBy(*_SERIES_KEY, blank_second).agg(
+        F.max("second").alias("second"),
+        F.max_by("text_id", "second").alias("text_id"),
+        F.max(F.when(F.col("value").isNotNull(), F.col("second"))).alias("value_second"),
+        newest_known("value", "second").alias("value"),
+    )
+
+
+def _moved_forward(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The new rows of those series that got a strictly newer reading or value."""
-    value_second = F.when(F.col("value").isNotNull(), F.col("second"))
-    fresh = arrived.withColumn("value_second", value_second).select(_LATEST.names)
     both = stored.withColumn("seniority", F.lit(1)).union(fresh.withColumn("seniority", F.lit(0)))
 
     # Doubling the seconds leaves the lowest bit to let a stored row win within its second.

@@ -6,6 +6,7 @@ only read. All that has to survive a restart is in the mart.
 
 from __future__ import annotations
 
+import logging
 import threading
 import time
 from collections.abc import Callable
@@ -16,17 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wardsift.errors import SOURCE_FAILURES
 from wardsift.functions.times import time_literal
 from wardsift.model import codes
 from wardsift.model.declarations import TIME, Entity, columns
 from wardsift.model.entities import LOOKUPS, REGISTER
 from wardsift.plans.review.worklists import publish_worklists, refresh_worklists
-from wardsift.plans.sync.run import COUNTS_SCHEMA, Sync
+from wardsift.plans.sync.run import COUNTS_SCHEMA, OrphanRowsError, Sync
 from wardsift.plans.sync.setup import set_up_mart
 from wardsift.runtime.scratch import scratch_path, scratch_scope
 from wardsift.streaming.review import track_register
 from wardsift.streaming.running import as_interval
 
+log = logging.getLogger(__name__)
+
 # The counts of every sync that the service has completed.
 SYNC_RUNS = Entity("sync_runs", StructType([*columns(run_at=TIME), *COUNTS_SCHEMA]))
 
@@ -78,7 +82,7 @@ class ScreeningService:
         if self._mart.read(SYNC_RUNS).where(recent).isEmpty():
             self._run_sync()
         self._queries["edits"] = track_register(self._edits, self._mart, self._edits_every)
-        self._queries["sync"] = self._repeat(self._run_sync, self._sync_every)
+        self._queries["sync"] = self._repeat(self._try_sync, self._sync_every)
         self._queries["refresh"] = self._repeat(self.refresh, self._refresh_every)
 
     def refresh(self) -> None:
@@ -117,6 +121,13 @@ class ScreeningService:
             logged = report.counts().withColumn("run_at", time_literal(report.run_at))
             self._mart.table(SYNC_RUNS).append(logged.coalesce(1))
 
+    def _try_sync(self) -> None:
+        """An outage of the source must not keep study staff from their lists."""
+        try:
+            self._run_sync()
+        except (*SOURCE_FAILURES, OrphanRowsError):
+            log.exception("the sync failed and will be tried again in %s", self._sync_every)
+
     def _repeat(self, job: Callable[[], None], every: timedelta) -> StreamingQuery:
         """Run a job on each tick of a stream but the first, which comes at once."""
         spark = self._mart.spark

@@ -17,7 +17,7 @@ from wardsift.model.declarations import BIGINT, TEXT, TIME, Criterion, Entity, S
 from wardsift.model.entities import ADMISSIONS
 from wardsift.model.source import SCREENING_CRITERIA
 from wardsift.operators.dedupe import last_per_key
-from wardsift.plans.cohort.selection import criteria_flags, meets_all
+from wardsift.plans.cohort.selection import entry_times
 from wardsift.plans.sync.extract import as_stored
 from wardsift.plans.sync.series import series_signals
 from wardsift.sources.mart import Mart
@@ -75,11 +75,7 @@ def track_cohort(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Add each patient to `cohort_entries` once rows of the streams have met all criteria."""
-    flags = criteria_flags(stream_of, criteria, {each.table: "loaded_at" for each in criteria})
-    times = F.array(*(f"{criterion.name}_met_at" for criterion in criteria))
-    entered_at = F.when(F.forall(times, lambda time: time.isNotNull()), F.array_max(times))
-    members = flags.where(meets_all(criteria)).withColumn("entered_at", entered_at)
-    return _keep_current(members, mart, cohort_entries(criteria), every)
+    return _keep_current(entry_times(stream_of, criteria), mart, cohort_entries(criteria), every)
 
 
 def monitor_feed(signals: DataFrame, mart: Mart, every: timedelta | None = None) -> StreamingQuery:
