@@ -64,13 +64,10 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
-def run_sql(folder: Path, statement: str) -> duckdb.DuckDBPyConnection:
-    """Run a statement in DuckDB, with each table of the folder as a view."""
-    database = duckdb.connect()
-    for table in folder.glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
-    return database.execute(statement)
+def run_sql(folder: Path, statement: str) -> list[tuple]:
+    """The rows of a statement in DuckDB, with each table of the folder as a view."""
+    with _views_of(folder) as database:
+        return database.execute(statement).fetchall()
 
 
 def sql_file_of(query: Callable) -> Path:
@@ -80,15 +77,24 @@ def sql_file_of(query: Callable) -> Path:
 
 def assert_matches_sql(result: DataFrame, query: Callable, folder: Path) -> None:
     """The result has the columns and the rows that the query's SQL gives."""
-    expected = run_sql(folder, sql_file_of(query).read_text("utf-8"))
-    assert result.columns == [column[0] for column in expected.description]
-    wanted, found = _in_order(expected.fetchall()), rows_of(result)
+    with _views_of(folder) as database:
+        expected = database.execute(sql_file_of(query).read_text("utf-8"))
+        assert result.columns == [column[0] for column in expected.description]
+        wanted, found = _in_order(expected.fetchall()), rows_of(result)
     assert len(found) == len(wanted)
     for row, wanted_row in zip(found, wanted):
         if row != wanted_row:
             assert row == tuple(map(_nearly, wanted_row))
 
 
+def _views_of(folder: Path) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect()
+    for table in folder.glob("*.parquet"):
+        files = table / "*.parquet" if table.is_dir() else table
+        database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
+    return database
+
+
 def _nearly(value: object) -> object:
     return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
 

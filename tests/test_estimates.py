@@ -41,7 +41,7 @@ def folder(request):
 def test_cohort_sizes(spark, folder):
     def patients_by(value, rows):
         groups = run_sql(folder, f"SELECT {value}, list(patient_id) FROM {rows} GROUP BY ALL")
-        return {key: set(patients) for key, patients in groups.fetchall() if key is not None}
+        return {key: set(patients) for key, patients in groups if key is not None}
 
     diagnosed = patients_by("text_id", "fact_signal WHERE parameter_id = 25671")
     in_unit = patients_by("logical_unit_id", "dim_patient")
@@ -61,7 +61,7 @@ def test_parameter_coverage(spark, folder):
         WHERE parameter_id IS NOT NULL AND month IS NOT NULL
         GROUP BY parameter_id, ROLLUP (month)
     """
-    exact = {row[:2]: row[2:] for row in run_sql(folder, statement).fetchall()}
+    exact = {row[:2]: row[2:] for row in run_sql(folder, statement)}
     found = {row[:2]: row[2:] for row in approx_parameter_coverage(spark, str(folder)).collect()}
     assert found == {
         group: (signals, pytest.approx(patients, rel=0.05, abs=2))
@@ -76,7 +76,7 @@ def test_lag_quantiles(spark, folder):
         WHERE parameter_id IS NOT NULL AND time_stamp IS NOT NULL AND loaded_at IS NOT NULL
         GROUP BY ALL
     """
-    exact = dict(run_sql(folder, statement).fetchall())
+    exact = dict(run_sql(folder, statement))
     found = approx_lag_quantiles(spark, str(folder)).collect()
     assert sorted(row[:2] for row in found) == sorted((key, len(exact[key])) for key in exact)
     for parameter, count, *estimates in found:

@@ -81,7 +81,7 @@ def test_courses_on_the_sample_tables(spark, sample_tables):
         FROM mart_gcs_score WHERE time_stamp IS NOT NULL AND gcs_value BETWEEN 3 AND 15
         GROUP BY patient_id HAVING count(*) >= 3 ORDER BY patient_id
     """
-    expected = run_sql(folder, statement).fetchall()
+    expected = run_sql(folder, statement)
     assert np.allclose(rows_of(clusters.rows.drop("cluster_no")), expected, rtol=1e-12)
 
 

@@ -83,7 +83,7 @@ def test_a_lateness_limit_loses_only_late_rows(spark, run_with_a_crash, awkward_
         FROM fact_signal WHERE parameter_id = 13736 AND time_stamp IS NOT NULL
             AND patient_id IN {[patient for (patient,) in members]}
     """
-    arrived = run_sql(awkward_tables, statement).fetchall()
+    arrived = run_sql(awkward_tables, statement)
     stored = rows_of(run_with_a_crash(queries.stream_ingest_late_limit))
     keys = {row[:2] for row in stored}
     assert len(keys) == len(stored) and set(stored) <= {row[:3] for row in arrived}

@@ -69,6 +69,15 @@ def test_a_write_based_on_an_outdated_version_is_refused(table, frame):
     assert rows_of(table.read().where("key = 2")) == [(2, "first writer")]
 
 
+def test_a_table_that_began_on_a_seed_cannot_be_read_without_it(spark, table, frame):
+    table.append(frame((2, "added")))
+    without_seed = Table(spark, table.folder, SCHEMA)
+    with pytest.raises(FileNotFoundError, match="export"):
+        without_seed.read()
+    table.compact()
+    assert without_seed.read().count() == 3
+
+
 def test_writing_no_rows_makes_no_version(table, frame):
     assert (table.append(frame()), table.upsert(frame()), table.version()) == (0, 0, 0)
 

@@ -49,7 +49,7 @@ def rank_rows(
         sizes[name] += size
 
     shifts = [slice_shifts.get(each, 0) for each in range(max(slice_shifts, default=0) + 1)]
-    position = F.col("_local") + F.get(F.lit(shifts), "_slice")
-    starts = [F.when(list_name == name, start) for name, start in list_starts.items()]
-    rank = position - F.coalesce(*starts, F.lit(0)) + 1
+    rank = F.col("_local") + F.get(F.lit(shifts), "_slice") + 1
+    if later_lists := [F.when(list_name == name, at) for name, at in list_starts.items() if at]:
+        rank -= F.coalesce(*later_lists, F.lit(0))
     return RankedLists(numbered.withColumn("list_rank", rank).drop(*numbering), dict(sizes))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,9 @@ class _Stack:
     def schema(self) -> StructType:
         return StructType([StructField(self.label_column, TEXT), *next(iter(self.labels)).schema])
 
+    def label_of(self, entity: Entity) -> str | None:
+        return {member.name: label for member, label in self.labels.items()}.get(entity.name)
+
 
 _CONSENTS = _Stack("mart_consent", "series_name", {series: series.name for series in CONSENTS})
 _LOOKUPS = _Stack("mart_lookup", "lookup_name", {lookup: lookup.list_name for lookup in LOOKUPS})
@@ -44,7 +47,7 @@ _LOOKUPS = _Stack("mart_lookup", "lookup_name", {lookup: lookup.list_name for lo
 class Mart:
     """The tables under `root`. Those in `inherited` start from the flat export in `export`.
 
-    Nothing is cached: each read sees what is committed at that moment.
+    Each read sees what is committed at that moment.
     """
 
     def __init__(
@@ -59,7 +62,8 @@ class Mart:
         self.spark = spark
         self.root = root
         self._export = export
-        self._inherited = inherited if export else ()
+        self._inherited = {entity.name for entity in inherited} if export else set()
+        self._exported = cache(self._open_exported)
 
     @classmethod
     def of_export(cls, spark: SparkSession, export: str) -> Mart:
@@ -135,17 +139,17 @@ class Mart:
         return sorted(path for table in tables for path in table.superseded_paths())
 
     def _seed(self, entity: Entity) -> Sized | None:
-        if entity not in self._inherited:
+        if entity.name not in self._inherited:
             return None
-        stack = next((each for each in (_CONSENTS, _LOOKUPS) if entity in each.labels), None)
-        if stack is None:
-            file_name = entity.name if entity is SYNC_STATE else f"mart_{entity.name}"
-            return self._exported(file_name, entity.schema)
-        whole = self._exported(stack.file_name, stack.schema)
-        own = F.col(stack.label_column) == stack.labels[entity]
-        return whole and whole.reduced(lambda rows: rows.where(own).drop(stack.label_column))
-
-    def _exported(self, file_name: str, schema: StructType) -> Sized | None:
+        for stack in (_CONSENTS, _LOOKUPS):
+            if label := stack.label_of(entity):
+                whole = self._exported(stack.file_name, stack.schema)
+                own = F.col(stack.label_column) == label
+                return whole and Sized(whole.rows.where(own).to(entity.schema), whole.size_bytes)
+        file_name = entity.name if entity.name == SYNC_STATE.name else f"mart_{entity.name}"
+        return self._exported(file_name, entity.schema)
+
+    def _open_exported(self, file_name: str, schema: StructType) -> Sized | None:
         path = f"{self._export}/{file_name}.parquet"
         if not folders.exists(self.spark, path):
             return None
@@ -154,12 +158,12 @@ class Mart:
 
     def _stacked(self, stack: _Stack) -> Sized:
         """Read the export's table in one scan, except for the entities that differ from it."""
-        inherits = any(entity in self._inherited for entity in stack.labels)
+        inherits = any(entity.name in self._inherited for entity in stack.labels)
         whole = self._exported(stack.file_name, stack.schema) if inherits else None
         own = {
             label: self.table(entity).read_sized()
             for entity, label in stack.labels.items()
-            if whole is None or entity not in self._inherited or self._was_written(entity)
+            if whole is None or entity.name not in self._inherited or self._was_written(entity)
         }
         parts = [
             table.rows.withColumn(stack.label_column, F.lit(label)) for label, table in own.items()

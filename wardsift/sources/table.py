@@ -118,11 +118,11 @@ class Table:
 
     def live_folders(self) -> list[str]:
         """The folders that a read combines; after `replace` there is exactly one."""
-        return [commit.path for commit in self._live()[1]]
+        return [commit.path for commit in self._live_commits()]
 
     def superseded_paths(self) -> list[str]:
         """The folders and markers that no new read uses, for a retention policy to dispose of."""
-        _, commits = self._live()
+        commits = self._live_commits()
         if not commits:
             return []
         live = {commit.path.rpartition("/")[2] for commit in commits}
@@ -143,14 +143,23 @@ class Table:
                 version, since, kind = write.groups()
                 yield _Commit(int(version), int(since), kind == "changes", f"{self.folder}/{name}")
 
-    def _live(self) -> tuple[Sized | None, list[_Commit]]:
+    def _live_commits(self) -> list[_Commit]:
         live: list[_Commit] = []
         for commit in self._newest_first():
             if not live or commit.version < live[0].since:
                 live.insert(0, commit)
             if live[0].since == _SEED_VERSION:
-                return None, live
-        return self._seed, live
+                break
+        return live
+
+    def _live(self) -> tuple[Sized | None, list[_Commit]]:
+        """What a read combines: the seed unless a commit stands for it, and the live commits."""
+        commits = self._live_commits()
+        if commits and commits[0].since == _SEED_VERSION:
+            return None, commits
+        if commits and self._seed is None:
+            raise FileNotFoundError(f"{self.folder} continues from an export that was not given")
+        return self._seed, commits
 
     def _sizes(self, commits: Sequence[_Commit]) -> list[int]:
         return [folders.size_bytes(self.spark, commit.path) for commit in commits]
@@ -175,21 +184,20 @@ class Table:
 
     def _extend(self, rows: DataFrame, based_on: int | None, *, overrides: bool) -> int:
         count = self._commit(rows, based_on, overrides=overrides)
-        seed, commits = self._live()
+        commits = self._live_commits()
         if len(commits) > MOST_FOLDERS:
-            self._merge_newer(commits, has_seed=seed is not None)
+            self._merge_newer(commits)
         return count
 
-    def _merge_newer(self, commits: Sequence[_Commit], *, has_seed: bool) -> None:
+    def _merge_newer(self, commits: Sequence[_Commit]) -> None:
         """Merge folders, but leave each old one that outweighs all later ones together."""
         sizes = self._sizes(commits)
         kept = 0
         while kept < len(commits) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
-        merged = commits[kept:]
-        overrides = (has_seed or kept > 0) and any(commit.overrides for commit in merged)
-        rows = self._rows(None, merged)
-        self._commit(rows, merged[-1].version, since=merged[0].since, overrides=overrides)
+        merged, since = commits[kept:], commits[kept].since
+        overrides = since != _SEED_VERSION and any(commit.overrides for commit in merged)
+        self._commit(self._rows(None, merged), merged[-1].version, since=since, overrides=overrides)
 
     def _commit(
         self,
@@ -202,13 +210,15 @@ class Table:
         if self.folder is None:
             raise PermissionError("this table was opened for reading only")
         version = (self.version() if based_on is None else based_on) + 1
-        kind = "changes" if overrides else "rows"
-        name = f"{version:012d}-{version if since is None else since}-{kind}-{uuid4().hex}"
+        supersedes = since is not None
+        if not supersedes:
+            since = _SEED_VERSION if version == 1 and self._seed is None else version
+        name = f"{version:012d}-{since}-{'changes' if overrides else 'rows'}-{uuid4().hex}"
         stored = rows.select(self.schema.names).to(self.schema)
         if overrides:
             stored = stored.withColumn(_VERSION.name, F.lit(version).cast("long"))
         count, _ = write_observed(stored, f"{self.folder}/{name}")
-        if count or since is not None:
+        if count or supersedes:
             if self.version() != version - 1:
                 raise ConcurrentWriteError(f"{self.folder} was changed by another job")
             folders.create_marker(self.spark, f"{self.folder}/_commits/{name}")

@@ -39,7 +39,9 @@ class ParquetWarehouse:
 
     spark: SparkSession
     folder: str
-    _file_schemas: dict[str, StructType] = field(default_factory=dict, init=False, repr=False)
+    _file_schemas: dict[str, StructType] = field(
+        default_factory=dict, init=False, repr=False, compare=False
+    )
 
     def read(self, table: SourceTable) -> DataFrame:
         """The table's current rows in its declared schema. Its columns are looked up only once."""
