@@ -135,6 +135,19 @@ def test_runs_go_on_across_blocks(spark, seed):
     assert rows_of(result, "key", *figures) == expected
 
 
+def test_blocks_cut_from_ranks_give_the_same_results(spark, monkeypatch):
+    far_apart = [(key, position << 35, state) for key, position, state in sequence_rows(3)]
+    rows = rank_rows(local_frame(spark, far_apart, SEQUENCE), ["key", "position"]).rows
+    before = previous("before", "position", "state")
+
+    def results(**blocks):
+        lagged = over_earlier_rows(rows, ["key"], "position", before, **blocks)
+        return rows_of(lagged), rows_of(runs(rows, ["key"], "position", "state", **blocks))
+
+    monkeypatch.setattr("wardsift.operators.sequences.BLOCK_BITS", 4)
+    assert results(blocks_by="list_rank") == results()
+
+
 def test_an_as_of_join_takes_the_newest_entry_even_if_it_is_blank(spark):
     history = sequence_rows(1)[::3]
     asked = [row[:2] for row in sequence_rows(2) + history] + [(0, None), (99, 0)]

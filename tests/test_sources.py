@@ -4,6 +4,7 @@ from datetime import date
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.hospital import NOW
 from tests.support import add_file, at, plan_of, rows_of
@@ -57,6 +58,15 @@ def test_values_come_back_from_a_database_unchanged(spark, database):
     assert database.query("SELECT seq FROM people WHERE seq > 5", split_by="seq").collect() == []
 
 
+def test_connections_get_equal_shares_of_unevenly_numbered_rows(spark, database):
+    numbers = [None, -(2**62), *range(10**9, 10**9 + 896), 2**40, 2**62]
+    load(database, "uneven", local_frame(spark, zip(numbers), columns(seq=BIGINT)))
+    fetched = database.query("SELECT seq FROM uneven", split_by="seq")
+    assert rows_of(fetched) == list(zip(numbers))
+    shares = rows_of(fetched.groupBy(F.spark_partition_id()).count(), "count")
+    assert [share for (share,) in shares] == pytest.approx([300] * 3, abs=2)
+
+
 def test_times_are_not_read_in_a_jvm_zone_that_would_shift_them(spark, database, set_jvm_zone):
     load(database, "visits", local_frame(spark, [(1, NOW)], columns(seq=BIGINT, seen=TIME)))
     set_jvm_zone("Europe/Zurich")

@@ -7,24 +7,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.hospital import NOW, consent, diagnosis, edit, score
-from tests.support import assert_matches_sql, at, rows_of, run_sql, settings
+from tests.support import assert_matches_sql, at, rows_of, run_sql
 from wardsift.model.entities import GCS_SCORE, PATIENTS, UNITS
 from wardsift.model.source import EDIT_EVENTS, FACT_SIGNAL
 from wardsift.plans.cohort.selection import select_cohort
-from wardsift.plans.review.worklists import PUBLISHED_LISTS, PUBLISHED_SIZES
+from wardsift.plans.review.register import apply_edits
+from wardsift.plans.review.worklists import PUBLISHED_LISTS, PUBLISHED_SIZES, refresh_worklists
 from wardsift.plans.sync.run import Sync
+from wardsift.plans.sync.setup import set_up_mart
 from wardsift.runtime import folders
 from wardsift.sources.mart import Mart
 from wardsift.sources.warehouse import ParquetWarehouse
 from wardsift.streaming import ingest, latest, queries, review
 from wardsift.streaming.service import SYNC_RUNS, ScreeningService
 
-ROCKSDB = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
-
 
 def wait_until(condition, seconds=120):
     deadline = time.monotonic() + seconds
@@ -55,8 +51,7 @@ def run_with_a_crash(spark, awkward_tables, tmp_path, monkeypatch):
 
     monkeypatch.setattr(ParquetWarehouse, "stream", lambda source, table: stream(source, table, 1))
     monkeypatch.setattr(Mart, "trial", lambda _, export=None: Mart(spark, str(tmp_path), export))
-    with settings(spark, ROCKSDB):
-        yield run
+    return run
 
 
 @pytest.mark.parametrize(
@@ -143,6 +138,16 @@ def test_a_decision_moves_a_patient_and_a_delayed_older_edit_does_not(hospital):
     assert rows_of(hospital.mart.read(review.LIVE_WORKLIST_SIZES), "patients") == [(1,)] * 3
 
 
+def test_the_service_publishes_what_the_batch_jobs_give(spark, awkward_tables):
+    folder = str(awkward_tables)
+    source, mart = ParquetWarehouse(spark, folder), Mart.trial(spark, folder)
+    set_up_mart(source, mart)
+    Sync(source, mart, on_orphan="quarantine").run(NOW)
+    apply_edits(mart, source.read(EDIT_EVENTS))
+    expected = refresh_worklists(mart, NOW.date()).stacked()
+    assert rows_of(queries.screening_service_run(spark, folder)) == rows_of(expected)
+
+
 def test_the_service_picks_up_new_rows_by_itself_and_resumes_after_a_restart(hospital):
     def service(**periods):
         sync = Sync(hospital.source, hospital.mart, [PATIENTS, GCS_SCORE])

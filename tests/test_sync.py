@@ -17,11 +17,17 @@ from wardsift.model.entities import (
     SERIES,
     SYNC_STATE,
     SYNCED,
+    UNITS,
 )
-from wardsift.model.source import DIAGNOSED, DIM_PARAMETERS_TEXT, DIM_PATIENT, FACT_SIGNAL
-from wardsift.plans.sync.quarantine import quarantine_of
+from wardsift.model.source import (
+    DIAGNOSED,
+    DIM_LOGICAL_UNIT,
+    DIM_PARAMETERS_TEXT,
+    DIM_PATIENT,
+    FACT_SIGNAL,
+)
+from wardsift.plans.sync.quarantine import OrphanRowsError, quarantine_of
 from wardsift.plans.sync.repair import release_quarantined, remove_repeated_rows
-from wardsift.plans.sync.run import OrphanRowsError
 from wardsift.plans.sync.setup import load_lookup
 from wardsift.sources.mart import Mart
 
@@ -145,6 +151,18 @@ def test_quarantined_rows_are_released_once_their_code_is_known(hospital):
     assert rows_of(hospital.mart.read(quarantine_of(GENERAL_CONSENT)), "text_id") == [(9,)]
 
 
+def test_a_quarantined_stay_arrives_with_the_first_sync_after_its_unit(hospital):
+    hospital.add(DIM_PATIENT, stay(1, "2026-07-01 10:00", unit=69), stay(1, None, unit=99))
+    hospital.sync(PATIENTS, ADMISSIONS, on_orphan="quarantine")
+    hospital.add(DIM_LOGICAL_UNIT, dict(logical_unit_id=69, logical_unit_name="Unit C"))
+    load_lookup(hospital.source, hospital.mart, UNITS)
+
+    release_quarantined(hospital.mart, [ADMISSIONS])
+    (report,) = hospital.sync(ADMISSIONS, on_orphan="quarantine").entities
+    assert report.merge.inserted == 1
+    assert rows_of(hospital.mart.read(quarantine_of(ADMISSIONS)), "logical_unit_id") == [(99,)]
+
+
 def test_an_empty_fetch_moves_the_cursor_to_the_run_time_but_a_failed_one_does_not(hospital):
     hospital.sync(GCS_SCORE)
     cursors = hospital.mart.cursors(SERIES)

@@ -21,8 +21,8 @@ from wardsift.plans.review.worklists import (
     refresh_worklists,
     sort_worklist,
 )
+from wardsift.plans.sync.quarantine import OrphanRowsError
 from wardsift.plans.sync.repair import release_quarantined, remove_repeated_rows
-from wardsift.plans.sync.run import OrphanRowsError
 from wardsift.plans.sync.series import split_signals
 from wardsift.plans.sync.setup import set_up_mart
 from wardsift.runtime.session import open_session

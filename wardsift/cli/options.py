@@ -18,6 +18,7 @@ _OPTIONS = {
     "source": {
         "--source": dict(help="a folder of NAME.parquet source tables, or a jdbc: address"),
         "--jdbc-options": dict(type=Path, help="a file of NAME=VALUE lines, such as the password"),
+        "--jdbc-connections": dict(type=int, default=8, help="parallel connections per read"),
     },
     "mart": {
         "--mart": dict(help="the folder of the mart"),
@@ -75,7 +76,8 @@ class Invocation:
             return ParquetWarehouse(self.spark, self.options.source)
         text = self.options.jdbc_options.read_text("utf-8") if self.options.jdbc_options else ""
         settings = dict(line.split("=", 1) for line in text.splitlines() if "=" in line)
-        return DatabaseWarehouse(self.spark, {**settings, "url": self.options.source})
+        settings["url"] = self.options.source
+        return DatabaseWarehouse(self.spark, settings, connections=self.options.jdbc_connections)
 
     @cached_property
     def feed(self) -> ParquetWarehouse:

@@ -4,8 +4,10 @@ A window partitioned by patient sends a catch-all patient's whole history to one
 operators cut each key's rows into blocks of consecutive positions instead, work inside the blocks
 in parallel, and connect the blocks through a summary of one or two rows for each.
 
-`position` is always a non-null whole-number column, such as a second number or a sequence number.
-As a key has about one row per position, a block's size is bounded by its width.
+`position` is a whole-number column in which a key has about one row per value, so a block's width
+bounds its size. For second numbers, the calendar bounds the number of blocks. Positions that may
+lie any distance apart need `blocks_by`: a gapless rank in the same order, from which the blocks
+are cut instead.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -39,6 +41,7 @@ def over_earlier_rows(
     position: str,
     folds: Mapping[str, Fold],
     ties: Sequence[str] = (),
+    blocks_by: str | None = None,
 ) -> DataFrame:
     """Add each fold over the key's earlier rows as a column; it is null for the first row.
 
@@ -47,7 +50,7 @@ def over_earlier_rows(
     """
     block = [*key, "_block"]
     values = {name: fold.value for name, fold in folds.items()}
-    blocked = rows.withColumns({"_block": F.shiftright(position, BLOCK_BITS), **values})
+    blocked = rows.withColumns({"_block": _block_of(blocks_by or position), **values})
 
     def earlier(partition: Sequence[str], *order: str) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(*order)
@@ -93,6 +96,7 @@ def runs(
     position: str,
     state: str,
     folds: Mapping[str, Fold] | None = None,
+    blocks_by: str | None = None,
 ) -> DataFrame:
     """One row per unbroken run of equal `state`, in which null equals null.
 
@@ -103,7 +107,7 @@ def runs(
     single_rows = rows.select(
         *key,
         state,
-        F.shiftright(position, BLOCK_BITS).alias("_block"),
+        _block_of(blocks_by or position).alias("_block"),
         F.col(position).alias("first_position"),
         F.col(position).alias("last_position"),
         F.lit(None).cast("long").alias("next_position"),
@@ -117,6 +121,10 @@ def runs(
     return _join_neighbours(pooled, [*key, "_block"], state, folds).drop("_block", "_run")
 
 
+def _block_of(position: str) -> Column:
+    return F.shiftright(position, BLOCK_BITS)
+
+
 def _newest(prefix: str, position: str, values: Mapping[str, Column]) -> dict[str, Fold]:
     """Folds that take all `values` from the row in which the one named `position` is greatest."""
     of_newest_row = partial(F.max_by, ord=f"{prefix}_{position}")

@@ -14,6 +14,7 @@ from wardsift.model.entities import ADMISSIONS, GCS_SCORE, REGISTER
 from wardsift.operators.dedupe import first_per_key, last_per_key
 from wardsift.operators.joins import join_per_key
 from wardsift.operators.quantiles import with_exact_quantiles
+from wardsift.operators.ranking import rank_rows
 from wardsift.operators.sequences import Fold, over_earlier_rows, previous, runs
 from wardsift.plans.sync.extract import is_due
 from wardsift.runtime.scratch import materialize
@@ -34,11 +35,17 @@ def decision_trail(edits: DataFrame) -> DataFrame:
 
     A version is a reversal if it goes straight from included to excluded or back.
     """
-    first_edit = {"first_edit": Fold(F.min, F.struct("seq", "edited_at"))}
-    versions = runs(decision_edits(edits).distinct(), ["patient_id"], "seq", "decision", first_edit)
-    versions = materialize(versions, "versions").rows
-    earlier = {"earlier": Fold(F.sum, F.lit(1))} | previous("last", "first_position", "decision")
-    numbered = over_earlier_rows(versions, ["patient_id"], "first_position", earlier)
+    patient = ["patient_id"]
+    ranked = rank_rows(decision_edits(edits).distinct(), [*patient, "seq"]).rows
+    first_edit = {"first": Fold(F.min, F.struct("list_rank", "edited_at"))}
+    versions = runs(ranked, patient, "seq", "decision", first_edit, blocks_by="list_rank")
+    numbered = over_earlier_rows(
+        materialize(versions, "versions").rows,
+        patient,
+        "first_position",
+        previous("last", "first_position", "decision") | {"earlier": Fold(F.sum, F.lit(1))},
+        blocks_by="first.list_rank",
+    )
 
     now_final = F.col("decision").isin(_FINAL_DECISIONS)
     was_final = F.col("last_decision").isin(_FINAL_DECISIONS)
@@ -48,7 +55,7 @@ def decision_trail(edits: DataFrame) -> DataFrame:
         "decision",
         F.col("first_position").alias("from_seq"),
         F.col("next_position").alias("to_seq"),
-        F.col("first_edit.edited_at").alias("decided_at"),
+        F.col("first.edited_at").alias("decided_at"),
         F.col("run_length").alias("edits"),
         F.coalesce(now_final & was_final, F.lit(False)).alias("is_reversal"),
     )

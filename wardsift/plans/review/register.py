@@ -7,7 +7,7 @@ from wardsift.functions.clinical import decision_text, worklist_of
 from wardsift.model.entities import PATIENTS, REGISTER
 from wardsift.operators.dedupe import last_per_key
 from wardsift.plans.sync.extract import is_due, stage
-from wardsift.plans.sync.run import EntityReport, store_batch
+from wardsift.plans.sync.store import EntityReport, store_batch
 from wardsift.sources.mart import Mart
 
 

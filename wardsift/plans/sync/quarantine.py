@@ -16,6 +16,15 @@ from wardsift.sources.mart import Mart
 _REASON = columns(column=TEXT, parent=TEXT, value=TEXT)
 
 
+class OrphanRowsError(RuntimeError):
+    """A strict run fetched rows without a parent, and stored nothing of that entity."""
+
+    def __init__(self, entity: Entity, orphan_rows: int, broken_keys: Sequence[str]) -> None:
+        super().__init__(f"{entity.name} has {orphan_rows} orphan rows: {'; '.join(broken_keys)}")
+        self.entity = entity
+        self.orphan_rows = orphan_rows
+
+
 @dataclass(frozen=True)
 class CheckedBatch:
     """A batch whose `rows` carry `is_orphan` and `reasons`, one for each foreign key they break."""
@@ -59,6 +68,18 @@ def code_keys(entity: Entity) -> list[ForeignKey]:
     return [key for key in entity.foreign_keys if isinstance(key.parent, Lookup)]
 
 
+def refuse_orphans(checked: CheckedBatch) -> None:
+    """Raise an error that describes every foreign key that the batch breaks, if there is any."""
+    if orphans := checked.rejected.count():
+        reasons = checked.rejected.select(F.inline("reasons"))
+        per_key = reasons.groupBy("column", "parent").agg(F.count("*"), F.min("value"))
+        broken = [
+            f"{column} is missing from {parent} in {count} rows, for example {example}"
+            for column, parent, count, example in sorted(per_key.collect())
+        ]
+        raise OrphanRowsError(checked.batch.entity, orphans, broken)
+
+
 def quarantine_of(entity: Entity) -> Entity:
     """The table of an entity's rejected source rows."""
     source = entity.selection.table

@@ -24,8 +24,10 @@ from wardsift.model.source import FACT_SIGNAL
 from wardsift.plans.cohort.selection import select_cohort
 from wardsift.plans.sync import outcomes, repair, series
 from wardsift.plans.sync.extract import extract, fetch
-from wardsift.plans.sync.run import EntityReport, OrphanRowsError, Sync
+from wardsift.plans.sync.quarantine import OrphanRowsError
+from wardsift.plans.sync.run import Sync
 from wardsift.plans.sync.setup import set_up_mart
+from wardsift.plans.sync.store import EntityReport
 from wardsift.runtime.local import local_frame
 from wardsift.sources.mart import Mart
 from wardsift.sources.warehouse import ParquetWarehouse

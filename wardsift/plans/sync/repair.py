@@ -13,9 +13,8 @@ from wardsift.operators.joins import with_presence
 from wardsift.plans.cohort.selection import Cohort
 from wardsift.plans.sync.extract import Batch, fetch, stage
 from wardsift.plans.sync.quarantine import check_batch, code_keys, quarantine_of, set_aside
-from wardsift.plans.sync.run import EntityReport
 from wardsift.plans.sync.setup import current_codes
-from wardsift.plans.sync.store import merge_batch
+from wardsift.plans.sync.store import EntityReport, Merge, merge_batch
 from wardsift.runtime.concurrency import in_parallel
 from wardsift.runtime.scratch import materialize
 from wardsift.sources.mart import Mart
@@ -63,14 +62,18 @@ def unknown_codes(source: Warehouse, mart: Mart, entities: Sequence[Entity] = SY
 
 
 def release_quarantined(mart: Mart, entities: Sequence[Entity] = SYNCED) -> list[EntityReport]:
-    """Store the quarantined series rows whose parents have turned up since, and keep the rest.
+    """Let go of the quarantined rows whose parents have turned up since, and keep the rest.
 
-    No sync fetches them again once they lie behind the cursor. Entities without a cursor are left
-    alone, as every sync re-reads them, and so are those that overwrite rows, where an old row
-    could undo a newer one. The rows are committed before they leave the quarantine.
+    Series rows are stored first, because no sync fetches them again once they lie behind the
+    cursor. Rows of an entity without a cursor need no storing, as the next sync re-reads them.
+    A series that overwrites rows is left alone: an old row could undo a newer one.
     """
-    series = [each for each in entities if each.cursor_column and each.on_conflict == "ignore"]
-    return in_parallel(mart.spark, partial(_release, mart), series)
+    releasable = [
+        entity
+        for entity in entities
+        if entity.foreign_keys and not (entity.cursor_column and entity.on_conflict == "update")
+    ]
+    return in_parallel(mart.spark, partial(_release, mart), releasable)
 
 
 def _release(mart: Mart, entity: Entity) -> EntityReport:
@@ -78,7 +81,10 @@ def _release(mart: Mart, entity: Entity) -> EntityReport:
     version = quarantine.version()
     (batch,) = stage(quarantine.read().drop("reasons"), [entity])
     checked = check_batch(mart, batch, entity.foreign_keys)
-    merge = merge_batch(mart, checked.accepted)
+    if entity.cursor_column:
+        merge = merge_batch(mart, checked.accepted)
+    else:
+        merge = Merge(0, 0, mart.read(entity))
     still_held = quarantine.replace(checked.rejected, version) if batch.count else 0
     return EntityReport(checked, still_held, merge)
 

@@ -11,16 +11,15 @@ from datetime import datetime
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardsift.model.declarations import BIGINT, TEXT, TIME, Criterion, Entity, ForeignKey, columns
 from wardsift.model.entities import PATIENTS, SYNCED
 from wardsift.model.source import SCREENING_CRITERIA
 from wardsift.plans.cohort.selection import Cohort, past_cohorts, select_cohort
 from wardsift.plans.sync.extract import Batch, fetch
-from wardsift.plans.sync.quarantine import CheckedBatch, check_batch, code_keys, set_aside
-from wardsift.plans.sync.store import Merge, merge_batch
-from wardsift.runtime.concurrency import in_parallel, side_by_side
+from wardsift.plans.sync.quarantine import code_keys
+from wardsift.plans.sync.store import EntityReport, store_batch
+from wardsift.runtime.concurrency import in_parallel
 from wardsift.runtime.local import local_frame
 from wardsift.sources.mart import Mart
 from wardsift.sources.warehouse import Warehouse, WarehouseAsOf
@@ -39,31 +38,6 @@ COUNTS_SCHEMA = columns(
 )
 
 
-@dataclass(frozen=True)
-class EntityReport:
-    """What a run did with one entity; `cursor` is the one that it stored, if any."""
-
-    checked: CheckedBatch
-    quarantined: int
-    merge: Merge
-    cursor: datetime | None = None
-
-    @property
-    def entity(self) -> Entity:
-        """The entity that was synced."""
-        return self.checked.batch.entity
-
-    @property
-    def fetched(self) -> int:
-        """The number of source rows fetched, repeats included."""
-        return self.checked.batch.count
-
-    @property
-    def counts(self) -> tuple[int, int, int, int]:
-        """The rows fetched and quarantined, and the keys inserted and updated."""
-        return self.fetched, self.quarantined, self.merge.inserted, self.merge.updated
-
-
 @dataclass(frozen=True)
 class SyncReport:
     """The cohort of a run and the entities that it committed; none if the cohort was empty."""
@@ -78,39 +52,6 @@ class SyncReport:
         return local_frame(self.cohort.members.rows.sparkSession, rows, COUNTS_SCHEMA)
 
 
-class OrphanRowsError(RuntimeError):
-    """A strict run fetched rows without a parent, and stored nothing of that entity."""
-
-    def __init__(self, entity: Entity, orphan_rows: int, broken_keys: Sequence[str]) -> None:
-        super().__init__(f"{entity.name} has {orphan_rows} orphan rows: {'; '.join(broken_keys)}")
-        self.entity = entity
-        self.orphan_rows = orphan_rows
-
-
-def store_batch(
-    mart: Mart, batch: Batch, foreign_keys: Sequence[ForeignKey], *, strict: bool = False
-) -> EntityReport:
-    """Commit the rows of a batch that have their parents.
-
-    The others are quarantined, or with `strict` make the whole batch fail.
-    """
-    checked = check_batch(mart, batch, foreign_keys)
-    if not (foreign_keys and batch.count):
-        orphans, merge = 0, merge_batch(mart, batch)
-    elif strict:
-        if orphans := checked.rejected.count():
-            raise OrphanRowsError(batch.entity, orphans, _broken_keys(checked))
-        merge = merge_batch(mart, batch)
-    else:
-        jobs = partial(set_aside, mart, checked), partial(merge_batch, mart, checked.accepted)
-        orphans, merge = side_by_side(mart.spark, *jobs)
-    report = EntityReport(checked, orphans, merge)
-    log.info(
-        "%s: %d fetched, %d quarantined, %d inserted, %d updated", batch.entity.name, *report.counts
-    )
-    return report
-
-
 @dataclass(frozen=True)
 class Sync:
     """A sync job. It holds no state of its own, so any run can start from the mart alone.
@@ -220,13 +161,3 @@ class Sync:
         }
         self.mart.move_cursors(cursors)
         return [replace(report, cursor=cursors.get(report.entity.name)) for report in reports]
-
-
-def _broken_keys(checked: CheckedBatch) -> list[str]:
-    """Describe each foreign key that the batch breaks."""
-    reasons = checked.rejected.select(F.inline("reasons"))
-    summary = reasons.groupBy("column", "parent").agg(F.count("*"), F.min("value"))
-    return [
-        f"{column} is missing from {parent} in {count} rows, for example {example}"
-        for column, parent, count, example in sorted(summary.collect())
-    ]

@@ -1,16 +1,26 @@
 """Merge a fetched batch into its entity's table in one commit. Replaying it changes nothing."""
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.functions.times import time_literal
+from wardsift.model.declarations import Entity, ForeignKey
 from wardsift.operators.dedupe import first_per_key, last_per_key
 from wardsift.operators.merge import overwritten_rows, winning_rows, with_new_ids
 from wardsift.plans.sync.extract import Batch, as_stored
+from wardsift.plans.sync.quarantine import CheckedBatch, check_batch, refuse_orphans, set_aside
+from wardsift.runtime.concurrency import side_by_side
 from wardsift.runtime.scratch import materialize
 from wardsift.sources.mart import Mart
+from wardsift.sources.table import Table
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -22,6 +32,54 @@ class Merge:
     before: DataFrame
 
 
+@dataclass(frozen=True)
+class EntityReport:
+    """What a run did with one entity; `cursor` is the one that it stored, if any."""
+
+    checked: CheckedBatch
+    quarantined: int
+    merge: Merge
+    cursor: datetime | None = None
+
+    @property
+    def entity(self) -> Entity:
+        """The entity that was synced."""
+        return self.checked.batch.entity
+
+    @property
+    def fetched(self) -> int:
+        """The number of source rows fetched, repeats included."""
+        return self.checked.batch.count
+
+    @property
+    def counts(self) -> tuple[int, int, int, int]:
+        """The rows fetched and quarantined, and the keys inserted and updated."""
+        return self.fetched, self.quarantined, self.merge.inserted, self.merge.updated
+
+
+def store_batch(
+    mart: Mart, batch: Batch, foreign_keys: Sequence[ForeignKey], *, strict: bool = False
+) -> EntityReport:
+    """Commit the rows of a batch that have their parents.
+
+    The others are quarantined, or with `strict` make the whole batch fail.
+    """
+    checked = check_batch(mart, batch, foreign_keys)
+    if not (foreign_keys and batch.count):
+        orphans, merge = 0, merge_batch(mart, batch)
+    elif strict:
+        refuse_orphans(checked)
+        orphans, merge = 0, merge_batch(mart, batch)
+    else:
+        jobs = partial(set_aside, mart, checked), partial(merge_batch, mart, checked.accepted)
+        orphans, merge = side_by_side(mart.spark, *jobs)
+    report = EntityReport(checked, orphans, merge)
+    log.info(
+        "%s: %d fetched, %d quarantined, %d inserted, %d updated", batch.entity.name, *report.counts
+    )
+    return report
+
+
 def merge_batch(mart: Mart, batch: Batch) -> Merge:
     """Store a batch by its entity's conflict mode, writing only rows that are new or differ."""
     entity, table = batch.entity, mart.table(batch.entity)
@@ -29,32 +87,17 @@ def merge_batch(mart: Mart, batch: Batch) -> Merge:
     if not batch.count:
         return Merge(0, 0, stored)
 
-    arrival = entity.arrival
-    rows = as_stored(entity, batch.staged.rows)
-    is_new = ~F.col("is_stored")
-
-    def ready_to_insert(new_rows: DataFrame) -> DataFrame:
-        if entity.id_column:
-            after = table.greatest_id(entity.id_column)
-            arrivals = batch.first_arrival, batch.last_arrival
-            new_rows = with_new_ids(new_rows, entity.id_column, after, arrival, arrivals)
-        if entity.cursor_column:
-            # Files in time order let later merges skip what their batch cannot touch.
-            new_rows = new_rows.sortWithinPartitions(entity.cursor_column)
-        return new_rows.select(entity.schema.names)
-
-    if not entity.key:
-        return Merge(table.append(ready_to_insert(rows), version), 0, stored)
-
-    rivals = _within_reach(stored, batch)
+    rows, rivals = as_stored(entity, batch.staged.rows), _within_reach(stored, batch)
     if entity.on_conflict == "ignore":
-        unseen = winning_rows(rows, rivals, entity.key, arrival, first_per_key).where(is_new)
-        return Merge(table.append(ready_to_insert(unseen), version), 0, stored)
+        if entity.key:
+            first = winning_rows(rows, rivals, entity.key, entity.arrival, first_per_key)
+            rows = first.where("NOT is_stored")
+        return Merge(table.append(_ready_to_insert(rows, batch, table), version), 0, stored)
 
-    newest = winning_rows(rows, rivals, entity.key, arrival, last_per_key)
-    winners = materialize(newest, "winners", updated=F.count_if("is_stored"))
+    last = winning_rows(rows, rivals, entity.key, entity.arrival, last_per_key)
+    winners = materialize(last, "winners", updated=F.count_if("is_stored"))
     updated = winners.observed["updated"]
-    unseen = ready_to_insert(winners.rows.where(is_new))
+    unseen = _ready_to_insert(winners.rows.where("NOT is_stored"), batch, table)
     values = [name for name in entity.fetched_schema.names if name not in entity.key]
     if updated and values:
         overwritten = overwritten_rows(rivals, winners, entity.key, values)
@@ -64,6 +107,18 @@ def merge_batch(mart: Mart, batch: Batch) -> Merge:
     return Merge(winners.count - updated, updated, stored)
 
 
+def _ready_to_insert(rows: DataFrame, batch: Batch, table: Table) -> DataFrame:
+    """New rows with their ids, in the time order that lets later merges skip parts of files."""
+    entity = batch.entity
+    if entity.id_column:
+        last_id = table.greatest_id(entity.id_column)
+        arrivals = batch.first_arrival, batch.last_arrival
+        rows = with_new_ids(rows, entity.id_column, last_id, entity.arrival, arrivals)
+    if entity.cursor_column:
+        rows = rows.sortWithinPartitions(entity.cursor_column)
+    return rows.select(entity.schema.names)
+
+
 def _within_reach(stored: DataFrame, batch: Batch) -> DataFrame:
     """The stored rows that can share a key with the batch, going by its range of times."""
     entity = batch.entity

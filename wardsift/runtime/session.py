@@ -1,16 +1,7 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that jobs run on."""
 
 from pyspark.sql import SparkSession
 
-# Applied only where the cluster has no setting of its own.
-_DEFAULTS = {
-    # The streams keep one state row per patient or stay, which outgrows an executor's heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # One sync generates more classes than Spark keeps by default, and the next needs the same ones.
 _GENERATED_CLASSES = 2000
 
@@ -20,8 +11,9 @@ def open_session(name: str = "wardsift") -> SparkSession:
     if running := SparkSession.getActiveSession():
         return running
     builder = SparkSession.builder.appName(name)
-    spark = builder.config("spark.sql.codegen.cache.maxEntries", _GENERATED_CLASSES).getOrCreate()
-    for setting, value in _DEFAULTS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
-    return spark
+    return builder.config("spark.sql.codegen.cache.maxEntries", _GENERATED_CLASSES).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

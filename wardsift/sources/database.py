@@ -1,13 +1,16 @@
 """The source system, read from a relational database over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardsift.model.declarations import TIME, SourceTable
 from wardsift.sources.warehouse import as_declared
 
+_HISTOGRAM_BINS = 1024
+
 
 @dataclass(frozen=True)
 class DatabaseWarehouse:
@@ -36,31 +39,58 @@ class DatabaseWarehouse:
     ) -> DataFrame:
         """The result of a statement, read in ranges of the whole-number column `split_by`.
 
-        The first and last range are open-ended, so rows that arrive meanwhile are not lost.
         Databases differ in the case of column names, so these are lower-cased before `renames`.
         """
-        bounds = f"SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM ({statement}) ranged"
-        low, high = self._reader(bounds).load().first()
-        reader = self._reader(statement)
-        if low is not None:
-            reader = reader.options(
-                partitionColumn=split_by,
-                lowerBound=int(low),
-                upperBound=int(high),
-                numPartitions=self.connections,
-            )
-        rows = reader.load()
+        rows = self._fetch(statement, _ranges(split_by, self._even_cuts(statement, split_by)))
         if any(column.dataType == TIME for column in rows.schema):
             _require_utc_jvm(self.spark)
         return rows.toDF(*map(str.lower, rows.columns)).withColumnsRenamed(dict(renames or {}))
 
-    def _reader(self, statement: str) -> DataFrameReader:
-        options = {"fetchsize": "10000", **self.options}
-        return (
-            self.spark.read.format("jdbc")
-            .options(**options)
-            .options(dbtable=f"({statement}) fetched", preferTimestampNTZ=True)
-        )
+    def _even_cuts(self, statement: str, column: str) -> list[int]:
+        """The values that cut the rows into about equal shares.
+
+        Ranges of equal width would not do: most of a warehouse's rows are recent ones.
+        """
+        numbers = f"SELECT {column} AS n FROM ({statement}) numbered"
+        extent = f"SELECT MIN(n) AS low, MAX(n) AS high, COUNT(n) AS total FROM ({numbers}) numbers"
+        low, high, total = self._fetch(extent).first()
+        if not total:
+            return []
+        share, cuts, passed = int(total) / self.connections, [], 0
+        for start, count in self._histogram(numbers, int(low), int(high), fullest=share / 4):
+            if passed >= share * (len(cuts) + 1):
+                cuts.append(start)
+            passed += count
+        return cuts
+
+    def _histogram(
+        self, numbers: str, low: int, high: int, fullest: float
+    ) -> Iterator[tuple[int, int]]:
+        """Each bin's least value and count, from the database; overfull bins are split again."""
+        width = (high - low) // _HISTOGRAM_BINS + 1
+        bins = self._fetch(f"""
+            SELECT MIN(n) AS low, MAX(n) AS high, COUNT(n) AS total
+            FROM (SELECT n, FLOOR(n / {width}) AS bin_no FROM ({numbers}) numbers
+                  WHERE n BETWEEN {low} AND {high}) binned
+            GROUP BY bin_no""")
+        for first, last, count in sorted(tuple(map(int, row)) for row in bins.collect()):
+            if count > fullest and 0 < last - first < high - low:
+                yield from self._histogram(numbers, first, last, fullest)
+            else:
+                yield first, count
+
+    def _fetch(self, statement: str, predicates: list[str] | None = None) -> DataFrame:
+        options = {"fetchsize": "10000", **self.options, "preferTimestampNTZ": "true"}
+        url, table = options.pop("url"), f"({statement}) fetched"
+        return self.spark.read.jdbc(url, table, predicates=predicates, properties=options)
+
+
+def _ranges(column: str, cuts: Sequence[int]) -> list[str] | None:
+    """Conditions of which every row meets exactly one, even a row that arrives meanwhile."""
+    if not cuts:
+        return None
+    inner = (f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts))
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
 
 
 def _require_utc_jvm(spark: SparkSession) -> None:

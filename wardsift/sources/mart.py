@@ -1,49 +1,27 @@
 """The mart: one table per entity, optionally continuing from a flat export.
 
-A flat export is a folder of seven Parquet tables, `mart_patients.parquet` and so on, in which
-the two consent series share one table and the four code lists another. It is never written to.
-A mart that continues from one stores only what changes, so taking it over copies nothing.
+A mart that continues from an export stores only what changes, so taking one over copies nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import datetime
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from wardsift.model.declarations import TEXT, Entity
-from wardsift.model.entities import CONSENTS, LOOKUPS, MART_TABLES, SYNC_STATE
+from wardsift.model.declarations import Entity
+from wardsift.model.entities import MART_TABLES, SYNC_STATE
 from wardsift.runtime import folders
 from wardsift.runtime.local import local_frame
 from wardsift.runtime.scratch import Sized, scratch_path
+from wardsift.sources.export import CONSENT_STACK, LOOKUP_STACK, FlatExport, Stack
 from wardsift.sources.table import Table
 
 
-@dataclass(frozen=True)
-class _Stack:
-    """Entities that an export keeps in one table, told apart by a label column."""
-
-    file_name: str
-    label_column: str
-    labels: Mapping[Entity, str]
-
-    @property
-    def schema(self) -> StructType:
-        return StructType([StructField(self.label_column, TEXT), *next(iter(self.labels)).schema])
-
-    def label_of(self, entity: Entity) -> str | None:
-        return {member.name: label for member, label in self.labels.items()}.get(entity.name)
-
-
-_CONSENTS = _Stack("mart_consent", "series_name", {series: series.name for series in CONSENTS})
-_LOOKUPS = _Stack("mart_lookup", "lookup_name", {lookup: lookup.list_name for lookup in LOOKUPS})
-
-
 class Mart:
     """The tables under `root`. Those in `inherited` start from the flat export in `export`.
 
@@ -57,13 +35,9 @@ class Mart:
         export: str | None = None,
         inherited: Collection[Entity] = MART_TABLES,
     ) -> None:
-        if export is not None and not folders.exists(spark, export):
-            raise FileNotFoundError(f"no mart export at {export}")
         self.spark = spark
         self.root = root
-        self._export = export
-        self._inherited = {entity.name for entity in inherited} if export else set()
-        self._exported = cache(self._open_exported)
+        self._export = FlatExport(spark, export, inherited) if export else None
 
     @classmethod
     def of_export(cls, spark: SparkSession, export: str) -> Mart:
@@ -83,7 +57,8 @@ class Mart:
     def table(self, entity: Entity) -> Table:
         """The table of any entity, whether or not it was written yet."""
         folder = self.root and f"{self.root}/{entity.name}"
-        return Table(self.spark, folder, entity.schema, entity.identity, self._seed(entity))
+        seed = self._export and self._export.rows_of(entity)
+        return Table(self.spark, folder, entity.schema, entity.identity, seed)
 
     def read(self, entity: Entity) -> DataFrame:
         """The rows of an entity in its declared schema; none if it was never written."""
@@ -91,11 +66,11 @@ class Mart:
 
     def consents(self) -> DataFrame:
         """The rows of all consent series, labelled by `series_name`."""
-        return self._stacked(_CONSENTS).rows
+        return self._stacked(CONSENT_STACK).rows
 
     def code_lists(self) -> Sized:
         """The rows of all code lists, labelled by `lookup_name`."""
-        return self._stacked(_LOOKUPS)
+        return self._stacked(LOOKUP_STACK)
 
     def cursors(self, entities: Sequence[Entity]) -> dict[str, datetime]:
         """The cursors of those entities that have one, by entity name."""
@@ -138,41 +113,17 @@ class Mart:
         tables = [Table(self.spark, f"{self.root}/{name}", StructType()) for name in names]
         return sorted(path for table in tables for path in table.superseded_paths())
 
-    def _seed(self, entity: Entity) -> Sized | None:
-        if entity.name not in self._inherited:
-            return None
-        for stack in (_CONSENTS, _LOOKUPS):
-            if label := stack.label_of(entity):
-                whole = self._exported(stack.file_name, stack.schema)
-                own = F.col(stack.label_column) == label
-                return whole and Sized(whole.rows.where(own).to(entity.schema), whole.size_bytes)
-        file_name = entity.name if entity.name == SYNC_STATE.name else f"mart_{entity.name}"
-        return self._exported(file_name, entity.schema)
-
-    def _open_exported(self, file_name: str, schema: StructType) -> Sized | None:
-        path = f"{self._export}/{file_name}.parquet"
-        if not folders.exists(self.spark, path):
-            return None
-        rows = self.spark.read.schema(schema).parquet(path)
-        return Sized(rows, folders.size_bytes(self.spark, path))
-
-    def _stacked(self, stack: _Stack) -> Sized:
-        """Read the export's table in one scan, except for the entities that differ from it."""
-        inherits = any(entity.name in self._inherited for entity in stack.labels)
-        whole = self._exported(stack.file_name, stack.schema) if inherits else None
-        own = {
-            label: self.table(entity).read_sized()
-            for entity, label in stack.labels.items()
-            if whole is None or entity.name not in self._inherited or self._was_written(entity)
-        }
+    def _stacked(self, stack: Stack) -> Sized:
+        """The members that this mart has written, and all others from one scan of the export."""
+        tables = {label: self.table(entity) for label, entity in stack.members.items()}
+        written = {label: table.read_sized() for label, table in tables.items() if table.version()}
         parts = [
-            table.rows.withColumn(stack.label_column, F.lit(label)) for label, table in own.items()
+            Sized(table.rows.withColumn(stack.label_column, F.lit(label)), table.size_bytes)
+            for label, table in written.items()
         ]
-        size = sum(table.size_bytes for table in own.values())
-        if whole:
-            parts.insert(0, whole.rows.where(~F.col(stack.label_column).isin(*own)))
-            size += whole.size_bytes
-        return Sized(reduce(DataFrame.unionByName, parts), size)
-
-    def _was_written(self, entity: Entity) -> bool:
-        return self.root is not None and folders.exists(self.spark, f"{self.root}/{entity.name}")
+        if exported := self._export and self._export.stacked(stack, without=written):
+            parts.append(exported)
+        if not parts:
+            return Sized(local_frame(self.spark, [], stack.schema), 0)
+        rows = reduce(DataFrame.unionByName, [part.rows for part in parts])
+        return Sized(rows, sum(part.size_bytes for part in parts))

@@ -1,14 +1,27 @@
 """Start streaming queries in the same way everywhere."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardsift.runtime.scratch import scratch_scope
+from wardsift.runtime.session import is_local
 from wardsift.sources.mart import Mart
 
+# One state row per patient or stay outgrows an executor's heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# State keeps its partition count for good, and a cluster may still be growing at the start.
+_FEWEST_PARTITIONS_ON_A_CLUSTER = 200
+
 
 def start_stream(
     stream: DataFrame,
@@ -27,13 +40,9 @@ def start_stream(
             apply_batch(batch)
 
     trigger = {"processingTime": as_interval(every)} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(apply_in_scope)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    with _state_defaults(spark):
+        return writer.trigger(**trigger).foreachBatch(apply_in_scope).start()
 
 
 def as_interval(duration: timedelta) -> str:
@@ -46,3 +55,19 @@ def checkpoint_in(mart: Mart, job: str) -> str:
     if mart.root is None:
         raise PermissionError("this mart was opened for reading only")
     return f"{mart.root}/_streams/{job}"
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """While a query starts, fill in those of its lasting settings that the session leaves unset."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _FEWEST_PARTITIONS_ON_A_CLUSTER)
+    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

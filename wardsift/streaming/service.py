@@ -23,7 +23,8 @@ from wardsift.model import codes
 from wardsift.model.declarations import TIME, Entity, columns
 from wardsift.model.entities import LOOKUPS, REGISTER
 from wardsift.plans.review.worklists import publish_worklists, refresh_worklists
-from wardsift.plans.sync.run import COUNTS_SCHEMA, OrphanRowsError, Sync
+from wardsift.plans.sync.quarantine import OrphanRowsError
+from wardsift.plans.sync.run import COUNTS_SCHEMA, Sync
 from wardsift.plans.sync.setup import set_up_mart
 from wardsift.runtime.scratch import scratch_path, scratch_scope
 from wardsift.streaming.review import track_register
