@@ -164,13 +164,13 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
     ]
     write("mart_admissions", entities.ADMISSIONS.schema, admissions)
     scores = [dict(key, gcs_value=draw.value(_SCORES, float)) for key in draw.series_keys(400)]
-    write("mart_gcs_score", entities.GCS_SCORE.schema, scores)
+    write("mart_gcs_score", entities.GCS_SCORE.schema, scores + scores[::7])
     consents = [
         dict(key, series_name=series, text_id=draw.value([1, 2, 3, 4, 9]))
         for series, count in (("general_consent", 120), ("unit_consent", 90), ("paper_form", 5))
         for key in draw.series_keys(count)
     ]
-    write("mart_consent", EXPORTED_CONSENTS, consents)
+    write("mart_consent", EXPORTED_CONSENTS, consents + consents[::7])
     register = [
         dict(patient_id=each, register_confirmed=draw.value(_DECISIONS))
         for each in draw.sample(everyone, 30)

@@ -1,6 +1,7 @@
 """Finding duplicate patients. All names are made up."""
 
 import random
+import unicodedata
 from datetime import date
 from itertools import combinations
 
@@ -79,6 +80,26 @@ def test_each_kind_of_slip_is_suggested(spark):
     assert all(0.9 < row.similarity <= 1 for row in found.collect())
 
 
+def test_accents_do_not_count_and_only_an_id_without_any_first_name_matches_all_others(spark):
+    people = [
+        (1, "Zähner-Roy", "Léa", BORN, None),
+        (2, unicodedata.normalize("NFD", "ZÄHNER ROY"), "Ｌｅａ", BORN, None),
+        (3, "Frei", None, BORN, None),
+        (4, "Frei", "Nora", BORN, None),
+        (5, "Frei", " ", BORN, None),
+        (6, "Graf", None, BORN, None),
+        (6, "Graf", "Jonas", BORN, None),
+        (7, "Graf", "Livia", BORN, None),
+        (8, "Graf", "Livia", date(1900, 1, 1), None),
+    ]
+    found = likely_duplicates(local_frame(spark, people, RECORD))
+    assert rows_of(found, "patient_id", "match_patient_id", "differs_in") == [
+        (2, 1, "nothing"),
+        (4, 3, "missing_first_name"),
+        (5, 3, "missing_first_name"),
+    ]
+
+
 def test_suggestions_connect_the_same_ids_as_comparing_all_pairs(spark):
     draw = random.Random(1)
     names = ["".join(draw.choices("abcé", k=draw.randint(5, 7))) for _ in range(150)]

@@ -35,6 +35,11 @@ def previous(prefix: str, position: str, *columns: str) -> dict[str, Fold]:
     return _newest(prefix, position, {name: F.col(name) for name in (position, *columns)})
 
 
+def at_run_start(column: str) -> Fold:
+    """The fold for `runs` that gives a column's value in a run's first row, even if null."""
+    return Fold(partial(F.min_by, ord="first_position"), F.col(column))
+
+
 def over_earlier_rows(
     rows: DataFrame,
     key: Sequence[str],

@@ -7,8 +7,9 @@ from wardsift.functions.clinical import consent_given
 from wardsift.functions.times import second_number, time_of_second
 from wardsift.model import codes
 from wardsift.model.entities import CONSENTS, GCS_SCORE, REGISTER
+from wardsift.operators.dedupe import last_per_key
 from wardsift.operators.joins import join_per_key
-from wardsift.operators.sequences import as_of_join, runs
+from wardsift.operators.sequences import Fold, as_of_join, runs
 from wardsift.plans.review.overview import latest_consent_codes
 from wardsift.plans.review.register import decisions
 from wardsift.sources.mart import Mart
@@ -16,8 +17,10 @@ from wardsift.sources.mart import Mart
 
 def periods_in_force(mart: Mart) -> DataFrame:
     """Each patient's consent entries as gapless periods with one code; the last has no end."""
-    entries = _with_second(mart.consents().dropna(subset="time_stamp"))
-    periods = runs(entries, ["series_name", "patient_id"], "second", "text_id")
+    key, dated = ["series_name", "patient_id"], mart.consents().dropna(subset="time_stamp")
+    entries = F.count("*").alias("entries")
+    seconds = last_per_key(_with_second(dated), [*key, "second"], "consent_id", entries)
+    periods = runs(seconds, key, "second", "text_id", {"entries": Fold(F.sum, F.col("entries"))})
     as_in_series = {"lookup_name": "series_name", "lookup_code": "text_id"}
     wording = mart.code_lists().reduced(lambda lists: lists.withColumnsRenamed(as_in_series))
     return join_per_key(periods, wording, ["series_name", "text_id"], "left").select(
@@ -27,7 +30,7 @@ def periods_in_force(mart: Mart) -> DataFrame:
         time_of_second(F.col("next_position")).alias("valid_to"),
         "text_id",
         "code_text",
-        F.col("run_length").alias("entries"),
+        "entries",
     )
 
 

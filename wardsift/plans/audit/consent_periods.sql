@@ -1,6 +1,6 @@
 WITH entries AS (
-    SELECT *, row_number() OVER (PARTITION BY series_name, patient_id ORDER BY time_stamp)
-              - row_number() OVER (
+    SELECT *, dense_rank() OVER (PARTITION BY series_name, patient_id ORDER BY time_stamp)
+              - dense_rank() OVER (
                   PARTITION BY series_name, patient_id, text_id ORDER BY time_stamp) AS island
     FROM mart_consent WHERE time_stamp IS NOT NULL
 ),

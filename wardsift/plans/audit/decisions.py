@@ -15,7 +15,7 @@ from wardsift.operators.dedupe import first_per_key, last_per_key
 from wardsift.operators.joins import join_per_key
 from wardsift.operators.quantiles import with_exact_quantiles
 from wardsift.operators.ranking import rank_rows
-from wardsift.operators.sequences import Fold, over_earlier_rows, previous, runs
+from wardsift.operators.sequences import Fold, at_run_start, over_earlier_rows, previous, runs
 from wardsift.plans.sync.extract import is_due
 from wardsift.runtime.scratch import materialize
 from wardsift.sources.mart import Mart
@@ -37,14 +37,14 @@ def decision_trail(edits: DataFrame) -> DataFrame:
     """
     patient = ["patient_id"]
     ranked = rank_rows(decision_edits(edits).distinct(), [*patient, "seq"]).rows
-    first_edit = {"first": Fold(F.min, F.struct("list_rank", "edited_at"))}
+    first_edit = {"decided_at": at_run_start("edited_at"), "list_rank": at_run_start("list_rank")}
     versions = runs(ranked, patient, "seq", "decision", first_edit, blocks_by="list_rank")
     numbered = over_earlier_rows(
         materialize(versions, "versions").rows,
         patient,
         "first_position",
         previous("last", "first_position", "decision") | {"earlier": Fold(F.sum, F.lit(1))},
-        blocks_by="first.list_rank",
+        blocks_by="list_rank",
     )
 
     now_final = F.col("decision").isin(_FINAL_DECISIONS)
@@ -55,7 +55,7 @@ def decision_trail(edits: DataFrame) -> DataFrame:
         "decision",
         F.col("first_position").alias("from_seq"),
         F.col("next_position").alias("to_seq"),
-        F.col("first.edited_at").alias("decided_at"),
+        "decided_at",
         F.col("run_length").alias("edits"),
         F.coalesce(now_final & was_final, F.lit(False)).alias("is_reversal"),
     )

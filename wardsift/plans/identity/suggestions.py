@@ -2,7 +2,8 @@
 
 Two records are suggested if they agree in two of last name, first name and birth date, and the
 third is one slip apart: a character that is wrong, missing, extra or out of place, or day and
-month exchanged. Records whose last and first name are exchanged are suggested as well.
+month exchanged. So are records whose names are exchanged, and those that agree in the rest while
+one id has no first name at all. Case, accents, spaces and punctuation in names do not count.
 
 Pairs are never compared. Two texts are one slip apart exactly if dropping at most one character
 from each makes them equal, so every record emits hashes of those shortened forms and a grouping
@@ -13,33 +14,46 @@ keeps the whole group connected with one suggestion per member.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardsift.functions.names import bare_name
 from wardsift.operators.dedupe import first_per_key
 from wardsift.operators.joins import join_per_key
-from wardsift.plans.identity.duplicates import comparable_identities, shared_values
-from wardsift.runtime.scratch import materialize
+from wardsift.plans.identity.duplicates import known_birth_date, shared_values
+from wardsift.runtime.scratch import Sized, materialize
 
 _FIELDS = ["last_name", "first_name", "birth_date"]
+_FAMILY = ["last_name", "birth_date"]
 _RECORD = ["patient_id", "spelling"]
 
 # In shorter names one character tells different people apart, as with twins called Mia and Pia.
 _SHORTEST_INEXACT = 4
 
+# A missing first name lowers the similarity as much as this many wrong characters.
+_EDITS_FOR_NO_NAME = 4
+
 
 def likely_duplicates(stay_versions: DataFrame) -> DataFrame:
-    """One row per suggested pair, `patient_id` and the lesser `match_patient_id`.
+    """One row per suggested pair of `patient_id` and `match_patient_id`.
 
     It names what the pair `differs_in`, gives a `similarity` of at most 1, and shows the two
-    closest spellings. Every complete spelling that an id ever had takes part.
+    closest spellings as they were compared. Every spelling that an id ever had takes part.
     """
-    complete = comparable_identities(stay_versions).select("patient_id", *_FIELDS).dropna()
-    spellings = complete.distinct().withColumn("spelling", F.xxhash64(*_FIELDS))
-    records = materialize(spellings, "records")
+    spellings = (
+        stay_versions.select("patient_id", "last_name", "first_name", known_birth_date())
+        .distinct()
+        .withColumns({name: bare_name(F.col(name)) for name in ("last_name", "first_name")})
+        .distinct()
+        .withColumn("spelling", F.xxhash64(*_FIELDS))
+    )
+    records = materialize(spellings, "records").reduced(lambda rows: rows.dropna(subset=_FAMILY))
     matches = records.reduced(lambda rows: rows.toDF(*_of_match(rows.columns)))
+    complete = records.rows.dropna(subset="first_name")
 
     # Copies of a spelling are tied to its least id, which then stands for them all.
-    identical = materialize(_identical_records(records.rows), "pairs").rows
-    near = materialize(_near_records(records.rows.join(identical, _RECORD, "left_anti")), "pairs")
-    pairs = join_per_key(identical.unionByName(near.rows), records, _RECORD, "inner")
+    identical = materialize(_identical_records(complete), "pairs").rows
+    near = _near_records(complete.join(identical, _RECORD, "left_anti"))
+    pairs = identical.unionByName(near).unionByName(_records_like_an_unnamed_one(records))
+
+    pairs = join_per_key(materialize(pairs, "pairs").rows, records, _RECORD, "inner")
     described = join_per_key(pairs, matches, _of_match(_RECORD), "inner").select(
         "patient_id",
         "match_patient_id",
@@ -63,6 +77,19 @@ def _identical_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _records_like_an_unnamed_one(records: Sized) -> DataFrame:
+    """Each record with the least id of its last name and birth date that never had a first name."""
+    has_name = F.col("first_name").isNotNull()
+    named_ids = records.reduced(lambda rows: rows.where(has_name).select("patient_id").distinct())
+    unnamed = join_per_key(records.rows.where(~has_name), named_ids, ["patient_id"], "left_anti")
+    least = unnamed.groupBy(*_FAMILY).agg(*(F.min(name).alias(f"match_{name}") for name in _RECORD))
+    return (
+        join_per_key(records.rows, materialize(least, "unnamed"), _FAMILY, "inner")
+        .where(F.col("patient_id") != F.col("match_patient_id"))
+        .select(*_RECORD, *_of_match(_RECORD), F.lit("missing_first_name").alias("way"))
+    )
+
+
 def _near_records(records: DataFrame) -> DataFrame:
     """Each record with the least record of another id that shares one of its shortened forms."""
     opened = _with_one_field_open(records)
@@ -128,7 +155,11 @@ def _slips() -> Column:
         for name, other in zip(_FIELDS, _of_match(_FIELDS))
     )
     edits = last + first + born
-    return F.when(F.col("way").isin(_FIELDS), edits).otherwise(F.least(edits, F.lit(1)))
+    return (
+        F.when(edits.isNull(), _EDITS_FOR_NO_NAME)
+        .when(F.col("way").isin(_FIELDS), edits)
+        .otherwise(F.least(edits, F.lit(1)))
+    )
 
 
 def _sorted(one: Column, other: Column) -> tuple[Column, Column]:

@@ -4,7 +4,7 @@ WITH readings AS (
     QUALIFY row_number() OVER (PARTITION BY patient_id, taken ORDER BY src_seq) = 1
 ),
 stored AS (
-    SELECT patient_id, time_stamp AS taken, gcs_value
+    SELECT DISTINCT patient_id, time_stamp AS taken, gcs_value
     FROM mart_gcs_score WHERE time_stamp IS NOT NULL
 ),
 compared AS (
