@@ -38,6 +38,11 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True)
+def several_first_steps(monkeypatch):
+    monkeypatch.setattr("wardsift.operators.sketches.FAN_IN", 2)
+
+
 def test_cohort_sizes(spark, folder):
     def patients_by(value, rows):
         groups = run_sql(folder, f"SELECT {value}, list(patient_id) FROM {rows} GROUP BY ALL")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.hospital import NOW, consent, diagnosis, edit, score
-from tests.support import assert_matches_sql, at, rows_of, run_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, at, rows_of, run_sql, settings
 from wardsift.model.entities import GCS_SCORE, PATIENTS, UNITS
 from wardsift.model.source import EDIT_EVENTS, FACT_SIGNAL
 from wardsift.plans.cohort.selection import select_cohort
@@ -85,10 +85,12 @@ def test_a_lateness_limit_loses_only_late_rows(spark, run_with_a_crash, awkward_
     assert keys >= {(patient, taken) for patient, taken, _, late in arrived if not late}
 
 
-def test_only_members_rows_move_the_lateness_limit(hospital):
+@pytest.mark.parametrize("sizes", [{}, AS_IF_LARGE], ids=["small cohort", "large cohort"])
+def test_only_members_rows_move_the_lateness_limit(spark, hospital, sizes):
     def run():
         signals, cohort = hospital.source.stream(FACT_SIGNAL), select_cohort(hospital.source)
-        ingest.ingest_timely_signals(signals, hospital.mart, cohort).awaitTermination()
+        with settings(spark, sizes):
+            ingest.ingest_timely_signals(signals, hospital.mart, cohort).awaitTermination()
 
     hospital.add(FACT_SIGNAL, score(4, "2026-12-01 00:00", 3), score(3, "1900-01-01 00:00", 4))
     run()

@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date, timedelta
 from functools import partial
 
@@ -89,7 +90,8 @@ def _edits(call: Invocation) -> None:
 def _serve(call: Invocation) -> None:
     """Keep syncing, applying edits and publishing worklists until stopped."""
     with ScreeningService(call.sync, call.edit_log.stream(EDIT_EVENTS)) as service:
-        service.wait()
+        with suppress(KeyboardInterrupt):
+            service.wait()
 
 
 def _stream(call: Invocation) -> None:

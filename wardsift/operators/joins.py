@@ -11,8 +11,8 @@ from wardsift.runtime.scratch import Sized, materialize
 BROADCAST_SETTING = "spark.wardsift.broadcastBytes"
 _BROADCAST_BYTES = 16 * 1024 * 1024
 
-# A key with more than this share of the rows is spread over this many tasks.
-_HOT_SHARE = 0.001
+# The most frequent keys are each spread over many tasks. No other has a thousandth of the rows.
+_HOT_KEYS = 1000
 _HOT_SALTS = 512
 
 # A stream's hot keys cannot be known beforehand, so each of its keys is spread over this many.
@@ -73,7 +73,8 @@ def with_code_text(rows: DataFrame, code: str, code_list: Sized, text: str) -> D
 
 
 def _salts_needed(rows: DataFrame, key: Sequence[str]) -> Column:
-    """The number of salts for a row's key. The search keeps at most 1 / `_HOT_SHARE` keys."""
+    """The number of salts for a row's key."""
     fingerprint = F.xxhash64(*key)
-    (frequent,) = rows.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()
-    return F.when(fingerprint.isin(frequent), _HOT_SALTS).otherwise(1)
+    repeated = rows.groupBy(fingerprint).count().where(F.col("count") > 1)
+    hottest = [value for value, _ in repeated.orderBy(F.desc("count")).take(_HOT_KEYS)]
+    return F.when(fingerprint.isin(hottest), _HOT_SALTS).otherwise(1)

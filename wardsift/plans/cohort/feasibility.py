@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardsift.model import codes
 from wardsift.model.source import ADMITTED_RECENTLY, DIM_PATIENT, FACT_SIGNAL
+from wardsift.operators.sketches import partial_groups
 from wardsift.runtime.scratch import materialize
 from wardsift.sources.warehouse import Warehouse
 
@@ -27,19 +28,12 @@ def cohort_size_estimates(source: Warehouse) -> DataFrame:
         # By now a patient has at most one row per unit.
         .withColumn("recent", F.expr("bool_or(recent) OVER (PARTITION BY patient_id)"))
     )
-    recent_patient = F.when(F.col("recent"), F.col("patient_id"))
-    units = (
-        visits.where(F.col("logical_unit_id").isNotNull())
-        .groupBy("logical_unit_id")
-        .agg(F.theta_sketch_agg(recent_patient, _SKETCH_BITS).alias("in_unit"))
-    )
-    diagnoses = (
-        source.read(FACT_SIGNAL)
-        .where((F.col("parameter_id") == codes.DIAGNOSIS_PARAMETER) & F.col("text_id").isNotNull())
-        .groupBy(F.col("text_id").alias("diagnosis_code"))
-        .agg(F.theta_sketch_agg("patient_id", _SKETCH_BITS).alias("diagnosed"))
-    )
-    diagnoses = materialize(diagnoses, "diagnoses").rows
+    visits = visits.withColumn("patient_id", F.when(F.col("recent"), F.col("patient_id")))
+    units = _patient_sketches(visits, "logical_unit_id", "in_unit")
+
+    signals = source.read(FACT_SIGNAL).where(F.col("parameter_id") == codes.DIAGNOSIS_PARAMETER)
+    signals = signals.withColumnRenamed("text_id", "diagnosis_code")
+    diagnoses = materialize(_patient_sketches(signals, "diagnosis_code", "diagnosed"), "codes").rows
 
     # The report is a grid of two code lists, so each unit's row is repeated for every code.
     code_list = diagnoses.agg(F.collect_list("diagnosis_code")).scalar()
@@ -50,3 +44,11 @@ def cohort_size_estimates(source: Warehouse) -> DataFrame:
         .join(diagnoses, "diagnosis_code")
         .select("diagnosis_code", "logical_unit_id", shared.alias("patients_estimate"))
     )
+
+
+def _patient_sketches(rows: DataFrame, code: str, name: str) -> DataFrame:
+    """One sketch of the patients for each non-null value of `code`."""
+    parts = partial_groups(rows.dropna(subset=code), code).agg(
+        F.theta_sketch_agg("patient_id", _SKETCH_BITS).alias(name)
+    )
+    return parts.groupBy(code).agg(F.theta_union_agg(name, _SKETCH_BITS).alias(name))

@@ -5,7 +5,7 @@ third is one slip apart: a character that is wrong, missing, extra or out of pla
 month exchanged. So are records whose names are exchanged, and those that agree in the rest while
 one id has no first name at all. Case, accents, spaces and punctuation in names do not count.
 
-Pairs are never compared. Two texts are one slip apart exactly if dropping at most one character
+Pairs are never compared. Two texts count as one slip apart if dropping at most one character
 from each makes them equal, so every record emits hashes of those shortened forms and a grouping
 brings the near matches together. Everyone in such a group is suggested against its least id, which
 keeps the whole group connected with one suggestion per member.

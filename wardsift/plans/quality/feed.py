@@ -13,11 +13,12 @@ from wardsift.model import codes
 from wardsift.operators.joins import join_per_key
 from wardsift.operators.quantiles import with_exact_quantiles
 from wardsift.operators.sequences import Fold, over_earlier_rows
+from wardsift.operators.sketches import partial_groups
 from wardsift.plans.sync.series import series_signals
 from wardsift.runtime.scratch import materialize
 
-# A lag estimate is off by at most one 5,000th of the rows in rank.
-_RANK_ACCURACY = 5000
+# A KLL sketch of this size places a quantile within 0.04% of the rows, 99 times out of 100.
+_QUANTILE_SKETCH_SIZE = 8192
 
 # A sketch of 2**14 registers counts distinct values with a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -41,12 +42,17 @@ def daily_lateness(signals: DataFrame, overlap: timedelta = codes.SYNC_OVERLAP)
 
 
 def lag_quantile_estimates(signals: DataFrame) -> DataFrame:
-    """The median, 95th and 99th percentile of each parameter's lag, from fixed-size summaries."""
+    """The median, 95th and 99th percentile of each parameter's lag, from fixed-size sketches."""
     fractions = {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99}
-    estimates = F.percentile_approx("lag", list(fractions.values()), _RANK_ACCURACY)
-    named = (estimates[index].alias(name) for index, name in enumerate(fractions))
-    lags = _with_lag(signals.dropna(subset="parameter_id"))
-    return lags.groupBy("parameter_id").agg(F.count("*").alias("signals"), *named)
+    parts = partial_groups(_with_lag(signals.dropna(subset="parameter_id")), "parameter_id").agg(
+        F.count("*").alias("n"), F.kll_sketch_agg_double("lag", _QUANTILE_SKETCH_SIZE).alias("lags")
+    )
+    merged = F.kll_merge_agg_double("lags", _QUANTILE_SKETCH_SIZE)
+    estimates = [
+        F.kll_sketch_get_quantile_double(merged, F.lit(fraction)).alias(name)
+        for name, fraction in fractions.items()
+    ]
+    return parts.groupBy("parameter_id").agg(F.sum("n").alias("signals"), *estimates)
 
 
 def losses_by_overlap(
@@ -97,10 +103,9 @@ def parameter_coverage(signals: DataFrame) -> DataFrame:
     The signals are sketched once per month, and the overall figure comes from merging sketches.
     """
     month = F.trunc(F.col("time_stamp").cast("date"), "month").alias("month")
-    monthly = (
-        signals.dropna(subset=["parameter_id", "time_stamp"])
-        .groupBy("parameter_id", month)
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg("patient_id", _REGISTER_BITS).alias("seen"))
+    dated = signals.dropna(subset=["parameter_id", "time_stamp"])
+    monthly = partial_groups(dated, "parameter_id", month).agg(
+        F.count("*").alias("n"), F.hll_sketch_agg("patient_id", _REGISTER_BITS).alias("seen")
     )
     patients = F.hll_sketch_estimate(F.hll_union_agg("seen"))
     own_month_and_all = F.array(iso_month(F.col("month")), F.lit("all"))

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from wardsift.runtime import folders
 from wardsift.runtime.session import is_local
 
+# However well a row compresses, it counts as this large, so that a size also bounds the rows.
+_LEAST_ROW_BYTES = 8
+
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -53,7 +56,8 @@ def materialize(
     path = scratch_path(spark, label)
     count, observed = write_observed(rows, path, *partition_by, **aggregates)
     stored = spark.read.schema(rows.schema).parquet(path)
-    return Materialized(stored, folders.size_bytes(spark, path), count, observed)
+    size = max(folders.size_bytes(spark, path), count * _LEAST_ROW_BYTES)
+    return Materialized(stored, size, count, observed)
 
 
 def write_observed(

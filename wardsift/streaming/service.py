@@ -101,10 +101,12 @@ class ScreeningService:
         self.refresh()
 
     def wait(self) -> None:
-        """Block until one of the queries ends, and raise its error if it failed."""
-        queries = list(self._queries.values())
-        while queries and not any(query.awaitTermination(1) for query in queries):
-            pass
+        """Block until the service is stopped or a query ends; raise its error if it failed."""
+        while not self._stopping.wait(timeout=1):
+            for query in list(self._queries.values()):
+                if not query.isActive:
+                    query.awaitTermination()
+                    return
 
     def stop(self, patience: timedelta = timedelta(minutes=1)) -> None:
         """Let running work finish for a while, then stop. What is cut short is repeated later."""
