@@ -1,22 +1,21 @@
 """Joins from many rows to one row per key that hold up when one key dominates."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.runtime.scratch import Sized, materialize
+from wardsift.runtime.session import shuffle_partitions
 
 # The largest side, in bytes of Parquet, that is sent to every executor.
 BROADCAST_SETTING = "spark.wardsift.broadcastBytes"
 _BROADCAST_BYTES = 16 * 1024 * 1024
 
-# The most frequent keys are each spread over many tasks. No other has a thousandth of the rows.
-_HOT_KEYS = 1000
-_HOT_SALTS = 512
-
-# A stream's hot keys cannot be known beforehand, so each of its keys is spread over this many.
-_STREAM_SALTS = 16
+# A key is salted until each salt holds at most one of this many parts of a task's fair share.
+_PARTS_PER_TASK = 8
 
 
 def join_per_key(
@@ -25,18 +24,26 @@ def join_per_key(
     """An inner, left, semi or anti join to a side that has at most one row per key.
 
     That side is broadcast if its measured size allows. Otherwise both are shuffled, after one
-    pass over the key columns has found the hot keys: their rows are salted, and only their
-    partners are copied once per salt.
+    pass over the key columns has found the hot keys: their rows are salted in proportion to their
+    number, and only their partners are copied once per salt. A stream's hot keys cannot be known
+    beforehand, so each of its keys is spread over all tasks.
     """
     join = join_null_safe if nulls_match else DataFrame.join
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    if other.size_bytes <= limit:
+    if fits_broadcast(other):
         return join(rows, F.broadcast(other.rows), list(key), how)
 
-    salts = F.lit(_STREAM_SALTS) if rows.isStreaming else _salts_needed(rows, key)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    tasks = shuffle_partitions(rows.sparkSession)
+    salts = F.lit(tasks) if rows.isStreaming else _salts_needed(rows, key)
+    # The partition number spreads exact copies, and unlike a random number it survives a retry.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     copies = other.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join(salted, copies, [*key, "_salt"], how).drop("_salt")
+    return join(rows.withColumn("_salt", salt), copies, [*key, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(side: Sized) -> bool:
+    """Whether a side's measured size allows sending it to every executor."""
+    limit = side.rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))
+    return side.size_bytes <= int(limit)
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -73,8 +80,19 @@ def with_code_text(rows: DataFrame, code: str, code_list: Sized, text: str) -> D
 
 
 def _salts_needed(rows: DataFrame, key: Sequence[str]) -> Column:
-    """The number of salts for a row's key."""
+    """The number of salts for a row's key: a power of two, and 1 for all but the hot keys.
+
+    No more keys can be hot than there are parts, which bounds what is collected.
+    """
+    parts = _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     fingerprint = F.xxhash64(*key)
-    repeated = rows.groupBy(fingerprint).count().where(F.col("count") > 1)
-    hottest = [value for value, _ in repeated.orderBy(F.desc("count")).take(_HOT_KEYS)]
-    return F.when(fingerprint.isin(hottest), _HOT_SALTS).otherwise(1)
+    counts = rows.select(fingerprint.alias("key")).rollup("key").count()
+    largest = dict(counts.where(F.col("count") > 1).orderBy(F.desc("count")).take(parts + 1))
+    rows_per_part = math.ceil(largest.pop(None, 1) / parts)
+
+    keys_by_salts = defaultdict(list)
+    for value, count in largest.items():
+        if count > rows_per_part:
+            keys_by_salts[2 ** math.ceil(math.log2(count / rows_per_part))].append(value)
+    hot = [F.when(fingerprint.isin(values), salts) for salts, values in keys_by_salts.items()]
+    return F.coalesce(*hot, F.lit(1))

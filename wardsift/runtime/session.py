@@ -17,3 +17,8 @@ def open_session(name: str = "wardsift") -> SparkSession:
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
