@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardsift.runtime import folders
-from wardsift.runtime.session import is_local
+from wardsift.runtime.session import is_local, setting
 
 # However well a row compresses, it counts as this large, so that a size also bounds the rows.
 _LEAST_ROW_BYTES = 8
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -60,6 +62,20 @@ def materialize(
     return Materialized(stored, size, count, observed)
 
 
+def materialize_step(
+    spark: SparkSession, label: str, build: Callable[[], DataFrame], *partition_by: str
+) -> DataFrame:
+    """Write what `build` returns, and free the scratch tables and shuffle files that it needed.
+
+    A long job made of such steps needs disk space for its largest step, not for their sum.
+    """
+    path = scratch_path(spark, label)
+    with scratch_scope(spark), setting(spark, _FREE_SHUFFLES_SETTING, "true"):
+        rows = build()
+        rows.write.parquet(path, partitionBy=partition_by or None)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def write_observed(
     rows: DataFrame, path: str, *partition_by: str, **aggregates: Column
 ) -> tuple[int, dict[str, Any]]:
