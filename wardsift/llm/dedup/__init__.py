@@ -1 +1 @@
-"""Find repeated material: whole texts, nearly equal texts, runs of lines and long strings."""
+"""Find repeated material: equal texts, nearly equal texts and runs of lines."""

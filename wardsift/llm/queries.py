@@ -13,6 +13,7 @@ from wardsift.llm.dedup.lines import remove_repeated_lines
 from wardsift.llm.dedup.simhash import near_duplicates
 from wardsift.llm.pii.spans import KINDS, find_personal_data, spans_per_document
 from wardsift.llm.quality.labelled import judge_by_labels
+from wardsift.llm.substrings.removal import remove_repeated_strings
 from wardsift.llm.tokens.counts import LongestMatchAutomaton, count_tokens
 from wardsift.llm.tokens.encoding import Encoder, tokenizer_file
 from wardsift.llm.tokens.packing import pack_documents, pieces_of
@@ -20,6 +21,18 @@ from wardsift.llm.tokens.store import TokenStore
 from wardsift.runtime.scratch import scratch_path
 
 
+def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one contains."""
+    cleaned = remove_repeated_strings(read_documents(spark, folder))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document is worth keeping, by its text and the record of its source."""
     return judge_by_labels(read_documents(spark, folder), read_table(spark, folder, "labels"))
