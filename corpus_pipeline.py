@@ -8,7 +8,7 @@ Every stage takes (spark, docs, sf_dir), where `sf_dir` is the folder that holds
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardsift.llm.corpus import read_documents, read_table
+from wardsift.llm.corpus import join_findings, read_documents, read_table
 from wardsift.llm.decontamination import contamination
 from wardsift.llm.dedup.lines import remove_repeated_lines
 from wardsift.llm.dedup.simhash import near_duplicates
@@ -85,4 +85,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _among(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").to(docs.schema)
+    return join_findings(docs, kept.select("doc_id"), "doc_id", "left_semi").to(docs.schema)

@@ -38,6 +38,13 @@ def keyed_texts_of(documents: DataFrame, *also: Column) -> DataFrame:
     return texts_of(documents, F.xxhash64(_text()).alias("text_hash"), *also)
 
 
+def join_findings(
+    rows: DataFrame, findings: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join what was found per document. That grows with the corpus, so it is never broadcast."""
+    return rows.join(findings.hint("merge"), key, how)
+
+
 def as_bytes(texts: DataFrame) -> DataFrame:
     """The same rows with `text` as UTF-8 bytes."""
     return texts.withColumn("text", F.col("text").cast("binary"))

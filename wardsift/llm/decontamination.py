@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.llm.arrays import bind, indices
-from wardsift.llm.corpus import texts_of
+from wardsift.llm.corpus import join_findings, texts_of
 from wardsift.operators.joins import fits_broadcast, join_per_key
 from wardsift.runtime.scratch import materialize
 
@@ -68,7 +68,7 @@ def contamination(
     """
     found = benchmark_overlaps(documents, benchmark, overlap).groupBy("doc_id")
     items = found.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    everyone = texts_of(documents).select("doc_id").join(items, "doc_id", "left")
+    everyone = join_findings(texts_of(documents).select("doc_id"), items, "doc_id", "left")
     return everyone.select(
         "doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),
@@ -98,8 +98,8 @@ def benchmark_overlaps(
     known = index.reduced(lambda rows: rows.select("seed").distinct())
     hits = join_per_key(seeds, known, ["seed"], "left_semi").groupBy("doc_id")
     per_document = materialize(hits.agg(F.collect_set(F.struct("word", "seed")).alias("at")), "hits")
-    with_words = texts.join(per_document.rows, "doc_id").withColumn("words", _word_hashes())
-    around = with_words.select("doc_id", "words", F.inline_outer("at")).select(
+    suspects = join_findings(texts, per_document.rows, "doc_id").withColumn("words", _word_hashes())
+    around = suspects.select("doc_id", "words", F.inline_outer("at")).select(
         "doc_id", "word", "seed", _surroundings(overlap).alias("own_words")
     )
 

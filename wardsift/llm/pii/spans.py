@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardsift.llm.arrays import bind, indices
-from wardsift.llm.corpus import TEXT_KEY, keyed_texts_of
+from wardsift.llm.corpus import TEXT_KEY, join_findings, keyed_texts_of
 from wardsift.llm.pii.bootstrap import DEFAULT_BOOTSTRAP, Bootstrap, discover, pattern_graph
 from wardsift.llm.pii.formats import KNOWN_FORMATS
 from wardsift.llm.pii.mentions import find_mentions
@@ -49,7 +49,7 @@ def spans_per_document(documents: DataFrame, spans: DataFrame) -> DataFrame:
     kind_no = F.array_position(F.lit(KINDS), F.col("kind")).alias("kind_no")
     span = F.struct("start", kind_no, "kind", "end", "confidence", "by_format")
     lists = spans.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    joined = keyed_texts_of(documents).join(lists, TEXT_KEY, "left")
+    joined = join_findings(keyed_texts_of(documents), lists, TEXT_KEY, "left")
     return joined.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -65,7 +65,7 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     cut = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"), tag)
     lists = outermost.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
 
-    joined = keyed_texts_of(documents).join(lists, TEXT_KEY, "left")
+    joined = join_findings(keyed_texts_of(documents), lists, TEXT_KEY, "left")
     # In an array of characters a place is found at once; in a string it has to be counted.
     redacted = bind(F.split("text", ""), lambda characters: _with_tags(characters, F.col("cuts")))
     text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(redacted)

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wardsift.llm.batches import binary_array, flat_bytes, text_batches
+from wardsift.llm.corpus import join_findings
 from wardsift.llm.substrings.anchors import RUN, anchor_runs
 from wardsift.llm.substrings.spans import cut_out, merged_spans, spans_by_document
 from wardsift.runtime.session import shuffle_partitions
@@ -66,7 +67,7 @@ def cut_into_pieces(texts: DataFrame, spans: DataFrame, window: int) -> DataFram
             )
 
     schema = "anchor long, piece binary, doc_id long, start int"
-    return texts.join(spans, "doc_id").mapInArrow(cut, schema)
+    return join_findings(texts, spans, "doc_id").mapInArrow(cut, schema)
 
 
 def collapse_copies(pieces: DataFrame) -> DataFrame:

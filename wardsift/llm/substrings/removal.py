@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.llm.batches import binary_array, flat_bytes, text_batches
-from wardsift.llm.corpus import as_bytes, texts_of
+from wardsift.llm.corpus import as_bytes, join_findings, texts_of
 from wardsift.llm.substrings.doubling import rank_windows
 from wardsift.llm.substrings.pieces import collapse_copies, cut_into_pieces, shared_spans
 from wardsift.llm.substrings.spans import merged_spans, spans_by_document
@@ -49,7 +49,7 @@ def remove_repeated_strings(
     repeats = [step("repeats", partial(_repeats, part, min_bytes, first_bytes)) for part in parts]
 
     spans = spans_by_document(reduce(DataFrame.union, repeats))
-    cleaned = texts.join(spans, "doc_id", "left").mapInArrow(_without_spans, _CLEANED)
+    cleaned = join_findings(texts, spans, "doc_id", "left").mapInArrow(_without_spans, _CLEANED)
     return cleaned.withColumns(
         {
             "n_removed": F.col("n_bytes") - F.length("kept"),
