@@ -55,6 +55,13 @@ DIM_PARAMETERS_TEXT = SourceTable(
     columns(src_seq=BIGINT, parameter_id=BIGINT, text_id=BIGINT, code_text=TEXT),
 )
 
+# One row per visit to a front desk, with the identity as the clerk typed it.
+INTAKE_RECORDS = SourceTable(
+    "intake_records",
+    columns(intake_id=BIGINT, patient_id=BIGINT, birth_date=DATE, last_name=TEXT, first_name=TEXT),
+    arrival_column="intake_id",
+)
+
 # One row per worklist cell that study staff changed. Rows with the same `seq` are copies.
 EDIT_EVENTS = SourceTable(
     "edit_events",

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wardsift.model import codes
 from wardsift.model.source import ADMITTED_RECENTLY, DIM_PATIENT, FACT_SIGNAL
 from wardsift.operators.sketches import partial_groups
-from wardsift.runtime.scratch import materialize
 from wardsift.sources.warehouse import Warehouse
 
 # A sketch of 2**16 hashes is exact up to that many patients. Beyond, an intersection has a
@@ -33,17 +32,12 @@ def cohort_size_estimates(source: Warehouse) -> DataFrame:
 
     signals = source.read(FACT_SIGNAL).where(F.col("parameter_id") == codes.DIAGNOSIS_PARAMETER)
     signals = signals.withColumnRenamed("text_id", "diagnosis_code")
-    diagnoses = materialize(_patient_sketches(signals, "diagnosis_code", "diagnosed"), "codes").rows
+    diagnoses = _patient_sketches(signals, "diagnosis_code", "diagnosed")
 
-    # The report is a grid of two code lists, so each unit's row is repeated for every code.
-    code_list = diagnoses.agg(F.collect_list("diagnosis_code")).scalar()
+    # The report is the grid of two code lists. The hint keeps Spark from broadcasting either.
+    grid = units.crossJoin(diagnoses.hint("shuffle_replicate_nl"))
     shared = F.theta_sketch_estimate(F.theta_intersection("in_unit", "diagnosed"))
-    return (
-        units.withColumn("codes", code_list)
-        .select("logical_unit_id", "in_unit", F.explode("codes").alias("diagnosis_code"))
-        .join(diagnoses, "diagnosis_code")
-        .select("diagnosis_code", "logical_unit_id", shared.alias("patients_estimate"))
-    )
+    return grid.select("diagnosis_code", "logical_unit_id", shared.alias("patients_estimate"))
 
 
 def _patient_sketches(rows: DataFrame, code: str, name: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Suggest patient ids that are probably one person although someone made a slip of the hand.
+"""Suggest patient ids that are probably one person although someone made slips of the hand.
 
-Two records are suggested if they agree in two of last name, first name and birth date, and the
-third is one slip apart: a character that is wrong, missing, extra or out of place, or day and
-month exchanged. So are records whose names are exchanged, and those that agree in the rest while
-one id has no first name at all. Case, accents, spaces and punctuation in names do not count.
+Two records are suggested if they agree in one of last name, first name and birth date, and each
+other field agrees too, is one slip apart or, for one of them, is missing. A slip is a character
+that is wrong, missing, extra or out of place. So are records whose names, or whose day and month,
+are exchanged. Case, accents, spaces and punctuation in names do not count.
 
 Pairs are never compared. Two texts count as one slip apart if dropping at most one character
 from each makes them equal, so every record emits hashes of those shortened forms and a grouping
@@ -11,159 +11,199 @@ brings the near matches together. Everyone in such a group is suggested against
 keeps the whole group connected with one suggestion per member.
 """
 
+from itertools import combinations, permutations
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.functions.names import bare_name
+from wardsift.model.source import DIM_PATIENT, INTAKE_RECORDS
 from wardsift.operators.dedupe import first_per_key
 from wardsift.operators.joins import join_per_key
 from wardsift.plans.identity.duplicates import known_birth_date, shared_values
 from wardsift.runtime.scratch import Sized, materialize
+from wardsift.sources.warehouse import Warehouse
 
 _FIELDS = ["last_name", "first_name", "birth_date"]
-_FAMILY = ["last_name", "birth_date"]
 _RECORD = ["patient_id", "spelling"]
 
-# In shorter names one character tells different people apart, as with twins called Mia and Pia.
-_SHORTEST_INEXACT = 4
+# Two independent hashes of what a group's members have in common.
+_GROUP = ["block", "check"]
+
+# A missing field lowers the similarity as much as this many wrong characters.
+_EDITS_FOR_NO_VALUE = 4
+
+
+class _Way(NamedTuple):
+    """A way to differ: by a slip in each `open` field, and by one record lacking `missing`."""
+
+    open: tuple[str, ...]
+    missing: str | None = None
 
-# A missing first name lowers the similarity as much as this many wrong characters.
-_EDITS_FOR_NO_NAME = 4
 
+_WAYS = [
+    *(_Way(fields) for count in (1, 2) for fields in combinations(_FIELDS, count)),
+    *(_Way((), missing) for missing in _FIELDS),
+    *(_Way((field,), missing) for field, missing in permutations(_FIELDS, 2)),
+]
 
-def likely_duplicates(stay_versions: DataFrame) -> DataFrame:
-    """One row per suggested pair of `patient_id` and `match_patient_id`.
 
-    It names what the pair `differs_in`, gives a `similarity` of at most 1, and shows the two
-    closest spellings as they were compared. Every spelling that an id ever had takes part.
+def all_identities(source: Warehouse) -> DataFrame:
+    """The names and birth dates that the wards and the front desks have recorded."""
+    wards, desks = (source.read(table) for table in (DIM_PATIENT, INTAKE_RECORDS))
+    return wards.select("patient_id", *_FIELDS).union(desks.select("patient_id", *_FIELDS))
+
+
+def likely_duplicates(identities: DataFrame) -> DataFrame:
+    """One row per suggested pair of `patient_id` and the smaller `match_patient_id`.
+
+    It names what the pair `differs_in`, gives a `similarity` from 0 to 1, and shows the two closest
+    spellings as they were compared. Every spelling that an id ever had takes part, unless all its
+    fields are missing. Twins called Mia and Pia are suggested too; the similarity shows the doubt.
     """
-    spellings = (
-        stay_versions.select("patient_id", "last_name", "first_name", known_birth_date())
-        .distinct()
-        .withColumns({name: bare_name(F.col(name)) for name in ("last_name", "first_name")})
-        .distinct()
-        .withColumn("spelling", F.xxhash64(*_FIELDS))
-    )
-    records = materialize(spellings, "records").reduced(lambda rows: rows.dropna(subset=_FAMILY))
+    records = _records(identities)
     matches = records.reduced(lambda rows: rows.toDF(*_of_match(rows.columns)))
-    complete = records.rows.dropna(subset="first_name")
 
     # Copies of a spelling are tied to its least id, which then stands for them all.
-    identical = materialize(_identical_records(complete), "pairs").rows
-    near = _near_records(complete.join(identical, _RECORD, "left_anti"))
-    pairs = identical.unionByName(near).unionByName(_records_like_an_unnamed_one(records))
-
-    pairs = join_per_key(materialize(pairs, "pairs").rows, records, _RECORD, "inner")
-    described = join_per_key(pairs, matches, _of_match(_RECORD), "inner").select(
-        "patient_id",
-        "match_patient_id",
-        F.col("way").alias("differs_in"),
-        (1 - _slips() / F.length(F.concat_ws("", *_FIELDS))).alias("similarity"),
-        *_FIELDS,
-        *_of_match(_FIELDS),
+    identical = materialize(_identical_records(records.rows), "pairs").rows
+    near = _near_records(records.rows.join(identical, _RECORD, "left_anti"))
+    ends = F.sort_array(F.array(F.struct(*_RECORD), F.col("partner")))
+    pairs = identical.unionByName(near).select(
+        *(ends[1][name].alias(name) for name in _RECORD),
+        *(ends[0][name].alias(f"match_{name}") for name in _RECORD),
+    )
+
+    own = join_per_key(materialize(pairs.distinct(), "pairs").rows, records, _RECORD, "inner")
+    described = join_per_key(own, matches, _of_match(_RECORD), "inner").select(
+        "patient_id", "match_patient_id", *_differences(), *_FIELDS, *_of_match(_FIELDS)
     )
     closest_first = F.struct(-F.col("similarity"), *described.columns)
     return first_per_key(described, ["patient_id", "match_patient_id"], closest_first)
 
 
-def _identical_records(records: DataFrame) -> DataFrame:
-    """Each record with the least other id that has the very same spelling."""
-    copies = join_per_key(records, shared_values(records, _FIELDS), _FIELDS, "inner")
-    return copies.where(F.col("patient_id") != F.col("least_id")).select(
-        *_RECORD,
-        F.col("least_id").alias("match_patient_id"),
-        F.col("spelling").alias("match_spelling"),
-        F.lit("nothing").alias("way"),
+def _records(identities: DataFrame) -> Sized:
+    """Each id's distinct spellings, with the fields that the id `never_had` in any of them."""
+    spellings = (
+        identities.select("patient_id", "last_name", "first_name", known_birth_date())
+        .distinct()
+        .withColumns({name: bare_name(F.col(name)) for name in ("last_name", "first_name")})
+        .distinct()
     )
+    stored = materialize(spellings, "spellings")
+    unknown = F.array_compact(F.array(*(F.when(F.count(name) == 0, name) for name in _FIELDS)))
+    gaps = stored.reduced(lambda rows: rows.groupBy("patient_id").agg(unknown.alias("never_had")))
+    records = join_per_key(stored.rows.dropna("all", subset=_FIELDS), gaps, ["patient_id"], "inner")
+    spelling = F.xxhash64(F.to_json(F.struct(*_FIELDS, "never_had")))
+    return materialize(records.withColumn("spelling", spelling), "records")
 
 
-def _records_like_an_unnamed_one(records: Sized) -> DataFrame:
-    """Each record with the least id of its last name and birth date that never had a first name."""
-    has_name = F.col("first_name").isNotNull()
-    named_ids = records.reduced(lambda rows: rows.where(has_name).select("patient_id").distinct())
-    unnamed = join_per_key(records.rows.where(~has_name), named_ids, ["patient_id"], "left_anti")
-    least = unnamed.groupBy(*_FAMILY).agg(*(F.min(name).alias(f"match_{name}") for name in _RECORD))
-    return (
-        join_per_key(records.rows, materialize(least, "unnamed"), _FAMILY, "inner")
-        .where(F.col("patient_id") != F.col("match_patient_id"))
-        .select(*_RECORD, *_of_match(_RECORD), F.lit("missing_first_name").alias("way"))
-    )
+def _identical_records(records: DataFrame) -> DataFrame:
+    """Each record with a `partner`: the least other id that has the very same spelling."""
+    copies = join_per_key(records, shared_values(records, ["spelling"]), ["spelling"], "inner")
+    partner = F.struct(F.col("least_id").alias("patient_id"), "spelling").alias("partner")
+    return copies.where(F.col("patient_id") != F.col("least_id")).select(*_RECORD, partner)
 
 
 def _near_records(records: DataFrame) -> DataFrame:
-    """Each record with the least record of another id that shares one of its shortened forms."""
-    opened = _with_one_field_open(records)
-    # Most records agree with nobody else in two fields, and need no shortened forms at all.
-    contested = join_per_key(opened, shared_values(opened, ["block"]), ["block"], "left_semi")
-    forms = materialize(_shortened_forms(contested), "forms").rows
-
-    group = ["block", "form"]
-    members = materialize(join_per_key(forms, shared_values(forms, group), group, "inner"), "near")
-    least = members.reduced(
-        lambda rows: rows.where(F.col("patient_id") == F.col("least_id"))
-        .groupBy(*group)
-        .agg(F.min("spelling").alias("match_spelling"))
-    )
-    others = members.rows.where(F.col("patient_id") != F.col("least_id"))
-    return (
-        join_per_key(others, least, group, "inner")
-        .select(*_RECORD, F.col("least_id").alias("match_patient_id"), "match_spelling", "way")
-        .distinct()
+    """Each record with a `partner`: the leader of a group that shares its shortened forms.
+
+    The open fields are shortened one after the other, each only in groups whose members differ in
+    it. Most records agree with nobody else, and need few shortened forms or none.
+    """
+    grouped = _in_every_way(records)
+    for text in ("first_text", "second_text"):
+        varies = F.min(text).isNull() | (F.min(text) < F.max(text))
+        hashed = grouped.withColumn(text, F.when(F.isnotnull(text), F.xxhash64(text)))
+        contested = materialize(_led_groups(hashed, varies).select(_GROUP), "contested")
+        kept = join_per_key(grouped, contested, _GROUP, "left_semi")
+        grouped = materialize(_shortened(kept, text), "forms").rows
+
+    leaders = materialize(_led_groups(grouped, F.lit(True)), "leaders")
+    led = join_per_key(grouped, leaders, _GROUP, "inner")
+    return led.where(F.col("patient_id") != F.col("partner.patient_id")).select(*_RECORD, "partner")
+
+
+def _led_groups(grouped: DataFrame, also: Column) -> DataFrame:
+    """The groups of several ids that meet `also`, with the least record that may lead them."""
+    groups = grouped.groupBy(_GROUP).agg(
+        F.min(F.when(F.col("may_lead"), F.struct(*_RECORD))).alias("partner"),
+        ((F.min("patient_id") < F.max("patient_id")) & F.bool_or("may_lead") & also).alias("met"),
     )
+    return groups.where("met").drop("met")
 
 
-def _with_one_field_open(records: DataFrame) -> DataFrame:
-    """Repeat each record for every `way` to differ, with the `text` in which it then may.
+def _in_every_way(records: DataFrame) -> DataFrame:
+    """Repeat each record for every way in which it can differ, with the texts that then may.
 
-    `block` and `check` are independent hashes of the fields that have to agree.
+    Where a field is missing, only an id that never had it leads, so that two people who both have
+    it are not suggested for each other.
     """
-    last, first, born = map(F.col, _FIELDS)
-    day, month = F.dayofmonth(born), F.month(born)
-    ways = {
-        "last_name": ([first, born], last),
-        "first_name": ([last, born], first),
-        "birth_date": ([last, first], F.date_format(born, "yyyyMMdd")),
-        "day_and_month": ([last, first, F.year(born), *_sorted(day, month)], F.lit("")),
-        "name_order": ([*_sorted(last, first), born], F.lit("")),
-    }
-    opened = [
-        F.struct(
-            F.lit(way).alias("way"),
-            F.xxhash64(F.lit(way), *agreeing).alias("block"),
+
+    def grouped(number: int, agreeing: list[Column], texts: list[Column], leads: Column) -> Column:
+        first_text, second_text, *_ = *texts, F.lit(None), F.lit(None)
+        group = F.struct(
+            F.xxhash64(F.lit(number), *agreeing).alias("block"),
             F.hash(*agreeing).alias("check"),
-            text.alias("text"),
+            first_text.cast("string").alias("first_text"),
+            second_text.cast("string").alias("second_text"),
+            leads.alias("may_lead"),
         )
-        for way, (agreeing, text) in ways.items()
-    ]
-    return records.select(*_RECORD, F.inline(F.array(*opened)))
+        return F.when(F.least(F.lit(True), *map(F.isnotnull, [*agreeing, *texts])), group)
 
+    last, first, born = map(F.col, _FIELDS)
+    ways = [
+        ([last, first, F.year(born), *_sorted(F.dayofmonth(born), F.month(born))], [], F.lit(True)),
+        ([*_sorted(last, first), born], [], F.lit(True)),
+    ]
+    for way in _WAYS:
+        agreeing = [F.col(name) for name in _FIELDS if name not in (*way.open, way.missing)]
+        leads = F.array_contains("never_had", way.missing) if way.missing else F.lit(True)
+        ways.append((agreeing, list(map(_as_text, way.open)), leads))
+    groups = F.array(*(grouped(number, *way) for number, way in enumerate(ways)))
+    return records.select(*_RECORD, F.inline(groups)).dropna(subset="block")
+
+
+def _shortened(grouped: DataFrame, name: str) -> DataFrame:
+    """Split each group by a text and by that text less each single character."""
+    text = F.coalesce(name, F.lit(""))
+    places = grouped.withColumn("dropped", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+    form = F.overlay(text, F.lit(""), "dropped", 1)
+    finer = {"block": F.xxhash64("block", form), "check": F.hash("check", form)}
+    return places.withColumns(finer).drop(name, "dropped")
+
+
+def _differences() -> tuple[Column, Column]:
+    """`differs_in` and `similarity` of a record and its match; an exchange is a single edit."""
+    names, edits, length = [], F.lit(0), F.lit(0)
+    for name in _FIELDS:
+        own, theirs = _as_text(name), _as_text(f"match_{name}")
+        names.append(F.when((own == theirs).isNull(), f"missing_{name}").when(own != theirs, name))
+        edits += F.coalesce(F.levenshtein(own, theirs), F.lit(_EDITS_FOR_NO_VALUE))
+        longer = F.when((own == theirs).isNotNull(), F.greatest(F.length(own), F.length(theirs)))
+        length += F.coalesce(longer, F.lit(_EDITS_FOR_NO_VALUE))
 
-def _shortened_forms(records: DataFrame) -> DataFrame:
-    """Repeat each record with a hash of its text and of that text less each single character."""
-    text, dropped = F.col("text"), F.col("dropped")
-    past_the_end = F.length(text) + 1
-    start = F.when(F.length(text) >= _SHORTEST_INEXACT, 1).otherwise(past_the_end)
-    form = F.xxhash64("check", F.overlay(text, F.lit(""), dropped, 1)).alias("form")
-    places = records.withColumn("dropped", F.explode(F.sequence(start, past_the_end)))
-    return places.select(*_RECORD, "way", "block", form)
+    last, first, born = map(F.col, _FIELDS)
+    their_last, their_first, their_born = map(F.col, _of_match(_FIELDS))
+    fields = F.concat_ws("+", *names)
+    turned = F.date_format(born, "yyyyddMM") == F.date_format(their_born, "yyyyMMdd")
+    crossed = (last == their_first) & (first == their_last)
+    exchange = F.when((fields == "birth_date") & turned, "day_and_month").when(
+        (fields == "last_name+first_name") & crossed, "name_order"
+    )
+    differs_in = F.coalesce(exchange, F.nullif(fields, F.lit("")), F.lit("nothing"))
+    similarity = 1 - F.when(exchange.isNull(), edits).otherwise(1) / length
+    return differs_in.alias("differs_in"), similarity.alias("similarity")
 
 
-def _slips() -> Column:
-    """The edits between a record and its match; an exchange of two fields counts as one."""
-    last, first, born = (
-        F.abs(F.levenshtein(F.col(name).cast("string"), F.col(other).cast("string"), 2))
-        for name, other in zip(_FIELDS, _of_match(_FIELDS))
-    )
-    edits = last + first + born
-    return (
-        F.when(edits.isNull(), _EDITS_FOR_NO_NAME)
-        .when(F.col("way").isin(_FIELDS), edits)
-        .otherwise(F.least(edits, F.lit(1)))
-    )
+def _as_text(name: str) -> Column:
+    return F.date_format(name, "yyyyMMdd") if name.endswith("birth_date") else F.col(name)
 
 
 def _sorted(one: Column, other: Column) -> tuple[Column, Column]:
-    return F.least(one, other), F.greatest(one, other)
+    """Both values in order, or nulls if one of them is null."""
+    both_known = one.isNotNull() & other.isNotNull()
+    return F.when(both_known, F.least(one, other)), F.when(both_known, F.greatest(one, other))
 
 
 def _of_match(names: list[str]) -> list[str]:

@@ -33,9 +33,7 @@ log = logging.getLogger(__name__)
 FOLDS = 5
 _NO_EVIDENCE = 0.5
 _ADULT_AGE = 18
-
-# Consent codes get a weight each up to this one; all others share one.
-_LAST_COMMON_CODE = 5
+_CONSENTS = ("general_code", "unit_code")
 
 
 @dataclass(frozen=True)
@@ -57,14 +55,22 @@ def score_inclusion(mart: Mart, day: date) -> InclusionScores:
         for value in (0, 1)
         for fold in range(FOLDS)
     }
-    patients = materialize(_described_patients(mart, day), "features", **per_fold)
+    occurring = {name: F.collect_set(F.when(label.isNotNull(), F.col(name))) for name in _CONSENTS}
+    patients = materialize(_described_patients(mart, day), "features", **per_fold, **occurring)
     if _rarer_label_count(patients.observed, range(FOLDS)) < 2:
         even_odds = F.lit(_NO_EVIDENCE).alias("p_include")
         return InclusionScores(patients.rows.select("patient_id", label, even_odds), None)
 
-    fit = partial(_probability_without, patients.rows, patients.observed)
+    # Every consent code of a decided patient gets a weight of its own.
+    has_code = [
+        F.col(name).eqNullSafe(code).cast("double")
+        for name in _CONSENTS
+        for code in (None, *sorted(patients.observed[name]))
+    ]
+    described = patients.rows.withColumn("features", F.concat("features", F.array(*has_code)))
+    fit = partial(_probability_without, described, patients.observed)
     by_fold = F.array(*in_parallel(mart.spark, fit, range(FOLDS)))
-    scored = patients.rows.select("patient_id", label, F.get(by_fold, "fold").alias("p_include"))
+    scored = described.select("patient_id", label, F.get(by_fold, "fold").alias("p_include"))
 
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_include", labelCol="known_label")
     auc = evaluator.evaluate(scored.dropna(subset="known_label"))
@@ -104,16 +110,14 @@ def _described_patients(mart: Mart, day: date) -> DataFrame:
     # Folds go by the record, not the id, so that renumbering patients changes no probability.
     fold = F.pmod(F.hash("birth_date", "admitted", "scores", "gcs_first", "gcs_last"), FOLDS)
     features = F.array(*(F.zeroifnull(each.cast("double")) for each in _features(day)))
-    return patients.select(
-        "patient_id", label.alias("known_label"), fold.alias("fold"), features.alias("features")
-    )
+    described = label.alias("known_label"), fold.alias("fold"), features.alias("features")
+    return patients.select("patient_id", *_CONSENTS, *described)
 
 
 def _features(day: date) -> list[Column]:
     """The inputs of the model. A missing one counts as zero and has a flag of its own."""
     age = age_years(F.col("birth_date"), day)
     age = F.when(age.between(0, codes.OLDEST_AGE), age)
-    consents = F.col("general_code"), F.col("unit_code")
     return [
         age,
         age < _ADULT_AGE,
@@ -122,7 +126,5 @@ def _features(day: date) -> list[Column]:
         *map(F.col, ["gcs_first", "gcs_last", "gcs_lowest", "gcs_mean"]),
         F.log1p("scores"),
         F.col("scores").isNull(),
-        consent_given(*consents),
-        *(code == value for code in consents for value in range(1, _LAST_COMMON_CODE + 1)),
-        *(code.isNull() for code in consents),
+        consent_given(*map(F.col, _CONSENTS)),
     ]

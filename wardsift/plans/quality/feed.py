@@ -26,8 +26,9 @@ _REGISTER_BITS = 14
 
 def daily_lateness(signals: DataFrame, overlap: timedelta = codes.SYNC_OVERLAP) -> DataFrame:
     """Per series and day of loading, how many rows came later than `overlap`, and their lag."""
-    lags = _with_lag(series_signals(signals))
-    lags = lags.withColumn("load_day", F.col("loaded_at").cast("date"))
+    load_day = F.col("loaded_at").cast("date").alias("load_day")
+    narrow = _with_lag(series_signals(signals)).select("series_name", load_day, "lag")
+    lags = materialize(narrow, "lags").rows
     figures = [
         F.count("*").alias("signals"),
         F.count_if(F.col("lag") > overlap.total_seconds()).alias("late_signals"),
