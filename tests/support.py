@@ -84,7 +84,7 @@ def assert_matches_sql(result: DataFrame, query: Callable, folder: Path) -> None
     assert len(found) == len(wanted)
     for row, wanted_row in zip(found, wanted):
         if row != wanted_row:
-            assert row == tuple(map(_nearly, wanted_row))
+            assert row == tuple(map(_nearly, wanted_row)), f"{row} should be {wanted_row}"
 
 
 def _views_of(folder: Path) -> duckdb.DuckDBPyConnection:

@@ -1,15 +1,23 @@
-"""Finding duplicate patients. All names are made up."""
+"""Finding and merging duplicate patients. All names are made up."""
 
 import random
 import unicodedata
-from datetime import date
+from datetime import date, timedelta
 from itertools import combinations
 
+import pytest
+
+from tests.hospital import edit, score
 from tests.support import AS_IF_LARGE, rows_of, settings
 from wardsift.model.declarations import BIGINT, DATE, TEXT, columns
+from wardsift.model.entities import GCS_SCORE, MART_TABLES, REGISTER, RETIRED_IDS
+from wardsift.model.source import EDIT_EVENTS, FACT_SIGNAL
 from wardsift.plans.identity.duplicates import persons
+from wardsift.plans.identity.merging import merge_patients, merged_patients
 from wardsift.plans.identity.suggestions import likely_duplicates
+from wardsift.plans.review.register import apply_edits
 from wardsift.runtime.local import local_frame
+from wardsift.sources.table import Table
 
 RECORD = columns(
     patient_id=BIGINT, last_name=TEXT, first_name=TEXT, birth_date=DATE, social_security=TEXT
@@ -75,6 +83,7 @@ def test_each_kind_of_slip_is_suggested(spark):
         (5, 1, "day_and_month"),
         (6, 1, "name_order"),
         (7, 1, "nothing"),
+        (10, 9, "first_name"),
         (12, 11, "last_name"),
     ]
     assert all(0.9 < row.similarity <= 1 for row in found.collect())
@@ -97,6 +106,7 @@ def test_accents_do_not_count_and_only_an_id_without_any_first_name_matches_all_
         (2, 1, "nothing"),
         (4, 3, "missing_first_name"),
         (5, 3, "missing_first_name"),
+        (8, 7, "missing_birth_date"),
     ]
 
 
@@ -115,3 +125,85 @@ def test_suggestions_connect_the_same_ids_as_comparing_all_pairs(spark):
         suggested = rows_of(found, "match_patient_id", "patient_id")
     assert set(suggested) <= set(near) and len(suggested) < len(near) / 5
     assert groups_of(suggested) == groups_of(near)
+
+
+def test_short_names_two_slips_and_missing_fields_are_suggested_with_less_similarity(spark):
+    found = likely_duplicates(
+        records(
+            spark,
+            ("Kim", "Eva", BORN),
+            ("Kym", "Eva", BORN),
+            ("Meier", "Martha", BORN),
+            ("Meyer", "Marta", BORN),
+            ("Roth", "Ursula", None),
+            ("Roth", "Ursula", BORN),
+            ("Vogt", "Konrad", date(1950, 1, 2)),
+            (None, "Konrat", date(1950, 1, 2)),
+        )
+    )
+    assert rows_of(found, "patient_id", "match_patient_id", "differs_in", "similarity") == [
+        (2, 1, "last_name", 1 - 1 / 14),
+        (4, 3, "last_name+first_name", 1 - 2 / 19),
+        (6, 5, "missing_birth_date", 1 - 4 / 14),
+        (8, 7, "missing_last_name+first_name", 1 - 5 / 18),
+    ]
+
+
+def test_every_planted_duplicate_with_up_to_two_faults_is_found(spark):
+    draw = random.Random(2)
+
+    def name():
+        return "".join(draw.choices("abdefghiklmnoprstuvz", k=draw.randint(3, 9)))
+
+    def slip(value):
+        if isinstance(value, date):
+            return value.replace(day=value.day % 9 + 1 + value.day // 10 % 2 * 10)
+        place = draw.randrange(len(value) - 1)
+        before, one, other, after = value[:place], *value[place : place + 2], value[place + 2 :]
+        return before + draw.choice([other, one + one + other, "x" + other, other + one]) + after
+
+    people = []
+    for _ in range(200):
+        born = (date(1930, 1, 1) + timedelta(days=draw.randrange(30_000))).replace(day=12)
+        person = [name(), name(), born]
+        copy, (one, other) = list(person), draw.sample(range(3), 2)
+        copy[one] = slip(copy[one])
+        copy[other] = draw.choice([copy[other], slip(copy[other]), None])
+        people += [person, copy]
+    found = rows_of(likely_duplicates(records(spark, *people)), "match_patient_id", "patient_id")
+    planted = {(number, number + 1) for number in range(1, len(people), 2)}
+    assert planted <= set(found) and len(found) <= 1.05 * len(planted)
+
+
+def test_a_stopped_merge_is_finished_and_new_rows_go_to_the_survivor(spark, hospital, monkeypatch):
+    def merge(*ids):
+        schema = columns(patient_id=BIGINT, person_id=BIGINT)
+        merge_patients(hospital.mart, local_frame(spark, [(each, 99) for each in ids], schema))
+
+    def stop_at_scores(table, *arguments, replace=Table.replace):
+        if table.entity is GCS_SCORE:
+            raise RuntimeError("stopped for the test")
+        return replace(table, *arguments)
+
+    mart = hospital.mart
+    hospital.sync()
+    hospital.add(EDIT_EVENTS, edit(2, "Nein"), edit(3, "Nein"))
+    apply_edits(mart, hospital.source.read(EDIT_EVENTS))
+    merge(2, 3)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Table, "replace", stop_at_scores)
+        merge(1, 2)
+    merge(1, 2)
+    assert rows_of(merged_patients(mart)) == [(1, 3, 4, 4, 5, 9.5, "", True)]
+    assert rows_of(mart.read(RETIRED_IDS)) == [(2, 1, "Nein", True), (3, 1, "Nein", False)]
+
+    versions = [mart.table(entity).version() for entity in MART_TABLES]
+    merge(1, 2, 3)
+    assert [mart.table(entity).version() for entity in MART_TABLES] == versions
+
+    hospital.add(FACT_SIGNAL, score(3, "2026-07-01 00:00", 5))
+    hospital.add(EDIT_EVENTS, edit(3, "Ja", seq=900))
+    hospital.sync()
+    apply_edits(mart, hospital.source.read(EDIT_EVENTS).where("seq = 900"))
+    assert rows_of(merged_patients(mart)) == [(1, 3, 4, 5, 5, 5, "Ja", True)]
+    assert mart.read(REGISTER).count() == 1

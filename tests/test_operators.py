@@ -26,6 +26,7 @@ from wardsift.operators.sequences import (
 )
 from wardsift.runtime.local import local_frame
 from wardsift.runtime.scratch import materialize
+from wardsift.runtime.session import setting
 
 SEQUENCE = columns(key=BIGINT, position=BIGINT, state=BIGINT)
 
@@ -72,6 +73,17 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how, nulls_match):
     assert rows_of(joined.drop("key")) == expected[how]
 
 
+def test_exact_copies_are_spread_and_a_rare_key_is_not_salted(spark):
+    is_copy = F.col("id") % 2 == 0
+    key = F.when(is_copy, -1).otherwise(F.expr("id div 4")).alias("key")
+    rows = spark.range(0, 100_000, numPartitions=40).select(key)
+    partners = materialize(rows.distinct().withColumn("text", F.lit("partner")), "side")
+    with setting(spark, "spark.sql.shuffle.partitions", "16"):
+        joined = join_per_key(rows, partners, ["key"], "inner")
+        assert largest_share(joined) < 0.15
+        assert "INSET" not in plan_of(joined)
+
+
 def test_a_side_that_is_too_large_is_not_broadcast_and_the_hot_key_is_spread(spark):
     rows = spark.range(30_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     other = materialize(spark.range(30_000).toDF("key"), "side")
@@ -198,9 +210,9 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 @pytest.mark.parametrize("arrivals", [[-5, 0, 900], [-(2**63), 0, 2**63 - 1]])
 def test_new_ids_rise_with_arrival_without_overflow(spark, arrivals):
     rows = local_frame(spark, zip(arrivals), columns(arrival=BIGINT))
-    numbered = with_new_ids(rows, "id", 41, "arrival", (arrivals[0], arrivals[-1]))
+    numbered = with_new_ids(rows, "id", 41, "arrival")
     ids = [new_id for _, new_id in rows_of(numbered)]
-    assert 41 < ids[0] < ids[1] < ids[2] < 1000
+    assert ids == [42, 43, 44]
 
 
 def test_conforming_fills_drops_and_normalises(spark):

@@ -7,12 +7,16 @@ import re
 
 import pytest
 
-import wardsift
 from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, settings, sql_file_of
+from wardsift import plans, streaming
 
 
 def _queries_with_sql() -> list:
-    names = [each.name for each in pkgutil.walk_packages(wardsift.__path__, "wardsift.")]
+    names = [
+        module.name
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
     modules = [importlib.import_module(name) for name in names if name.endswith(".queries")]
     return [
         pytest.param(query, id=name)

@@ -2,16 +2,20 @@
 
 import pytest
 
-from tests.hospital import TODAY, Hospital, edit
-from tests.support import rows_of
-from wardsift.model.entities import PATIENTS, REGISTER
-from wardsift.model.source import EDIT_EVENTS
+from tests.hospital import TODAY, Hospital, edit, score
+from tests.support import at, rows_of
+from wardsift.model.entities import GCS_SCORE, PATIENTS, REGISTER
+from wardsift.model.source import EDIT_EVENTS, FACT_SIGNAL
 from wardsift.plans.audit.reports import export_register
+from wardsift.plans.review.latest_values import latest_measurements
 from wardsift.plans.review.overview import patient_overview, patient_roster
 from wardsift.plans.review.register import apply_edits
 from wardsift.plans.review.screening import screen_without_mart
 from wardsift.plans.review.worklists import count_worklists, refresh_worklists, sort_worklist
 from wardsift.plans.sync.quarantine import quarantine_of
+from wardsift.plans.sync.repair import release_quarantined
+from wardsift.sources import handover
+from wardsift.sources.mart import Mart
 
 
 def apply_edit_log(hospital):
@@ -96,9 +100,51 @@ def test_edits_change_only_their_own_patients(hospital):
     assert rows_of(hospital.mart.read(quarantine_of(REGISTER)), "patient_id") == [(None,), (4,)]
 
 
-def test_an_export_replaces_the_earlier_one_and_touches_nothing_else(reviewed, hospital, tmp_path):
+def test_an_export_replaces_the_earlier_one_and_touches_nothing_else(
+    spark, hospital, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(handover, "ROWS_PER_PART", 1)
     folder = tmp_path / "export"
-    assert rows_of(export_register(reviewed.mart, str(folder)).read(), "scores") == [(2,)]
+    hospital.sync(PATIENTS, GCS_SCORE)
+    hospital.add(EDIT_EVENTS, edit(2, "Ja"), edit(3, "Ja"))
+    apply_edit_log(hospital)
+    path = export_register(hospital.mart, str(folder))
+    assert rows_of(spark.read.parquet(path), "patient_id", "scores") == [(1, 2), (2, 1), (3, 0)]
+
     (folder / "notes.txt").write_text("kept")
-    assert export_register(hospital.mart, str(folder)).read().collect() == []
+    hospital.add(EDIT_EVENTS, edit(1, "Nein"), edit(3, ""))
+    apply_edit_log(hospital)
+    assert export_register(hospital.mart, str(folder)) == path
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    everything = reader.parquet(str(folder))
+    assert rows_of(everything, "patient_id") == rows_of(spark.read.parquet(path), "patient_id")
+    assert rows_of(everything, "patient_id") == [(2,)]
+
+    export_register(Mart.trial(spark), str(folder))
+    assert spark.read.parquet(path).collect() == []
     assert (folder / "notes.txt").read_text() == "kept"
+
+
+def test_released_edits_are_stored_and_cannot_undo_a_newer_decision(hospital):
+    def stored():
+        return dict(rows_of(hospital.mart.read(REGISTER), "patient_id", "register_confirmed"))
+
+    apply_edit_log(hospital)
+    hospital.sync(PATIENTS)
+    hospital.add(EDIT_EVENTS, edit(2, "Nein", seq=900))
+    apply_edits(hospital.mart, hospital.source.read(EDIT_EVENTS).where("seq = 900"))
+    assert stored() == {2: "Nein"}
+    release_quarantined(hospital.mart, [REGISTER])
+    assert stored() == {1: "Ja", 2: "Nein"}
+    assert hospital.mart.read(quarantine_of(REGISTER)).isEmpty()
+
+
+def test_blanks_that_came_first_mask_any_number_of_later_values(hospital):
+    for second in ("2026-07-01 00:00:01", "2026-07-01 00:00:02"):
+        hospital.add(FACT_SIGNAL, score(1, second, None), score(1, f"{second}.5", 15))
+    hospital.add(FACT_SIGNAL, score(2, "2026-07-01 00:00", 4), score(2, "2026-07-01 00:00", None))
+    latest = latest_measurements(hospital.source.read(FACT_SIGNAL)).where("patient_id < 3")
+    assert rows_of(latest, "latest_value", "latest_time") == [
+        (4, at("2026-07-01 00:00")),
+        (9.5, at("2026-07-01 00:00:02")),
+    ]

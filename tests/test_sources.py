@@ -6,20 +6,22 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from tests.hospital import NOW
+from tests.hospital import NOW, score
 from tests.support import add_file, at, plan_of, rows_of
-from wardsift.errors import SOURCE_FAILURES, MissingColumnsError
+from wardsift.cli.main import main
+from wardsift.errors import SOURCE_FAILURES, LostOffsetError, MissingColumnsError
 from wardsift.model.declarations import BIGINT, DATE, TEXT, TIME, columns
 from wardsift.model.entities import GCS_SCORE, MART_TABLES, PATIENTS, SERIES
 from wardsift.model.source import DIM_PATIENT, FACT_SIGNAL
+from wardsift.plans.cohort.selection import Cohort, select_cohort
 from wardsift.plans.quality.integrity import signal_problems
-from wardsift.plans.sync.extract import due_rows
+from wardsift.plans.sync.extract import due_rows, read_due
 from wardsift.plans.sync.run import Sync
 from wardsift.plans.sync.series import split_signals
 from wardsift.runtime.local import local_frame
 from wardsift.sources.database import DatabaseWarehouse
 from wardsift.sources.mart import Mart
-from wardsift.sources.warehouse import ParquetWarehouse
+from wardsift.sources.warehouse import ParquetWarehouse, as_declared
 
 
 @pytest.fixture
@@ -91,6 +93,60 @@ def test_a_sync_reads_from_a_database_and_sends_it_the_cutoff(hospital, database
     assert "GreaterThan(TIME_STAMP,2026-06-03T10:50)" in plan_of(due)
 
 
+def test_only_the_cohorts_increment_leaves_a_database_and_all_connections_share_it(
+    hospital, database, monkeypatch
+):
+    recent = [f"2026-07-01 00:00:{second:02d}" for second in range(30)]
+    hospital.add(FACT_SIGNAL, *(score(1, "2026-01-01 00:00", 3) for _ in range(300)))
+    hospital.add(FACT_SIGNAL, *(score(patient, time, 9) for patient in (6, 1) for time in recent))
+    for table in (DIM_PATIENT, FACT_SIGNAL):
+        load(database, table.name, hospital.source.read(table))
+    cohort, sent, send = select_cohort(database), [], DatabaseWarehouse._fetch
+    assert rows_of(cohort.members.rows) == [(1,), (2,), (3,)]
+
+    def recording(source, statement, *ranges):
+        sent.append(statement)
+        return send(source, statement, *ranges)
+
+    monkeypatch.setattr(DatabaseWarehouse, "_fetch", recording)
+    monkeypatch.setattr(Cohort, "restrict", lambda _cohort, rows: rows)
+    left = read_due(database, [GCS_SCORE], cohort, {GCS_SCORE.name: at("2026-06-30 00:10")})
+    assert rows_of(left.groupBy("patient_id", F.spark_partition_id()).count()) == [
+        (1, connection, 10) for connection in range(3)
+    ]
+    assert all("2026-06-30 00:00:00" in each and "patient_id IN" in each for each in sent)
+
+
+def test_the_command_line_takes_the_statement_behind_each_table(hospital, database):
+    options = ["--source", database.options["url"], "--mart", hospital.mart.root]
+    for table in (DIM_PATIENT, FACT_SIGNAL):
+        rows, names = hospital.source.read(table), table.schema.names
+        load(database, f"own_{table.name}", rows.toDF(*(f"x{name}" for name in names)))
+        selected = ", ".join(f"x{name} AS {name}" for name in names)
+        options += ["--statement", table.name, f"SELECT {selected} FROM own_{table.name}"]
+    assert main(["sync", *options, "--from-export", str(hospital.folder)]) == 0
+    assert hospital.mart.read(GCS_SCORE).count() == 4
+
+
+@pytest.mark.parametrize(
+    ("column", "kind"),
+    [
+        ("location_from_time", "timestamp"),
+        ("location_from_time", "timestamp_ntz"),
+        ("addmission_date", "timestamp"),
+    ],
+)
+def test_a_time_that_has_lost_its_offset_is_rejected(hospital, column, kind):
+    rows = hospital.source.read(DIM_PATIENT).withColumn(column, F.lit(NOW).cast(kind))
+    with pytest.raises(LostOffsetError, match=column):
+        as_declared(rows, DIM_PATIENT)
+
+
+def test_the_size_of_an_exported_table_bounds_its_rows_however_well_it_compresses(spark, tmp_path):
+    add_file(tmp_path, "mart_patients", PATIENTS.schema, [{"patient_id": 1}] * 100_000)
+    assert Mart.of_export(spark, str(tmp_path)).table(PATIENTS).read_sized().size_bytes >= 800_000
+
+
 def test_the_cutoffs_reach_the_parquet_scan(hospital):
     cursors = {series.name: at("2026-06-03 11:00:00.7") for series in SERIES}
     plan = plan_of(due_rows(hospital.source.read(FACT_SIGNAL), SERIES, cursors))

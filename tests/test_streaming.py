@@ -2,13 +2,16 @@
 
 import time
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from tests.hospital import NOW, consent, diagnosis, edit, score
-from tests.support import AS_IF_LARGE, assert_matches_sql, at, rows_of, run_sql, settings
-from wardsift.model.entities import GCS_SCORE, PATIENTS, UNITS
+from tests.support import AS_IF_LARGE, add_file, assert_matches_sql, at, rows_of, run_sql, settings
+from wardsift.errors import MissingColumnsError
+from wardsift.model.entities import GCS_SCORE, PATIENTS, REGISTER, UNITS
 from wardsift.model.source import EDIT_EVENTS, FACT_SIGNAL
 from wardsift.plans.cohort.selection import select_cohort
 from wardsift.plans.review.register import apply_edits
@@ -18,7 +21,7 @@ from wardsift.plans.sync.setup import set_up_mart
 from wardsift.runtime import folders
 from wardsift.sources.mart import Mart
 from wardsift.sources.warehouse import ParquetWarehouse
-from wardsift.streaming import ingest, latest, queries, review
+from wardsift.streaming import ingest, latest, queries, review, tracking
 from wardsift.streaming.service import SYNC_RUNS, ScreeningService
 
 
@@ -38,8 +41,8 @@ def run_with_a_crash(spark, awkward_tables, tmp_path, monkeypatch):
     """
     stream, create_marker = ParquetWarehouse.stream, folders.create_marker
 
-    def crash_after_commit(session, path):
-        create_marker(session, path)
+    def crash_after_commit(*arguments):
+        create_marker(*arguments)
         if list(tmp_path.glob("_streams/*/commits/0")):
             raise RuntimeError("killed for the test")
 
@@ -90,7 +93,7 @@ def test_only_members_rows_move_the_lateness_limit(spark, hospital, sizes):
     def run():
         signals, cohort = hospital.source.stream(FACT_SIGNAL), select_cohort(hospital.source)
         with settings(spark, sizes):
-            ingest.ingest_timely_signals(signals, hospital.mart, cohort).awaitTermination()
+            ingest.ingest_timely_signals(signals, hospital.mart, lambda: cohort).awaitTermination()
 
     hospital.add(FACT_SIGNAL, score(4, "2026-12-01 00:00", 3), score(3, "1900-01-01 00:00", 4))
     run()
@@ -112,6 +115,89 @@ def test_the_ingest_follows_a_cohort_that_grows(hospital):
     assert rows_of(hospital.mart.read(GCS_SCORE).where("patient_id = 6"), "gcs_value") == [(4,)]
 
 
+def test_a_running_lateness_limit_follows_a_cohort_that_grows(hospital):
+    def stored():
+        return rows_of(hospital.mart.read(GCS_SCORE).where("patient_id = 6"), "gcs_value")
+
+    cohort = partial(tracking.current_cohort, hospital.source, hospital.mart)
+    signals, every = hospital.source.stream(FACT_SIGNAL), timedelta(milliseconds=100)
+    job = ingest.ingest_timely_signals(signals, hospital.mart, cohort, every=every)
+    try:
+        job.processAllAvailable()
+        hospital.add(FACT_SIGNAL, diagnosis(6), score(6, "2026-07-01 00:00", 4))
+        wait_until(lambda: stored() == [(4,)])
+        job.processAllAvailable()
+    finally:
+        job.stop()
+
+
+@pytest.mark.parametrize("lacking", ["registered", "col_id", "patient_id"])
+def test_a_file_without_a_column_stops_the_stream_and_changes_no_decision(hospital, lacking):
+    hospital.sync(PATIENTS)
+    review.track_register(hospital.source.stream(EDIT_EVENTS), hospital.mart).awaitTermination()
+    version = hospital.mart.table(REGISTER).version()
+
+    narrow = StructType([column for column in EDIT_EVENTS.schema if column.name != lacking])
+    add_file(hospital.folder, EDIT_EVENTS.name, narrow, [edit(1, "Nein", seq=900)])
+    with pytest.raises(StreamingQueryException, match=f"lacks the column {lacking}"):
+        review.track_register(hospital.source.stream(EDIT_EVENTS), hospital.mart).awaitTermination()
+    assert hospital.mart.table(REGISTER).version() == version
+
+
+@pytest.mark.parametrize("lacking", ["signal_value", "time_stamp"])
+def test_a_signal_file_without_a_column_is_refused_at_the_start_or_in_its_batch(
+    spark, hospital, tmp_path, lacking
+):
+    narrow = StructType([column for column in FACT_SIGNAL.schema if column.name != lacking])
+    for folder in (tmp_path, hospital.folder):
+        add_file(folder, FACT_SIGNAL.name, narrow, [score(1, "2026-07-01 00:00", 4)])
+    with pytest.raises(MissingColumnsError, match=lacking):
+        ParquetWarehouse(spark, str(tmp_path)).stream(FACT_SIGNAL)
+    job = latest.track_latest_values(hospital.source.stream(FACT_SIGNAL), hospital.mart)
+    with pytest.raises(StreamingQueryException, match=f"lacks the column {lacking}"):
+        job.awaitTermination()
+
+
+def test_counts_and_lists_are_complete_before_the_first_file(spark, hospital, tmp_path):
+    hospital.sync(PATIENTS)
+    (tmp_path / "edit_events.parquet").mkdir()
+    signals, edits = map(ParquetWarehouse(spark, str(tmp_path)).stream, (FACT_SIGNAL, EDIT_EVENTS))
+    review.track_register(edits, hospital.mart).awaitTermination()
+    review.track_worklists(signals, edits, hospital.mart).awaitTermination()
+    counts = dict(rows_of(hospital.mart.read(review.REGISTER_COUNTS)))
+    assert counts == {"pending": 3, "included": 0, "excluded": 0, "unlisted": 0}
+    assert rows_of(hospital.mart.read(review.LIVE_WORKLISTS), "patient_id") == [(1,), (2,), (3,)]
+
+
+def test_lists_are_not_published_again_unless_they_change(hospital):
+    def published_version():
+        signals, edits = map(hospital.source.stream, (FACT_SIGNAL, EDIT_EVENTS))
+        review.track_worklists(signals, edits, hospital.mart).awaitTermination()
+        return hospital.mart.table(review.LIVE_WORKLISTS).version()
+
+    hospital.sync(PATIENTS)
+    version = published_version()
+    hospital.add(FACT_SIGNAL, score(1, "2026-07-01 00:00", 9.5), score(6, "2026-07-01 00:00", 3))
+    hospital.add(EDIT_EVENTS, edit(1, "Ja"))
+    assert published_version() == version
+
+
+def test_a_decision_that_comes_before_its_patient_is_applied_after_the_sync(hospital):
+    def decision():
+        return rows_of(hospital.mart.read(REGISTER).where("patient_id = 6"), "register_confirmed")
+
+    hospital.add(EDIT_EVENTS, edit(6, "Nein"))
+    hospital.add(EDIT_EVENTS, edit(6, "Ja"))
+    sync = Sync(hospital.source, hospital.mart, [PATIENTS])
+    edits = hospital.source.stream(EDIT_EVENTS, files_per_batch=1)
+    with ScreeningService(sync, edits, sync_every=timedelta(seconds=2)) as service:
+        service.settle()
+        assert decision() == []
+        hospital.add(FACT_SIGNAL, diagnosis(6))
+        wait_until(lambda: decision() == [("Ja",)])
+    assert dict(rows_of(hospital.mart.read(review.REGISTER_COUNTS)))["included"] == 2
+
+
 def test_the_first_signal_of_a_second_counts_even_if_blank_and_in_an_earlier_batch(hospital):
     hospital.add(FACT_SIGNAL, score(2, "2026-05-01 03:00", None))
     hospital.add(

@@ -1,6 +1,8 @@
 """Tables change all at once or not at all, and scratch space is shared and freed."""
 
 import random
+import threading
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,16 +10,20 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import at, rows_of
 from wardsift.errors import SOURCE_FAILURES, ConcurrentWriteError
-from wardsift.model.declarations import BIGINT, TEXT, columns
-from wardsift.runtime.concurrency import side_by_side
+from wardsift.model.declarations import BIGINT, TEXT, Entity, columns
+from wardsift.model.entities import GCS_SCORE
+from wardsift.runtime import folders
+from wardsift.runtime.concurrency import in_parallel, side_by_side
 from wardsift.runtime.local import local_frame
 from wardsift.runtime.scratch import materialize, scratch_path, scratch_scope
-from wardsift.sources import table as table_module
+from wardsift.sources import mart as mart_module
+from wardsift.sources.mart import Mart
 from wardsift.sources.table import Table
 
 SCHEMA = columns(key=BIGINT, text=TEXT)
+NOTES = Entity("notes", SCHEMA, key=("key",), id_column="key")
 
 
 @pytest.fixture
@@ -28,11 +34,11 @@ def frame(spark):
 @pytest.fixture
 def table(spark, tmp_path, frame):
     seed = materialize(frame((1, "seed"), (None, "seed")), "seed")
-    return Table(spark, str(tmp_path / "table"), SCHEMA, ["key"], seed)
+    return Table(spark, str(tmp_path / "table"), NOTES, seed)
 
 
 def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "absent"), SCHEMA)
+    table = Table(spark, str(tmp_path / "absent"), NOTES)
     assert (table.exists(), table.read().schema, table.read().collect()) == (False, SCHEMA, [])
 
 
@@ -58,7 +64,8 @@ def test_only_what_no_read_needs_is_listed_as_superseded(table, frame):
     table.compact()
     table.append(frame((3, "new")))
     (old.parent / "notes.txt").write_text("not the table's")
-    assert table.superseded_paths() == [str(old), str(old.parent / "_commits" / old.name)]
+    markers = [str(old.parent / "_commits" / f"{version:012d}") for version in (1, 2)]
+    assert table.superseded_paths() == [*markers, str(old)]
 
 
 def test_a_write_based_on_an_outdated_version_is_refused(table, frame):
@@ -69,9 +76,40 @@ def test_a_write_based_on_an_outdated_version_is_refused(table, frame):
     assert rows_of(table.read().where("key = 2")) == [(2, "first writer")]
 
 
+def test_of_writers_that_race_for_one_version_only_one_commits(spark, table, frame, monkeypatch):
+    ready, create_marker = threading.Barrier(4), folders.create_marker
+
+    def all_at_once(*arguments):
+        ready.wait(timeout=120)
+        create_marker(*arguments)
+
+    def try_to_add(key):
+        with suppress(ConcurrentWriteError):
+            return table.append(frame((key, "raced")), based_on=0) and key
+
+    monkeypatch.setattr(folders, "create_marker", all_at_once)
+    (winner,) = filter(None, in_parallel(spark, try_to_add, range(10, 14)))
+    assert rows_of(table.read().where("text = 'raced'"), "key") == [(winner,)]
+
+
+def test_a_series_is_read_by_day_and_knows_its_greatest_id_without_a_scan(spark, tmp_path):
+    scores = Mart(spark, str(tmp_path)).table(GCS_SCORE)
+    times = [at("2026-05-01 23:59:59"), at("2026-05-20 00:00"), at("2026-06-10 00:00"), None]
+    rows = [(number, 1, time, 3.0) for number, time in enumerate(times, start=7)]
+    scores.append(local_frame(spark, rows, GCS_SCORE.schema))
+    scores.upsert(local_frame(spark, [(7, 1, times[0], 4.0)], GCS_SCORE.schema))
+    assert rows_of(scores.read(days=[None]), "score_id") == [(10,)]
+
+    for file in tmp_path.glob("gcs_score/*/stored_day=2026-05-20/*.parquet"):
+        file.write_bytes(b"corrupted on purpose, so that opening it would fail")
+    found = scores.read(days=[times[0].date(), times[2].date()])
+    assert rows_of(found, "score_id", "gcs_value") == [(7, 4.0), (9, 3.0)]
+    assert scores.greatest_id() == 10
+
+
 def test_a_table_that_began_on_a_seed_cannot_be_read_without_it(spark, table, frame):
     table.append(frame((2, "added")))
-    without_seed = Table(spark, table.folder, SCHEMA)
+    without_seed = Table(spark, table.folder, NOTES)
     with pytest.raises(FileNotFoundError, match="export"):
         without_seed.read()
     table.compact()
@@ -83,10 +121,11 @@ def test_writing_no_rows_makes_no_version(table, frame):
 
 
 @pytest.mark.parametrize("start_with_replace", [False, True])
-def test_many_small_writes_are_merged_without_changing_the_rows(
-    table, frame, monkeypatch, start_with_replace
+def test_many_small_writes_are_compacted_without_changing_the_rows(
+    spark, table, frame, monkeypatch, start_with_replace
 ):
-    monkeypatch.setattr(table_module, "MOST_FOLDERS", 3)
+    monkeypatch.setattr(mart_module, "MOST_FOLDERS", 3)
+    monkeypatch.setattr(Mart, "table", lambda _mart, _entity: table)
     draw, expected = random.Random(1), {1: "seed", None: "seed"}
     if start_with_replace:
         expected = {key: "large" for key in range(-2000, 2)}
@@ -99,8 +138,9 @@ def test_many_small_writes_are_merged_without_changing_the_rows(
             changes = {key: f"step {step}" for key in (None, draw.randrange(step))}
             expected |= changes
             table.upsert(frame(*changes.items()))
+        Mart(spark, table.folder).compact_crowded(NOTES)
         assert len(table.live_folders()) <= 3
-    assert table.greatest_id("key") == max(filter(None, expected))
+    assert table.greatest_id() == max(filter(None, expected))
     assert rows_of(table.read()) == rows_of(frame(*expected.items()))
 
     table.compact()

@@ -31,6 +31,10 @@ def _stays(call: Invocation) -> DataFrame:
     return call.source.read(DIM_PATIENT)
 
 
+def _cohort_of(call: Invocation) -> Callable[[], selection.Cohort]:
+    return lambda: tracking.current_cohort(call.source, call.mart)
+
+
 REPORTS: dict[str, Callable[[Invocation], DataFrame]] = {
     "cohort": lambda call: selection.cohort_members(call.source),
     "cohort-flags": lambda call: explanation.flags_of_everyone(call.source),
@@ -45,6 +49,7 @@ REPORTS: dict[str, Callable[[Invocation], DataFrame]] = {
     "latest-measurements": lambda call: latest_values.latest_measurements(_signals(call)),
     "latest-codes": lambda call: latest_values.latest_codes(call.source),
     "decision-trail": lambda call: decisions.decision_trail(call.edits),
+    "stale-edits": lambda call: decisions.stale_edits(call.edits),
     "decision-waits": lambda call: decisions.decision_waits(call.mart, call.edits),
     "past-worklists": lambda call: decisions.worklists_at(
         call.mart, call.edits, [datetime.combine(call.day, time.min)]
@@ -76,34 +81,34 @@ REPORTS: dict[str, Callable[[Invocation], DataFrame]] = {
     "location-times": lambda call: stays.location_times(_stays(call)),
     "persons": lambda call: duplicates.persons(_stays(call)),
     "likely-duplicates": lambda call: suggestions.likely_duplicates(_stays(call)),
+    "intake-duplicates": lambda call: suggestions.likely_duplicates(
+        suggestions.all_identities(call.source)
+    ),
     "inclusion-scores": lambda call: inclusion.score_inclusion(call.mart, call.day).rows,
     "course-clusters": lambda call: courses.cluster_courses(call.mart).rows,
 }
 
 STREAMS: dict[str, Callable[[Invocation, timedelta | None], StreamingQuery]] = {
     "signals": lambda call, every: ingest.ingest_signals(
-        call.feed.stream(FACT_SIGNAL),
-        call.mart,
-        lambda: selection.select_cohort(call.source),
-        every=every,
+        call.stream(FACT_SIGNAL), call.mart, _cohort_of(call), every=every
     ),
     "timely-scores": lambda call, every: ingest.ingest_timely_signals(
-        call.feed.stream(FACT_SIGNAL), call.mart, selection.select_cohort(call.source), every=every
+        call.stream(FACT_SIGNAL), call.mart, _cohort_of(call), every=every
     ),
     "admissions": lambda call, every: tracking.track_admissions(
-        call.feed.stream(DIM_PATIENT), call.mart, every
+        call.stream(DIM_PATIENT), call.mart, every
     ),
-    "cohort": lambda call, every: tracking.track_cohort(call.feed.stream, call.mart, every=every),
+    "cohort": lambda call, every: tracking.track_cohort(call.stream, call.mart, every=every),
     "feed-monitor": lambda call, every: tracking.monitor_feed(
-        call.feed.stream(FACT_SIGNAL), call.mart, every
+        call.stream(FACT_SIGNAL), call.mart, every
     ),
     "latest-values": lambda call, every: latest.track_latest_values(
-        call.feed.stream(FACT_SIGNAL), call.mart, every
+        call.stream(FACT_SIGNAL), call.mart, every
     ),
     "register": lambda call, every: review.track_register(
-        call.edit_log.stream(EDIT_EVENTS), call.mart, every
+        call.stream(EDIT_EVENTS), call.mart, every
     ),
     "worklists": lambda call, every: review.track_worklists(
-        call.feed.stream(FACT_SIGNAL), call.edit_log.stream(EDIT_EVENTS), call.mart, every
+        call.stream(FACT_SIGNAL), call.stream(EDIT_EVENTS), call.mart, every
     ),
 }

@@ -11,9 +11,12 @@ from wardsift.cli.catalogue import REPORTS, STREAMS
 from wardsift.cli.options import Invocation, UsageError, add_options
 from wardsift.functions.predicates import after_day, number_filter, text_filter
 from wardsift.model.codes import DECISIONS
-from wardsift.model.entities import MART_TABLES
-from wardsift.model.source import EDIT_EVENTS, FACT_SIGNAL
+from wardsift.model.entities import MART_TABLES, OTHER_CONSENTS, RETIRED_IDS
+from wardsift.model.source import DIM_PATIENT, EDIT_EVENTS, FACT_SIGNAL
 from wardsift.plans.audit.reports import export_register
+from wardsift.plans.cohort.selection import select_cohort
+from wardsift.plans.identity.duplicates import persons
+from wardsift.plans.identity.merging import merge_patients
 from wardsift.plans.review.register import apply_edits
 from wardsift.plans.review.screening import screen_without_mart, sync_and_refresh
 from wardsift.plans.review.worklists import (
@@ -22,6 +25,7 @@ from wardsift.plans.review.worklists import (
     refresh_worklists,
     sort_worklist,
 )
+from wardsift.plans.sync.purge import purge_former_members
 from wardsift.plans.sync.quarantine import OrphanRowsError
 from wardsift.plans.sync.repair import release_quarantined, remove_repeated_rows
 from wardsift.plans.sync.series import split_signals
@@ -89,7 +93,7 @@ def _edits(call: Invocation) -> None:
 
 def _serve(call: Invocation) -> None:
     """Keep syncing, applying edits and publishing worklists until stopped."""
-    with ScreeningService(call.sync, call.edit_log.stream(EDIT_EVENTS)) as service:
+    with ScreeningService(call.sync, call.stream(EDIT_EVENTS)) as service:
         with suppress(KeyboardInterrupt):
             service.wait()
 
@@ -123,7 +127,7 @@ def _sql(call: Invocation) -> None:
 
 def _export(call: Invocation) -> None:
     """Export the included patients and print the folder that holds them."""
-    print(*export_register(call.mart, call.options.folder).live_folders())
+    print(export_register(call.mart, call.options.folder))
 
 
 def _repair(call: Invocation) -> None:
@@ -132,9 +136,22 @@ def _repair(call: Invocation) -> None:
     remove_repeated_rows(call.mart)
 
 
+def _merge(call: Invocation) -> None:
+    """Fold the ids that are one person into one patient."""
+    if call.options.groups:
+        merge_patients(call.mart, call.spark.read.parquet(call.options.groups))
+    else:
+        merge_patients(call.mart, persons(call.source.read(DIM_PATIENT)))
+
+
+def _purge(call: Invocation) -> None:
+    """Remove the patients who are neither in the cohort nor included in the register."""
+    purge_former_members(call.mart, select_cohort(call.source))
+
+
 def _compact(call: Invocation) -> None:
     """Rewrite each table as one folder, and print the paths that are no longer read."""
-    for entity in MART_TABLES:
+    for entity in (*MART_TABLES, OTHER_CONSENTS, RETIRED_IDS):
         call.mart.table(entity).compact()
     for path in call.mart.superseded_paths():
         print(path)
@@ -163,8 +180,8 @@ def _parser() -> ArgumentParser:
     repeatable("--sort", nargs=2, metavar=("COLUMN", "asc|desc"))
     listing.add_argument("--admitted-after", type=date.fromisoformat, metavar="DAY")
     add(_edits, "source", "edits", "mart")
-    add(_serve, "source", "edits", "mart", "sync")
-    stream = add(_stream, "source", "edits", "mart")
+    add(_serve, "source", "edits", "mart", "sync", "stream")
+    stream = add(_stream, "source", "edits", "mart", "stream")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", type=float, help="seconds between batches (default: run once)")
     add(_screen, "source", "edits", "output")
@@ -173,5 +190,9 @@ def _parser() -> ArgumentParser:
     add(_sql, "mart", "output").add_argument("statement")
     add(_export, "mart").add_argument("folder")
     add(_repair, "mart")
+    add(_merge, "source", "mart").add_argument(
+        "--groups", help="a Parquet table of patient_id and person_id (default: by exact evidence)"
+    )
+    add(_purge, "source", "mart")
     add(_compact, "mart")
     return parser

@@ -8,17 +8,30 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardsift.model.declarations import SourceTable
 from wardsift.model.source import EDIT_EVENTS
 from wardsift.plans.sync.run import ORPHAN_POLICIES, Sync
 from wardsift.sources.database import DatabaseWarehouse
 from wardsift.sources.mart import Mart
-from wardsift.sources.warehouse import ParquetWarehouse, Warehouse
+from wardsift.sources.warehouse import FILES_PER_BATCH, ParquetWarehouse, Warehouse
 
 _OPTIONS = {
     "source": {
         "--source": dict(help="a folder of NAME.parquet source tables, or a jdbc: address"),
         "--jdbc-options": dict(type=Path, help="a file of NAME=VALUE lines, such as the password"),
         "--jdbc-connections": dict(type=int, default=8, help="parallel connections per read"),
+        "--statement": dict(
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("TABLE", "SQL"),
+            help="the query that gives a database's rows the name and columns of a source table",
+        ),
+    },
+    "stream": {
+        "--files-per-batch": dict(
+            type=int, default=FILES_PER_BATCH, help="a larger backlog takes several batches"
+        ),
     },
     "mart": {
         "--mart": dict(help="the folder of the mart"),
@@ -77,7 +90,8 @@ class Invocation:
         text = self.options.jdbc_options.read_text("utf-8") if self.options.jdbc_options else ""
         settings = dict(line.split("=", 1) for line in text.splitlines() if "=" in line)
         settings["url"] = self.options.source
-        return DatabaseWarehouse(self.spark, settings, connections=self.options.jdbc_connections)
+        statements = dict(self.options.statement)
+        return DatabaseWarehouse(self.spark, settings, statements, self.options.jdbc_connections)
 
     @cached_property
     def feed(self) -> ParquetWarehouse:
@@ -125,6 +139,11 @@ class Invocation:
         """The day on which ages are taken."""
         return self.options.day or date.today()
 
+    def stream(self, table: SourceTable) -> DataFrame:
+        """The edit log or a source table as a stream."""
+        folder = self.edit_log if table == EDIT_EVENTS else self.feed
+        return folder.stream(table, self.options.files_per_batch)
+
     def deliver(self, result: DataFrame) -> None:
         """Write a result to the output folder, which must not exist yet, or show its start."""
         if self.options.output:

@@ -12,6 +12,10 @@ class MissingColumnsError(ValueError):
     """A source table lacks columns that its declaration names."""
 
 
+class LostOffsetError(ValueError):
+    """A source delivers a time with an offset in a type that has dropped that offset."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job changed a table while this one was preparing its own change."""
 

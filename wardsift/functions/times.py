@@ -4,6 +4,7 @@ Spark's `date_trunc`, `date_format` and `timestampdiff` read a zone-less time in
 zone, which moves times inside a daylight-saving gap. Subtraction does not, so it is used instead.
 """
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -43,6 +44,19 @@ def whole_second(time: Column) -> Column:
     return time_of_second(second_number(time))
 
 
+def on_days(time: Column, its_day: Column, days: Collection[date | None]) -> Column:
+    """Whether a time lies on one of some days, None standing for undated rows.
+
+    The test on the day prunes partitions, and the one on the time prunes row groups.
+    """
+    undated = its_day.isNull() & time.isNull() & F.lit(None in days)
+    if not (known := sorted(filter(None, days))):
+        return undated
+    last_moment = datetime.combine(known[-1], datetime.max.time())
+    in_range = time.between(time_literal(known[0]), time_literal(last_moment))
+    return its_day.isin([F.lit(day.isoformat()).cast("date") for day in known]) & in_range | undated
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from `start` to `end`, with their fraction; negative if `end` comes first."""
     return (end - start).cast("decimal(18,6)").cast("double")

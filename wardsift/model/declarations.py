@@ -1,6 +1,7 @@
 """The building blocks with which sources, criteria and mart tables are declared.
 
-Conditions are Spark SQL text, so declarations can be made before any session exists.
+Conditions are Spark SQL text, so declarations can be made before any session exists. Those for a
+database are also sent there, and must be standard SQL apart from `TIMESTAMP_NTZ` literals.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ BIGINT = T.LongType()
 INT = T.IntegerType()
 DOUBLE = T.DoubleType()
 TEXT = T.StringType()
+FLAG = T.BooleanType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 
@@ -45,7 +47,7 @@ class Selection:
     """The rows of a source table that meet a SQL condition."""
 
     table: SourceTable
-    where: str = "true"
+    where: str = "1 = 1"
 
 
 @dataclass(frozen=True)
@@ -128,6 +130,11 @@ class Entity:
         """The columns that tell stored rows apart."""
         return (self.id_column,) if self.id_column else self.key
 
+    @property
+    def day_column(self) -> str | None:
+        """The time by whose day a series is partitioned; as part of the key it never changes."""
+        return self.cursor_column if self.cursor_column in self.key else None
+
     def source_name(self, column: str) -> str:
         """What the source calls a stored column."""
         return next((old for old, new in self.renames.items() if new == column), column)

@@ -1,10 +1,11 @@
-"""The eleven tables of the screening mart."""
+"""The tables of the screening mart."""
 
 from wardsift.model import codes
 from wardsift.model.declarations import (
     BIGINT,
     DATE,
     DOUBLE,
+    FLAG,
     TEXT,
     TIME,
     Entity,
@@ -112,6 +113,24 @@ SYNC_STATE = Entity(
     "sync_state", columns(query_name=TEXT, last_synced_at=TIME), key=("query_name",)
 )
 
+# An export's consents of any other series. No sync adds to them, but merges and purges apply.
+OTHER_CONSENTS = Entity(
+    "other_consents",
+    columns(
+        series_name=TEXT, consent_id=BIGINT, patient_id=BIGINT, time_stamp=TIME, text_id=BIGINT
+    ),
+    key=("series_name", "patient_id", "time_stamp"),
+    id_column="consent_id",
+    foreign_keys=(OF_A_PATIENT,),
+)
+
+# The ids that were merged into another patient. Only a mart with such merges has this table.
+RETIRED_IDS = Entity(
+    "retired_ids",
+    columns(patient_id=BIGINT, survivor_id=BIGINT, former_decision=TEXT, decision_conflict=FLAG),
+    key=("patient_id",),
+)
+
 LOOKUPS = (UNITS, STATUSES, GENERAL_CONSENT_CODES, UNIT_CONSENT_CODES)
 CONSENTS = (GENERAL_CONSENT, UNIT_CONSENT)
 SERIES = (*CONSENTS, GCS_SCORE)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardsift.runtime.scratch import Sized, materialize
+from wardsift.runtime.scratch import Materialized, Sized, materialize
 from wardsift.runtime.session import shuffle_partitions
 
 # The largest side, in bytes of Parquet, that is sent to every executor.
@@ -26,14 +26,13 @@ def join_per_key(
     That side is broadcast if its measured size allows. Otherwise both are shuffled, after one
     pass over the key columns has found the hot keys: their rows are salted in proportion to their
     number, and only their partners are copied once per salt. A stream's hot keys cannot be known
-    beforehand, so each of its keys is spread over all tasks.
+    beforehand, so join each of its batches instead.
     """
     join = join_null_safe if nulls_match else DataFrame.join
     if fits_broadcast(other):
         return join(rows, F.broadcast(other.rows), list(key), how)
 
-    tasks = shuffle_partitions(rows.sparkSession)
-    salts = F.lit(tasks) if rows.isStreaming else _salts_needed(rows, key)
+    salts = _salts_needed(rows, key)
     # The partition number spreads exact copies, and unlike a random number it survives a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     copies = other.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -62,7 +61,7 @@ def with_presence(
     return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
-def unmatched_keys(rows: DataFrame, parents: DataFrame, key: str) -> Sized:
+def unmatched_keys(rows: DataFrame, parents: DataFrame, key: str) -> Materialized:
     """The distinct values of `key` in `rows` that `parents` lacks.
 
     They are usually few even when the parents are many, so the rows that hold them can be found

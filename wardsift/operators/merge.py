@@ -9,10 +9,6 @@ from wardsift.operators.joins import join_per_key
 from wardsift.operators.ranking import rank_rows
 from wardsift.runtime.scratch import Sized
 
-# One batch may use up at most this part of the ids that are still free.
-_ID_BUDGET = 1 / 65536
-_GREATEST_ID = 2**63 - 1
-
 
 def winning_rows(
     batch: DataFrame,
@@ -45,16 +41,7 @@ def overwritten_rows(
     return differing.withColumns({name: F.col("_new")[name] for name in values}).drop("_new")
 
 
-def with_new_ids(
-    rows: DataFrame, id_column: str, after: int, arrival: str, arrival_range: tuple[int, int]
-) -> DataFrame:
-    """Add ids greater than `after` that rise strictly with the unique column `arrival`.
-
-    Shifting the arrival numbers needs no sort and gives a retried task the same ids. Only numbers
-    so far apart that this would waste the id range are replaced by their ranks.
-    """
-    first, last = arrival_range
-    if last - first < (_GREATEST_ID - max(after, 0)) * _ID_BUDGET:
-        return rows.withColumn(id_column, F.col(arrival).cast("long") - first + (after + 1))
+def with_new_ids(rows: DataFrame, id_column: str, after: int, arrival: str) -> DataFrame:
+    """Add the ids that follow `after`, without gaps, in the order of the unique `arrival`."""
     ranked = rank_rows(rows, [arrival]).rows
     return ranked.withColumn(id_column, F.col("list_rank") + after).drop("list_rank")

@@ -23,11 +23,11 @@ from wardsift.sources.mart import Mart
 _FINAL_DECISIONS = [codes.DECISIONS["included"], codes.DECISIONS["excluded"]]
 
 
-def decision_edits(edits: DataFrame) -> DataFrame:
-    """`patient_id`, `seq`, `decision` and `edited_at` of the edits that decide on someone."""
+def decision_edits(edits: DataFrame, *also: str) -> DataFrame:
+    """`patient_id`, `seq`, `decision`, `edited_at` and `also` of edits that decide on someone."""
     deciding = edits.where(is_due(REGISTER) & F.col("patient_id").isNotNull())
     decision = decision_text(F.col("registered")).alias("decision")
-    return deciding.select("patient_id", "seq", decision, "edited_at")
+    return deciding.select("patient_id", "seq", decision, "edited_at", *also)
 
 
 def decision_trail(edits: DataFrame) -> DataFrame:
@@ -61,6 +61,40 @@ def decision_trail(edits: DataFrame) -> DataFrame:
     )
 
 
+def stale_edits(edits: DataFrame) -> DataFrame:
+    """The edits made on a list from which another session had just moved the patient.
+
+    A browser shows other sessions' decisions only after a reload, so such an edit overwrites a
+    decision that its author never saw. `is_current` says whether it still stands.
+    """
+    distinct = decision_edits(edits, "session_id", "grid_name").drop("edited_at").distinct()
+    ranked = rank_rows(distinct, ["patient_id", "seq"]).rows
+
+    # Neighbours meet by rank, so a much-edited patient is spread like any other.
+    def neighbours(prefix: str, distance: int, *names: str) -> DataFrame:
+        rank = (F.col("list_rank") + distance).alias("list_rank")
+        renamed = (F.col(name).alias(f"{prefix}_{name}") for name in names)
+        return ranked.select("patient_id", rank, *renamed)
+
+    place = ["patient_id", "list_rank"]
+    stale = ranked.join(neighbours("previous", 1, "seq", "session_id", "decision"), place).where(
+        (worklist_of(F.col("previous_decision")) != F.col("grid_name"))
+        & (F.col("decision") != F.col("previous_decision"))
+        & (F.col("session_id") != F.col("previous_session_id"))
+    )
+    return stale.join(neighbours("next", -1, "seq"), place, "left").select(
+        "seq",
+        "patient_id",
+        "session_id",
+        "grid_name",
+        "decision",
+        "previous_seq",
+        "previous_session_id",
+        "previous_decision",
+        F.col("next_seq").isNull().alias("is_current"),
+    )
+
+
 def worklists_at(mart: Mart, edits: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """The lists as they stood at each of some past moments, from one scan of each table."""
 

@@ -18,6 +18,11 @@ def decision_history(spark: SparkSession, folder: str) -> DataFrame:
     return decisions.decision_trail(_edits(spark, folder))
 
 
+def stale_edit_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The edits that overwrote another session's decision from an outdated list."""
+    return decisions.stale_edits(_edits(spark, folder))
+
+
 def worklist_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The worklists at the start of each month from July to October 2026."""
     moments = [datetime(2026, month, 1) for month in range(7, 11)]
@@ -53,7 +58,7 @@ def included_without_consent(spark: SparkSession, folder: str) -> DataFrame:
 def register_export(spark: SparkSession, folder: str) -> DataFrame:
     """The register's export, written to scratch space and read back."""
     mart = Mart.of_export(spark, folder)
-    return reports.export_register(mart, scratch_path(spark, "export")).read()
+    return spark.read.parquet(reports.export_register(mart, scratch_path(spark, "export")))
 
 
 def screening_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,8 +17,8 @@ from wardsift.plans.review.overview import with_latest_admission, with_latest_sc
 from wardsift.plans.review.register import patients_on, with_decision
 from wardsift.runtime.local import local_frame
 from wardsift.runtime.scratch import materialize
+from wardsift.sources.handover import rewrite_parts
 from wardsift.sources.mart import Mart
-from wardsift.sources.table import Table
 
 EXPORT_SCHEMA = columns(
     patient_id=BIGINT,
@@ -33,17 +33,16 @@ EXPORT_SCHEMA = columns(
 )
 
 
-def export_register(mart: Mart, folder: str) -> Table:
-    """Write the included patients, without their names, as the new content of `folder`.
+def export_register(mart: Mart, folder: str) -> str:
+    """Make the included patients, without their names, the content of `register.parquet` there.
 
-    An earlier export stays readable until this one is complete. The format is Parquet, which
-    keeps leading zeros and tells null from empty text.
+    Return that table's path. Parquet keeps leading zeros and tells null from empty text.
     """
     included = with_latest_admission(patients_on(mart, "included"), mart)
     summarised = included.join(score_summaries(mart.read(GCS_SCORE)), "patient_id", "left")
-    export = Table(mart.spark, folder, EXPORT_SCHEMA)
-    export.replace(summarised.fillna({"scores": 0}))
-    return export
+    path = f"{folder}/register.parquet"
+    rewrite_parts(summarised.fillna({"scores": 0}).to(EXPORT_SCHEMA), path)
+    return path
 
 
 def outcomes_by_unit_and_month(mart: Mart) -> DataFrame:

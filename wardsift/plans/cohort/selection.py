@@ -19,6 +19,7 @@ from wardsift.model.source import SCREENING_CRITERIA
 from wardsift.operators.joins import join_per_key
 from wardsift.runtime.local import local_frame
 from wardsift.runtime.scratch import Sized, materialize
+from wardsift.sources.database import DatabaseWarehouse
 from wardsift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,18 +29,20 @@ log = logging.getLogger(__name__)
 class Cohort:
     """A written set of patient ids, so that every step of a job sees the same members.
 
-    `skipped` holds the error of each criterion that was left out, by its name.
+    Every member meets `criteria`. `skipped` holds the error of each criterion that was left out,
+    by its name.
     """
 
     members: Sized
     size: int
+    criteria: Sequence[Criterion] = ()
     skipped: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, patients: DataFrame) -> Cohort:
+    def of(cls, patients: DataFrame, criteria: Sequence[Criterion] = ()) -> Cohort:
         """Fix a frame of distinct `patient_id` values as a cohort."""
         written = materialize(patients, "cohort")
-        return cls(written, written.count)
+        return cls(written, written.count, criteria)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of members."""
@@ -58,7 +61,7 @@ def select_cohort(
     `skip_failed` it is left out all the same, logged and reported in the result.
     """
     if not skip_failed:
-        return Cohort.of(cohort_members(source, criteria))
+        return Cohort.of(cohort_members(source, criteria), criteria)
 
     sets, skipped = [], {}
     for criterion in criteria:
@@ -68,7 +71,8 @@ def select_cohort(
             log.warning("skipping criterion %s: %s", criterion.name, error)
             skipped[criterion.name] = str(error)
     members = reduce(DataFrame.intersect, sets) if sets else cohort_members(source, [])
-    return replace(Cohort.of(members), skipped=skipped)
+    met = [criterion for criterion in criteria if criterion.name not in skipped]
+    return replace(Cohort.of(members, met), skipped=skipped)
 
 
 def past_cohorts(
@@ -108,6 +112,8 @@ def cohort_members(
     """The `patient_id` of everyone who meets all criteria, as a lazy plan."""
     if not criteria:
         return local_frame(source.spark, [], columns(patient_id=BIGINT))
+    if isinstance(source, DatabaseWarehouse):
+        return source.members(criteria)
     return criteria_flags(source.read, criteria).where(meets_all(criteria)).select("patient_id")
 
 

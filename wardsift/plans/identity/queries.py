@@ -1,9 +1,10 @@
-"""The searches for duplicate patients, bound to a folder of Parquet tables."""
+"""Finding and merging duplicate patients, bound to a folder of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsift.model.source import DIM_PATIENT
-from wardsift.plans.identity import duplicates, suggestions
+from wardsift.plans.identity import duplicates, merging, suggestions
+from wardsift.sources.mart import Mart
 from wardsift.sources.warehouse import ParquetWarehouse
 
 
@@ -15,3 +16,16 @@ def duplicate_patient_groups(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_patient_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of ids whose names and birth dates nearly agree, for study staff to confirm."""
     return suggestions.likely_duplicates(ParquetWarehouse(spark, folder).read(DIM_PATIENT))
+
+
+def intake_duplicate_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The same suggestions, with the identities that the front desks typed taking part."""
+    identities = suggestions.all_identities(ParquetWarehouse(spark, folder))
+    return suggestions.likely_duplicates(identities)
+
+
+def mart_merge_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored patients once the ids that are certainly one person have been merged."""
+    source, mart = ParquetWarehouse(spark, folder), Mart.trial(spark, folder)
+    merging.merge_patients(mart, duplicates.persons(source.read(DIM_PATIENT)))
+    return merging.merged_patients(mart)

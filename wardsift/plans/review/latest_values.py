@@ -12,7 +12,7 @@ from wardsift.model import codes
 from wardsift.model.source import DIM_PARAMETERS_TEXT, FACT_SIGNAL
 from wardsift.operators.dedupe import last_per_key
 from wardsift.operators.joins import join_per_key
-from wardsift.plans.sync.series import readings
+from wardsift.plans.sync.series import dated_signals, decisive_readings
 from wardsift.runtime.scratch import materialize
 from wardsift.sources.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ def latest_measurements(
 ) -> DataFrame:
     """Per patient and parameter, the last known value and last reading time, also as text."""
     latest = (
-        readings(signals, parameters)
+        decisive_readings(dated_signals(signals, parameters))
         .groupBy("patient_id", "parameter_id")
         .agg(
             newest_known("value", "second").alias("latest_value"),

@@ -5,6 +5,7 @@ one and uses the partitioning that its aggregate left behind.
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,6 +88,14 @@ def with_latest_consents(patients: DataFrame, mart: Mart) -> DataFrame:
     return patients.join(latest, "patient_id", "left")
 
 
+def with_row_counts(patients: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Add each patient's number of rows in some tables, under the names given, by one aggregate."""
+    labelled = [rows.select("patient_id", F.lit(name).alias("of")) for name, rows in tables.items()]
+    tallies = (F.count_if(F.col("of") == name).alias(name) for name in tables)
+    counts = reduce(DataFrame.union, labelled).groupBy("patient_id").agg(*tallies)
+    return patients.join(counts, "patient_id", "left").fillna(0, list(tables))
+
+
 def latest_consent_codes() -> list[Column]:
     """The aggregates behind `with_latest_consents`, over the stacked consent rows."""
     return [

@@ -7,7 +7,9 @@ from wardsift.functions.clinical import decision_text, worklist_of
 from wardsift.model.entities import PATIENTS, REGISTER
 from wardsift.operators.dedupe import last_per_key
 from wardsift.plans.sync.extract import is_due, stage
+from wardsift.plans.sync.quarantine import quarantine_of
 from wardsift.plans.sync.store import EntityReport, store_batch
+from wardsift.runtime.scratch import Sized, materialize
 from wardsift.sources.mart import Mart
 
 
@@ -15,11 +17,28 @@ def apply_edits(mart: Mart, edits: DataFrame) -> EntityReport:
     """Store the last decision that `edits` holds for each patient.
 
     Only patients whose decision changes are written, so nobody's edit undoes someone else's.
-    Edits of other columns are ignored. Decisions for a missing or unknown patient go to the
-    register's quarantine.
+    Edits of other columns are ignored. Decisions for a missing or unknown patient wait in the
+    register's quarantine. Those of an edited patient compete with the new edits and are then
+    dropped from it, so that releasing them later cannot undo a newer decision.
     """
-    (batch,) = stage(edits.where(is_due(REGISTER)), [REGISTER])
-    return store_batch(mart, batch, REGISTER.foreign_keys)
+    edits, quarantine = edits.where(is_due(REGISTER)), mart.table(quarantine_of(REGISTER))
+    held = None
+    if quarantine.exists():
+        arrived = materialize(edits, "edits")
+        held = materialize(quarantine.read(among=patients_of(arrived)).drop("reasons"), "held")
+        edits = arrived.rows.unionByName(held.rows.join(arrived.rows, "seq", "left_anti"))
+
+    report = store_batch(mart, *stage(edits, [REGISTER]), REGISTER.foreign_keys)
+    accepted = report.checked.accepted.staged.rows
+    if held and held.count and not held.rows.join(accepted, "seq", "left_semi").isEmpty():
+        version = quarantine.version()
+        quarantine.replace(quarantine.read().join(accepted, "seq", "left_anti"), version)
+    return report
+
+
+def patients_of(rows: Sized) -> Sized:
+    """The distinct `patient_id` values of some rows."""
+    return rows.reduced(lambda each: each.select("patient_id").distinct())
 
 
 def decisions(register: DataFrame) -> DataFrame:
@@ -29,9 +48,12 @@ def decisions(register: DataFrame) -> DataFrame:
     return newest.select("patient_id", registered)
 
 
-def with_decision(patients: DataFrame, mart: Mart) -> DataFrame:
-    """Add `registered`, empty if undecided, and `worklist`, null for an unknown decision."""
-    decided = patients.join(decisions(mart.read(REGISTER)), "patient_id", "left")
+def with_decision(patients: DataFrame, mart: Mart, among: Sized | None = None) -> DataFrame:
+    """Add `registered`, empty if undecided, and `worklist`, null for an unknown decision.
+
+    If the patients are all `among` a few ids, only those are read from the register.
+    """
+    decided = patients.join(decisions(mart.table(REGISTER).read(among=among)), "patient_id", "left")
     registered = F.col("registered")
     return decided.withColumns(
         {"registered": decision_text(registered), "worklist": worklist_of(registered)}

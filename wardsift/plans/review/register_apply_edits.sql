@@ -4,8 +4,9 @@ last_edit AS (
     FROM edits SEMI JOIN mart_patients USING (patient_id) GROUP BY patient_id
 )
 SELECT patient_id,
-       coalesce(register_id, (SELECT coalesce(max(register_id), 0) + 1 FROM mart_register)
-                             + last_seq - (SELECT min(seq) FROM edits)) AS register_id,
+       coalesce(register_id, (SELECT coalesce(max(register_id), 0) FROM mart_register)
+                             + count(*) FILTER (register_id IS NULL) OVER (ORDER BY last_seq)
+       ) AS register_id,
        coalesce(decision, register_confirmed, '') AS register_confirmed,
        CASE WHEN mart_register.register_id IS NULL THEN 'inserted'
             WHEN decision IS NULL THEN 'kept' ELSE 'updated' END AS outcome

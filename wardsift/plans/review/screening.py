@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.functions.clinical import worklist_of
+from wardsift.functions.latest import newest_known
 from wardsift.functions.times import whole_second
 from wardsift.model import codes
 from wardsift.model.entities import REGISTER, UNITS
@@ -13,10 +14,10 @@ from wardsift.model.source import DIM_PATIENT, FACT_SIGNAL
 from wardsift.operators.dedupe import last_per_key
 from wardsift.operators.joins import with_code_text
 from wardsift.plans.cohort.selection import Cohort, cohort_members
-from wardsift.plans.review.latest_values import latest_measurements
 from wardsift.plans.review.worklists import Worklists, refresh_worklists, sort_worklist
 from wardsift.plans.sync.extract import is_due
 from wardsift.plans.sync.run import Sync, SyncReport
+from wardsift.plans.sync.series import dated_signals, decisive_readings
 from wardsift.plans.sync.setup import current_codes
 from wardsift.runtime.scratch import materialize
 from wardsift.sources.warehouse import Warehouse
@@ -50,8 +51,9 @@ def screen_without_mart(source: Warehouse, edits: DataFrame) -> DataFrame:
             F.max_by("logical_unit_id", latest_version).alias("logical_unit_id"),
         )
     )
-    scores = latest_measurements(pending.restrict(source.read(FACT_SIGNAL)), [codes.GCS_PARAMETER])
-    scores = scores.select("patient_id", F.col("latest_value").alias("gcs_latest"))
+    dated = dated_signals(source.read(FACT_SIGNAL), [codes.GCS_PARAMETER]).drop("text_id")
+    per_patient = decisive_readings(pending.restrict(dated)).groupBy("patient_id")
+    scores = per_patient.agg(newest_known("value", "second").alias("gcs_latest"))
 
     unit_names = materialize(current_codes(source, UNITS), "codes")
     patients = stays.join(scores, "patient_id", "left")

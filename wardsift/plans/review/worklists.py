@@ -16,6 +16,7 @@ from wardsift.operators.ranking import rank_rows
 from wardsift.plans.review.overview import patient_overview
 from wardsift.plans.review.register import with_decision
 from wardsift.runtime.local import local_frame
+from wardsift.runtime.scratch import Sized
 from wardsift.sources.mart import Mart
 
 log = logging.getLogger(__name__)
@@ -97,10 +98,10 @@ def publish_sizes(mart: Mart, table: Entity, sizes: Mapping[str, int]) -> None:
     mart.table(table).replace(local_frame(mart.spark, sizes.items(), table.schema).coalesce(1))
 
 
-def count_worklists(mart: Mart) -> DataFrame:
-    """One row with the number of patients in all, on each list, and `unlisted` on none."""
+def count_worklists(mart: Mart, among: Sized | None = None) -> DataFrame:
+    """One row of all patients, or those `among` some ids: in total, per list and `unlisted`."""
     worklist = F.col("worklist")
-    return with_decision(mart.read(PATIENTS), mart).agg(
+    return with_decision(mart.table(PATIENTS).read(among=among), mart, among).agg(
         F.count("*").alias("patients"),
         *worklist_tallies(worklist),
         F.count_if(worklist.isNull()).alias("unlisted"),

@@ -18,8 +18,9 @@ winners AS (
     SELECT * FROM fetched
     QUALIFY row_number() OVER (PARTITION BY patient_id, admission_date ORDER BY src_seq DESC) = 1
 )
-SELECT coalesce(admission_id, (SELECT coalesce(max(admission_id), 0) + 1 FROM mart_admissions)
-                              + src_seq - (SELECT min(src_seq) FROM fetched)) AS admission_id,
+SELECT coalesce(admission_id, (SELECT coalesce(max(admission_id), 0) FROM mart_admissions)
+                              + count(*) FILTER (admission_id IS NULL) OVER (ORDER BY src_seq)
+       ) AS admission_id,
        w.patient_id, w.admission_date, w.social_security, w.logical_unit_id, w.bed_id, w.or_status,
        w.location_from_time, if(m.admission_id IS NULL, 'inserted', 'updated') AS outcome
 FROM winners w LEFT JOIN mart_admissions m

@@ -1,10 +1,8 @@
 """Fetch the source rows of declared entities, in full or since a cursor."""
 
-import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
-from functools import reduce
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +14,7 @@ from wardsift.operators.conform import conform
 from wardsift.plans.cohort.selection import Cohort
 from wardsift.runtime.concurrency import in_parallel
 from wardsift.runtime.scratch import Sized, materialize
+from wardsift.sources.database import DatabaseWarehouse
 from wardsift.sources.warehouse import Warehouse
 
 
@@ -24,16 +23,14 @@ class Batch:
     """The source rows fetched for one entity, as written to scratch space, and their extent.
 
     The counts, the merge and the cursor all work from this copy. Were each to read a live source
-    again, the cursor could pass rows that were never stored.
+    again, the cursor could pass rows that were never stored. `days` are those of the cursor
+    column, with None for undated rows.
     """
 
     entity: Entity
     staged: Sized
     count: int
-    undated: int
-    first_arrival: int | None
-    last_arrival: int | None
-    oldest: datetime | None
+    days: Collection[date | None]
     newest: datetime | None
 
 
@@ -44,10 +41,7 @@ def cutoff_of(cursor: datetime | None) -> datetime | None:
 
 def is_due(entity: Entity, cursor: datetime | None = None) -> Column:
     """Whether a source row is to be fetched. It uses only literals, so sources can skip data."""
-    selected = F.expr(entity.selection.where)
-    if cursor is None:
-        return selected
-    return selected & (_source_time(entity) > time_literal(cutoff_of(cursor)))
+    return F.expr(_due_condition(entity, cursor))
 
 
 def as_stored(entity: Entity, rows: DataFrame, *keep: str | Column) -> DataFrame:
@@ -61,16 +55,29 @@ def as_stored(entity: Entity, rows: DataFrame, *keep: str | Column) -> DataFrame
 
 def extract(source: Warehouse, entity: Entity, cohort: Cohort | None = None) -> DataFrame:
     """All of an entity's source rows in stored shape, repeats included, as a lazy plan."""
-    rows = source.read(entity.selection.table).where(is_due(entity))
-    return as_stored(entity, cohort.restrict(rows) if cohort else rows)
+    return as_stored(entity, read_due(source, [entity], cohort, {}))
 
 
 def due_rows(
     rows: DataFrame, entities: Sequence[Entity], cursors: Mapping[str, datetime]
 ) -> DataFrame:
     """The rows of one source table that any of its entities has to fetch."""
-    conditions = (is_due(entity, cursors.get(entity.name)) for entity in entities)
-    return rows.where(reduce(operator.or_, conditions))
+    return rows.where(_any_is_due(entities, cursors))
+
+
+def read_due(
+    source: Warehouse,
+    entities: Sequence[Entity],
+    cohort: Cohort | None,
+    cursors: Mapping[str, datetime],
+) -> DataFrame:
+    """The cohort's `due_rows`. A database is sent the criteria too, so no other row leaves it."""
+    table = entities[0].selection.table
+    if isinstance(source, DatabaseWarehouse):
+        rows = source.read(table, _any_is_due(entities, cursors), cohort.criteria if cohort else ())
+    else:
+        rows = due_rows(source.read(table), entities, cursors)
+    return cohort.restrict(rows) if cohort else rows
 
 
 def fetch(
@@ -80,7 +87,7 @@ def fetch(
 
     def fetch_table(table: SourceTable) -> list[Batch]:
         own = [entity for entity in entities if entity.selection.table == table]
-        return stage(cohort.restrict(due_rows(source.read(table), own, cursors)), own, cursors)
+        return stage(read_due(source, own, cohort, cursors), own, cursors)
 
     tables = list(dict.fromkeys(entity.selection.table for entity in entities))
     batches = [batch for each in in_parallel(source.spark, fetch_table, tables) for batch in each]
@@ -102,16 +109,26 @@ def stage(
 
     def batch_of(entity: Entity) -> Batch:
         own = staged.reduced(lambda copy: copy.where(F.col(flags[entity])).drop(*due))
-        return Batch(entity, own, *staged.observed[flags[entity]])
+        count, dated, days, newest = staged.observed[flags[entity]]
+        return Batch(entity, own, count, [*days, None] if dated < count else days, newest)
 
     return [batch_of(entity) for entity in entities]
 
 
+def _due_condition(entity: Entity, cursor: datetime | None) -> str:
+    if cursor is None:
+        return entity.selection.where
+    time = entity.source_name(entity.cursor_column)
+    return f"({entity.selection.where}) AND {time} > TIMESTAMP_NTZ '{cutoff_of(cursor)}'"
+
+
+def _any_is_due(entities: Sequence[Entity], cursors: Mapping[str, datetime]) -> str:
+    return " OR ".join(f"({_due_condition(each, cursors.get(each.name))})" for each in entities)
+
+
 def _extent(entity: Entity, own: Column) -> Column:
-    arrival = F.when(own, F.col(entity.arrival))
     time = F.when(own, _source_time(entity))
-    counts = F.count(arrival), F.count(arrival) - F.count(time)
-    return F.struct(*counts, F.min(arrival), F.max(arrival), F.min(time), F.max(time))
+    return F.struct(F.count_if(own), F.count(time), F.collect_set(time.cast("date")), F.max(time))
 
 
 def _source_time(entity: Entity) -> Column:

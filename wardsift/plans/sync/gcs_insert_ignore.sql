@@ -15,9 +15,11 @@ fetched AS (
 SELECT patient_id, time_stamp, score_id, gcs_value, false AS is_new FROM mart_gcs_score
 UNION ALL
 SELECT patient_id, taken,
-       (SELECT coalesce(max(score_id), 0) + 1 FROM mart_gcs_score)
-           + src_seq - (SELECT min(src_seq) FROM fetched),
+       (SELECT coalesce(max(score_id), 0) FROM mart_gcs_score)
+           + row_number() OVER (ORDER BY src_seq),
        signal_value::DOUBLE, true
-FROM fetched f ANTI JOIN mart_gcs_score m
-    ON m.patient_id = f.patient_id AND m.time_stamp IS NOT DISTINCT FROM taken
-QUALIFY row_number() OVER (PARTITION BY patient_id, taken ORDER BY src_seq) = 1
+FROM (
+    FROM fetched f ANTI JOIN mart_gcs_score m
+        ON m.patient_id = f.patient_id AND m.time_stamp IS NOT DISTINCT FROM taken
+    QUALIFY row_number() OVER (PARTITION BY patient_id, taken ORDER BY src_seq) = 1
+)

@@ -92,7 +92,8 @@ def set_aside(mart: Mart, checked: CheckedBatch) -> int:
     rejected = materialize(checked.rejected, "rejected")
     if rejected.count:
         quarantine = mart.table(quarantine_of(checked.batch.entity))
-        version, arrival = quarantine.version(), list(quarantine.identity)
+        version, arrival = quarantine.version(), list(quarantine.entity.key)
         unseen = rejected.rows.distinct().join(quarantine.read(), arrival, "left_anti")
         quarantine.append(unseen, version)
+        mart.compact_crowded(quarantine.entity)
     return rejected.count

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,14 @@ from wardsift.model.entities import (
     GENERAL_CONSENT,
     LOOKUPS,
     PATIENTS,
+    REGISTER,
     SERIES,
     SYNC_STATE,
     SYNCED,
 )
 from wardsift.model.source import FACT_SIGNAL
 from wardsift.plans.cohort.selection import select_cohort
-from wardsift.plans.sync import outcomes, repair, series
+from wardsift.plans.sync import outcomes, purge, repair, series
 from wardsift.plans.sync.extract import extract, fetch
 from wardsift.plans.sync.quarantine import OrphanRowsError
 from wardsift.plans.sync.run import Sync
@@ -234,3 +236,22 @@ def _consent_outcomes(reports: Sequence[EntityReport]) -> DataFrame:
     return series.labelled_by_series(fetched).select(
         "src_seq", "series_name", "patient_id", "time_stamp", "text_id", "outcome"
     )
+
+
+def mart_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """What each exported table loses and keeps when former members are purged."""
+    cohort, mart = select_cohort(ParquetWarehouse(spark, folder)), Mart.trial(spark, folder)
+
+    def tables() -> dict[str, DataFrame]:
+        single = PATIENTS, ADMISSIONS, GCS_SCORE, REGISTER
+        return {entity.name: mart.read(entity) for entity in single} | {"consent": mart.consents()}
+
+    before = tables()
+    purge.purge_former_members(mart, cohort)
+    counts = [
+        purge.purge_counts(before[name], after, cohort).select(
+            F.lit(f"mart_{name}").alias("table_name"), "*"
+        )
+        for name, after in tables().items()
+    ]
+    return reduce(DataFrame.union, counts)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardsift.model.declarations import Entity
 from wardsift.model.entities import ADMISSIONS, SYNCED
+from wardsift.model.source import EDIT_EVENTS
 from wardsift.operators.dedupe import last_per_key
 from wardsift.operators.joins import with_presence
 from wardsift.plans.cohort.selection import Cohort
@@ -64,8 +65,8 @@ def unknown_codes(source: Warehouse, mart: Mart, entities: Sequence[Entity] = SY
 def release_quarantined(mart: Mart, entities: Sequence[Entity] = SYNCED) -> list[EntityReport]:
     """Let go of the quarantined rows whose parents have turned up since, and keep the rest.
 
-    Series rows are stored first, because no sync fetches them again once they lie behind the
-    cursor. Rows of an entity without a cursor need no storing, as the next sync re-reads them.
+    Series rows and edits are stored first, because no sync fetches them again. Rows of any other
+    entity need no storing, as the next sync re-reads them.
     A series that overwrites rows is left alone: an old row could undo a newer one.
     """
     releasable = [
@@ -79,9 +80,9 @@ def release_quarantined(mart: Mart, entities: Sequence[Entity] = SYNCED) -> list
 def _release(mart: Mart, entity: Entity) -> EntityReport:
     quarantine = mart.table(quarantine_of(entity))
     version = quarantine.version()
-    (batch,) = stage(quarantine.read().drop("reasons"), [entity])
+    (batch,) = stage(mart.under_survivors(quarantine.read().drop("reasons")), [entity])
     checked = check_batch(mart, batch, entity.foreign_keys)
-    if entity.cursor_column:
+    if entity.cursor_column or entity.selection.table == EDIT_EVENTS:
         merge = merge_batch(mart, checked.accepted)
     else:
         merge = Merge(0, 0, mart.read(entity))

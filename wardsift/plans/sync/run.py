@@ -13,7 +13,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 
 from wardsift.model.declarations import BIGINT, TEXT, TIME, Criterion, Entity, ForeignKey, columns
-from wardsift.model.entities import PATIENTS, SYNCED
+from wardsift.model.entities import PATIENTS, RETIRED_IDS, SYNCED
 from wardsift.model.source import SCREENING_CRITERIA
 from wardsift.plans.cohort.selection import Cohort, past_cohorts, select_cohort
 from wardsift.plans.sync.extract import Batch, fetch
@@ -115,8 +115,10 @@ class Sync:
         This has to come before their patient rows are stored: after that, a restarted run could no
         longer tell that they were new.
         """
-        unseen = cohort.members.rows.join(self.mart.read(PATIENTS), "patient_id", "left_anti")
-        newcomers = Cohort.of(unseen)
+        unseen = cohort.members.rows
+        for known in (PATIENTS, RETIRED_IDS):
+            unseen = unseen.join(self.mart.read(known), "patient_id", "left_anti")
+        newcomers = Cohort.of(unseen, cohort.criteria)
         series = [entity for entity in self.entities if entity.cursor_column]
         return in_parallel(self.mart.spark, self.store, fetch(self.source, series, newcomers, {}))
 

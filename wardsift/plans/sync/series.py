@@ -12,13 +12,16 @@ from wardsift.functions.clinical import series_name
 from wardsift.functions.times import second_number, time_literal, whole_second
 from wardsift.model import codes
 from wardsift.model.entities import GCS_SCORE, SERIES
-from wardsift.model.source import FACT_SIGNAL
 from wardsift.operators.dedupe import first_per_key
+from wardsift.operators.joins import join_per_key
 from wardsift.plans.cohort.selection import Cohort
-from wardsift.plans.sync.extract import cutoff_of, due_rows
+from wardsift.plans.sync.extract import cutoff_of, read_due
+from wardsift.runtime.scratch import materialize
 from wardsift.sources.mart import Mart
 from wardsift.sources.warehouse import Warehouse
 
+SERIES_KEY = ["patient_id", "parameter_id"]
+
 
 @dataclass(frozen=True)
 class SplitSignals:
@@ -74,7 +77,7 @@ def stored_extents(mart: Mart) -> DataFrame:
 
 def signals_since(source: Warehouse, cohort: Cohort, cursors: Mapping[str, datetime]) -> DataFrame:
     """The source rows that the next sync would fetch, each with the `cutoff` of its series."""
-    due = cohort.restrict(due_rows(source.read(FACT_SIGNAL), SERIES, cursors))
+    due = read_due(source, SERIES, cohort, cursors)
     cutoffs = [
         F.when(F.col("series_name") == name, time_literal(cutoff_of(cursors.get(name))))
         for name in codes.SERIES_PARAMETERS
@@ -82,19 +85,43 @@ def signals_since(source: Warehouse, cohort: Cohort, cursors: Mapping[str, datet
     return series_signals(due).withColumn("cutoff", F.coalesce(*cutoffs))
 
 
-def readings(signals: DataFrame, parameters: Collection[int]) -> DataFrame:
-    """The dated signals as the mart would keep them: the first to arrive in each second.
-
-    The columns are `patient_id`, `parameter_id`, `second` (a second number), `src_seq`, `text_id`
-    and `value`.
-    """
+def dated_signals(signals: DataFrame, parameters: Collection[int]) -> DataFrame:
+    """`patient_id`, `parameter_id`, the numbered `second`, `src_seq`, `text_id` and `value`."""
     wanted = F.col("parameter_id").isin(*parameters) & F.col("time_stamp").isNotNull()
-    dated = signals.where(wanted).select(
-        "patient_id",
-        "parameter_id",
+    return signals.where(wanted).select(
+        *SERIES_KEY,
         second_number(F.col("time_stamp")).alias("second"),
         "src_seq",
         "text_id",
         F.col("signal_value").cast("double").alias("value"),
     )
-    return first_per_key(dated, ["patient_id", "parameter_id", "second"], "src_seq")
+
+
+def readings(signals: DataFrame, parameters: Collection[int]) -> DataFrame:
+    """The `dated_signals` as the mart would keep them: the first to arrive in each second."""
+    return first_per_key(dated_signals(signals, parameters), [*SERIES_KEY, "second"], "src_seq")
+
+
+def decisive_readings(dated: DataFrame) -> DataFrame:
+    """Of `dated_signals`, the readings that can be a series' latest, and the blank measurements.
+
+    Nearly every signal is alone in its second, so grouping by second would shuffle them all. The
+    newest value of each series is picked on the map side instead, beside the few blank rows. Only
+    where a blank came first in that value's second is the series read again, second by second.
+    """
+    is_blank = F.col("parameter_id").isin(*codes.NUMERIC_PARAMETERS) & F.col("value").isNull()
+    marked = dated.withColumn("blank_second", F.when(is_blank, F.col("second")))
+    first_of_newest = F.struct(-F.col("second"), "src_seq")
+    newest = first_per_key(marked, [*SERIES_KEY, "blank_second"], first_of_newest)
+
+    per_second = [*SERIES_KEY, "second"]
+    is_masked = (F.min_by(is_blank, "src_seq") & F.bool_or(~is_blank)).alias("is_masked")
+    firsts = first_per_key(newest.drop("blank_second"), per_second, "src_seq", is_masked)
+    picked = materialize(firsts, "newest", masked=F.count_if("is_masked"))
+    settled = picked.rows.drop("is_masked")
+    if not picked.observed["masked"]:
+        return settled
+    masked = materialize(picked.rows.where("is_masked").select(SERIES_KEY), "masked")
+    their_signals = join_per_key(dated, masked, SERIES_KEY, "left_semi")
+    again = first_per_key(their_signals, per_second, "src_seq")
+    return join_per_key(settled, masked, SERIES_KEY, "left_anti").unionByName(again)

@@ -2,16 +2,17 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsift.functions.times import time_literal
 from wardsift.model.declarations import Entity, ForeignKey
+from wardsift.model.entities import OF_A_PATIENT
 from wardsift.operators.dedupe import first_per_key, last_per_key
+from wardsift.operators.joins import fits_broadcast
 from wardsift.operators.merge import overwritten_rows, winning_rows, with_new_ids
 from wardsift.plans.sync.extract import Batch, as_stored
 from wardsift.plans.sync.quarantine import CheckedBatch, check_batch, refuse_orphans, set_aside
@@ -58,12 +59,14 @@ class EntityReport:
 
 
 def store_batch(
-    mart: Mart, batch: Batch, foreign_keys: Sequence[ForeignKey], *, strict: bool = False
+    mart: Mart, batch: Batch, foreign_keys: Sequence[ForeignKey] = (), *, strict: bool = False
 ) -> EntityReport:
     """Commit the rows of a batch that have their parents.
 
-    The others are quarantined, or with `strict` make the whole batch fail.
+    The others are quarantined, or with `strict` make the whole batch fail. Rows of an id that was
+    merged into another patient are stored under that patient.
     """
+    batch = replace(batch, staged=batch.staged.reduced(mart.under_survivors))
     checked = check_batch(mart, batch, foreign_keys)
     if not (foreign_keys and batch.count):
         orphans, merge = 0, merge_batch(mart, batch)
@@ -73,6 +76,7 @@ def store_batch(
     else:
         jobs = partial(set_aside, mart, checked), partial(merge_batch, mart, checked.accepted)
         orphans, merge = side_by_side(mart.spark, *jobs)
+    mart.compact_crowded(batch.entity)
     report = EntityReport(checked, orphans, merge)
     log.info(
         "%s: %d fetched, %d quarantined, %d inserted, %d updated", batch.entity.name, *report.counts
@@ -87,17 +91,17 @@ def merge_batch(mart: Mart, batch: Batch) -> Merge:
     if not batch.count:
         return Merge(0, 0, stored)
 
-    rows, rivals = as_stored(entity, batch.staged.rows), _within_reach(stored, batch)
+    rows, rivals = as_stored(entity, batch.staged.rows), _within_reach(table, batch)
     if entity.on_conflict == "ignore":
         if entity.key:
             first = winning_rows(rows, rivals, entity.key, entity.arrival, first_per_key)
             rows = first.where("NOT is_stored")
-        return Merge(table.append(_ready_to_insert(rows, batch, table), version), 0, stored)
+        return Merge(table.append(_ready_to_insert(rows, table), version), 0, stored)
 
     last = winning_rows(rows, rivals, entity.key, entity.arrival, last_per_key)
     winners = materialize(last, "winners", updated=F.count_if("is_stored"))
     updated = winners.observed["updated"]
-    unseen = _ready_to_insert(winners.rows.where("NOT is_stored"), batch, table)
+    unseen = _ready_to_insert(winners.rows.where("NOT is_stored"), table)
     values = [name for name in entity.fetched_schema.names if name not in entity.key]
     if updated and values:
         overwritten = overwritten_rows(rivals, winners, entity.key, values)
@@ -107,24 +111,20 @@ def merge_batch(mart: Mart, batch: Batch) -> Merge:
     return Merge(winners.count - updated, updated, stored)
 
 
-def _ready_to_insert(rows: DataFrame, batch: Batch, table: Table) -> DataFrame:
-    """New rows with their ids, in the time order that lets later merges skip parts of files."""
-    entity = batch.entity
+def _ready_to_insert(rows: DataFrame, table: Table) -> DataFrame:
+    entity = table.entity
     if entity.id_column:
-        last_id = table.greatest_id(entity.id_column)
-        arrivals = batch.first_arrival, batch.last_arrival
-        rows = with_new_ids(rows, entity.id_column, last_id, entity.arrival, arrivals)
-    if entity.cursor_column:
-        rows = rows.sortWithinPartitions(entity.cursor_column)
+        rows = with_new_ids(rows, entity.id_column, table.greatest_id(), entity.arrival)
     return rows.select(entity.schema.names)
 
 
-def _within_reach(stored: DataFrame, batch: Batch) -> DataFrame:
-    """The stored rows that can share a key with the batch, going by its range of times."""
+def _within_reach(table: Table, batch: Batch) -> DataFrame:
+    """The stored rows that can share a key with the batch: those of its days, or its patients."""
     entity = batch.entity
-    if entity.cursor_column not in entity.key:
-        return stored
-    time = F.col(entity.cursor_column)
-    oldest = batch.oldest and batch.oldest.replace(microsecond=0)
-    in_range = time.between(time_literal(oldest), time_literal(batch.newest))
-    return stored.where(in_range | time.isNull() if batch.undated else in_range)
+    if entity.day_column:
+        return table.read(days=batch.days)
+    if OF_A_PATIENT in entity.foreign_keys and "patient_id" in entity.key:
+        own = batch.staged.reduced(lambda rows: as_stored(entity, rows).select("patient_id"))
+        if fits_broadcast(own):
+            return table.read(among=own.reduced(DataFrame.distinct))
+    return table.read()

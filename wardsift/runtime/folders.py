@@ -1,6 +1,9 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import os
 from collections.abc import Iterator
+from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -37,7 +40,38 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which appears atomically even on an object store."""
+def create_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole, and raise FileExistsError if it is there already."""
+    files, marker = locate(spark, path)
+    draft = marker.suffix(f".{uuid4().hex}")
+    stream = files.create(draft, False)
+    stream.write(text.encode())
+    stream.close()
+    try:
+        if files.getScheme() == "file":
+            # Renaming replaces a local file, whereas linking refuses to.
+            os.link(*(files.makeQualified(each).toUri().getPath() for each in (draft, marker)))
+        elif files.exists(marker) or not files.rename(draft, marker):
+            raise FileExistsError(path)
+    finally:
+        files.delete(draft, False)
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    files, location = locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def parquet_rows(spark: SparkSession, path: str) -> int:
+    """The number of rows in a Parquet file or under a folder, from the footers alone."""
     files, location = locate(spark, path)
-    files.create(location, False).close()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    found, total = files.listFiles(location, True), 0
+    while found.hasNext():
+        file = found.next().getPath()
+        if file.getName().endswith(".parquet"):
+            with closing(reader.open(files.getConf(), file)) as opened:
+                total += opened.getRecordCount()
+    return total

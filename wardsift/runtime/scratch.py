@@ -58,8 +58,12 @@ def materialize(
     path = scratch_path(spark, label)
     count, observed = write_observed(rows, path, *partition_by, **aggregates)
     stored = spark.read.schema(rows.schema).parquet(path)
-    size = max(folders.size_bytes(spark, path), count * _LEAST_ROW_BYTES)
-    return Materialized(stored, size, count, observed)
+    return Materialized(stored, stored_size(spark, path, count), count, observed)
+
+
+def stored_size(spark: SparkSession, path: str, count: int) -> int:
+    """The size of the files that hold `count` rows, as a broadcast should reckon it."""
+    return max(folders.size_bytes(spark, path), count * _LEAST_ROW_BYTES)
 
 
 def materialize_step(

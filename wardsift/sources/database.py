@@ -1,15 +1,18 @@
 """The source system, read from a relational database over JDBC."""
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardsift.model.declarations import TIME, SourceTable
+from wardsift.model.declarations import BIGINT, TIME, Criterion, SourceTable, columns
 from wardsift.sources.warehouse import as_declared
 
 _HISTOGRAM_BINS = 1024
+_TIME_LITERAL = re.compile(r"TIMESTAMP_NTZ '([^']*)'")
 
 
 @dataclass(frozen=True)
@@ -20,7 +23,8 @@ class DatabaseWarehouse:
 
     Attributes:
         options: Spark's JDBC options, at least `url`.
-        statements: The query behind each source table that is not stored under its own name.
+        statements: The query behind each source table that is not stored under its own name. It
+            gives the columns their declared names, and returns times with an offset as text.
         connections: The most connections that one read opens at a time.
     """
 
@@ -29,11 +33,24 @@ class DatabaseWarehouse:
     statements: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
 
-    def read(self, table: SourceTable) -> DataFrame:
-        """The table's current rows in its declared schema."""
-        statement = self.statements.get(table.name, f"SELECT * FROM {table.name}")
+    def read(
+        self, table: SourceTable, where: str = "1 = 1", criteria: Sequence[Criterion] = ()
+    ) -> DataFrame:
+        """The rows that meet `where`, of the patients who meet `criteria`, as declared.
+
+        Both are part of the statement before it is cut into ranges, so that even a small increment
+        is shared out evenly and the database never counts rows that nobody wants.
+        """
+        statement = f"SELECT * FROM {self._rows_of(table, where, criteria)}"
         return as_declared(self.query(statement, split_by=table.arrival_column), table)
 
+    def members(self, criteria: Sequence[Criterion]) -> DataFrame:
+        """The `patient_id` of everyone who meets all of one or more criteria."""
+        *others, last = criteria
+        rows = self._rows_of(last.table, last.where, others)
+        ids = self.query(f"SELECT DISTINCT patient_id FROM {rows}", split_by="patient_id")
+        return ids.to(columns(patient_id=BIGINT))
+
     def query(
         self, statement: str, split_by: str, renames: Mapping[str, str] | None = None
     ) -> DataFrame:
@@ -46,6 +63,15 @@ class DatabaseWarehouse:
             _require_utc_jvm(self.spark)
         return rows.toDF(*map(str.lower, rows.columns)).withColumnsRenamed(dict(renames or {}))
 
+    def _rows_of(self, table: SourceTable, where: str, criteria: Sequence[Criterion]) -> str:
+        """What follows FROM in a statement over a source table."""
+        conditions = [_TIME_LITERAL.sub(_escaped_time, where)]
+        for criterion in criteria:
+            meeting = self._rows_of(criterion.table, criterion.where, ())
+            conditions.append(f"patient_id IN (SELECT patient_id FROM {meeting})")
+        statement = self.statements.get(table.name, f"SELECT * FROM {table.name}")
+        return f"({statement}) declared WHERE " + " AND ".join(f"({each})" for each in conditions)
+
     def _even_cuts(self, statement: str, column: str) -> list[int]:
         """The values that cut the rows into about equal shares.
 
@@ -85,6 +111,11 @@ class DatabaseWarehouse:
         return self.spark.read.jdbc(url, table, predicates=predicates, properties=options)
 
 
+def _escaped_time(literal: re.Match) -> str:
+    """A time in the notation that every JDBC database understands."""
+    return f"{{ts '{datetime.fromisoformat(literal[1])}'}}"
+
+
 def _ranges(column: str, cuts: Sequence[int]) -> list[str] | None:
     """Conditions of which every row meets exactly one, even a row that arrives meanwhile."""
     if not cuts:

@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardsift.model.declarations import TEXT, Entity
-from wardsift.model.entities import CONSENTS, LOOKUPS, MART_TABLES, SYNC_STATE
+from wardsift.model.entities import CONSENTS, LOOKUPS, MART_TABLES, OTHER_CONSENTS, SYNC_STATE
+from wardsift.operators.joins import fits_broadcast
 from wardsift.runtime import folders
-from wardsift.runtime.scratch import Sized
+from wardsift.runtime.scratch import Sized, stored_size
 
 
 @dataclass(frozen=True)
 class Stack:
-    """Entities of equal schema in one table, told apart by the value of a label column."""
+    """Entities of equal schema in one table, told apart by a label; `others` has the rest."""
 
     table_name: str
     label_column: str
     members: Mapping[str, Entity]
+    others: Entity | None = None
 
     @property
     def schema(self) -> StructType:
@@ -32,7 +34,9 @@ class Stack:
         return StructType([StructField(self.label_column, TEXT), *member.schema])
 
 
-CONSENT_STACK = Stack("mart_consent", "series_name", {series.name: series for series in CONSENTS})
+CONSENT_STACK = Stack(
+    "mart_consent", "series_name", {series.name: series for series in CONSENTS}, OTHER_CONSENTS
+)
 LOOKUP_STACK = Stack("mart_lookup", "lookup_name", {lookup.list_name: lookup for lookup in LOOKUPS})
 
 
@@ -51,6 +55,8 @@ class FlatExport:
 
     def rows_of(self, entity: Entity) -> Sized | None:
         """One entity's rows in its declared schema, if there are any files for it."""
+        if entity is CONSENT_STACK.others:
+            return self.stacked(CONSENT_STACK, without=CONSENT_STACK.members)
         if entity.name not in self._wanted:
             return None
         for stack in (CONSENT_STACK, LOOKUP_STACK):
@@ -75,5 +81,9 @@ class FlatExport:
         path = f"{self._folder}/{name}.parquet"
         if name not in self._opened and folders.exists(self._spark, path):
             rows = self._spark.read.schema(schema).parquet(path)
-            self._opened[name] = Sized(rows, folders.size_bytes(self._spark, path))
+            table = Sized(rows, folders.size_bytes(self._spark, path))
+            if fits_broadcast(table):
+                count = folders.parquet_rows(self._spark, path)
+                table = Sized(rows, stored_size(self._spark, path, count))
+            self._opened[name] = table
         return self._opened.get(name)

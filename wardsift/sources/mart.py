@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardsift.model.declarations import Entity
-from wardsift.model.entities import MART_TABLES, SYNC_STATE
+from wardsift.model.entities import MART_TABLES, RETIRED_IDS, SYNC_STATE
+from wardsift.operators.joins import join_per_key
 from wardsift.runtime import folders
 from wardsift.runtime.local import local_frame
 from wardsift.runtime.scratch import Sized, scratch_path
 from wardsift.sources.export import CONSENT_STACK, LOOKUP_STACK, FlatExport, Stack
 from wardsift.sources.table import Table
 
+# A long-running job compacts a table beyond this many folders. A series is read by day and is
+# costly to rewrite, so it may have more.
+MOST_FOLDERS = 32
+MOST_SERIES_FOLDERS = 1024
+
 
 class Mart:
     """The tables under `root`. Those in `inherited` start from the flat export in `export`.
@@ -58,7 +64,7 @@ class Mart:
         """The table of any entity, whether or not it was written yet."""
         folder = self.root and f"{self.root}/{entity.name}"
         seed = self._export and self._export.rows_of(entity)
-        return Table(self.spark, folder, entity.schema, entity.identity, seed)
+        return Table(self.spark, folder, entity, seed)
 
     def read(self, entity: Entity) -> DataFrame:
         """The rows of an entity in its declared schema; none if it was never written."""
@@ -107,10 +113,29 @@ class Mart:
         ]
         return reduce(DataFrame.union, counts)
 
+    def under_survivors(self, rows: DataFrame) -> DataFrame:
+        """The same rows, with its survivor in place of each `patient_id` that a merge retired."""
+        retired = self.table(RETIRED_IDS)
+        if "patient_id" not in rows.columns or not retired.version():
+            return rows
+        survivors = retired.read_sized().reduced(lambda ids: ids["patient_id", "survivor_id"])
+        joined = join_per_key(rows, survivors, ["patient_id"], "left")
+        current_id = F.coalesce("survivor_id", "patient_id")
+        return joined.withColumn("patient_id", current_id).select(rows.columns)
+
+    def compact_crowded(self, *entities: Entity) -> None:
+        """Compact those of a job's own tables that have grown to too many folders."""
+        for table in map(self.table, entities):
+            most = MOST_SERIES_FOLDERS if table.entity.day_column else MOST_FOLDERS
+            if table.version() > most and len(table.live_folders()) > most:
+                table.compact()
+
     def superseded_paths(self) -> list[str]:
         """What no new read of any table uses. The library itself removes none of it."""
         names = folders.names_descending(self.spark, self.root) if self.root else ()
-        tables = [Table(self.spark, f"{self.root}/{name}", StructType()) for name in names]
+        tables = [
+            Table(self.spark, f"{self.root}/{name}", Entity(name, StructType())) for name in names
+        ]
         return sorted(path for table in tables for path in table.superseded_paths())
 
     def _stacked(self, stack: Stack) -> Sized:
@@ -121,7 +146,12 @@ class Mart:
             Sized(table.rows.withColumn(stack.label_column, F.lit(label)), table.size_bytes)
             for label, table in written.items()
         ]
-        if exported := self._export and self._export.stacked(stack, without=written):
+        exported = self._export and self._export.stacked(stack, without=written)
+        if stack.others and self.table(stack.others).version():
+            parts.append(self.table(stack.others).read_sized())
+            is_member = F.col(stack.label_column).isin(*stack.members)
+            exported = exported and exported.reduced(lambda rows: rows.where(is_member))
+        if exported:
             parts.append(exported)
         if not parts:
             return Sized(local_frame(self.spark, [], stack.schema), 0)

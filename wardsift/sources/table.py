@@ -1,225 +1,212 @@
 """A Parquet table that readers never see half-written.
 
-Every write goes to a folder of its own and counts only once an empty marker of the same name
-exists under `_commits`. A write that stops leaves a folder that nobody reads. Nothing is renamed
-or deleted, so the layout is safe on object stores, and a running reader keeps the rows it began
-with. A table has one writer at a time.
+Every write goes to a folder of its own and counts only once a marker under `_commits` lists it.
+A marker is named by its version alone, so of two writers only one can commit. Nothing is deleted:
+a write that stops leaves a folder that nobody reads, and a running reader keeps its rows.
 """
 
-import re
-from collections.abc import Iterator, Sequence
-from functools import reduce
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import cached_property, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from wardsift.errors import ConcurrentWriteError
+from wardsift.functions.times import on_days
+from wardsift.model.declarations import DATE, TEXT, Entity, columns
 from wardsift.operators.dedupe import last_per_key
-from wardsift.operators.joins import join_null_safe
+from wardsift.operators.joins import join_null_safe, join_per_key
 from wardsift.runtime import folders
 from wardsift.runtime.local import local_frame
-from wardsift.runtime.scratch import Sized, write_observed
+from wardsift.runtime.scratch import Sized, stored_size, write_observed
 
-# Once a read has to combine more folders than this, the newer ones are merged.
-MOST_FOLDERS = 32
 
-_WRITE_NAME = re.compile(r"(?P<version>\d+)-(?P<since>\d+)-(?P<kind>rows|changes)-[0-9a-f]{32}")
-_SEED_VERSION = 0
-_VERSION = StructField("_version", LongType())
+class _Marker(NamedTuple):
+    """What a version consists of: perhaps the seed, folders of rows, and folders of upserts."""
 
-
-class _Commit(NamedTuple):
-    """A folder that stands for all versions from `since` to `version`.
-
-    If it `overrides`, its rows replace earlier ones of the same identity.
-    """
-
-    version: int
-    since: int
-    overrides: bool
-    path: str
+    on_seed: bool
+    appended: Sequence[str] = ()
+    upserted: Sequence[str] = ()
+    size_bytes: int = 0
+    greatest_id: int | None = None
 
 
+@dataclass(frozen=True)
 class Table:
-    """The committed writes under `folder`, on top of the read-only rows of an optional `seed`.
-
-    `identity` names the columns by which `upsert` recognises a stored row. A table without a
-    folder shows only its seed and cannot be written.
+    """An entity's committed writes under `folder`, on top of the rows of an optional `seed`.
 
-    Every write returns its number of rows. It may be told the version that its rows are
-    `based_on`, and then fails if the table has moved on since.
+    A table without a folder shows only its seed and cannot be written. Every write returns its
+    number of rows. It may be told the version that its rows are `based_on`, and then fails if the
+    table has moved on since.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None,
-        schema: StructType,
-        identity: Sequence[str] = (),
-        seed: Sized | None = None,
-    ) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
-        self.identity = identity
-        self._seed = seed
+    spark: SparkSession
+    folder: str | None
+    entity: Entity
+    seed: Sized | None = None
 
     def version(self) -> int:
         """The number of commits so far."""
-        return next((commit.version for commit in self._newest_first()), _SEED_VERSION)
+        markers = folders.names_descending(self.spark, self._commits) if self.folder else ()
+        return next((int(name) for name in markers if name.isdigit()), 0)
 
     def exists(self) -> bool:
         """Whether the table was ever written or has a seed."""
-        return self._seed is not None or self.version() > _SEED_VERSION
+        return self.seed is not None or self.version() > 0
+
+    def read(
+        self, *, days: Collection[date | None] | None = None, among: Sized | None = None
+    ) -> DataFrame:
+        """The rows as of now; a table that was never written is empty.
 
-    def read(self) -> DataFrame:
-        """The rows as of now; a table that was never written is empty."""
-        return self._rows(*self._live())
+        `days` opens only some partitions of a series. `among` holds distinct values of key columns,
+        and drops the rows of all other keys before anything is shuffled.
+        """
+        return self._rows(self._marker(self.version()), days, among)
 
     def read_sized(self) -> Sized:
         """The rows as of now, with the size of the files behind them."""
-        seed, commits = self._live()
-        size = sum(self._sizes(commits)) + (seed.size_bytes if seed else 0)
-        return Sized(self._rows(seed, commits), size)
-
-    def greatest_id(self, id_column: str) -> int:
-        """The greatest value of a column that rises with every append, or 0 without rows."""
-        seed, commits = self._live()
-        if commits and not commits[-1].overrides:
-            seed, commits = None, commits[-1:]
-        if not (seed or commits):
-            return 0
-        top = self._rows(seed, commits).select(id_column).orderBy(F.desc(id_column)).first()
-        return top[id_column] if top else 0
+        marker = self._marker(self.version())
+        rows = self._rows(marker)
+        return Sized(rows, marker.size_bytes + (self.seed.size_bytes if marker.on_seed else 0))
+
+    def greatest_id(self) -> int:
+        """The greatest row id that the table ever held, or 0. Only a seed is scanned for it."""
+        return self._greatest_id(self._marker(self.version()))
 
     def append(self, rows: DataFrame, based_on: int | None = None) -> int:
         """Add rows."""
-        return self._extend(rows, based_on, overrides=False)
+        return self._commit(rows, based_on, "appended")
 
     def upsert(self, rows: DataFrame, based_on: int | None = None) -> int:
         """Let rows, at most one per identity, stand in for stored ones. Only they are written."""
-        if not self.identity:
-            raise ValueError(f"{self.folder} has no identity columns to upsert by")
-        return self._extend(rows, based_on, overrides=True)
+        if not self.entity.identity:
+            raise ValueError(f"{self.entity.name} has no identity columns to upsert by")
+        return self._commit(rows, based_on, "upserted")
 
     def replace(self, rows: DataFrame, based_on: int | None = None) -> int:
         """Make `rows`, which may be derived from this table, its whole content."""
-        return self._commit(rows, based_on, since=_SEED_VERSION)
+        return self._commit(rows, based_on, "appended", alone=True)
 
     def compact(self) -> None:
         """Rewrite the table, seed included, as one folder that any Parquet reader can open."""
-        seed, commits = self._live()
-        if seed or len(commits) > 1 or any(commit.overrides for commit in commits):
-            version = commits[-1].version if commits else _SEED_VERSION
-            self.replace(self._rows(seed, commits), version)
+        marker = self._marker(version := self.version())
+        if marker.on_seed or marker.upserted or len(marker.appended) > 1:
+            self.replace(self._rows(marker), version)
 
     def live_folders(self) -> list[str]:
-        """The folders that a read combines; after `replace` there is exactly one."""
-        return [commit.path for commit in self._live_commits()]
+        """The folders that a read combines, oldest first; after `replace` there is exactly one."""
+        marker = self._marker(self.version())
+        return [f"{self.folder}/{name}" for name in sorted([*marker.appended, *marker.upserted])]
 
     def superseded_paths(self) -> list[str]:
         """The folders and markers that no new read uses, for a retention policy to dispose of."""
-        commits = self._live_commits()
-        if not commits:
-            return []
-        live = {commit.path.rpartition("/")[2] for commit in commits}
-        return sorted(
-            f"{parent}/{name}"
-            for parent in (self.folder, f"{self.folder}/_commits")
-            for name in folders.names_descending(self.spark, parent)
-            if (write := _WRITE_NAME.fullmatch(name))
-            and int(write["version"]) <= commits[-1].version
-            and name not in live
-        )
-
-    def _newest_first(self) -> Iterator[_Commit]:
-        if self.folder is None:
-            return
-        for name in folders.names_descending(self.spark, f"{self.folder}/_commits"):
-            if write := _WRITE_NAME.fullmatch(name):
-                version, since, kind = write.groups()
-                yield _Commit(int(version), int(since), kind == "changes", f"{self.folder}/{name}")
-
-    def _live_commits(self) -> list[_Commit]:
-        live: list[_Commit] = []
-        for commit in self._newest_first():
-            if not live or commit.version < live[0].since:
-                live.insert(0, commit)
-            if live[0].since == _SEED_VERSION:
-                break
-        return live
-
-    def _live(self) -> tuple[Sized | None, list[_Commit]]:
-        """What a read combines: the seed unless a commit stands for it, and the live commits."""
-        commits = self._live_commits()
-        if commits and commits[0].since == _SEED_VERSION:
-            return None, commits
-        if commits and self._seed is None:
+        version, live = self.version(), self.live_folders()
+        markers = folders.names_descending(self.spark, self._commits)
+        writes = folders.names_descending(self.spark, self.folder)
+        old = {f"{self._commits}/{name}" for name in markers if name < _numbered(version)}
+        begun = "commit=", f"commit={_numbered(version + 1)}"
+        old |= {f"{self.folder}/{name}" for name in writes if begun[0] < name < begun[1]}
+        return sorted(old.difference(live))
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.folder}/_commits"
+
+    @cached_property
+    def _greatest_seed_id(self) -> int:
+        return self.seed.rows.agg(F.max(self.entity.id_column)).first()[0] or 0 if self.seed else 0
+
+    def _greatest_id(self, marker: _Marker) -> int:
+        return self._greatest_seed_id if marker.greatest_id is None else marker.greatest_id
+
+    def _marker(self, version: int) -> _Marker:
+        if not version:
+            return _Marker(on_seed=self.seed is not None)
+        text = folders.read_marker(self.spark, f"{self._commits}/{_numbered(version)}")
+        return _Marker(**json.loads(text))
+
+    def _rows(
+        self,
+        marker: _Marker,
+        days: Collection[date | None] | None = None,
+        among: Sized | None = None,
+    ) -> DataFrame:
+        entity = self.entity
+        if marker.on_seed and self.seed is None:
             raise FileNotFoundError(f"{self.folder} continues from an export that was not given")
-        return self._seed, commits
-
-    def _sizes(self, commits: Sequence[_Commit]) -> list[int]:
-        return [folders.size_bytes(self.spark, commit.path) for commit in commits]
-
-    def _rows(self, seed: Sized | None, commits: Sequence[_Commit]) -> DataFrame:
-        parts = [seed.rows] if seed else []
-        if plain := [commit.path for commit in commits if not commit.overrides]:
-            parts.append(self.spark.read.schema(self.schema).parquet(*plain))
-        if changes := [commit.path for commit in commits if commit.overrides]:
-            newest = self._newest_versions(changes)
-            parts = [join_null_safe(part, newest, self.identity, "left_anti") for part in parts]
-            parts.append(newest)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if days is not None:
+                rows = rows.where(on_days(F.col(entity.day_column), F.col("stored_day"), days))
+            return join_per_key(rows, among, among.rows.columns, "left_semi") if among else rows
+
+        parts = [wanted(self._with_day(self.seed.rows))] if marker.on_seed else []
+        if marker.appended:
+            parts.append(wanted(self._scan(marker.appended)))
+        if marker.upserted:
+            changes = wanted(self._scan(marker.upserted))
+            changed = changes.select(*entity.identity)
+            parts = [join_null_safe(part, changed, entity.identity, "left_anti") for part in parts]
+            if len(marker.upserted) > 1:
+                changes = last_per_key(changes, entity.identity, "commit")
+            parts.append(changes)
         if not parts:
-            return local_frame(self.spark, [], self.schema)
-        return reduce(DataFrame.unionByName, parts)
-
-    def _newest_versions(self, paths: Sequence[str]) -> DataFrame:
-        versions = self.spark.read.schema(StructType([*self.schema, _VERSION])).parquet(*paths)
-        if len(paths) > 1:
-            versions = last_per_key(versions, self.identity, _VERSION.name)
-        return versions.select(self.schema.names)
-
-    def _extend(self, rows: DataFrame, based_on: int | None, *, overrides: bool) -> int:
-        count = self._commit(rows, based_on, overrides=overrides)
-        commits = self._live_commits()
-        if len(commits) > MOST_FOLDERS:
-            self._merge_newer(commits)
-        return count
+            return local_frame(self.spark, [], entity.schema)
+        return reduce(DataFrame.union, [part.select(entity.schema.names) for part in parts])
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.entity.schema, *columns(commit=TEXT, stored_day=DATE)])
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*(f"{self.folder}/{name}" for name in names))
 
-    def _merge_newer(self, commits: Sequence[_Commit]) -> None:
-        """Merge folders, but leave each old one that outweighs all later ones together."""
-        sizes = self._sizes(commits)
-        kept = 0
-        while kept < len(commits) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
-        merged, since = commits[kept:], commits[kept].since
-        overrides = since != _SEED_VERSION and any(commit.overrides for commit in merged)
-        self._commit(self._rows(None, merged), merged[-1].version, since=since, overrides=overrides)
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        time = self.entity.day_column
+        return rows.withColumn("stored_day", F.col(time).cast("date")) if time else rows
 
     def _commit(
-        self,
-        rows: DataFrame,
-        based_on: int | None,
-        *,
-        since: int | None = None,
-        overrides: bool = False,
+        self, rows: DataFrame, based_on: int | None, kind: str, *, alone: bool = False
     ) -> int:
         if self.folder is None:
             raise PermissionError("this table was opened for reading only")
-        version = (self.version() if based_on is None else based_on) + 1
-        supersedes = since is not None
-        if not supersedes:
-            since = _SEED_VERSION if version == 1 and self._seed is None else version
-        name = f"{version:012d}-{since}-{'changes' if overrides else 'rows'}-{uuid4().hex}"
-        stored = rows.select(self.schema.names).to(self.schema)
-        if overrides:
-            stored = stored.withColumn(_VERSION.name, F.lit(version).cast("long"))
-        count, _ = write_observed(stored, f"{self.folder}/{name}")
-        if count or supersedes:
-            if self.version() != version - 1:
-                raise ConcurrentWriteError(f"{self.folder} was changed by another job")
-            folders.create_marker(self.spark, f"{self.folder}/_commits/{name}")
+        version = self.version() if based_on is None else based_on
+        name = f"commit={_numbered(version + 1)}-{uuid4().hex}"
+        count, greatest_id = self._write(rows, f"{self.folder}/{name}")
+        if not (count or alone):
+            return 0
+
+        before = self._marker(version)
+        if self.entity.id_column:
+            greatest_id = max(self._greatest_id(before), greatest_id or 0)
+        kept = _Marker(on_seed=False) if alone else before
+        size = kept.size_bytes + stored_size(self.spark, f"{self.folder}/{name}", count)
+        listed = {kind: [*getattr(kept, kind), name]}
+        marker = kept._replace(**listed, size_bytes=size, greatest_id=greatest_id)
+        path = f"{self._commits}/{_numbered(version + 1)}"
+        try:
+            folders.create_marker(self.spark, path, json.dumps(marker._asdict()))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{self.folder} was changed by another job") from error
         return count
+
+    def _write(self, rows: DataFrame, path: str) -> tuple[int, int | None]:
+        """Write a new folder; return its number of rows and their greatest id."""
+        entity, partition_by = self.entity, ()
+        rows = self._with_day(rows.select(entity.schema.names).to(entity.schema))
+        if entity.day_column:
+            # Rebalancing gives a quiet day one file and splits a busy one.
+            partition_by = ("stored_day",)
+            rows = rows.hint("rebalance", F.col("stored_day"))
+        top = F.max(entity.id_column or F.lit(0))
+        count, observed = write_observed(rows, path, *partition_by, greatest_id=top)
+        return count, observed["greatest_id"]
+
+
+def _numbered(version: int) -> str:
+    return f"{version:012d}"

@@ -4,13 +4,28 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
-from wardsift.errors import MissingColumnsError
+from wardsift.errors import LostOffsetError, MissingColumnsError
 from wardsift.functions.times import time_literal
-from wardsift.model.declarations import SourceTable
+from wardsift.model.declarations import BIGINT, DATE, DOUBLE, INT, TEXT, TIME, SourceTable
+
+FILES_PER_BATCH = 1000
+
+_NO_FILES_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+# For each type, a value that no source holds. A stream reads it where a file lacks a column.
+_ABSENT = {
+    BIGINT: "-9223372036854775801L",
+    INT: "-2147483641",
+    DOUBLE: "-1.7976931348623151E308D",
+    TEXT: "'<the file has no such column>'",
+    DATE: "DATE '9876-05-04'",
+    TIME: "TIMESTAMP_NTZ '9876-05-04 03:02:01'",
+}
 
 
 class Warehouse(Protocol):
@@ -23,13 +38,21 @@ class Warehouse(Protocol):
 
 
 def as_declared(rows: DataFrame, table: SourceTable) -> DataFrame:
-    """Give rows the declared columns and types, and fail if a declared column is absent.
+    """Give rows the declared columns and types, and fail where that would lose values.
 
-    Spark would fill an absent column with nulls, and the sync would then store them.
+    Spark would fill an absent column with nulls, and a zoned time has become an instant from which
+    its local time cannot be told. The sync would store either as if it were right.
     """
-    present = {name.lower() for name in rows.columns}
+    present = {column.name.lower(): column.dataType for column in rows.schema}
     if missing := [name for name in table.schema.names if name.lower() not in present]:
         raise MissingColumnsError(f"source table {table.name} lacks the columns {missing}")
+    for column in table.schema:
+        found, declared = present[column.name.lower()], column.dataType
+        if found == T.TimestampType() != declared or (found, declared) == (TIME, TEXT):
+            raise LostOffsetError(
+                f"{table.name}.{column.name} arrives without its offset; "
+                f"have the source return it as {declared.simpleString()}"
+            )
     return rows.to(table.schema)
 
 
@@ -39,7 +62,7 @@ class ParquetWarehouse:
 
     spark: SparkSession
     folder: str
-    _file_schemas: dict[str, StructType] = field(
+    _file_schemas: dict[str, T.StructType] = field(
         default_factory=dict, init=False, repr=False, compare=False
     )
 
@@ -53,13 +76,34 @@ class ParquetWarehouse:
         self._file_schemas[table.name] = found.schema
         return declared
 
-    def stream(self, table: SourceTable, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream, oldest first, in its declared schema."""
-        reader = self.spark.readStream.schema(table.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, table: SourceTable, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The table's files as a stream, oldest first; a backlog takes several batches.
+
+        A file that lacks a declared column fails its batch before anything is stored.
+        """
+        try:
+            self.read(table)
+        except AnalysisException as error:
+            if error.getCondition() not in _NO_FILES_YET:
+                raise
+
+        absent = {column.name: _absent_value(column.dataType) for column in table.schema}
+        with_defaults = T.StructType(
+            [
+                T.StructField(each.name, each.dataType, True, {"EXISTS_DEFAULT": absent[each.name]})
+                for each in table.schema
+            ]
+        )
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # Spark streams a plain path only if it is a folder; a pattern may match a file too.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        rows = reader.schema(with_defaults).parquet(f"{self.folder}/{{{table.name}.parquet}}")
+
+        names = (F.when(F.col(name) == F.expr(value), name) for name, value in absent.items())
+        lacking = F.coalesce(*names)
+        # Spark moves no other filter ahead of one that uses the file's name.
+        complaint = F.format_string("%s lacks the column %s", F.input_file_name(), lacking)
+        checked = rows.where(F.assert_true(lacking.isNull(), complaint).isNull())
+        return checked.select(*(F.col(name).alias(name, metadata={}) for name in absent))
 
 
 @dataclass(frozen=True)
@@ -77,3 +121,9 @@ class WarehouseAsOf:
     def read(self, table: SourceTable) -> DataFrame:
         """The rows that had been loaded by then."""
         return self.current.read(table).where(F.col("loaded_at") <= time_literal(self.moment))
+
+
+def _absent_value(kind: T.DataType) -> str:
+    if isinstance(kind, T.DecimalType):
+        return f"-{'9' * (kind.precision - kind.scale)}.{'7' * kind.scale}BD"
+    return _ABSENT.get(kind, "NULL")

@@ -1,24 +1,28 @@
-"""Append the cohort's signals to the stored series as they arrive."""
+"""Append the cohort's signals to the stored series as they arrive.
+
+The stored series serve as the record of what was seen, so there is no state to grow, and a
+micro-batch reads only the stored days that it touches. `current_cohort` is asked anew for each.
+"""
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardsift.functions.times import second_number
+from wardsift.functions.times import time_literal
 from wardsift.model import codes
-from wardsift.model.declarations import Entity
+from wardsift.model.declarations import TIME, Entity, columns
 from wardsift.model.entities import GCS_SCORE, SERIES
-from wardsift.operators.dedupe import first_per_key
 from wardsift.plans.cohort.selection import Cohort
 from wardsift.plans.sync.extract import due_rows, stage
-from wardsift.plans.sync.store import merge_batch
+from wardsift.plans.sync.store import store_batch
 from wardsift.runtime.concurrency import in_parallel
+from wardsift.runtime.local import local_frame
 from wardsift.sources.mart import Mart
-from wardsift.streaming.running import as_interval, checkpoint_in, start_stream
+from wardsift.streaming.running import checkpoint_in, start_stream
 
 
 def ingest_signals(
@@ -28,15 +32,11 @@ def ingest_signals(
     series: Sequence[Entity] = SERIES,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Store the first dated signal of each member and second, however late it comes.
-
-    The stored series serve as the record of what was seen, so there is no state to grow, and a
-    micro-batch reads only the stored times that it spans. `current_cohort` is asked anew for each.
-    """
+    """Store the first dated signal of each member and second, however late it comes."""
 
     def store(batch: DataFrame) -> None:
         batches = stage(current_cohort().restrict(batch), series)
-        in_parallel(mart.spark, partial(merge_batch, mart), batches)
+        in_parallel(mart.spark, partial(store_batch, mart), batches)
 
     dated = _dated_rows(signals, series)
     return start_stream(dated, checkpoint_in(mart, "signal_ingest"), store, every)
@@ -45,27 +45,30 @@ def ingest_signals(
 def ingest_timely_signals(
     signals: DataFrame,
     mart: Mart,
-    cohort: Cohort,
+    current_cohort: Callable[[], Cohort],
     series: Entity = GCS_SCORE,
     lateness: timedelta = codes.SYNC_OVERLAP,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Store the first dated signal of each member and second, giving up on rows past `lateness`.
 
-    A watermark plays the part of the periodic sync's cursor. It bounds the state, and keeps every
-    micro-batch away from all but the newest stored rows. Other patients' rows are removed first,
-    so that they cannot move it.
+    The newest time of the earlier batches plays the part of the periodic sync's cursor, and keeps
+    every batch away from all but the newest stored days. It is kept in a table because only
+    members' rows may move it, and Spark's watermark would need the cohort fixed at the start.
     """
-    # Watermarks need an instant. Second numbers give one without involving any time zone.
-    instant = F.timestamp_seconds(second_number(F.col("time_stamp")))
-    own = cohort.restrict(_dated_rows(signals, [series])).withColumn("instant", instant)
-    watermarked = own.withWatermark("instant", as_interval(lateness))
-    timely = first_per_key(watermarked, ["patient_id", "instant"], "src_seq").drop("instant")
+    job = f"timely_{series.name}"
+    progress = mart.table(Entity(f"{job}_newest", columns(newest=TIME)))
 
-    def store(batch: DataFrame) -> None:
-        merge_batch(mart, *stage(batch, [series]))
+    def store(rows: DataFrame) -> None:
+        (newest,) = progress.read().first() or [None]
+        if newest:
+            rows = rows.where(F.col("time_stamp") > time_literal(newest - lateness))
+        (batch,) = stage(current_cohort().restrict(rows), [series])
+        store_batch(mart, batch)
+        if batch.newest and batch.newest > (newest or datetime.min):
+            progress.replace(local_frame(mart.spark, [(batch.newest,)], progress.entity.schema))
 
-    return start_stream(timely, checkpoint_in(mart, f"timely_{series.name}"), store, every)
+    return start_stream(_dated_rows(signals, [series]), checkpoint_in(mart, job), store, every)
 
 
 def _dated_rows(signals: DataFrame, series: Sequence[Entity]) -> DataFrame:

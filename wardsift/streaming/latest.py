@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardsift.functions.latest import newest_known
-from wardsift.functions.times import second_number, time_of_second
+from wardsift.functions.times import time_of_second
 from wardsift.model import codes
 from wardsift.model.declarations import BIGINT, DOUBLE, Entity, columns
-from wardsift.plans.sync.series import readings
-from wardsift.runtime.scratch import materialize
+from wardsift.operators.joins import join_per_key
+from wardsift.plans.sync.series import SERIES_KEY, dated_signals, decisive_readings
+from wardsift.runtime.scratch import Sized, materialize
 from wardsift.sources.mart import Mart
 from wardsift.sources.table import Table
 from wardsift.streaming.running import checkpoint_in, start_stream
 
-_SERIES_KEY = ["patient_id", "parameter_id"]
 _BLANKS = columns(patient_id=BIGINT, parameter_id=BIGINT, second=BIGINT)
 _LATEST = columns(
     patient_id=BIGINT,
@@ -47,24 +47,26 @@ class LatestReadings:
     def absorb(self, signals: DataFrame) -> None:
         """Take in a batch of signals, writing only the series that it moves forward."""
         latest, blanks = self._latest(), self.mart.table(Entity(f"{self.name}_blanks", _BLANKS))
-        arrived = readings(signals, self.parameters)
+        dated = dated_signals(signals, self.parameters)
         if blanks.exists():
-            (oldest,) = signals.agg(second_number(F.min("time_stamp"))).first()
-            taken = blanks.read().where(F.col("second") >= oldest)
-            arrived = arrived.join(taken, _BLANKS.names, "left_anti")
-        summaries = materialize(_summaries(arrived), "readings").rows
+            series = materialize(dated.select(SERIES_KEY).distinct(), "series")
+            taken = materialize(blanks.read(among=series).distinct(), "taken")
+            dated = join_per_key(dated, taken, _BLANKS.names, "left_anti")
+        summaries = materialize(_summaries(decisive_readings(dated)), "readings")
+        stored = latest.read(among=summaries.reduced(lambda new: new.select(SERIES_KEY).distinct()))
 
         # A blank is recorded last: from then on, a replay of its batch passes over it.
-        latest.upsert(_moved_forward(latest.read(), summaries.select(_LATEST.names)))
-        blanks.append(summaries.dropna(subset="blank_second"))
+        latest.upsert(_moved_forward(stored, summaries.rows.select(_LATEST.names)))
+        blanks.append(summaries.rows.dropna(subset="blank_second"))
+        self.mart.compact_crowded(latest.entity, blanks.entity)
 
-    def per_patient(self) -> DataFrame:
-        """Each patient's last known score, last score time and newest consent codes."""
+    def per_patient(self, among: Sized | None = None) -> DataFrame:
+        """The last known score, last score time and newest consent codes, of all or of some ids."""
 
         def of(parameter: int, column: str) -> Column:
             return F.max(F.when(F.col("parameter_id") == parameter, F.col(column)))
 
-        series = self._latest().read()
+        series = self._latest().read(among=among)
         return series.groupBy("patient_id").agg(
             of(codes.GCS_PARAMETER, "value").alias("gcs_latest"),
             time_of_second(of(codes.GCS_PARAMETER, "second")).alias("gcs_latest_date"),
@@ -78,7 +80,7 @@ class LatestReadings:
         return signals.where(wanted).drop("loaded_at")
 
     def _latest(self) -> Table:
-        return self.mart.table(Entity(self.name, _LATEST, key=tuple(_SERIES_KEY)))
+        return self.mart.table(Entity(self.name, _LATEST, key=tuple(SERIES_KEY)))
 
 
 def track_latest_values(
@@ -94,7 +96,7 @@ def _summaries(arrived: DataFrame) -> DataFrame:
     """The latest of each series' readings; every blank score stays a row of its own."""
     is_blank_score = (F.col("parameter_id") == codes.GCS_PARAMETER) & F.col("value").isNull()
     blank_second = F.when(is_blank_score, F.col("second")).alias("blank_second")
-    return arrived.groupBy(*_SERIES_KEY, blank_second).agg(
+    return arrived.groupBy(*SERIES_KEY, blank_second).agg(
         F.max("second").alias("second"),
         F.max_by("text_id", "second").alias("text_id"),
         F.max(F.when(F.col("value").isNotNull(), F.col("second"))).alias("value_second"),
@@ -110,7 +112,7 @@ def _moved_forward(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     by_time, by_value_time = (
         F.col(second) * 2 + F.col("seniority") for second in ("second", "value_second")
     )
-    merged = both.groupBy(*_SERIES_KEY).agg(
+    merged = both.groupBy(*SERIES_KEY).agg(
         F.max("second").alias("second"),
         F.max_by("text_id", by_time).alias("text_id"),
         F.max("value_second").alias("value_second"),

@@ -31,8 +31,8 @@ def stream_signal_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest_late_limit(spark: SparkSession, folder: str) -> DataFrame:
     """The cohort's scores, stored from a stream that waits ten minutes for late rows."""
     source, mart = ParquetWarehouse(spark, folder), Mart.trial(spark)
-    cohort = select_cohort(source)
-    ingest.ingest_timely_signals(source.stream(FACT_SIGNAL), mart, cohort).awaitTermination()
+    signals, cohort = source.stream(FACT_SIGNAL), select_cohort(source)
+    ingest.ingest_timely_signals(signals, mart, lambda: cohort).awaitTermination()
     return mart.read(GCS_SCORE).drop(GCS_SCORE.id_column)
 
 

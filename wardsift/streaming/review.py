@@ -1,5 +1,11 @@
-"""Keep the register and the worklists current as study staff send edits."""
+"""Keep the register and the worklists current as study staff send edits.
 
+Both jobs publish once before their stream starts, so their tables are complete before any file
+has arrived. After that, a batch is compared only with the stored rows of its own patients.
+"""
+
+import threading
+from collections import Counter
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,7 +18,7 @@ from wardsift.model.declarations import BIGINT, DOUBLE, TEXT, Entity, columns
 from wardsift.model.entities import PATIENTS, REGISTER
 from wardsift.operators.dedupe import last_per_key
 from wardsift.plans.audit.decisions import decision_edits
-from wardsift.plans.review.register import apply_edits, with_decision
+from wardsift.plans.review.register import apply_edits, patients_of, with_decision
 from wardsift.plans.review.worklists import (
     PUBLISHED_SIZES,
     count_worklists,
@@ -20,7 +26,10 @@ from wardsift.plans.review.worklists import (
     rank_worklists,
 )
 from wardsift.plans.sync.extract import is_due
+from wardsift.plans.sync.quarantine import quarantine_of
+from wardsift.plans.sync.repair import release_quarantined
 from wardsift.runtime.concurrency import side_by_side
+from wardsift.runtime.scratch import Sized, materialize, scratch_scope
 from wardsift.sources.mart import Mart
 from wardsift.streaming.latest import LatestReadings
 from wardsift.streaming.running import checkpoint_in, start_stream
@@ -35,24 +44,70 @@ _LIVE_DECISIONS = Entity(
 )
 
 
-def register_counts(mart: Mart) -> DataFrame:
-    """The number of `patients` on each `worklist` now, and of those who are unlisted."""
-    return count_worklists(mart).unpivot([], [*codes.DECISIONS, "unlisted"], "worklist", "patients")
+def register_counts(mart: Mart, among: Sized | None = None) -> DataFrame:
+    """The number of `patients`, or of those `among` some ids, per `worklist` and unlisted."""
+    names = [*codes.DECISIONS, "unlisted"]
+    return count_worklists(mart, among).unpivot([], names, "worklist", "patients")
+
+
+class RegisterKeeper:
+    """The one writer of a mart's register and of its `REGISTER_COUNTS`."""
+
+    def __init__(self, mart: Mart) -> None:
+        self._mart = mart
+        self._writing = threading.RLock()
+        self._counts: Counter[str] = Counter()
+        self._counted_versions: tuple[int, int] | None = None
+
+    def follow(self, edits: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Apply a stream of edits in whatever order they come.
+
+        The state remembers each patient's last edit by `seq`, so one that is delayed or sent again
+        cannot undo a newer decision.
+        """
+        checkpoint = checkpoint_in(self._mart, REGISTER.name)
+        self.catch_up()
+        last_edits = last_per_key(edits.where(is_due(REGISTER)), ["patient_id"], "seq")
+        return start_stream(last_edits, checkpoint, self._apply, every)
+
+    def catch_up(self) -> None:
+        """If another job has changed the patients, store the edits that waited, and count anew."""
+        mart = self._mart
+        with self._writing, scratch_scope(mart.spark):
+            versions = _stored_versions(mart)
+            if versions == self._counted_versions:
+                return
+            if mart.table(quarantine_of(REGISTER)).exists():
+                release_quarantined(mart, [REGISTER])
+            self._publish(self._count(), patients_version=versions[0])
+
+    def _apply(self, last_edits: DataFrame) -> None:
+        with self._writing:
+            self.catch_up()
+            arrived = materialize(last_edits, "edits")
+            edited = patients_of(arrived.reduced(self._mart.under_survivors))
+            counts = self._counts.copy()
+            counts.subtract(self._count(edited))
+            apply_edits(self._mart, arrived.rows)
+            counts.update(self._count(edited))
+            self._publish(counts, patients_version=self._counted_versions[0])
+
+    def _count(self, among: Sized | None = None) -> Counter[str]:
+        return Counter(dict(register_counts(self._mart, among).collect()))
+
+    def _publish(self, counts: Counter[str], patients_version: int) -> None:
+        if counts != self._counts or self._counted_versions is None:
+            publish_sizes(self._mart, REGISTER_COUNTS, counts)
+        self._counts = counts
+        self._counted_versions = patients_version, self._mart.table(REGISTER).version()
 
 
 def track_register(edits: DataFrame, mart: Mart, every: timedelta | None = None) -> StreamingQuery:
-    """Apply edits to the register in whatever order they come, and publish `REGISTER_COUNTS`.
+    """Apply edits to the register and publish `REGISTER_COUNTS`.
 
-    The state remembers each patient's last edit by `seq`, so one that is delayed or sent again
-    cannot undo a newer decision.
+    An edit that comes before its patient is stored with the first batch after that patient's sync.
     """
-
-    def apply_and_count(last_edits: DataFrame) -> None:
-        apply_edits(mart, last_edits)
-        mart.table(REGISTER_COUNTS).replace(register_counts(mart))
-
-    last_edits = last_per_key(edits.where(is_due(REGISTER)), ["patient_id"], "seq")
-    return start_stream(last_edits, checkpoint_in(mart, REGISTER.name), apply_and_count, every)
+    return RegisterKeeper(mart).follow(edits, every)
 
 
 def track_worklists(
@@ -60,39 +115,64 @@ def track_worklists(
 ) -> StreamingQuery:
     """Publish `LIVE_WORKLISTS` and their sizes as scores and edits arrive, ahead of any sync.
 
-    Scores and decisions are updated patient by patient. A single change can shift every rank, so
-    the lists themselves are replaced whole, which also moves a patient between lists atomically.
+    Scores and decisions are updated patient by patient. If that changes anyone's list or score, it
+    can shift every rank, so the lists are replaced whole; a patient thus moves atomically.
     """
+    checkpoint = checkpoint_in(mart, LIVE_WORKLISTS.name)
     scores = LatestReadings(mart, "live_scores", [codes.GCS_PARAMETER])
+    shown_versions = _stored_versions(mart)
+    with scratch_scope(mart.spark):
+        _publish_if_changed(mart, scores, among=None)
 
     def absorb_and_publish(batch: DataFrame) -> None:
+        nonlocal shown_versions
+        touched = materialize(batch.select("patient_id").distinct(), "touched")
         side_by_side(
             mart.spark,
             lambda: scores.absorb(batch),
-            lambda: _absorb_decisions(mart, batch.dropna(subset="seq")),
+            lambda: _absorb_decisions(mart, batch.dropna(subset="seq"), touched),
         )
-        _publish_live_worklists(mart, scores)
+        versions = _stored_versions(mart)
+        _publish_if_changed(mart, scores, touched if versions == shown_versions else None)
+        shown_versions = versions
 
     both = scores.relevant(signals).unionByName(decision_edits(edits), allowMissingColumns=True)
-    return start_stream(both, checkpoint_in(mart, LIVE_WORKLISTS.name), absorb_and_publish, every)
+    return start_stream(both, checkpoint, absorb_and_publish, every)
+
 
+def _stored_versions(mart: Mart) -> tuple[int, int]:
+    return mart.table(PATIENTS).version(), mart.table(REGISTER).version()
 
-def _absorb_decisions(mart: Mart, edits: DataFrame) -> None:
+
+def _absorb_decisions(mart: Mart, edits: DataFrame, patients: Sized) -> None:
     table = mart.table(_LIVE_DECISIONS)
-    applied = table.read().select("patient_id", F.col("seq").alias("applied_seq"))
+    applied = table.read(among=patients).select("patient_id", F.col("seq").alias("applied_seq"))
     last_edits = last_per_key(edits, ["patient_id"], "seq").join(applied, "patient_id", "left")
     is_newer = F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq"))
     table.upsert(last_edits.where(is_newer))
+    mart.compact_crowded(_LIVE_DECISIONS)
+
+
+def _publish_if_changed(mart: Mart, scores: LatestReadings, among: Sized | None) -> None:
+    """Publish the lists, unless they already show the patients `among` some ids as they are now."""
+    published = mart.table(LIVE_WORKLISTS)
+    if published.exists():
+        now = _listed_patients(mart, scores, among)
+        both = now.union(published.read(among=among).select(now.columns))
+        if both.groupBy(now.columns).count().where("count = 1").isEmpty():
+            return
+    lists = rank_worklists(_listed_patients(mart, scores, None))
+    # The lists come last: if the job stops in between, they still differ and both are redone.
+    publish_sizes(mart, LIVE_WORKLIST_SIZES, lists.sizes)
+    published.replace(lists.rows)
 
 
-def _publish_live_worklists(mart: Mart, scores: LatestReadings) -> None:
+def _listed_patients(mart: Mart, scores: LatestReadings, among: Sized | None) -> DataFrame:
     worklist = worklist_of(F.coalesce("decision", "registered")).alias("worklist")
-    patients = (
-        with_decision(mart.read(PATIENTS), mart)
-        .join(mart.read(_LIVE_DECISIONS), "patient_id", "left")
-        .join(scores.per_patient(), "patient_id", "left")
+    return (
+        with_decision(mart.table(PATIENTS).read(among=among), mart, among)
+        .join(mart.table(_LIVE_DECISIONS).read(among=among), "patient_id", "left")
+        .join(scores.per_patient(among), "patient_id", "left")
         .select("patient_id", worklist, "gcs_latest")
+        .dropna(subset="worklist")
     )
-    lists = rank_worklists(patients)
-    mart.table(LIVE_WORKLISTS).replace(lists.rows)
-    publish_sizes(mart, LIVE_WORKLIST_SIZES, lists.sizes)

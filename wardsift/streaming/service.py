@@ -1,7 +1,8 @@
 """The screening as one long-running application: sync, edits and worklists side by side.
 
 Each of the three is a streaming query that Spark triggers, and each writes tables that the others
-only read. All that has to survive a restart is in the mart.
+only read. Edits that came before their patient are stored after the sync that brings the patient.
+All that has to survive a restart is in the mart.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from wardsift.plans.sync.quarantine import OrphanRowsError
 from wardsift.plans.sync.run import COUNTS_SCHEMA, Sync
 from wardsift.plans.sync.setup import set_up_mart
 from wardsift.runtime.scratch import scratch_path, scratch_scope
-from wardsift.streaming.review import track_register
+from wardsift.streaming.review import RegisterKeeper
 from wardsift.streaming.running import as_interval
 
 log = logging.getLogger(__name__)
@@ -54,6 +55,7 @@ class ScreeningService:
         self._sync = sync
         self._mart = sync.mart
         self._edits = edits
+        self._register = RegisterKeeper(sync.mart)
         self._sync_every = sync_every
         self._refresh_every = refresh_every
         self._edits_every = edits_every
@@ -82,7 +84,7 @@ class ScreeningService:
         recent = F.col("run_at") > time_literal(self._clock() - self._sync_every)
         if self._mart.read(SYNC_RUNS).where(recent).isEmpty():
             self._run_sync()
-        self._queries["edits"] = track_register(self._edits, self._mart, self._edits_every)
+        self._queries["edits"] = self._register.follow(self._edits, self._edits_every)
         self._queries["sync"] = self._repeat(self._try_sync, self._sync_every)
         self._queries["refresh"] = self._repeat(self.refresh, self._refresh_every)
 
@@ -98,6 +100,7 @@ class ScreeningService:
     def settle(self) -> None:
         """Return once the published lists show every edit that has arrived."""
         self._queries["edits"].processAllAvailable()
+        self._register.catch_up()
         self.refresh()
 
     def wait(self) -> None:
@@ -123,6 +126,8 @@ class ScreeningService:
             report = self._sync.run(self._clock())
             logged = report.counts().withColumn("run_at", time_literal(report.run_at))
             self._mart.table(SYNC_RUNS).append(logged.coalesce(1))
+            self._mart.compact_crowded(SYNC_RUNS)
+        self._register.catch_up()
 
     def _try_sync(self) -> None:
         """An outage of the source must not keep study staff from their lists."""

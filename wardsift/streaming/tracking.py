@@ -17,10 +17,11 @@ from wardsift.model.declarations import BIGINT, TEXT, TIME, Criterion, Entity, S
 from wardsift.model.entities import ADMISSIONS
 from wardsift.model.source import SCREENING_CRITERIA
 from wardsift.operators.dedupe import last_per_key
-from wardsift.plans.cohort.selection import entry_times
+from wardsift.plans.cohort.selection import Cohort, entry_times, select_cohort
 from wardsift.plans.sync.extract import as_stored
 from wardsift.plans.sync.series import series_signals
 from wardsift.sources.mart import Mart
+from wardsift.sources.warehouse import Warehouse
 from wardsift.streaming.running import as_interval, checkpoint_in, start_stream
 
 LIVE_ADMISSIONS = Entity(
@@ -59,6 +60,14 @@ def cohort_entries(criteria: Sequence[Criterion] = SCREENING_CRITERIA) -> Entity
     return Entity("cohort_entries", schema, key=("patient_id",))
 
 
+def current_cohort(source: Warehouse, mart: Mart) -> Cohort:
+    """The members that `track_cohort` has stored; only without those is the source scanned."""
+    entries = mart.table(cohort_entries())
+    if entries.exists():
+        return Cohort.of(entries.read().select("patient_id"), SCREENING_CRITERIA)
+    return select_cohort(source)
+
+
 def track_admissions(
     stay_versions: DataFrame, mart: Mart, every: timedelta | None = None
 ) -> StreamingQuery:
@@ -99,5 +108,9 @@ def monitor_feed(signals: DataFrame, mart: Mart, every: timedelta | None = None)
 def _keep_current(
     aggregate: DataFrame, mart: Mart, entity: Entity, every: timedelta | None
 ) -> StreamingQuery:
+    def store(changed: DataFrame) -> None:
+        mart.table(entity).upsert(changed)
+        mart.compact_crowded(entity)
+
     changes = aggregate.select(entity.schema.names)
-    return start_stream(changes, checkpoint_in(mart, entity.name), mart.table(entity).upsert, every)
+    return start_stream(changes, checkpoint_in(mart, entity.name), store, every)
