@@ -96,10 +96,11 @@ def benchmark_overlaps(
     texts = texts_of(documents)
     seeds = _seeds(texts.select("doc_id", _word_hashes().alias("words")), overlap).drop("words")
     known = index.reduced(lambda rows: rows.select("seed").distinct())
-    hits = join_per_key(seeds, known, ["seed"], "left_semi").groupBy("doc_id")
-    per_document = materialize(hits.agg(F.collect_set(F.struct("word", "seed")).alias("at")), "hits")
+    hits = join_per_key(seeds, known, ["seed"], "left_semi")
+    own_hits = F.collect_set(F.struct("word", "seed")).alias("hits")
+    per_document = materialize(hits.groupBy("doc_id").agg(own_hits), "hits")
     suspects = join_findings(texts, per_document.rows, "doc_id").withColumn("words", _word_hashes())
-    around = suspects.select("doc_id", "words", F.inline_outer("at")).select(
+    around = suspects.select("doc_id", "words", F.inline_outer("hits")).select(
         "doc_id", "word", "seed", _surroundings(overlap).alias("own_words")
     )
 

@@ -48,12 +48,12 @@ def pattern_graph(candidates: DataFrame) -> DataFrame:
     """
 
     def words_of(side: str) -> Column:
-        return F.regexp_extract_all(F.lower(side), F.lit(_WORD), 0)
+        return F.regexp_extract_all(F.lower(side), F.lit(_WORD), 0).alias(side)
 
     def pattern(*parts: Column) -> Column:
         return F.concat(*(piece for part in parts for piece in (part, F.lit(" "))))
 
-    split = candidates.select("value", *(words_of(side).alias(side) for side in ("before", "after")))
+    split = candidates.select("value", words_of("before"), words_of("after"))
     second_last, last = (F.try_element_at("before", F.lit(place)) for place in (-2, -1))
     first, second, slot = F.get("after", 0), F.get("after", 1), F.lit("_")
     patterns = F.array(
@@ -71,7 +71,7 @@ def discover(graph: DataFrame, seeds: DataFrame, rules: Bootstrap) -> Materializ
     `seeds` has `value` and `kind`. Of two kinds that tie, the later in the alphabet wins.
     """
     edges = materialize(graph, "pattern-graph").rows
-    certain = seeds.dropna(subset=["value", "kind"]).groupBy("value").agg(F.max("kind").alias("kind"))
+    certain = seeds.dropna().groupBy("value").agg(F.max("kind").alias("kind"))
     known = materialize(certain.withColumns({"confidence": F.lit(1.0), "round": F.lit(0)}), "known")
     for number in range(1, rules.rounds + 1):
         labelled = join_per_key(edges, known, ["value"], "left")

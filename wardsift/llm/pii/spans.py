@@ -62,7 +62,7 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     outermost = spans.withColumn("reached", F.coalesce(reached, F.lit(0))).where("end > reached")
     tag = F.format_string("<%s>", F.upper("kind")).alias("tag")
-    cut = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"), tag)
+    cut = F.struct(*(F.col(place).cast("int").alias(place) for place in ("start", "end")), tag)
     lists = outermost.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
 
     joined = join_findings(keyed_texts_of(documents), lists, TEXT_KEY, "left")

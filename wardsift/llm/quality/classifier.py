@@ -153,7 +153,8 @@ def _find_cues(examples: DataFrame, rejected_share: float, max_cues: int) -> Cue
         F.sum(F.col("n") * accepted).alias("n_accepted"),
     )
     # A term that is a cue only once an accepted document's own label is left out is needed too.
-    best_case = _odds(F.col("n_rejected"), F.greatest(F.col("n_accepted") - 1, F.lit(0)), rejected_share)
+    fewer_accepted = F.greatest(F.col("n_accepted") - 1, F.lit(0))
+    best_case = _odds(F.col("n_rejected"), fewer_accepted, rejected_share)
     least_odds = math.exp(_LEAST_CUE) * rejected_share / (1 - rejected_share)
     telling = counts.where(best_case >= least_odds).orderBy(best_case.desc(), "term")
     return Cues({term: tuple(seen) for term, *seen in telling.take(max_cues)}, rejected_share)
@@ -165,7 +166,8 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = pa.array(each, pa.list_(pa.string()))
         labels = batch["accepted"].take(terms.value_parent_indices())
         pairs = pa.table({"term": terms.flatten(), "accepted": labels})
-        counts = pairs.group_by(pairs.column_names, use_threads=False).aggregate([([], "count_all")])
+        grouped = pairs.group_by(pairs.column_names, use_threads=False)
+        counts = grouped.aggregate([([], "count_all")])
         yield from counts.rename_columns({"count_all": "n"}).to_batches()
 
 

@@ -68,7 +68,7 @@ def judge_documents(
 
     kept, numbers = F.col("has_words"), []
     for name in classifiers:
-        prior = F.lit(((hosts.observed[f"{name}_sum"] or 0) + 1.5) / ((hosts.observed["n"] or 0) + 2))
+        prior = F.lit(_global_rate(name, hosts))
         for level, weight in zip(("host", "path"), _parent_weights(name, paths, hosts)):
             others = F.greatest(F.col(f"{level}_{name}") - own[name], F.lit(0.0))
             prior = (others + weight * prior) / (F.col(f"{level}_size") - counted + weight)
@@ -118,6 +118,11 @@ def _site_records(
     return paths, hosts
 
 
+def _global_rate(name: str, hosts: Materialized) -> float:
+    """The mean probability, after two made-up documents that keep it from being 0 or 1."""
+    return ((hosts.observed[f"{name}_sum"] or 0) + 1) / ((hosts.observed["n"] or 0) + 2)
+
+
 def _parent_weights(name: str, paths: Materialized, hosts: Materialized) -> tuple[float, float]:
     """How many documents the global rate counts as in a host, and the host's rate in a path."""
     n = hosts.observed["n"]

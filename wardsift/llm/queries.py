@@ -71,7 +71,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays among those that differ only in white space."""
-    return exact_duplicates(read_documents(spark, folder)).withColumnRenamed("digest", "text_sha256")
+    groups = exact_duplicates(read_documents(spark, folder))
+    return groups.withColumnRenamed("digest", "text_sha256")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,5 +104,5 @@ def _ids_crc32() -> Column:
 
 
 def _spelt_out(spans: Column) -> Column:
-    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(each, ",")
