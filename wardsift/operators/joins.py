@@ -14,9 +14,12 @@ from wardsift.runtime.session import shuffle_partitions
 BROADCAST_SETTING = "spark.wardsift.broadcastBytes"
 _BROADCAST_BYTES = 16 * 1024 * 1024
 
-# A key is salted until each salt holds at most one of this many parts of a task's fair share.
+# A key is hot if it has more rows than one of this many parts of a task's fair share.
 _PARTS_PER_TASK = 8
 
+# Salts fall on tasks at random, and only many small ones even out.
+_SALTS_PER_PART = 8
+
 
 def join_per_key(
     rows: DataFrame, other: Sized, key: Sequence[str], how: str, *, nulls_match: bool = False
@@ -92,6 +95,7 @@ def _salts_needed(rows: DataFrame, key: Sequence[str]) -> Column:
     keys_by_salts = defaultdict(list)
     for value, count in largest.items():
         if count > rows_per_part:
-            keys_by_salts[2 ** math.ceil(math.log2(count / rows_per_part))].append(value)
+            salts = min(count, _SALTS_PER_PART * count / rows_per_part)
+            keys_by_salts[2 ** math.ceil(math.log2(salts))].append(value)
     hot = [F.when(fingerprint.isin(values), salts) for salts, values in keys_by_salts.items()]
     return F.coalesce(*hot, F.lit(1))

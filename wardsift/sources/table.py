@@ -177,15 +177,19 @@ class Table:
             raise PermissionError("this table was opened for reading only")
         version = self.version() if based_on is None else based_on
         name = f"commit={_numbered(version + 1)}-{uuid4().hex}"
-        count, greatest_id = self._write(rows, f"{self.folder}/{name}")
+        written = f"{self.folder}/{name}"
+        count, greatest_id = self._write(rows, written)
         if not (count or alone):
             return 0
+        if not count and self.entity.day_column:
+            # Without rows there is no partition, and so no file to tell other readers the columns.
+            local_frame(self.spark, [], self.entity.schema).write.mode("append").parquet(written)
 
         before = self._marker(version)
         if self.entity.id_column:
             greatest_id = max(self._greatest_id(before), greatest_id or 0)
-        kept = _Marker(on_seed=False) if alone else before
-        size = kept.size_bytes + stored_size(self.spark, f"{self.folder}/{name}", count)
+        kept = before if before.size_bytes and not alone else _Marker(before.on_seed and not alone)
+        size = kept.size_bytes + (stored_size(self.spark, written, count) if count else 0)
         listed = {kind: [*getattr(kept, kind), name]}
         marker = kept._replace(**listed, size_bytes=size, greatest_id=greatest_id)
         path = f"{self._commits}/{_numbered(version + 1)}"
