@@ -5,6 +5,8 @@ Every stage takes (spark, docs, sf_dir), where `sf_dir` is the folder that holds
 `doc_id` go, a null text counts as empty, and no rows in give no rows out.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +19,17 @@ from wardsift.llm.tokens.encoding import Encoder, tokenizer_file
 from wardsift.llm.tokens.packing import pack_documents, pieces_of
 from wardsift.operators.dedupe import last_per_key
 from wardsift.runtime.scratch import scratch_path, scratch_scope
+from wardsift.runtime.session import open_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes documents without words.
 
-    Rows that share an id stay together if any of them is accepted.
+    It learns from the folder's labelled documents. Rows that share an id stay together if any of
+    them is accepted.
     """
-    verdicts = judge_by_labels(docs, read_table(spark, sf_dir, "labels"))
-    return _among(docs, verdicts.where("kept"))
+    labels, examples = read_table(spark, sf_dir, "labels"), read_documents(spark, sf_dir)
+    return _among(docs, judge_by_labels(docs, labels, examples).where("kept"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,5 +88,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline on the folder named on the command line, and write the packed pieces."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("folder")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    run(open_session(), options.folder).write.parquet(options.output)
+
+
 def _among(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return join_findings(docs, kept.select("doc_id"), "doc_id", "left_semi").to(docs.schema)
+
+
+if __name__ == "__main__":
+    main()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardsift.llm.corpus import texts_of
 from wardsift.operators.joins import join_per_key
 from wardsift.runtime.concurrency import side_by_side
-from wardsift.runtime.scratch import Materialized, materialize
+from wardsift.runtime.scratch import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -56,9 +56,13 @@ def exact_duplicates(
     # A digest that names one group leads its members there without their texts.
     texts_per_digest = groups.rows.groupBy("digest").count()
     ambiguous = materialize(texts_per_digest.where("count > 1").select("digest"), "ambiguous")
-    assigned = join_per_key(members.rows, groups.reduced(_with_copies), ["digest"], "left")
+    plain = join_per_key(members.rows, ambiguous, ["digest"], "left_anti")
+    assigned = join_per_key(plain, groups.reduced(_with_copies), ["digest"], "left")
     if ambiguous.count:
-        assigned = _reassigned_by_content(members, groups, rows, ambiguous, salts)
+        colliding = join_per_key(rows, ambiguous, ["digest"], "left_semi")
+        their_groups = materialize(_groups(colliding, salts), "colliding-groups")
+        by_content = join_per_key(colliding, their_groups, ["digest", "content"], "inner")
+        assigned = assigned.unionByName(by_content.select(assigned.columns))
 
     keep_id = F.coalesce("keep_id", "doc_id")
     return assigned.select(
@@ -85,19 +89,3 @@ def _groups(rows: DataFrame, salts: int) -> DataFrame:
 
 def _with_copies(groups: DataFrame) -> DataFrame:
     return groups.where(F.col("group_size") > 1)
-
-
-def _reassigned_by_content(
-    members: Materialized,
-    groups: Materialized,
-    rows: DataFrame,
-    ambiguous: Materialized,
-    salts: int,
-) -> DataFrame:
-    """Every row with its group, where rows whose digest several texts share are joined by text."""
-    plain = join_per_key(members.rows, ambiguous, ["digest"], "left_anti")
-    by_digest = join_per_key(plain, groups.reduced(_with_copies), ["digest"], "left")
-    colliding = join_per_key(rows, ambiguous, ["digest"], "left_semi")
-    their_groups = materialize(_groups(colliding, salts), "colliding-groups")
-    by_content = join_per_key(colliding, their_groups, ["digest", "content"], "inner")
-    return by_digest.unionByName(by_content.select(*by_digest.columns))

@@ -95,7 +95,7 @@ def fit_classifiers(
         *(F.bool_and(holds).alias(name) for name, holds in criteria.items())
     )
     present = verdicts.dropna("all", subset=list(criteria)).join(texts, "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
+    chosen = _at_most(max_labelled, materialize(present, "labels"))
     tallies = {name: F.struct(F.count_if(~F.col(name)), F.count(name)) for name in criteria}
     labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", *criteria)
     sample = materialize(labelled.agg(F.min("text").alias("text")), "labelled", **tallies)
@@ -126,6 +126,13 @@ def with_evidence(texts: DataFrame, classifiers: Mapping[str, Classifier]) -> Da
     return as_bytes(texts).mapInArrow(score, texts.drop("text").withColumns(added).schema)
 
 
+def _at_most(count: int, labels: Materialized) -> DataFrame:
+    """The rows whose ids hash lowest. A threshold keeps the others from the task that picks."""
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    generous_share = (2 * count + 100) / max(labels.count, 1)
+    return labels.rows.where(draw <= generous_share).orderBy(draw, "doc_id").limit(count)
+
+
 def _odds(rejected: float | Column, accepted: float | Column, usual_share: float) -> float | Column:
     return (rejected + _TERM_PRIOR * usual_share) / (accepted + _TERM_PRIOR * (1 - usual_share))
 

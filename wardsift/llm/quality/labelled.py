@@ -7,13 +7,16 @@ from wardsift.llm.quality.classifier import fit_classifiers
 from wardsift.llm.quality.sites import judge_documents
 
 
-def judge_by_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_by_labels(
+    documents: DataFrame, labels: DataFrame, examples: DataFrame | None = None
+) -> DataFrame:
     """Judge all documents, after learning from `labels` of `doc_id`, `quality` and `toxic`.
 
-    A document is kept if it is probably both of good `quality` and `harmless`. Its `source` is its
-    host, and its `lang` the path within that host. Labels only train the classifiers; a labelled
-    document is judged like any other.
+    The labels describe rows of `examples`, by default of the documents themselves. They only train
+    the classifiers; a labelled document is judged like any other. A document is kept if it is
+    probably both of good `quality` and `harmless`. Its `source` is its host, and its `lang` the
+    path within that host. Odd rows are treated as in `fit_classifiers` and `judge_documents`.
     """
     criteria = {"quality": F.col("quality") == 1, "harmless": F.col("toxic") == 0}
-    classifiers = fit_classifiers(documents, labels, criteria)
+    classifiers = fit_classifiers(documents if examples is None else examples, labels, criteria)
     return judge_documents(documents, classifiers, host=F.col("source"), path=F.col("lang"))
