@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsift.llm.batches import text_batches
 from wardsift.llm.corpus import as_bytes, texts_of
-from wardsift.llm.tokens.words import BATCH_BYTES, cut_into_words
+from wardsift.llm.tokens.words import word_groups
 
 COUNTS = ("n_words", "n_tokens", "n_unknown_words")
 
@@ -132,13 +131,14 @@ def count_tokens(
         return len(pieces), sum(filter(None, pieces)) + unknown, unknown
 
     def count_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, BATCH_BYTES):
-            words = cut_into_words(batch["text"])
-            per_word = np.fromiter(map(counts_of, words.distinct), (np.int32, len(COUNTS)))
-            counted = batch.drop_columns("text")
-            for name, counts in zip(COUNTS, per_word.T):
-                counted = counted.append_column(name, pa.array(words.sum_per_text(counts)))
-            yield counted
+        for distinct, group in word_groups(batches):
+            each = np.fromiter(map(counts_of, distinct.to_numpy(False)), (np.int32, len(COUNTS)))
+            per_word = dict(zip(COUNTS, each.T.copy()))
+            for worded in group:
+                counted = worded.rows.drop_columns("text")
+                for name, counts in per_word.items():
+                    counted = counted.append_column(name, pa.array(worded.sum_per_text(counts)))
+                yield counted
 
     texts = as_bytes(texts_of(documents, *map(F.col, carried)))
     shape = texts.drop("text").withColumns(dict.fromkeys(COUNTS, F.lit(None).cast("long")))

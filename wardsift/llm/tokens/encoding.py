@@ -2,21 +2,28 @@
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from wardsift.llm.batches import bounded_runs, text_batches
-from wardsift.llm.tokens.words import BATCH_BYTES, cut_into_words, leave_whole
+from wardsift.llm.batches import binary_array, bounded_runs, flat_bytes
+from wardsift.llm.corpus import as_bytes, texts_of
+from wardsift.llm.tokens.words import follows_visible, is_space, no_starts, word_groups, word_starts
 
 # Token ids travel as little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
+_WORDS_PER_TEXT = 128
 _BYTES_PER_CALL = 16 * 1024
 
 
@@ -28,6 +35,11 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return Path(folder, name)
 
 
+def encodable_texts(documents: DataFrame) -> DataFrame:
+    """`doc_id` and `text` as `Encoder` takes them; bytes that are not UTF-8 become U+FFFD."""
+    return as_bytes(texts_of(documents).withColumn("text", F.make_valid_utf8("text")))
+
+
 class EncodedTexts(NamedTuple):
     """Document `doc_ids[i]` has the ids `ids[bounds[i]:bounds[i + 1]]`."""
 
@@ -54,46 +66,90 @@ class Encoder:
         return cls(definition, end_id, _never_joins_words(json.loads(definition)))
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[EncodedTexts]:
-        """Encode batches of `doc_id` and binary `text`, keeping their order.
+        """Encode batches of `encodable_texts`, keeping their order.
 
-        Where that gives the same ids, the tokenizer sees each distinct word of a batch only once.
+        Where that gives the same ids, the tokenizer sees a frequent word once for many texts.
         """
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        cut = cut_into_words if self.word_by_word else leave_whole
-        for batch in text_batches(batches, BATCH_BYTES):
-            words = cut(batch["text"])
-            per_word = _encode_each(tokenizer, words.distinct)
-            ids = per_word.take(words.codes).flatten().to_numpy()
-            lengths = words.sum_per_text(per_word.value_lengths().to_numpy())
-            yield EncodedTexts(
-                batch["doc_id"].to_numpy(),
-                np.insert(ids, np.cumsum(lengths), self.end_id),
-                np.r_[0, np.cumsum(lengths + 1)],
-            )
+        if self.word_by_word:
+            added = tokenizer.get_added_tokens_decoder().values()
+            starts = partial(_starts_outside, [token.content.encode() for token in added])
+            ids_of = partial(_encode_words, tokenizer, _token_sizes(tokenizer))
+        else:
+            starts, ids_of = no_starts, partial(_encode_each, tokenizer)
+
+        for distinct, group in word_groups(batches, starts):
+            per_word = ids_of(distinct)
+            ids_per_word = np.diff(flat_bytes(per_word)[1]).astype(np.int32) // TOKEN_ID.itemsize
+            for texts in group:
+                ids = flat_bytes(per_word.take(texts.codes))[0].view(TOKEN_ID)
+                lengths = texts.sum_per_text(ids_per_word)
+                yield EncodedTexts(
+                    texts.rows["doc_id"].to_numpy(),
+                    np.insert(ids, np.cumsum(lengths), self.end_id),
+                    np.append(0, np.cumsum(lengths + 1)),
+                )
 
 
 def _never_joins_words(definition: dict) -> bool:
-    """Whether the tokenizer itself cuts wherever `cut_into_words` does, and alters no text."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether the tokenizer itself cuts at all `word_starts`, and its tokens spell every byte."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(
-            " " in added["content"] or added["rstrip"] for added in definition["added_tokens"]
+            re.search(r"\s", added["content"]) or added["rstrip"] or added["single_word"]
+            for added in definition["added_tokens"]
         )
     )
 
 
-def _encode_each(tokenizer: Tokenizer, words: list[bytes]) -> pa.LargeListArray:
-    """The ids of each word on its own."""
-    ids, lengths = [np.empty(0, TOKEN_ID)], [np.zeros(1, np.int64)]
-    for start, stop in bounded_runs(np.cumsum([0, *map(len, words)]), _BYTES_PER_CALL):
-        some = [word.decode(errors="replace") for word in words[start:stop]]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, TOKEN_ID))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return pa.LargeListArray.from_arrays(np.cumsum(np.concatenate(lengths)), np.concatenate(ids))
+def _starts_outside(added_tokens: list[bytes], data: np.ndarray) -> np.ndarray:
+    """The `word_starts` that do not fall inside a string such as <|endoftext|>."""
+    text, is_inside = data.tobytes(), np.zeros(len(data), bool)
+    for token in added_tokens:
+        found = -1
+        while (found := text.find(token, found + 1)) >= 0:
+            is_inside[found + 1 : found + len(token)] = True
+    starts = word_starts(data)
+    return starts[~is_inside[starts]]
+
+
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """The number of bytes that each id stands for."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, added in tokenizer.get_added_tokens_decoder().items():
+        sizes[token_id] = len(added.content.encode())
+    return sizes
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    """The bytes of each text's ids."""
+    encoded = []
+    for start, stop in bounded_runs(flat_bytes(texts)[1], _BYTES_PER_CALL):
+        some = texts[start:stop].cast(pa.string()).to_pylist()
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            encoded.append(np.array(encoding.ids, TOKEN_ID).tobytes())
+    return pa.array(encoded, pa.binary())
+
+
+def _encode_words(tokenizer: Tokenizer, token_sizes: np.ndarray, words: pa.Array) -> pa.Array:
+    """Like `_encode_each`, but words that the tokenizer will part again go to it as one text."""
+    data, bounds = flat_bytes(words)
+    is_joined = np.zeros(len(bounds), bool)
+    is_joined[1:-1] = is_space(data, bounds[1:-1]) & follows_visible(data, bounds[1:-1])
+    is_joined[::_WORDS_PER_TEXT] = False
+    joined = _encode_each(tokenizer, binary_array(data, bounds[~is_joined]))
+    ids = flat_bytes(joined)[0].view(TOKEN_ID)
+    return binary_array(ids, token_sizes.take(ids).cumsum().searchsorted(bounds, "right"))

@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardsift.llm.corpus import as_bytes, texts_of
-from wardsift.llm.tokens.encoding import TOKEN_ID, EncodedTexts, Encoder
+from wardsift.llm.tokens.encoding import TOKEN_ID, EncodedTexts, Encoder, encodable_texts
 
 _PLACE = pa.struct(dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "offset"), pa.int64()))
-_SEQUENCE = pa.schema({"n_tokens": pa.int64(), "token_ids": pa.binary(), "pieces": pa.list_(_PLACE)})
-_TOKENS_PER_BATCH = 1 << 21
+_SEQUENCE = pa.schema(dict(n_tokens=pa.int64(), token_ids=pa.binary(), pieces=pa.list_(_PLACE)))
+_TOKENS_PER_BATCH = 1 << 18
 
 
 class _Piece(NamedTuple):
@@ -55,7 +54,7 @@ def pack_documents(
         while some := list(islice(rows, max(1, _TOKENS_PER_BATCH // capacity))):
             yield pa.RecordBatch.from_pylist(some, _SEQUENCE)
 
-    texts = as_bytes(texts_of(documents)).sortWithinPartitions("doc_id", "text")
+    texts = encodable_texts(documents).sortWithinPartitions("doc_id", "text")
     sequences = texts.mapInArrow(pack, from_arrow_schema(_SEQUENCE))
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 

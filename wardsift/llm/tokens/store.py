@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardsift.llm.batches import binary_array, bounded_runs
-from wardsift.llm.corpus import as_bytes, texts_of
 from wardsift.llm.tokens.addressable import encode, values_at, values_between
-from wardsift.llm.tokens.encoding import Encoder
+from wardsift.llm.tokens.encoding import EncodedTexts, Encoder, encodable_texts
 from wardsift.llm.tokens.shards import Shard, open_shard, write_shard
 from wardsift.runtime import folders
 from wardsift.runtime.scratch import materialize
@@ -27,6 +26,7 @@ _WRITTEN = (
     "task long, first_token long, file string, n_bytes long, n_tokens long, n_documents long, "
     "first_doc_id long, last_doc_id long"
 )
+_TOKENS_PER_SHARD = 1 << 24
 _SHARDS_PER_TASK = 4
 _TOKENS_PER_BATCH = 1 << 17
 
@@ -48,7 +48,7 @@ class TokenStore:
         """
         if folders.exists(self.spark, self.folder):
             raise FileExistsError(self.folder)
-        texts = as_bytes(texts_of(documents))
+        texts = encodable_texts(documents)
         ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
         written = ordered.mapInArrow(partial(_write_shards, self._shards(), encoder), _WRITTEN)
         shards = materialize(written, "shards").rows
@@ -96,7 +96,7 @@ def _write_shards(
     folder: str, encoder: Encoder, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     task, first_token = TaskContext.get().partitionId(), 0
-    for number, (doc_ids, ids, bounds) in enumerate(encoder.encode(batches)):
+    for number, (doc_ids, ids, bounds) in enumerate(_per_shard(encoder.encode(batches))):
         file = f"{task:07d}-{number:05d}.dac"
         entry = {
             "task": task,
@@ -112,6 +112,15 @@ def _write_shards(
         first_token += len(ids)
 
 
+def _per_shard(encoded: Iterator[EncodedTexts]) -> Iterator[EncodedTexts]:
+    for first in encoded:
+        parts, n_tokens = [first], len(first.ids)
+        while n_tokens < _TOKENS_PER_SHARD and (part := next(encoded, None)):
+            parts.append(part._replace(bounds=part.bounds[1:] + n_tokens))
+            n_tokens += len(part.ids)
+        yield EncodedTexts(*map(np.concatenate, zip(*parts)))
+
+
 def _read_documents(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         shard = open_shard(f"{folder}/{entry['file']}")

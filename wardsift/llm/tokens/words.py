@@ -1,54 +1,99 @@
-"""Cut a batch of texts into words, so that work on a word is done once per batch."""
+"""Cut texts into words, so that work on a word is done once for many texts."""
 
+import string
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from wardsift.llm.batches import binary_array, flat_bytes
+from wardsift.llm.batches import binary_array, flat_bytes, text_batches
 
-# Large batches repeat their words more often; this much text needs about ten times its size.
-BATCH_BYTES = 16 * 1024 * 1024
+# This much text shares one list of distinct words, and is handled in slices that fit the cache.
+_GROUP_BYTES = 32 * 1024 * 1024
+_SLICE_BYTES = 256 * 1024
 
-_SPACE = 0x20
-_FIRST_NON_ASCII = 0x80
+_SPACE, _MARK, _LETTER, _DIGIT, _NON_ASCII = 1, 2, 3, 4, 5
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[list(string.whitespace.encode())] = _SPACE
+_KINDS[list(string.punctuation.encode())] = _MARK
+_KINDS[list(string.ascii_letters.encode())] = _LETTER
+_KINDS[list(string.digits.encode())] = _DIGIT
+_KINDS[0x80:] = _NON_ASCII
+_MAY_BEGIN_WORD = np.isin(_KINDS, (_SPACE, _MARK)).tobytes()
 
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
-_WIDE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+_IN_WIDE_SPACE = np.isin(np.arange(256), (0x80, 0x81, 0x9A, 0xA0, 0xC2))
 
 
-class Words(NamedTuple):
-    """Text i consists of the words `distinct[codes[bounds[i]:bounds[i + 1]]]`."""
+class WordedTexts(NamedTuple):
+    """The text of row i consists of the distinct words `codes[bounds[i]:bounds[i + 1]]`."""
 
-    distinct: list[bytes]
+    rows: pa.RecordBatch
     codes: np.ndarray
     bounds: np.ndarray
 
     def sum_per_text(self, per_distinct_word: np.ndarray) -> np.ndarray:
         """Add up, for each text, a number that is known for each distinct word."""
         running = np.zeros(len(self.codes) + 1, np.int64)
-        np.cumsum(per_distinct_word[self.codes], out=running[1:])
+        np.cumsum(per_distinct_word.take(self.codes), out=running[1:])
         return np.diff(running[self.bounds])
 
 
-def cut_into_words(texts: pa.Array) -> Words:
-    """Cut before spaces that surely follow a visible character. No byte is dropped.
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Where ASCII white space surely follows a visible character, or punctuation an ASCII letter.
 
-    A word thus begins with all the white space before it, as byte-level tokenizers expect.
+    Byte-level tokenizers cut at all of these places, whatever else the text holds.
     """
-    data, bounds = flat_bytes(texts)
-    spaces = np.flatnonzero(data[2:] == _SPACE) + 2
-    last = data[spaces - 1]
-    may_be_blank = (last >= _FIRST_NON_ASCII) & np.isin(data[spaces - 2], _WIDE_SPACE_MARKS)
-
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = (last > _SPACE) & ~may_be_blank
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = binary_array(data, cuts).dictionary_encode()
-    return Words(words.dictionary.to_pylist(), words.indices.to_numpy(), cuts.searchsorted(bounds))
-
-
-def leave_whole(texts: pa.Array) -> Words:
-    """Treat each text as one word."""
-    return Words(texts.to_pylist(), np.arange(len(texts)), np.arange(len(texts) + 1))
+    places = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(_MAY_BEGIN_WORD), bool)) + 2
+    after_letter = _KINDS.take(data.take(places - 1)) == _LETTER
+    return places[after_letter | (is_space(data, places) & follows_visible(data, places))]
+
+
+def no_starts(data: np.ndarray) -> np.ndarray:
+    """Leave each text as one word."""
+    return np.empty(0, np.int64)
+
+
+def is_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each place holds ASCII white space."""
+    return _KINDS.take(data.take(places)) == _SPACE
+
+
+def follows_visible(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is certainly not white space."""
+    last = _KINDS.take(data.take(places - 1))
+    may_be_blank = _IN_WIDE_SPACE.take(data.take(places - 2, mode="clip"))
+    return (last > _SPACE) & ~((last == _NON_ASCII) & may_be_blank)
+
+
+def word_groups(
+    batches: Iterable[pa.RecordBatch], starts: Callable[[np.ndarray], np.ndarray] = word_starts
+) -> Iterator[tuple[pa.Array, list[WordedTexts]]]:
+    """Groups of consecutive rows, each with its distinct words. No byte of `text` is dropped."""
+    group, size = [], 0
+    for rows in text_batches(batches, _SLICE_BYTES):
+        group.append(rows)
+        size += rows.nbytes
+        if size >= _GROUP_BYTES:
+            yield _numbered(group, starts)
+            group, size = [], 0
+    if group:
+        yield _numbered(group, starts)
+
+
+def _numbered(
+    group: list[pa.RecordBatch], starts: Callable[[np.ndarray], np.ndarray]
+) -> tuple[pa.Array, list[WordedTexts]]:
+    words, text_bounds = [], []
+    for rows in group:
+        data, bounds = flat_bytes(rows["text"])
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[starts(data)] = is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words.append(binary_array(data, cuts))
+        text_bounds.append(cuts.searchsorted(bounds))
+
+    numbered = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    codes = np.split(numbered.indices.to_numpy(), np.cumsum(list(map(len, words))))
+    return numbered.dictionary, list(map(WordedTexts, group, codes, text_bounds))
