@@ -30,8 +30,10 @@ def bounded_runs(bounds: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def text_batches(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most `most_bytes` of `text`, or of one longer text."""
+def text_batches(
+    batches: Iterable[pa.RecordBatch], most_bytes: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `most_bytes` of a column, or of one longer text."""
     for batch in batches:
-        for start, stop in bounded_runs(flat_bytes(batch["text"])[1], most_bytes):
+        for start, stop in bounded_runs(flat_bytes(batch[column])[1], most_bytes):
             yield batch.slice(start, stop - start)

@@ -20,7 +20,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardsift.llm.arrays import indices
 from wardsift.llm.batches import binary_array
 from wardsift.runtime.scratch import materialize
 
@@ -64,12 +63,12 @@ def _first_pairs(pieces: DataFrame, lengths: list[int]) -> DataFrame:
     for known, wanted in pairwise(lengths[1:]):
         shifts |= {shift + wanted - known for shift in shifts}
     n_windows = F.length("piece") - lengths[-1] + 1
-    offsets = [
-        F.transform(indices(F.least(n_windows, F.lit(following - shift))), _plus(shift))
-        for shift, following in pairwise(sorted(shifts))
-    ]
-    offsets.append(F.transform(indices(n_windows), _plus(max(shifts))))
-
+    # Each shift's offsets stop where those of the next begin.
+    ends = [*map(F.lit, sorted(shifts)[1:]), F.length("piece")]
+    offsets = (
+        F.sequence(F.lit(shift), F.least(n_windows + shift, end) - 1)
+        for shift, end in zip(sorted(shifts), ends)
+    )
     placed = pieces.withColumn("offset", F.explode(F.concat(*offsets)))
     halves = (
         F.substring("piece", F.col("offset") + shift + 1, lengths[0])
@@ -78,10 +77,6 @@ def _first_pairs(pieces: DataFrame, lengths: list[int]) -> DataFrame:
     return placed.select(*_POSITION, F.concat(*halves).alias("pair"))
 
 
-def _plus(shift: int):
-    return lambda offset: offset + shift
-
-
 def _paired(ranked: DataFrame, shift: int) -> DataFrame:
     """Each rank with the one `shift` bytes on; without that, the longer prefix is unique."""
     further_on = Window.partitionBy("doc_id", "start").orderBy("offset").rangeBetween(shift, shift)

@@ -18,6 +18,7 @@ from wardsift.llm.batches import binary_array, flat_bytes, text_batches
 from wardsift.llm.corpus import join_findings
 from wardsift.llm.substrings.anchors import RUN, anchor_runs
 from wardsift.llm.substrings.spans import cut_out, merged_spans, spans_by_document
+from wardsift.runtime.scratch import materialize
 from wardsift.runtime.session import shuffle_partitions
 
 _MARKED_RUN = np.dtype([("run", RUN), ("is_shared", "?")])
@@ -28,8 +29,8 @@ _BUCKETS_PER_TASK = 4
 _CUT_BYTES = 2 * 1024 * 1024
 
 
-def shared_spans(texts: DataFrame, total_bytes: int, window: int) -> DataFrame:
-    """`doc_id` and `spans` that hold every window whose anchor another document has too."""
+def shared_stretches(texts: DataFrame, total_bytes: int, window: int) -> DataFrame:
+    """`doc_id`, `start` and `piece`: the stretches of windows with another document's anchor."""
     least = _BUCKETS_PER_TASK * shuffle_partitions(texts.sparkSession)
     buckets = max(least, total_bytes // _BUCKET_BYTES)
     dealt = texts.mapInArrow(partial(_deal_runs, window, buckets), "bucket long, runs binary")
@@ -37,54 +38,49 @@ def shared_spans(texts: DataFrame, total_bytes: int, window: int) -> DataFrame:
     def shared_ranges(bucket: pa.Table) -> pa.Table:
         marked, _ = _mark_shared(flat_bytes(bucket["runs"].combine_chunks())[0].view(_MARKED_RUN))
         runs = marked["run"].compress(marked["is_shared"])
-        stops = runs["start"] + runs["n_windows"] + (window - 1)
-        return pa.table({"doc_id": runs["text"].copy(), "start": runs["start"].copy(), "stop": stops})
+        starts = runs["start"].copy()
+        stops = starts + runs["n_windows"] + (window - 1)
+        return pa.table({"doc_id": runs["text"].copy(), "start": starts, "stop": stops})
 
     ranges = dealt.groupBy("bucket").applyInArrow(shared_ranges, "doc_id long, start int, stop int")
-    return spans_by_document(ranges)
+    spans = materialize(spans_by_document(ranges), "shared-spans").rows
+    joined = join_findings(texts, spans, "doc_id")
+    return joined.mapInArrow(_cut_stretches, "doc_id long, start int, piece binary")
 
 
-def cut_into_pieces(texts: DataFrame, spans: DataFrame, window: int) -> DataFrame:
-    """`anchor`, `piece`, `doc_id` and `start`: the bytes of each run of windows in the spans.
+def collapse_copies(stretches: DataFrame, window: int) -> DataFrame:
+    """`doc_id`, `start`, `stop` and `piece`, which is null for copies of an earlier document's.
 
-    The cuts follow from the content, so copies of a passage fall into the same pieces.
+    Stretches are cut where the anchor changes, so copies of a passage fall into the same pieces.
+    A piece that is no copy is returned only if it may share a window with another document's. The
+    range sort splits a frequent anchor like any other rows; what it separates is left to be sorted.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, _CUT_BYTES):
-            data, bounds = flat_bytes(batch["text"])
-            rows, starts, stops = merged_spans(batch["spans"], bounds)
-            data, bounds = flat_bytes(cut_out(data, bounds[rows] + starts, bounds[rows] + stops))
-            runs = anchor_runs(data, bounds, window, anchor=window - window // 3)
-            firsts = bounds[runs["text"]] + runs["start"]
-            yield pa.record_batch(
-                {
-                    "anchor": runs["anchor"].copy(),
-                    "piece": cut_out(data, firsts, firsts + runs["n_windows"] + (window - 1)),
-                    "doc_id": batch["doc_id"].take(rows[runs["text"]]),
-                    "start": (starts[runs["text"]] + runs["start"]).astype(np.int32),
-                }
-            )
-
-    schema = "anchor long, piece binary, doc_id long, start int"
-    return join_findings(texts, spans, "doc_id").mapInArrow(cut, schema)
-
-
-def collapse_copies(pieces: DataFrame) -> DataFrame:
-    """`doc_id`, `start`, `stop` and `piece`, which is null in a copy of an earlier document's.
-
-    Other pieces are returned only if a different piece of another document may share a window
-    with them. The range sort splits any large group; what it separates is simply sorted later.
-    """
-    ordered = pieces.orderBy("anchor", "piece", "doc_id")
-    return ordered.mapInArrow(_collapse, "doc_id long, start int, stop int, piece binary")
+        for batch in text_batches(batches, _CUT_BYTES, "piece"):
+            yield _cut_at_anchors(batch, window, _short_anchor(window))
+
+    pieces = stretches.mapInArrow(cut, "doc_id long, start int, piece binary, anchor long")
+    ordered = pieces.repartitionByRange("anchor", "doc_id").sortWithinPartitions("anchor")
+    schema = "doc_id long, start int, stop int, piece binary"
+    return ordered.mapInArrow(partial(_collapse, window), schema)
+
+
+def _short_anchor(window: int) -> int:
+    """Short anchors change rarely, so few rows are shuffled."""
+    return max(1, (window - 1) // 2)
+
+
+def _long_anchor(window: int) -> int:
+    """Long anchors cut close to where two pieces begin to differ."""
+    return window - window // 8
 
 
 def _deal_runs(
     window: int, buckets: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, _BUCKET_BYTES):
-        runs = anchor_runs(*flat_bytes(batch["text"]), window, anchor=max(1, (window - 1) // 2))
+        runs = anchor_runs(*flat_bytes(batch["text"]), window, _short_anchor(window))
         runs["text"] = batch["doc_id"].to_numpy()[runs["text"]]
         marked = np.zeros(len(runs), _MARKED_RUN)
         marked["run"] = runs
@@ -102,40 +98,87 @@ def _deal_runs(
 def _mark_shared(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort runs by anchor and mark the anchors of several documents; also flag each first run."""
     marked = marked.take(marked["run"]["anchor"].argsort())
-    is_first = _differs_from_previous(marked["run"]["anchor"])
-    firsts = np.flatnonzero(is_first)
-    is_shared = _has_several(marked["run"]["text"], firsts)
-    is_shared |= np.logical_or.reduceat(marked["is_shared"], firsts)
-    marked["is_shared"] = is_shared[is_first.cumsum() - 1]
+    anchors, doc_ids = marked["run"]["anchor"], marked["run"]["text"]
+    is_first = np.ones(len(marked), bool)
+    is_first[1:] = anchors[1:] != anchors[:-1]
+    groups = is_first.cumsum() - 1
+
+    is_shared = np.zeros(len(marked), bool)
+    is_shared[groups[marked["is_shared"] | (~is_first & (doc_ids != np.roll(doc_ids, 1)))]] = True
+    marked["is_shared"] = is_shared[groups]
     return marked, is_first
 
 
-def _collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_batches(batches, _CUT_BYTES):
+        data, bounds = flat_bytes(batch["text"])
+        rows, starts, stops = merged_spans(batch["spans"], bounds)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(rows),
+                "start": starts.astype(np.int32),
+                "piece": cut_out(data, bounds[rows] + starts, bounds[rows] + stops),
+            }
+        )
+
+
+def _cut_at_anchors(pieces: pa.RecordBatch, window: int, anchor: int) -> pa.RecordBatch:
+    """One smaller piece, with its `anchor`, for each run of windows; other columns are repeated."""
+    data, bounds = flat_bytes(pieces["piece"])
+    runs = anchor_runs(data, bounds, window, anchor)
+    rows = runs["text"].copy()
+    firsts = bounds[rows] + runs["start"]
+    return (
+        pieces.drop_columns(["start", "piece"])
+        .take(rows)
+        .append_column("start", pa.array(pieces["start"].to_numpy()[rows] + runs["start"]))
+        .append_column("piece", cut_out(data, firsts, firsts + runs["n_windows"] + (window - 1)))
+        .append_column("anchor", pa.array(runs["anchor"].copy()))
+    )
+
+
+def _collapse(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pieces, doc_ids = batch["piece"], batch["doc_id"].to_numpy()
-        is_new = np.append(True, pc.not_equal(pieces[1:], pieces[:-1]))
-        is_copy = doc_ids > doc_ids[is_new][is_new.cumsum() - 1]
-
-        is_first = _differs_from_previous(batch["anchor"].to_numpy()[~is_copy])
-        is_open = _has_several(doc_ids[~is_copy], np.flatnonzero(is_first))
-        is_open[[0, -1]] = True  # These two anchors may go on in another batch.
-        is_needed = is_copy.copy()
-        is_needed[~is_copy] = is_open[is_first.cumsum() - 1]
-        columns = {
-            "doc_id": batch["doc_id"],
-            "start": batch["start"],
-            "stop": pc.add(batch["start"], pc.binary_length(pieces)).cast(pa.int32()),
-            "piece": pc.if_else(is_copy, None, pieces),
-        }
-        yield pa.record_batch(columns).filter(is_needed)
-
-
-def _differs_from_previous(values: np.ndarray) -> np.ndarray:
-    differs = np.ones(len(values), bool)
-    differs[1:] = values[1:] != values[:-1]
-    return differs
-
-
-def _has_several(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """For each group that begins at one of `firsts`, whether its values differ."""
-    return np.minimum.reduceat(values, firsts) < np.maximum.reduceat(values, firsts)
+        # The first and the last anchor may go on in another batch.
+        anchors = batch["anchor"].to_numpy()
+        is_open = pa.array((anchors == anchors[0]) | (anchors == anchors[-1]))
+        copies, contested = _sifted(batch.append_column("is_open", is_open))
+        yield _as_ranges(copies)
+        copies, contested = _sifted(_cut_at_anchors(contested, window, _long_anchor(window)))
+        yield _as_ranges(copies)
+        stops = pc.add(contested["start"], pc.binary_length(contested["piece"]))
+        yield contested.append_column("stop", stops).select(["doc_id", "start", "stop", "piece"])
+
+
+def _sifted(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The copies of earlier documents' pieces, and those others that still share an anchor."""
+    is_copy = _follows_another_document(_numbered(pieces["piece"]), pieces)
+    others = pieces.filter(~is_copy)
+    anchors = _numbered(others["anchor"])
+    is_contested = np.isin(anchors, anchors[_follows_another_document(anchors, others)])
+    contested = others.filter(pc.or_(is_contested, others["is_open"]))
+    return pieces.filter(is_copy), contested.drop_columns("anchor")
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy()
+
+
+def _follows_another_document(groups: np.ndarray, pieces: pa.RecordBatch) -> np.ndarray:
+    """Whether each piece's group has one with a smaller id."""
+    doc_ids = pieces["doc_id"].to_numpy()
+    least = np.full(len(groups), np.iinfo(np.int64).max)
+    np.minimum.at(least, groups, doc_ids)
+    return doc_ids > least[groups]
+
+
+def _as_ranges(copies: pa.RecordBatch) -> pa.RecordBatch:
+    """The copies without their bytes; one that carries on from the row before is joined to it."""
+    doc_ids, starts = copies["doc_id"].to_numpy(), copies["start"].to_numpy()
+    stops = starts + pc.binary_length(copies["piece"]).to_numpy().astype(np.int32)
+    is_edge = np.ones(len(copies) + 1, bool)
+    overlaps = (starts[:-1] <= starts[1:]) & (starts[1:] <= stops[:-1]) & (stops[:-1] <= stops[1:])
+    is_edge[1:-1] = ~overlaps | (doc_ids[1:] != doc_ids[:-1])
+    firsts, lasts = is_edge[:-1], is_edge[1:]
+    ranges = {"doc_id": doc_ids[firsts], "start": starts[firsts], "stop": stops[lasts]}
+    return pa.record_batch(ranges | {"piece": pa.nulls(firsts.sum(), pa.binary())})

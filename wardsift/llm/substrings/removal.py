@@ -4,7 +4,7 @@ The aim is that of Lee et al., "Deduplicating training data makes language model
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 from wardsift.llm.batches import binary_array, flat_bytes, text_batches
 from wardsift.llm.corpus import as_bytes, join_findings, texts_of
 from wardsift.llm.substrings.doubling import rank_windows
-from wardsift.llm.substrings.pieces import collapse_copies, cut_into_pieces, shared_spans
+from wardsift.llm.substrings.pieces import collapse_copies, shared_stretches
 from wardsift.llm.substrings.spans import merged_spans, spans_by_document
-from wardsift.runtime.scratch import materialize, materialize_step
+from wardsift.runtime.scratch import materialize_step
 
 _CLEANED = "doc_id long, n_bytes long, spans array<struct<start long, stop long>>, kept binary"
 _BATCH_BYTES = 4 * 1024 * 1024
 
 
 def remove_repeated_strings(
-    documents: DataFrame, *, min_bytes: int = 50, first_bytes: int = 16, passes: int = 4
+    documents: DataFrame, *, min_bytes: int = 50, first_bytes: int = 16
 ) -> DataFrame:
     """`doc_id`, `n_bytes`, the removed `spans`, the `kept` bytes, `n_removed` and `text`.
 
@@ -33,22 +33,19 @@ def remove_repeated_strings(
     maximal removed runs, and `text` has U+FFFD where a cut split a character. Rows that share an
     id are one document with one result, for the text that sorts last.
 
-    Doubling starts from prefixes of at most `first_bytes`. Equal windows have equal anchors, so
-    the sorting is done in `passes` independent parts, one after the other, to save disk space.
-    Neither number affects the result.
+    Doubling starts from prefixes of at most `first_bytes`, which does not affect the result.
     """
-    if min(min_bytes, first_bytes, passes) < 1:
-        raise ValueError("the lengths and the number of passes must be positive")
+    if min(min_bytes, first_bytes) < 1:
+        raise ValueError("the lengths must be positive")
     step = partial(materialize_step, documents.sparkSession)
     texts, total_bytes = _one_text_per_id(as_bytes(texts_of(documents)))
 
-    shared = step("shared-spans", lambda: shared_spans(texts, total_bytes, min_bytes))
-    cut = cut_into_pieces(texts, shared, min_bytes)
-    pieces = step("pieces", lambda: cut.withColumn("part", F.pmod("anchor", passes)), "part")
-    parts = [pieces.where(F.col("part") == part).drop("part") for part in range(passes)]
-    repeats = [step("repeats", partial(_repeats, part, min_bytes, first_bytes)) for part in parts]
+    stretches = step("stretches", lambda: shared_stretches(texts, total_bytes, min_bytes))
+    collapsed = step("distinct-pieces", lambda: collapse_copies(stretches, min_bytes))
+    distinct, copies = collapsed.dropna(subset="piece"), collapsed.where(F.col("piece").isNull())
+    repeats = step("repeats", lambda: _later_windows(distinct, min_bytes, first_bytes))
 
-    spans = spans_by_document(reduce(DataFrame.union, repeats))
+    spans = spans_by_document(repeats.unionByName(copies.drop("piece")))
     cleaned = join_findings(texts, spans, "doc_id", "left").mapInArrow(_without_spans, _CLEANED)
     return cleaned.withColumns(
         {
@@ -60,20 +57,18 @@ def remove_repeated_strings(
 
 def _one_text_per_id(texts: DataFrame) -> tuple[DataFrame, int]:
     """The texts and their total size; they are shuffled only if an id repeats."""
-    sizes = texts.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.length("text")).alias("n"))
-    has_repeats, total_bytes = sizes.agg(F.max("rows") > 1, F.sum("n")).first()
+    totals = texts.agg(F.count_distinct("doc_id") < F.count("*"), F.sum(F.length("text")))
+    has_repeats, total_bytes = totals.first()
     if has_repeats:
         texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
     return texts, total_bytes or 0
 
 
-def _repeats(pieces: DataFrame, window: int, first_bytes: int) -> DataFrame:
-    """`doc_id`, `start` and `stop` of ranges that cover the windows of earlier documents."""
-    collapsed = materialize(collapse_copies(pieces), "distinct-pieces").rows
-    copies = collapsed.where(F.col("piece").isNull()).drop("piece")
-    ranked = rank_windows(collapsed.where(F.col("piece").isNotNull()), window, first_bytes)
-    later = ranked.where(F.col("doc_id") > F.col("first_doc_id"))
-    return copies.union(later.select("doc_id", "position", F.col("position") + window))
+def _later_windows(pieces: DataFrame, window: int, first_bytes: int) -> DataFrame:
+    """`doc_id`, `start` and `stop` of each window whose rank an earlier document has."""
+    later = rank_windows(pieces, window, first_bytes).where("doc_id > first_doc_id")
+    start = F.col("position")
+    return later.select("doc_id", start.alias("start"), (start + window).alias("stop"))
 
 
 def _without_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,5 +32,5 @@ def merged_spans(spans: pa.ListArray, bounds: np.ndarray) -> tuple[np.ndarray, .
 
 def cut_out(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     """The bytes of each range; ranges may overlap."""
-    whole = data.tobytes()
-    return pa.array(map(whole.__getitem__, map(slice, starts.tolist(), stops.tolist())), pa.binary())
+    whole, ranges = data.tobytes(), zip(starts.tolist(), stops.tolist())
+    return pa.array([whole[start:stop] for start, stop in ranges], pa.binary())
