@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.llm.arrays import bind, indices
-from wardsift.llm.corpus import TEXT_KEY, keyed_texts_of
+from wardsift.llm.corpus import TEXT_KEY, join_findings, keyed_texts_of
 from wardsift.operators.joins import join_per_key
 from wardsift.runtime.scratch import materialize
 
@@ -34,7 +34,7 @@ def remove_repeated_lines(documents: DataFrame, *, window: int = 3) -> DataFrame
         F.sort_array(F.collect_set(F.struct("first_line", "last_line"))).alias("covered")
     )
     texts = keyed_texts_of(documents, F.struct("*").alias("original"))
-    joined = texts.join(materialize(covered, "covered-lines").rows, TEXT_KEY, "left")
+    joined = join_findings(texts, covered, TEXT_KEY, "left")
 
     lines = F.when(F.col("text") != "", _lines()).otherwise(F.array())
     split = joined.withColumn("lines", lines)
