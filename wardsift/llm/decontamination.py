@@ -84,7 +84,9 @@ def benchmark_overlaps(
     Words are lower-cased runs of letters and digits, so case and punctuation hide nothing.
     """
     items = benchmark.select("item_id", _word_hashes().alias("words"))
-    item_seeds = _seeds(items, overlap).select(
+    mask_length = F.get(F.lit(list(map(len, overlap.masks))), "mask")
+    whole_seeds = _seeds(items, overlap).where(F.col("word") + mask_length <= F.size("words"))
+    item_seeds = whole_seeds.select(
         "seed",
         "item_id",
         _surroundings(overlap).alias("item_words"),
@@ -115,19 +117,20 @@ def _word_hashes() -> Column:
 
 
 def _seeds(rows: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each row once for every `word` and mask that fits there, with that `seed`."""
-    words, word = F.col("words"), F.col("word")
-    masks = len(overlap.masks)
-    slots = rows.withColumn("slot", F.explode(indices(F.size(words) * masks)))
-    placed = slots.withColumn("word", (F.col("slot") / masks).cast("int"))
-    hashes = [
-        F.when(
-            (F.col("slot") % masks == number) & (word + len(mask) <= F.size(words)),
-            F.xxhash64(F.lit(number), *(words[word + step] for step in _ones(mask))),
-        )
+    """Each row once for every `word` and `mask` number, with that `seed`.
+
+    Near the end a mask overhangs the text. Such a seed equals no whole one, and filtering it out
+    here would make Spark hash every seed several times.
+    """
+    placed = rows.withColumn("word", F.explode(indices(F.size("words"))))
+    steps = range(max(map(len, overlap.masks)))
+    ahead = {f"ahead_{step}": F.get("words", F.col("word") + step) for step in steps}
+    seeds = [
+        F.xxhash64(F.lit(number), *(f"ahead_{step}" for step in _ones(mask)))
         for number, mask in enumerate(overlap.masks)
     ]
-    return placed.withColumn("seed", F.coalesce(*hashes)).dropna(subset="seed").drop("slot")
+    per_mask = F.posexplode(F.array(*seeds)).alias("mask", "seed")
+    return placed.withColumns(ahead).select(*placed.columns, per_mask)
 
 
 def _surroundings(overlap: Overlap) -> Column:
