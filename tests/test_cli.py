@@ -1,9 +1,14 @@
 """The command line, from an empty folder to an export."""
 
 import pytest
+from pyspark.sql.types import StructType
 
-from tests.support import rows_of
+from tests.hospital import edit
+from tests.support import add_file, rows_of
 from wardsift.cli.main import main
+from wardsift.errors import SOURCE_FAILURES
+from wardsift.model.entities import PATIENTS, REGISTER
+from wardsift.model.source import EDIT_EVENTS
 from wardsift.plans.review.worklists import PUBLISHED_SIZES
 from wardsift.sources.mart import Mart
 
@@ -39,6 +44,15 @@ def test_a_day_at_the_command_line(spark, hospital, tmp_path, capsys):
     assert rows_of(exported, "patient_id", "social_security") == [(1, "C12")]
 
 
+def test_edits_are_refused_if_any_file_lacks_the_decision(hospital):
+    narrow = StructType([column for column in EDIT_EVENTS.schema if column.name != "registered"])
+    add_file(hospital.folder, EDIT_EVENTS.name, narrow, [edit(1, "Nein", seq=900)])
+    hospital.sync(PATIENTS)
+    with pytest.raises(SOURCE_FAILURES, match="lacks the column registered"):
+        main(["edits", "--source", str(hospital.folder), "--mart", hospital.mart.root])
+    assert not hospital.mart.table(REGISTER).exists()
+
+
 def test_a_missing_location_is_a_usage_error(spark, capsys):
     with pytest.raises(SystemExit):
         main(["refresh"])

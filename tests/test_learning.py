@@ -1,6 +1,6 @@
 """The inclusion model and the clusters of courses."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.hospital import TODAY
 from tests.support import at, rows_of, run_sql
-from wardsift.model.entities import GCS_SCORE, PATIENTS, REGISTER
+from wardsift.model.entities import GCS_SCORE, GENERAL_CONSENT, PATIENTS, REGISTER
 from wardsift.plans.learning.courses import cluster_courses
 from wardsift.plans.learning.inclusion import score_inclusion
 from wardsift.runtime.local import local_frame
@@ -59,6 +59,16 @@ def test_too_few_decisions_give_even_odds(spark):
     assert scores.held_out_auc is None
 
 
+def test_every_consent_code_that_occurs_can_tell_patients_apart(spark):
+    numbers, given = range(200), datetime(2026, 6, 1)
+    tables = {
+        PATIENTS: [(each, date(1950 + each % 50, 1, 1 + each % 7), None, None) for each in numbers],
+        REGISTER: [(each, ["Nein", "Ja"][each % 2], each) for each in numbers],
+        GENERAL_CONSENT: [(each, each, given, [17, 2**40][each % 2]) for each in numbers],
+    }
+    assert score_inclusion(mart_with(spark, tables), TODAY).held_out_auc > 0.99
+
+
 def assert_settled(clusters, count):
     """Nearly everyone is nearest to their own cluster's mean, and the means are as reported."""
     rows = np.array(rows_of(clusters.rows.drop("patient_id")))

@@ -147,6 +147,16 @@ def test_many_small_writes_are_compacted_without_changing_the_rows(
     assert dict(table.spark.read.parquet(*table.live_folders()).collect()) == expected
 
 
+def test_a_job_retires_only_the_copies_that_it_published(spark, tmp_path, frame, monkeypatch):
+    monkeypatch.setattr(mart_module, "READING_SECONDS", 0)
+    Mart(spark, str(tmp_path)).publish(NOTES, frame((0, "an earlier run's")))
+    mart = Mart(spark, str(tmp_path))
+    for number in (1, 2, 3):
+        mart.publish(NOTES, frame((number, "own")))
+    assert rows_of(spark.read.parquet(str(tmp_path / "notes")), "key") == [(0,), (3,)]
+    assert rows_of(mart.read(NOTES), "key") == [(3,)]
+
+
 def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
     def file_of(table):
         return Path(urlparse(table.rows.inputFiles()[0]).path)

@@ -88,7 +88,7 @@ def _list(call: Invocation) -> None:
 
 def _edits(call: Invocation) -> None:
     """Apply the edit log to the register."""
-    apply_edits(call.mart, call.edits)
+    apply_edits(call.mart, call.edit_log.read_every_file_checked(EDIT_EVENTS))
 
 
 def _serve(call: Invocation) -> None:

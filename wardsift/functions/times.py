@@ -44,17 +44,27 @@ def whole_second(time: Column) -> Column:
     return time_of_second(second_number(time))
 
 
-def on_days(time: Column, its_day: Column, days: Collection[date | None]) -> Column:
-    """Whether a time lies on one of some days, None standing for undated rows.
+def period_start(time: Column, period_days: int) -> Column:
+    """The first day of the period that holds a time, if the calendar is cut every so many days."""
+    day = time.cast("date")
+    day_no = F.datediff(day, F.lit(date.min.isoformat()).cast("date"))
+    return F.date_sub(day, day_no % period_days)
 
-    The test on the day prunes partitions, and the one on the time prunes row groups.
-    """
-    undated = its_day.isNull() & time.isNull() & F.lit(None in days)
+
+def on_days(time: Column, days: Collection[date | None]) -> Column:
+    """Whether a time lies on one of some days, None standing for no time. Scans can use it."""
+    undated = time.isNull() & F.lit(None in days)
     if not (known := sorted(filter(None, days))):
         return undated
     last_moment = datetime.combine(known[-1], datetime.max.time())
     in_range = time.between(time_literal(known[0]), time_literal(last_moment))
-    return its_day.isin([F.lit(day.isoformat()).cast("date") for day in known]) & in_range | undated
+    return in_range & F.array_contains(day_literals(known), time.cast("date")) | undated
+
+
+def day_literals(days: Collection[date | None]) -> Column:
+    """The array of those days that are not None."""
+    texts = F.split(F.lit(",".join(day.isoformat() for day in days if day) or None), ",")
+    return texts.cast("array<date>")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

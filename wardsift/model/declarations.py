@@ -80,6 +80,7 @@ class Entity:
         defaults: Values that are stored in place of null, by column.
         id_column: A column that the sync fills with unique, rising ids.
         cursor_column: The time column by which only recent rows are fetched; None re-reads all.
+        days_per_partition: How many days of a series share a folder; more suit a sparse one.
         on_conflict: "ignore" keeps the first row of a key, "update" overwrites it with the last.
     """
 
@@ -91,6 +92,7 @@ class Entity:
     defaults: Mapping[str, str | float] = field(default_factory=dict)
     id_column: str | None = None
     cursor_column: str | None = None
+    days_per_partition: int = 1
     on_conflict: str = "ignore"
     foreign_keys: tuple[ForeignKey, ...] = field(default=(), repr=False)
 

@@ -79,6 +79,7 @@ def _consent_series(name: str, wording: Lookup) -> Entity:
         source=Selection(FACT_SIGNAL, f"parameter_id = {codes.SERIES_PARAMETERS[name]}"),
         id_column="consent_id",
         cursor_column="time_stamp",
+        days_per_partition=28,
         foreign_keys=(OF_A_PATIENT, ForeignKey("text_id", wording)),
     )
 

@@ -84,7 +84,7 @@ def rank_worklists(patients: DataFrame) -> Worklists:
 
 def publish_worklists(mart: Mart, worklists: Worklists) -> None:
     """Store the lists in one commit, so that no reader finds a patient on two, then their sizes."""
-    mart.table(PUBLISHED_LISTS).replace(worklists.stacked())
+    mart.publish(PUBLISHED_LISTS, worklists.stacked())
     publish_sizes(mart, PUBLISHED_SIZES, worklists.sizes)
 
 
@@ -95,7 +95,7 @@ def published_worklists(mart: Mart) -> Worklists:
 
 def publish_sizes(mart: Mart, table: Entity, sizes: Mapping[str, int]) -> None:
     """Store list sizes as the whole content of a table of `worklist` and `patients`."""
-    mart.table(table).replace(local_frame(mart.spark, sizes.items(), table.schema).coalesce(1))
+    mart.publish(table, local_frame(mart.spark, sizes.items(), table.schema).coalesce(1))
 
 
 def count_worklists(mart: Mart, among: Sized | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ A mart that continues from an export stores only what changes, so taking one ove
 
 from __future__ import annotations
 
+import time
+from collections import defaultdict, deque
 from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
@@ -27,6 +29,9 @@ from wardsift.sources.table import Table
 MOST_FOLDERS = 32
 MOST_SERIES_FOLDERS = 1024
 
+# A published table stays readable for this long after a newer one has taken its place.
+READING_SECONDS = 3600
+
 
 class Mart:
     """The tables under `root`. Those in `inherited` start from the flat export in `export`.
@@ -44,6 +49,7 @@ class Mart:
         self.spark = spark
         self.root = root
         self._export = FlatExport(spark, export, inherited) if export else None
+        self._published: defaultdict[str, deque[tuple[float, list[str]]]] = defaultdict(deque)
 
     @classmethod
     def of_export(cls, spark: SparkSession, export: str) -> Mart:
@@ -123,6 +129,17 @@ class Mart:
         current_id = F.coalesce("survivor_id", "patient_id")
         return joined.withColumn("patient_id", current_id).select(rows.columns)
 
+    def publish(self, entity: Entity, rows: DataFrame) -> None:
+        """Replace a derived table, and remove the long-outdated copies that this object wrote."""
+        table, own = self.table(entity), self._published[entity.name]
+        version = table.version()
+        table.replace(rows, version)
+        own.append((time.monotonic(), table.paths_written_by(version + 1)))
+        while len(own) > 1 and time.monotonic() - own[1][0] >= READING_SECONDS:
+            for path in own.popleft()[1]:
+                files, own_copy = folders.locate(self.spark, path)
+                files.delete(own_copy, True)
+
     def compact_crowded(self, *entities: Entity) -> None:
         """Compact those of a job's own tables that have grown to too many folders."""
         for table in map(self.table, entities):
@@ -131,7 +148,7 @@ class Mart:
                 table.compact()
 
     def superseded_paths(self) -> list[str]:
-        """What no new read of any table uses. The library itself removes none of it."""
+        """What no new read of any table uses, for a retention policy to dispose of."""
         names = folders.names_descending(self.spark, self.root) if self.root else ()
         tables = [
             Table(self.spark, f"{self.root}/{name}", Entity(name, StructType())) for name in names

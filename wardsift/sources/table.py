@@ -7,24 +7,28 @@ a write that stops leaves a folder that nobody reads, and a running reader keeps
 
 import json
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardsift.errors import ConcurrentWriteError
-from wardsift.functions.times import on_days
+from wardsift.functions.times import day_literals, on_days, period_start
 from wardsift.model.declarations import DATE, TEXT, Entity, columns
 from wardsift.operators.dedupe import last_per_key
 from wardsift.operators.joins import join_null_safe, join_per_key
 from wardsift.runtime import folders
 from wardsift.runtime.local import local_frame
 from wardsift.runtime.scratch import Sized, stored_size, write_observed
+from wardsift.runtime.session import shuffle_partitions
+
+_ID_BITS_PER_FILE = 22
 
 
 class _Marker(NamedTuple):
@@ -105,14 +109,20 @@ class Table:
         marker = self._marker(self.version())
         return [f"{self.folder}/{name}" for name in sorted([*marker.appended, *marker.upserted])]
 
+    def paths_written_by(self, version: int) -> list[str]:
+        """The folder and the marker that one commit added."""
+        marker = self._marker(version)
+        newest = max([*marker.appended, *marker.upserted])
+        return [f"{self.folder}/{newest}", self._marker_path(version)]
+
     def superseded_paths(self) -> list[str]:
         """The folders and markers that no new read uses, for a retention policy to dispose of."""
         version, live = self.version(), self.live_folders()
         markers = folders.names_descending(self.spark, self._commits)
         writes = folders.names_descending(self.spark, self.folder)
         old = {f"{self._commits}/{name}" for name in markers if name < _numbered(version)}
-        begun = "commit=", f"commit={_numbered(version + 1)}"
-        old |= {f"{self.folder}/{name}" for name in writes if begun[0] < name < begun[1]}
+        under_way = f"commit={_numbered(version + 1)}"
+        old |= {f"{self.folder}/{name}" for name in writes if "commit=" < name < under_way}
         return sorted(old.difference(live))
 
     @property
@@ -129,8 +139,10 @@ class Table:
     def _marker(self, version: int) -> _Marker:
         if not version:
             return _Marker(on_seed=self.seed is not None)
-        text = folders.read_marker(self.spark, f"{self._commits}/{_numbered(version)}")
-        return _Marker(**json.loads(text))
+        return _Marker(**json.loads(folders.read_marker(self.spark, self._marker_path(version))))
+
+    def _marker_path(self, version: int) -> str:
+        return f"{self._commits}/{_numbered(version)}"
 
     def _rows(
         self,
@@ -144,7 +156,7 @@ class Table:
 
         def wanted(rows: DataFrame) -> DataFrame:
             if days is not None:
-                rows = rows.where(on_days(F.col(entity.day_column), F.col("stored_day"), days))
+                rows = rows.where(self._on_days(days))
             return join_per_key(rows, among, among.rows.columns, "left_semi") if among else rows
 
         parts = [wanted(self._with_day(self.seed.rows))] if marker.on_seed else []
@@ -167,8 +179,16 @@ class Table:
         return reader.parquet(*(f"{self.folder}/{name}" for name in names))
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
-        time = self.entity.day_column
-        return rows.withColumn("stored_day", F.col(time).cast("date")) if time else rows
+        time, period = self.entity.day_column, self.entity.days_per_partition
+        return rows.withColumn("stored_day", period_start(F.col(time), period)) if time else rows
+
+    def _on_days(self, days: Collection[date | None]) -> Column:
+        """The rows of some days, with a condition on their partitions that prunes all others."""
+        period = timedelta(self.entity.days_per_partition)
+        starts = day_literals({day - (day - date.min) % period for day in days if day})
+        partition = F.col("stored_day")
+        is_wanted = F.array_contains(starts, partition) | partition.isNull() & F.lit(None in days)
+        return is_wanted & on_days(F.col(self.entity.day_column), days)
 
     def _commit(
         self, rows: DataFrame, based_on: int | None, kind: str, *, alone: bool = False
@@ -192,25 +212,31 @@ class Table:
         size = kept.size_bytes + (stored_size(self.spark, written, count) if count else 0)
         listed = {kind: [*getattr(kept, kind), name]}
         marker = kept._replace(**listed, size_bytes=size, greatest_id=greatest_id)
-        path = f"{self._commits}/{_numbered(version + 1)}"
-        try:
-            folders.create_marker(self.spark, path, json.dumps(marker._asdict()))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.folder} was changed by another job") from error
-        return count
+        # The marker alone would not tell if a retention policy had already removed the rival's.
+        if self.version() == version:
+            with suppress(FileExistsError):
+                text = json.dumps(marker._asdict())
+                folders.create_marker(self.spark, self._marker_path(version + 1), text)
+                return count
+        raise ConcurrentWriteError(f"{self.folder} was changed by another job")
 
     def _write(self, rows: DataFrame, path: str) -> tuple[int, int | None]:
         """Write a new folder; return its number of rows and their greatest id."""
         entity, partition_by = self.entity, ()
         rows = self._with_day(rows.select(entity.schema.names).to(entity.schema))
         if entity.day_column:
-            # Rebalancing gives a quiet day one file and splits a busy one.
-            partition_by = ("stored_day",)
-            rows = rows.hint("rebalance", F.col("stored_day"))
+            rows, partition_by = self._dealt_by_day(rows), ("stored_day",)
         top = F.max(entity.id_column or F.lit(0))
         count, observed = write_observed(rows, path, *partition_by, greatest_id=top)
         return count, observed["greatest_id"]
 
+    def _dealt_by_day(self, rows: DataFrame) -> DataFrame:
+        """Give a quiet day one file and split a busy one, by runs of ids if there are ids."""
+        if not self.entity.id_column:
+            return rows.hint("rebalance", F.col("stored_day"))
+        run_of_ids = F.shiftright(self.entity.id_column, _ID_BITS_PER_FILE)
+        return rows.repartition(shuffle_partitions(self.spark), "stored_day", run_of_ids)
+
 
 def _numbered(version: int) -> str:
     return f"{version:012d}"

@@ -5,9 +5,10 @@ from datetime import datetime
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from wardsift.errors import LostOffsetError, MissingColumnsError
 from wardsift.functions.times import time_literal
@@ -17,7 +18,7 @@ FILES_PER_BATCH = 1000
 
 _NO_FILES_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
-# For each type, a value that no source holds. A stream reads it where a file lacks a column.
+# For each type, a value that no source holds. It is read where a file lacks a column.
 _ABSENT = {
     BIGINT: "-9223372036854775801L",
     INT: "-2147483641",
@@ -76,6 +77,11 @@ class ParquetWarehouse:
         self._file_schemas[table.name] = found.schema
         return declared
 
+    def read_every_file_checked(self, table: SourceTable) -> DataFrame:
+        """Like `read`, but any file that lacks a declared column fails; nothing is pushed down."""
+        self.read(table)
+        return _with_every_column(self.spark.read, f"{self.folder}/{table.name}.parquet", table)
+
     def stream(self, table: SourceTable, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table's files as a stream, oldest first; a backlog takes several batches.
 
@@ -87,23 +93,9 @@ class ParquetWarehouse:
             if error.getCondition() not in _NO_FILES_YET:
                 raise
 
-        absent = {column.name: _absent_value(column.dataType) for column in table.schema}
-        with_defaults = T.StructType(
-            [
-                T.StructField(each.name, each.dataType, True, {"EXISTS_DEFAULT": absent[each.name]})
-                for each in table.schema
-            ]
-        )
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # Spark streams a plain path only if it is a folder; a pattern may match a file too.
-        rows = reader.schema(with_defaults).parquet(f"{self.folder}/{{{table.name}.parquet}}")
-
-        names = (F.when(F.col(name) == F.expr(value), name) for name, value in absent.items())
-        lacking = F.coalesce(*names)
-        # Spark moves no other filter ahead of one that uses the file's name.
-        complaint = F.format_string("%s lacks the column %s", F.input_file_name(), lacking)
-        checked = rows.where(F.assert_true(lacking.isNull(), complaint).isNull())
-        return checked.select(*(F.col(name).alias(name, metadata={}) for name in absent))
+        return _with_every_column(reader, f"{self.folder}/{{{table.name}.parquet}}", table)
 
 
 @dataclass(frozen=True)
@@ -123,6 +115,24 @@ class WarehouseAsOf:
         return self.current.read(table).where(F.col("loaded_at") <= time_literal(self.moment))
 
 
+def _with_every_column(
+    reader: DataFrameReader | DataStreamReader, path: str, table: SourceTable
+) -> DataFrame:
+    """Read absent columns as marks, like columns added with a default, and fail on a mark."""
+    marks = {column.name: _absent_value(column.dataType) for column in table.schema}
+    with_defaults = [
+        T.StructField(column.name, column.dataType, True, {"EXISTS_DEFAULT": marks[column.name]})
+        for column in table.schema
+    ]
+    rows = reader.schema(T.StructType(with_defaults)).parquet(path)
+
+    lacking = F.coalesce(*(F.when(F.col(name) == F.expr(marks[name]), name) for name in marks))
+    # Spark moves no other filter ahead of one that uses the file's name.
+    complaint = F.format_string("%s lacks the column %s", F.input_file_name(), lacking)
+    checked = rows.where(F.assert_true(lacking.isNull(), complaint).isNull())
+    return checked.select(*(F.col(name).alias(name, metadata={}) for name in marks))
+
+
 def _absent_value(kind: T.DataType) -> str:
     if isinstance(kind, T.DecimalType):
         return f"-{'9' * (kind.precision - kind.scale)}.{'7' * kind.scale}BD"

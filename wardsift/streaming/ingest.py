@@ -57,16 +57,16 @@ def ingest_timely_signals(
     members' rows may move it, and Spark's watermark would need the cohort fixed at the start.
     """
     job = f"timely_{series.name}"
-    progress = mart.table(Entity(f"{job}_newest", columns(newest=TIME)))
+    progress = Entity(f"{job}_newest", columns(newest=TIME))
 
     def store(rows: DataFrame) -> None:
-        (newest,) = progress.read().first() or [None]
+        (newest,) = mart.read(progress).first() or [None]
         if newest:
             rows = rows.where(F.col("time_stamp") > time_literal(newest - lateness))
         (batch,) = stage(current_cohort().restrict(rows), [series])
         store_batch(mart, batch)
         if batch.newest and batch.newest > (newest or datetime.min):
-            progress.replace(local_frame(mart.spark, [(batch.newest,)], progress.entity.schema))
+            mart.publish(progress, local_frame(mart.spark, [(batch.newest,)], progress.schema))
 
     return start_stream(_dated_rows(signals, [series]), checkpoint_in(mart, job), store, every)
 

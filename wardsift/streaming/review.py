@@ -164,7 +164,7 @@ def _publish_if_changed(mart: Mart, scores: LatestReadings, among: Sized | None)
     lists = rank_worklists(_listed_patients(mart, scores, None))
     # The lists come last: if the job stops in between, they still differ and both are redone.
     publish_sizes(mart, LIVE_WORKLIST_SIZES, lists.sizes)
-    published.replace(lists.rows)
+    mart.publish(LIVE_WORKLISTS, lists.rows)
 
 
 def _listed_patients(mart: Mart, scores: LatestReadings, among: Sized | None) -> DataFrame:
