@@ -17,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardsift.operators.joins import BROADCAST_SETTING
+from wardsift.runtime import scratch
+from wardsift.sources import table as table_module
 
 at = datetime.fromisoformat
 
@@ -64,6 +66,39 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """Gather the frames that are written to scratch space or to a table within a block."""
+    frames, write = [], scratch.write_observed
+
+    def recording(rows, *arguments, **aggregates):
+        frames.append(rows)
+        return write(rows, *arguments, **aggregates)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (scratch, table_module):
+            patch.setattr(module, "write_observed", recording)
+        yield frames
+
+
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """Run a frame and return the number of rows in each of its shuffles."""
+
+    def below(node) -> Iterator[int]:
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan()))
+
+
 def run_sql(folder: Path, statement: str) -> list[tuple]:
     """The rows of a statement in DuckDB, with each table of the folder as a view."""
     with _views_of(folder) as database:

@@ -48,7 +48,7 @@ def create_marker(spark: SparkSession, path: str, text: str) -> None:
     stream.write(text.encode())
     stream.close()
     try:
-        if files.getScheme() == "file":
+        if files.getUri().getScheme() == "file":
             # Renaming replaces a local file, whereas linking refuses to.
             os.link(*(files.makeQualified(each).toUri().getPath() for each in (draft, marker)))
         elif files.exists(marker) or not files.rename(draft, marker):
