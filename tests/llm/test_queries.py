@@ -6,10 +6,9 @@ import zlib
 import numpy as np
 import pytest
 
-from tests.support import assert_matches_sql, plan_of, rows_of, run_sql
+from tests.support import assert_matches_sql, plan_of, rows_of, run_sql, written_frames
 from wardsift.llm import queries
 from wardsift.llm.tokens.encoding import TOKEN_ID
-from wardsift.runtime import scratch
 
 WITHOUT_PYTHON = [
     queries.benchmark_contamination,
@@ -36,15 +35,10 @@ def test_the_result_is_what_its_sql_states(spark, folder, query):
 
 
 @pytest.mark.parametrize("query", WITHOUT_PYTHON)
-def test_no_step_leaves_the_jvm_or_joins_all_pairs(spark, sample_tables, monkeypatch, query):
-    plans, write = [], scratch.write_observed
-
-    def recording(rows, *arguments, **aggregates):
-        plans.append(plan_of(rows))
-        return write(rows, *arguments, **aggregates)
-
-    monkeypatch.setattr(scratch, "write_observed", recording)
-    plans.append(plan_of(query(spark, str(sample_tables / "sf0.001"))))
+def test_no_step_leaves_the_jvm_or_joins_all_pairs(spark, sample_tables, query):
+    with written_frames() as frames:
+        frames.append(query(spark, str(sample_tables / "sf0.001")))
+    plans = map(plan_of, frames)
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", "".join(plans))
 
 
