@@ -84,7 +84,7 @@ def test_contexts_of_known_values_lead_to_new_formats_and_on_to_new_contexts(spa
     texts += [f"see the 192.0.2.{number}" for number in range(20)] + ["see the X-1234567"]
 
     assert discovered(spark, texts) == dict.fromkeys([*local, "P-55501"], "phone")
-    assert discovered(spark, texts, rules=Bootstrap(rounds=1)) == dict.fromkeys(local, "phone")
+    assert discovered(spark, texts, rules=Bootstrap(steps=1)) == dict.fromkeys(local, "phone")
 
 
 def test_given_seeds_add_a_kind_but_copies_add_no_trust(spark):

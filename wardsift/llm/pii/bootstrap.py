@@ -2,9 +2,9 @@
 
 The scheme is that of Agichtein and Gravano, "Snowball: extracting relations from large plain-text
 collections" (2000). Values and the word patterns around them form a bipartite graph. A pattern is
-trusted for a kind if the values that it surrounds are mostly known to be of that kind, and a value
+trusted for a kind if the values that it sursteps are mostly known to be of that kind, and a value
 is believed if trusted patterns surround it. Believed values vouch for further patterns in the next
-round. Kinds count against each other, which keeps contexts such as "the ..." from being trusted.
+step. Kinds count against each other, which keeps contexts such as "the ..." from being trusted.
 """
 
 from dataclasses import dataclass
@@ -25,13 +25,13 @@ class Bootstrap:
     A pattern's confidence in a kind is the summed confidence of its values of that kind, divided
     by the number of its known values, `unknown_weight` for each other value, and `doubt`. Distinct
     values count, so a passage does not gain weight by being copied. Patterns and values are
-    accepted from `min_confidence` on, for at most `rounds` steps away from the seeds.
+    accepted from `min_confidence` on, for at most `steps` steps away from the seeds.
     """
 
     min_confidence: float = 0.8
     unknown_weight: float = 0.25
     doubt: float = 1.0
-    rounds: int = 4
+    steps: int = 4
 
     def __post_init__(self) -> None:
         if self.doubt <= 0 or self.unknown_weight < 0 or not 0 < self.min_confidence <= 1:
@@ -66,21 +66,21 @@ def pattern_graph(candidates: DataFrame) -> DataFrame:
 
 
 def discover(graph: DataFrame, seeds: DataFrame, rules: Bootstrap) -> Materialized:
-    """`value`, `kind`, `confidence` and `round` of the seeds (round 0) and of all they lead to.
+    """`value`, `kind`, `confidence` and `step` of the seeds (step 0) and of all they lead to.
 
     `seeds` has `value` and `kind`. Of two kinds that tie, the later in the alphabet wins.
     """
     edges = materialize(graph, "pattern-graph").rows
     certain = seeds.dropna().groupBy("value").agg(F.max("kind").alias("kind"))
-    known = materialize(certain.withColumns({"confidence": F.lit(1.0), "round": F.lit(0)}), "known")
-    for number in range(1, rules.rounds + 1):
+    known = materialize(certain.withColumns({"confidence": F.lit(1.0), "step": F.lit(0)}), "known")
+    for number in range(1, rules.steps + 1):
         labelled = join_per_key(edges, known, ["value"], "left")
         trusted = materialize(_trusted_patterns(labelled, rules), "trusted-patterns")
         if not trusted.count:
             break
         open_edges = labelled.where(F.col("kind").isNull()).select("pattern", "value")
         believed = _believed_values(join_per_key(open_edges, trusted, ["pattern"], "inner"), rules)
-        grown = known.rows.unionByName(believed.withColumn("round", F.lit(number)))
+        grown = known.rows.unionByName(believed.withColumn("step", F.lit(number)))
         before, known = known.count, materialize(grown, "known")
         if known.count == before:
             break
