@@ -21,6 +21,12 @@ def binary_array(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def cut_out(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """A copy of the bytes of each range; ranges may overlap."""
+    whole, ranges = data.tobytes(), zip(starts.tolist(), stops.tolist())
+    return pa.array([whole[start:stop] for start, stop in ranges], pa.binary())
+
+
 def bounded_runs(bounds: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Cut values with these bounds into runs of at most `most` units; a larger value is alone."""
     start = 0

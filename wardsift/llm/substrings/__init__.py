@@ -1,5 +1,7 @@
 """Remove long strings that an earlier document contains, by sorting suffixes.
 
-A *window* is the string of the threshold's length that starts at some byte. `pieces` prepares the
-text whose suffixes have to be sorted, `doubling` sorts them, and `removal` cuts the documents.
+A *window* is the string of the threshold's length that starts at some byte. Sorting takes dozens
+of bytes of shuffle per byte of text, so `stretches` first rules out the windows that cannot repeat
+and `pieces` collapses exact copies. `doubling` sorts the rest, and `removal` cuts the documents.
+No hash ever declares two strings equal.
 """

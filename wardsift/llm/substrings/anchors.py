@@ -20,6 +20,16 @@ _WINDOWS_AT_ONCE = 1 << 15
 _LONG_RUN = 64
 
 
+def short_anchor(window: int) -> int:
+    """A length at which anchors change rarely, so that few of them are shuffled."""
+    return max(1, (window - 1) // 2)
+
+
+def long_anchor(window: int) -> int:
+    """A length at which anchors cut close to where two pieces of text begin to differ."""
+    return max(1, window - 2)
+
+
 def anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int) -> np.ndarray:
     """Runs that hold every window of every text exactly once; no window crosses a bound."""
     found = [np.empty(0, RUN)]

@@ -1,9 +1,8 @@
-"""Reduce a corpus to the text whose suffixes have to be sorted, without losing a match.
+"""Let one of several pieces that are equal byte for byte stand for all in the sort.
 
-Sorting takes dozens of bytes of shuffle per byte of text, so two kinds of windows are spared it.
-A window whose anchor no other document has cannot occur in another document. And of pieces that
-are equal byte for byte, the first document's stands for all. Hashes never declare two strings
-equal: if two anchors collide, more is sorted than was necessary.
+Text is cut where the anchor changes, so copies of a passage fall into the same pieces. The windows
+of a later copy would get the very ranks of the first, so they need no sorting to be known as
+repeats. Nor does a piece that is left alone with its anchor, as all its ranks would be unique.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,114 +13,70 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wardsift.llm.batches import binary_array, flat_bytes, text_batches
-from wardsift.llm.corpus import join_findings
-from wardsift.llm.substrings.anchors import RUN, anchor_runs
-from wardsift.llm.substrings.spans import cut_out, merged_spans, spans_by_document
-from wardsift.runtime.scratch import materialize
-from wardsift.runtime.session import shuffle_partitions
+from wardsift.llm.batches import binary_array, cut_out, flat_bytes, text_batches
+from wardsift.llm.substrings.anchors import anchor_runs, long_anchor, short_anchor
+from wardsift.llm.substrings.spans import BUCKET_BYTES, RANGES, by_bucket, packed_ranges, records_of
 
-_MARKED_RUN = np.dtype([("run", RUN), ("is_shared", "?")])
+# A piece `is_open` if others with its anchor may lie in another bucket.
+_LABEL = np.dtype(
+    [("doc_id", "<i8"), ("start", "<i4"), ("anchor", "<i8"), ("is_open", "?"), ("length", "<i4")]
+)
 
-# A task holds the anchors of about this much text at a time, before and after the shuffle.
-_BUCKET_BYTES = 8 * 1024 * 1024
-_BUCKETS_PER_TASK = 4
-_CUT_BYTES = 2 * 1024 * 1024
+# A batch sends an anchor's bucket its fair share of pieces at most, or this many if that is more.
+_FEWEST_SENT = 4
 
 
-def shared_stretches(texts: DataFrame, total_bytes: int, window: int) -> DataFrame:
-    """`doc_id`, `start` and `piece`: the stretches of windows with another document's anchor."""
-    least = _BUCKETS_PER_TASK * shuffle_partitions(texts.sparkSession)
-    buckets = max(least, total_bytes // _BUCKET_BYTES)
-    dealt = texts.mapInArrow(partial(_deal_runs, window, buckets), "bucket long, runs binary")
+def collapse_copies(stretches: DataFrame, window: int, buckets: int) -> DataFrame:
+    """Rows of `RANGES` for the later copies, and of `doc_id`, `start` and `piece` to be sorted."""
 
-    def shared_ranges(bucket: pa.Table) -> pa.Table:
-        marked, _ = _mark_shared(flat_bytes(bucket["runs"].combine_chunks())[0].view(_MARKED_RUN))
-        runs = marked["run"].compress(marked["is_shared"])
-        starts = runs["start"].copy()
-        stops = starts + runs["n_windows"] + (window - 1)
-        return pa.table({"doc_id": runs["text"].copy(), "start": starts, "stop": stops})
+    def collapse(bucket: pa.Table) -> pa.Table:
+        coarse_copies, contested = _sifted(_received(bucket))
+        fine_copies, contested = _sifted(_cut_at_anchors(contested, window, long_anchor(window)))
+        ranges = [_as_ranges(copies, buckets) for copies in (coarse_copies, fine_copies)]
+        unsettled = pa.table(contested.select(["doc_id", "start", "piece"]))
+        return pa.concat_tables([*ranges, unsettled], promote_options="default")
 
-    ranges = dealt.groupBy("bucket").applyInArrow(shared_ranges, "doc_id long, start int, stop int")
-    spans = materialize(spans_by_document(ranges), "shared-spans").rows
-    joined = join_findings(texts, spans, "doc_id")
-    return joined.mapInArrow(_cut_stretches, "doc_id long, start int, piece binary")
+    deal = partial(_deal_pieces, window, buckets)
+    dealt = stretches.mapInArrow(deal, "bucket long, labels binary, pieces binary")
+    schema = f"{RANGES}, doc_id long, start int, piece binary"
+    return dealt.groupBy("bucket").applyInArrow(collapse, schema)
 
 
-def collapse_copies(stretches: DataFrame, window: int) -> DataFrame:
-    """`doc_id`, `start`, `stop` and `piece`, which is null for copies of an earlier document's.
-
-    Stretches are cut where the anchor changes, so copies of a passage fall into the same pieces.
-    A piece that is no copy is returned only if it may share a window with another document's. The
-    range sort splits a frequent anchor like any other rows; what it separates is left to be sorted.
-    """
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, _CUT_BYTES, "piece"):
-            yield _cut_at_anchors(batch, window, _short_anchor(window))
-
-    pieces = stretches.mapInArrow(cut, "doc_id long, start int, piece binary, anchor long")
-    ordered = pieces.repartitionByRange("anchor", "doc_id").sortWithinPartitions("anchor")
-    schema = "doc_id long, start int, stop int, piece binary"
-    return ordered.mapInArrow(partial(_collapse, window), schema)
-
-
-def _short_anchor(window: int) -> int:
-    """Short anchors change rarely, so few rows are shuffled."""
-    return max(1, (window - 1) // 2)
-
-
-def _long_anchor(window: int) -> int:
-    """Long anchors cut close to where two pieces begin to differ."""
-    return window - window // 8
-
-
-def _deal_runs(
+def _deal_pieces(
     window: int, buckets: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, _BUCKET_BYTES):
-        runs = anchor_runs(*flat_bytes(batch["text"]), window, _short_anchor(window))
-        runs["text"] = batch["doc_id"].to_numpy()[runs["text"]]
-        marked = np.zeros(len(runs), _MARKED_RUN)
-        marked["run"] = runs
-        marked, is_first = _mark_shared(marked)
-
-        # One run is enough to tell a bucket that an anchor is shared. The others go anywhere.
-        runs, is_spare = marked["run"], marked["is_shared"] & ~is_first
-        bucket = np.where(is_spare, runs["anchor"] ^ runs["text"], runs["anchor"]) % buckets
-        order = bucket.argsort()
-        used, firsts = np.unique(bucket[order], return_index=True)
-        packed = binary_array(marked.take(order), np.append(firsts, len(order)))
-        yield pa.record_batch({"bucket": used, "runs": packed})
-
-
-def _mark_shared(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort runs by anchor and mark the anchors of several documents; also flag each first run."""
-    marked = marked.take(marked["run"]["anchor"].argsort())
-    anchors, doc_ids = marked["run"]["anchor"], marked["run"]["text"]
-    is_first = np.ones(len(marked), bool)
-    is_first[1:] = anchors[1:] != anchors[:-1]
-    groups = is_first.cumsum() - 1
-
-    is_shared = np.zeros(len(marked), bool)
-    is_shared[groups[marked["is_shared"] | (~is_first & (doc_ids != np.roll(doc_ids, 1)))]] = True
-    marked["is_shared"] = is_shared[groups]
-    return marked, is_first
-
-
-def _cut_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, _CUT_BYTES):
-        data, bounds = flat_bytes(batch["text"])
-        rows, starts, stops = merged_spans(batch["spans"], bounds)
+    """Send pieces to their anchor's bucket. A frequent anchor is salted, but for one piece."""
+    for batch in text_batches(batches, BUCKET_BYTES, "piece"):
+        pieces = _cut_at_anchors(batch, window, short_anchor(window))
+        doc_ids, starts, anchors = (pieces[name].to_numpy() for name in _LABEL.names[:3])
+        groups = _numbered(pieces["anchor"])
+        is_open = np.bincount(groups)[groups] > max(_FEWEST_SENT, len(groups) // buckets)
+        is_first = np.diff(np.maximum.accumulate(groups), prepend=-1) > 0
+        salts = (doc_ids[0] | 1) * (is_open & ~is_first)
+
+        lengths = pc.binary_length(pieces["piece"]).to_numpy()
+        labels = np.rec.fromarrays([doc_ids, starts, anchors, is_open, lengths], _LABEL)
+        order, used, bounds = by_bucket((anchors ^ salts) % buckets)
+        data, piece_bounds = flat_bytes(pieces["piece"].take(order))
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].take(rows),
-                "start": starts.astype(np.int32),
-                "piece": cut_out(data, bounds[rows] + starts, bounds[rows] + stops),
+                "bucket": used,
+                "labels": binary_array(labels.take(order), bounds),
+                "pieces": binary_array(data, piece_bounds[bounds]),
             }
         )
 
 
+def _received(bucket: pa.Table) -> pa.RecordBatch:
+    """A bucket's pieces; one open piece opens all others with its anchor."""
+    labels = records_of(bucket["labels"], _LABEL)
+    columns = {name: labels[name].copy() for name in ("doc_id", "start", "anchor")}
+    columns["is_open"] = np.isin(labels["anchor"], labels["anchor"][labels["is_open"]])
+    bounds = np.append(0, labels["length"].cumsum())
+    columns["piece"] = binary_array(records_of(bucket["pieces"], np.uint8), bounds)
+    return pa.record_batch(columns)
+
+
 def _cut_at_anchors(pieces: pa.RecordBatch, window: int, anchor: int) -> pa.RecordBatch:
     """One smaller piece, with its `anchor`, for each run of windows; other columns are repeated."""
     data, bounds = flat_bytes(pieces["piece"])
@@ -137,21 +92,8 @@ def _cut_at_anchors(pieces: pa.RecordBatch, window: int, anchor: int) -> pa.Reco
     )
 
 
-def _collapse(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        # The first and the last anchor may go on in another batch.
-        anchors = batch["anchor"].to_numpy()
-        is_open = pa.array((anchors == anchors[0]) | (anchors == anchors[-1]))
-        copies, contested = _sifted(batch.append_column("is_open", is_open))
-        yield _as_ranges(copies)
-        copies, contested = _sifted(_cut_at_anchors(contested, window, _long_anchor(window)))
-        yield _as_ranges(copies)
-        stops = pc.add(contested["start"], pc.binary_length(contested["piece"]))
-        yield contested.append_column("stop", stops).select(["doc_id", "start", "stop", "piece"])
-
-
 def _sifted(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """The copies of earlier documents' pieces, and those others that still share an anchor."""
+    """The copies of earlier documents' pieces, and those others that may still share an anchor."""
     is_copy = _follows_another_document(_numbered(pieces["piece"]), pieces)
     others = pieces.filter(~is_copy)
     anchors = _numbered(others["anchor"])
@@ -161,6 +103,7 @@ def _sifted(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
 
 
 def _numbered(values: pa.Array) -> np.ndarray:
+    """Number distinct values in the order of their first appearance."""
     return values.dictionary_encode().indices.to_numpy()
 
 
@@ -172,13 +115,7 @@ def _follows_another_document(groups: np.ndarray, pieces: pa.RecordBatch) -> np.
     return doc_ids > least[groups]
 
 
-def _as_ranges(copies: pa.RecordBatch) -> pa.RecordBatch:
-    """The copies without their bytes; one that carries on from the row before is joined to it."""
-    doc_ids, starts = copies["doc_id"].to_numpy(), copies["start"].to_numpy()
-    stops = starts + pc.binary_length(copies["piece"]).to_numpy().astype(np.int32)
-    is_edge = np.ones(len(copies) + 1, bool)
-    overlaps = (starts[:-1] <= starts[1:]) & (starts[1:] <= stops[:-1]) & (stops[:-1] <= stops[1:])
-    is_edge[1:-1] = ~overlaps | (doc_ids[1:] != doc_ids[:-1])
-    firsts, lasts = is_edge[:-1], is_edge[1:]
-    ranges = {"doc_id": doc_ids[firsts], "start": starts[firsts], "stop": stops[lasts]}
-    return pa.record_batch(ranges | {"piece": pa.nulls(firsts.sum(), pa.binary())})
+def _as_ranges(pieces: pa.RecordBatch, buckets: int) -> pa.Table:
+    starts = pieces["start"].to_numpy()
+    stops = starts + pc.binary_length(pieces["piece"]).to_numpy()
+    return packed_ranges(pieces["doc_id"].to_numpy(), starts, stops, buckets)

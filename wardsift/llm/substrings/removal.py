@@ -11,15 +11,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsift.llm.batches import binary_array, flat_bytes, text_batches
-from wardsift.llm.corpus import as_bytes, join_findings, texts_of
+from wardsift.llm.batches import binary_array
+from wardsift.llm.corpus import as_bytes, texts_of
 from wardsift.llm.substrings.doubling import rank_windows
-from wardsift.llm.substrings.pieces import collapse_copies, shared_stretches
-from wardsift.llm.substrings.spans import merged_spans, spans_by_document
+from wardsift.llm.substrings.pieces import collapse_copies
+from wardsift.llm.substrings.spans import (
+    RANGES,
+    MarkedTexts,
+    bucket_count,
+    packed_ranges,
+    with_ranges,
+)
+from wardsift.llm.substrings.stretches import shared_stretches
 from wardsift.runtime.scratch import materialize_step
 
 _CLEANED = "doc_id long, n_bytes long, spans array<struct<start long, stop long>>, kept binary"
-_BATCH_BYTES = 4 * 1024 * 1024
 
 
 def remove_repeated_strings(
@@ -39,14 +45,14 @@ def remove_repeated_strings(
         raise ValueError("the lengths must be positive")
     step = partial(materialize_step, documents.sparkSession)
     texts, total_bytes = _one_text_per_id(as_bytes(texts_of(documents)))
+    buckets = bucket_count(documents.sparkSession, total_bytes)
 
-    stretches = step("stretches", lambda: shared_stretches(texts, total_bytes, min_bytes))
-    collapsed = step("distinct-pieces", lambda: collapse_copies(stretches, min_bytes))
-    distinct, copies = collapsed.dropna(subset="piece"), collapsed.where(F.col("piece").isNull())
-    repeats = step("repeats", lambda: _later_windows(distinct, min_bytes, first_bytes))
+    stretches = step("stretches", lambda: shared_stretches(texts, min_bytes, buckets))
+    collapsed = step("pieces", lambda: collapse_copies(stretches, min_bytes, buckets))
+    distinct, copies = collapsed.dropna(subset="piece"), collapsed["bucket", "ranges"].dropna()
+    repeats = step("repeats", lambda: _later_windows(distinct, min_bytes, first_bytes, buckets))
 
-    spans = spans_by_document(repeats.unionByName(copies.drop("piece")))
-    cleaned = join_findings(texts, spans, "doc_id", "left").mapInArrow(_without_spans, _CLEANED)
+    cleaned = with_ranges(texts, repeats.union(copies), buckets, _without_ranges, _CLEANED)
     return cleaned.withColumns(
         {
             "n_removed": F.col("n_bytes") - F.length("kept"),
@@ -64,29 +70,32 @@ def _one_text_per_id(texts: DataFrame) -> tuple[DataFrame, int]:
     return texts, total_bytes or 0
 
 
-def _later_windows(pieces: DataFrame, window: int, first_bytes: int) -> DataFrame:
-    """`doc_id`, `start` and `stop` of each window whose rank an earlier document has."""
+def _later_windows(pieces: DataFrame, window: int, first_bytes: int, buckets: int) -> DataFrame:
+    """The `RANGES` of the windows whose rank an earlier document has."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids, starts = batch["doc_id"].to_numpy(), batch["position"].to_numpy()
+            yield from packed_ranges(doc_ids, starts, starts + window, buckets).to_batches()
+
     later = rank_windows(pieces, window, first_bytes).where("doc_id > first_doc_id")
-    start = F.col("position")
-    return later.select("doc_id", start.alias("start"), (start + window).alias("stop"))
-
-
-def _without_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, _BATCH_BYTES):
-        data, bounds = flat_bytes(batch["text"])
-        rows, starts, stops = merged_spans(batch["spans"], bounds)
-        edges = np.column_stack([starts, stops]) + bounds[rows, None]
-        runs = np.diff(edges.ravel(), prepend=0, append=len(data))
-        kept = data[np.repeat(np.arange(len(runs)) % 2 == 0, runs)]
-
-        spans_before = rows.searchsorted(np.arange(len(bounds)))
-        removed_before = np.append(0, np.cumsum(stops - starts))[spans_before]
-        spans = pa.StructArray.from_arrays([starts, stops], ["start", "stop"])
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_bytes": np.diff(bounds),
-                "spans": pa.ListArray.from_arrays(spans_before.astype(np.int32), spans),
-                "kept": binary_array(kept, bounds - removed_before),
-            }
-        )
+    return later.select("doc_id", "position").mapInArrow(pack, RANGES)
+
+
+def _without_ranges(texts: MarkedTexts) -> pa.Table:
+    doc_ids, data, bounds, rows, starts, stops = texts
+    edges = np.column_stack([starts, stops]) + bounds[rows, None]
+    runs = np.diff(edges.ravel(), prepend=0, append=len(data))
+    kept = data[np.repeat(np.arange(len(runs)) % 2 == 0, runs)]
+
+    spans_before = rows.searchsorted(np.arange(len(bounds)))
+    removed_before = np.append(0, np.cumsum(stops - starts))[spans_before]
+    spans = pa.StructArray.from_arrays([starts, stops], ["start", "stop"])
+    return pa.table(
+        {
+            "doc_id": doc_ids,
+            "n_bytes": np.diff(bounds),
+            "spans": pa.ListArray.from_arrays(spans_before.astype(np.int32), spans),
+            "kept": binary_array(kept, bounds - removed_before),
+        }
+    )

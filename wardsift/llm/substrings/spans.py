@@ -1,36 +1,98 @@
-"""Byte ranges of documents, each packed into one number so that lists of them are cheap."""
+"""Byte ranges of documents, on their way to the texts that they belong to.
+
+There is a range for every few dozen bytes of text, and a Spark row costs far more than a range's
+sixteen bytes. So they travel as arrays, one row per task and bucket of documents.
+"""
+
+import math
+from collections.abc import Callable
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_HALF = 32
+from wardsift.llm.batches import binary_array, flat_bytes
+from wardsift.runtime.session import shuffle_partitions
+
+RANGES = "bucket long, ranges binary"
+
+# A task holds about this much text, or what is derived from it, at a time.
+BUCKET_BYTES = 8 * 1024 * 1024
+
+_BUCKETS_PER_TASK = 8
+_RANGE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("stop", "<i4")])
+
+
+class MarkedTexts(NamedTuple):
+    """Texts as `flat_bytes`, and the row, start and stop of each maximal range in them."""
+
+    doc_ids: np.ndarray
+    data: np.ndarray
+    bounds: np.ndarray
+    rows: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+
+
+def bucket_count(spark: SparkSession, total_bytes: int) -> int:
+    """Enough buckets for a corpus. The number is a prime, so that no pattern of ids crowds one."""
+    least = max(_BUCKETS_PER_TASK * shuffle_partitions(spark), total_bytes // BUCKET_BYTES)
+    return next(n for n in count(least) if all(n % each for each in range(2, math.isqrt(n) + 1)))
+
+
+def by_bucket(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that groups rows by bucket, the buckets that occur, and their bounds in it."""
+    order = buckets.astype(np.min_scalar_type(buckets.max(initial=0))).argsort(kind="stable")
+    firsts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
+    return order, buckets[order[firsts]], np.append(firsts, len(order))
+
+
+def records_of(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    """All records that the rows of a binary column hold."""
+    return flat_bytes(column.combine_chunks())[0].view(kind)
+
+
+def packed_ranges(
+    doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray, buckets: int
+) -> pa.Table:
+    """Rows of `RANGES`. A range that carries on from the one before is joined to it."""
+    is_edge = np.ones(len(doc_ids) + 1, bool)
+    goes_on = (starts[:-1] <= starts[1:]) & (starts[1:] <= stops[:-1]) & (stops[:-1] <= stops[1:])
+    is_edge[1:-1] = ~goes_on | (doc_ids[1:] != doc_ids[:-1])
+    firsts, lasts = np.flatnonzero(is_edge[:-1]), np.flatnonzero(is_edge[1:])
 
+    ranges = np.rec.fromarrays([doc_ids[firsts], starts[firsts], stops[lasts]], _RANGE)
+    order, used, bounds = by_bucket(ranges["doc_id"] % buckets)
+    return pa.table({"bucket": used, "ranges": binary_array(ranges.take(order), bounds)})
 
-def spans_by_document(ranges: DataFrame) -> DataFrame:
-    """`doc_id` and the list of its packed `spans`, from rows of `doc_id`, `start` and `stop`."""
-    packed = F.shiftleft(F.col("start").cast("long"), _HALF) + F.col("stop")
-    # A document's ranges come from all over, so combining them before the shuffle gains nothing.
-    together = ranges.select("doc_id", packed.alias("span")).repartition("doc_id")
-    return together.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
+def with_ranges(
+    texts: DataFrame,
+    ranges: DataFrame,
+    buckets: int,
+    work: Callable[[MarkedTexts], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply `work` to each bucket of texts with distinct ids, and the ranges that cover them."""
 
-def merged_spans(spans: pa.ListArray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The row, start and stop of each maximal range that the spans of a row's text cover."""
-    rows, packed = spans.value_parent_indices().to_numpy(), spans.flatten().to_numpy()
-    # One unused place between texts keeps ranges of neighbouring texts apart.
-    origins = bounds + np.arange(len(bounds))
-    starts = np.sort(origins[rows] + (packed >> _HALF))
-    stops = np.sort(origins[rows] + (packed & (1 << _HALF) - 1))
-    has_gap = starts[1:] > stops[:-1]
-    starts = np.append(starts[:1], starts[1:][has_gap])
-    stops = np.append(stops[:-1][has_gap], stops[-1:])
-    rows = origins.searchsorted(starts, "right") - 1
-    return rows, starts - origins[rows], stops - origins[rows]
+    def marked(own_texts: pa.Table, own_ranges: pa.Table) -> pa.Table:
+        in_order, found = own_texts.sort_by("doc_id"), records_of(own_ranges["ranges"], _RANGE)
+        doc_ids = in_order["doc_id"].to_numpy()
+        data, bounds = flat_bytes(in_order["text"].combine_chunks())
 
+        # One unused place between texts keeps ranges of neighbouring texts apart.
+        origins = bounds + np.arange(len(bounds))
+        shifts = origins[doc_ids.searchsorted(found["doc_id"])]
+        starts, stops = np.sort(shifts + found["start"]), np.sort(shifts + found["stop"])
+        has_gap = starts[1:] > stops[:-1]
+        starts = np.append(starts[:1], starts[1:][has_gap])
+        stops = np.append(stops[:-1][has_gap], stops[-1:])
+        rows = origins.searchsorted(starts, "right") - 1
+        places = starts - origins[rows], stops - origins[rows]
+        return work(MarkedTexts(doc_ids, data, bounds, rows, *places))
 
-def cut_out(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-    """The bytes of each range; ranges may overlap."""
-    whole, ranges = data.tobytes(), zip(starts.tolist(), stops.tolist())
-    return pa.array([whole[start:stop] for start, stop in ranges], pa.binary())
+    dealt = texts.withColumn("bucket", F.pmod("doc_id", buckets)).groupBy("bucket")
+    return dealt.cogroup(ranges.groupBy("bucket")).applyInArrow(marked, schema)
