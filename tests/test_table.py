@@ -116,6 +116,13 @@ def test_a_table_that_began_on_a_seed_cannot_be_read_without_it(spark, table, fr
     assert without_seed.read().count() == 3
 
 
+def test_a_table_in_the_earlier_layout_is_refused_and_not_read_as_empty(spark, tmp_path):
+    (tmp_path / "_commits").mkdir()
+    (tmp_path / "_commits" / f"000000000001-0-rows-{'0' * 32}").touch()
+    with pytest.raises(RuntimeError, match="export"):
+        Table(spark, str(tmp_path), NOTES).read()
+
+
 def test_writing_no_rows_makes_no_version(table, frame):
     assert (table.append(frame()), table.upsert(frame()), table.version()) == (0, 0, 0)
 

@@ -57,8 +57,12 @@ class Table:
 
     def version(self) -> int:
         """The number of commits so far."""
-        markers = folders.names_descending(self.spark, self._commits) if self.folder else ()
-        return next((int(name) for name in markers if name.isdigit()), 0)
+        for name in folders.names_descending(self.spark, self._commits) if self.folder else ():
+            if name.isdigit():
+                return int(name)
+            if "-" in name:
+                raise RuntimeError(f"{self.folder} is from wardsift 0.1; continue from an export")
+        return 0
 
     def exists(self) -> bool:
         """Whether the table was ever written or has a seed."""
@@ -131,7 +135,9 @@ class Table:
 
     @cached_property
     def _greatest_seed_id(self) -> int:
-        return self.seed.rows.agg(F.max(self.entity.id_column)).first()[0] or 0 if self.seed else 0
+        if self.seed is None:
+            return 0
+        return self.seed.rows.agg(F.max(self.entity.id_column)).first()[0] or 0
 
     def _greatest_id(self, marker: _Marker) -> int:
         return self._greatest_seed_id if marker.greatest_id is None else marker.greatest_id

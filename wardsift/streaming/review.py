@@ -124,8 +124,9 @@ def track_worklists(
     with scratch_scope(mart.spark):
         _publish_if_changed(mart, scores, among=None)
 
-    def absorb_and_publish(batch: DataFrame) -> None:
+    def absorb_and_publish(arrived: DataFrame) -> None:
         nonlocal shown_versions
+        batch = mart.under_survivors(arrived)
         touched = materialize(batch.select("patient_id").distinct(), "touched")
         side_by_side(
             mart.spark,
