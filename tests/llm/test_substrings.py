@@ -10,11 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents_of, identified, odd_rows, prose
-from tests.support import rows_of
+from tests.support import rows_of, shuffled_rows
 from wardsift.llm.batches import flat_bytes
 from wardsift.llm.substrings.anchors import anchor_runs
 from wardsift.llm.substrings.doubling import prefix_lengths, rank_windows
 from wardsift.llm.substrings.removal import remove_repeated_strings
+from wardsift.llm.substrings.spans import with_ranges
 from wardsift.runtime.session import setting
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -90,6 +91,13 @@ def test_ranks_sort_the_windows_even_where_one_pair_spans_several_tasks(spark, a
     assert len(set(ranks)) == len(ranks) and list(in_order) == sorted(set(in_order))
 
 
+def test_texts_and_ranges_meet_after_one_shuffle_each(spark):
+    texts = spark.range(9).selectExpr("id AS doc_id", "binary('text') AS text")
+    ranges = spark.range(9).selectExpr("int(id) AS bucket", "binary('') AS ranges")
+    met = with_ranges(texts, ranges, 5, lambda own: pa.table({"id": own.doc_ids}), "id long")
+    assert shuffled_rows(met) == [9, 9]
+
+
 def test_prefixes_at_most_double():
     assert prefix_lengths(50, 16) == [13, 25, 50]
     assert prefix_lengths(50, 1) == [1, 2, 4, 7, 13, 25, 50]

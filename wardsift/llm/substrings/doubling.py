@@ -1,9 +1,9 @@
 """Sort suffixes by prefix doubling, after Manber and Myers, "Suffix arrays" (1993).
 
-A position's first rank is simply its next few bytes. Each round pairs it with the rank at a
+A position's first rank is simply its next few bytes. Each step pairs it with the rank at a
 growing offset, lets Spark sort the pairs, and numbers the distinct ones: these new ranks order
 prefixes of twice the length. A position whose rank is unique can match nothing and is discarded,
-as in Dementiev et al., "Better external memory suffix array construction" (2008). The rounds end
+as in Dementiev et al., "Better external memory suffix array construction" (2008). The steps end
 when the prefixes reach the threshold or no position is left.
 
 The sort is by pair and document, so even a pair that a third of all positions have is cut into

@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 
 from wardsift.llm.batches import binary_array, cut_out, flat_bytes, text_batches
 from wardsift.llm.substrings.anchors import anchor_runs, long_anchor, short_anchor
-from wardsift.llm.substrings.spans import BUCKET_BYTES, RANGES, by_bucket, packed_ranges, records_of
+from wardsift.llm.substrings.spans import (
+    BUCKET_BYTES,
+    RANGES,
+    by_bucket,
+    packed_ranges,
+    per_bucket,
+    records_of,
+)
 
 # A piece `is_open` if others with its anchor may lie in another bucket.
 _LABEL = np.dtype(
@@ -37,9 +44,9 @@ def collapse_copies(stretches: DataFrame, window: int, buckets: int) -> DataFram
         return pa.concat_tables([*ranges, unsettled], promote_options="default")
 
     deal = partial(_deal_pieces, window, buckets)
-    dealt = stretches.mapInArrow(deal, "bucket long, labels binary, pieces binary")
+    dealt = stretches.mapInArrow(deal, "bucket int, labels binary, pieces binary")
     schema = f"{RANGES}, doc_id long, start int, piece binary"
-    return dealt.groupBy("bucket").applyInArrow(collapse, schema)
+    return per_bucket(dealt).applyInArrow(collapse, schema)
 
 
 def _deal_pieces(

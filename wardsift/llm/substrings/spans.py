@@ -11,18 +11,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from wardsift.llm.batches import binary_array, flat_bytes
 from wardsift.runtime.session import shuffle_partitions
 
-RANGES = "bucket long, ranges binary"
+RANGES = "bucket int, ranges binary"
 
 # A task holds about this much text, or what is derived from it, at a time.
-BUCKET_BYTES = 8 * 1024 * 1024
+BUCKET_BYTES = 4 * 1024 * 1024
 
-_BUCKETS_PER_TASK = 8
 _RANGE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 
 
@@ -39,7 +38,7 @@ class MarkedTexts(NamedTuple):
 
 def bucket_count(spark: SparkSession, total_bytes: int) -> int:
     """Enough buckets for a corpus. The number is a prime, so that no pattern of ids crowds one."""
-    least = max(_BUCKETS_PER_TASK * shuffle_partitions(spark), total_bytes // BUCKET_BYTES)
+    least = max(shuffle_partitions(spark), total_bytes // BUCKET_BYTES)
     return next(n for n in count(least) if all(n % each for each in range(2, math.isqrt(n) + 1)))
 
 
@@ -47,7 +46,13 @@ def by_bucket(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that groups rows by bucket, the buckets that occur, and their bounds in it."""
     order = buckets.astype(np.min_scalar_type(buckets.max(initial=0))).argsort(kind="stable")
     firsts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
-    return order, buckets[order[firsts]], np.append(firsts, len(order))
+    return order, buckets[order[firsts]].astype(np.int32), np.append(firsts, len(order))
+
+
+def per_bucket(rows: DataFrame) -> GroupedData:
+    """Group rows by `bucket`. Tasks take buckets in turn, as hashing so few would be uneven."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartitionById(tasks, F.col("bucket")).groupBy("bucket")
 
 
 def records_of(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
@@ -94,5 +99,5 @@ def with_ranges(
         places = starts - origins[rows], stops - origins[rows]
         return work(MarkedTexts(doc_ids, data, bounds, rows, *places))
 
-    dealt = texts.withColumn("bucket", F.pmod("doc_id", buckets)).groupBy("bucket")
-    return dealt.cogroup(ranges.groupBy("bucket")).applyInArrow(marked, schema)
+    dealt = per_bucket(texts.withColumn("bucket", F.pmod("doc_id", buckets).cast("int")))
+    return dealt.cogroup(per_bucket(ranges)).applyInArrow(marked, schema)

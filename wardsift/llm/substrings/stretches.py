@@ -18,6 +18,7 @@ from wardsift.llm.substrings.spans import (
     MarkedTexts,
     by_bucket,
     packed_ranges,
+    per_bucket,
     records_of,
     with_ranges,
 )
@@ -35,8 +36,8 @@ def shared_stretches(texts: DataFrame, window: int, buckets: int) -> DataFrame:
         stops = runs["start"] + runs["n_windows"] + (window - 1)
         return packed_ranges(runs["text"], runs["start"], stops, buckets)
 
-    dealt = texts.mapInArrow(partial(_deal_runs, window, buckets), "bucket long, runs binary")
-    shared = materialize(dealt.groupBy("bucket").applyInArrow(shared_ranges, RANGES), "shared")
+    dealt = texts.mapInArrow(partial(_deal_runs, window, buckets), "bucket int, runs binary")
+    shared = materialize(per_bucket(dealt).applyInArrow(shared_ranges, RANGES), "shared")
     return with_ranges(texts, shared.rows, buckets, _cut, "doc_id long, start int, piece binary")
 
 
