@@ -24,10 +24,11 @@ def size_of(levels):
 
 
 @settings(deadline=None, database=None)
-@given(st.sampled_from([0, 1, 7, 511, 512, 513, 3000]), st.integers(0, 32), WIDTHS)
+@given(st.sampled_from([0, 1, 7, 511, 512, 513, 140_000]), st.integers(0, 32), WIDTHS)
 def test_any_value_and_any_range_comes_back(count, top_bits, widths):
     draw = np.random.default_rng(count)
-    values = draw.integers(0, 1 << draw.integers(0, top_bits + 1, count)).astype(TOKEN_ID)
+    values = draw.integers(0, 1 << draw.integers(0, top_bits + 1, count))
+    values = values.astype(np.min_scalar_type(2**top_bits - 1))
     levels, places = encode(values, widths), draw.permutation(count)
     assert np.array_equal(values_at(levels, places), values[places])
     for start, stop in ((0, count), (count // 3, count // 2), (count, count)):

@@ -52,9 +52,11 @@ def test_ids_are_those_of_encoding_each_whole_text(name):
     assert found == [[*ids, 5] for ids in plain]
 
 
-def test_a_batch_of_only_empty_texts_is_encoded(encoder):
-    (encoded,) = encoder.encode([pa.record_batch({"doc_id": [1, 2], "text": [b"", b""]})])
-    assert (encoded.ids.tolist(), encoded.bounds.tolist()) == ([0, 0], [0, 1, 2])
+@pytest.mark.parametrize("text", ["", "a", "é ", "a few words"])
+def test_a_batch_of_only_tiny_texts_is_encoded(encoder, plain_ids, text):
+    (encoded,) = encoder.encode([pa.record_batch({"doc_id": [1, 2], "text": [text.encode()] * 2})])
+    ids = plain_ids(text)
+    assert (encoded.ids.tolist(), encoded.bounds.tolist()) == (ids * 2, [0, len(ids), 2 * len(ids)])
 
 
 PIECES = st.lists(st.text("abc", min_size=1, max_size=5).map(str.encode), max_size=25)

@@ -19,6 +19,9 @@ _BLOCK_WORDS = 8
 _BLOCK_BITS = _BLOCK_WORDS * _WORD_BITS
 _BITS_PER_MARK = 1 + 1 / _BLOCK_WORDS
 
+# Encoding this many values at a time stays within the processor's cache, and fills whole bytes.
+_VALUES_AT_ONCE = 1 << 17
+
 
 class Level(NamedTuple):
     """Chunks of `width` bits. The last level has an empty bitmap and directory."""
@@ -50,20 +53,22 @@ class Level(NamedTuple):
 
 
 def encode(values: np.ndarray, widths: Sequence[int] | None = None) -> list[Level]:
-    """Split unsigned 32-bit values into levels of `widths` bits, by default the best ones."""
+    """Split unsigned values of up to 32 bits into levels of `widths`, by default the best ones."""
     widths = best_widths(values) if widths is None else widths
     if int(values.max(initial=0)).bit_length() > sum(widths):
         raise ValueError(f"{values.max()} does not fit into {sum(widths)} bits")
     levels = []
     for width in widths[:-1]:
-        higher = values >> width
-        continues = higher > 0
-        bitmap = _in_words(np.packbits(continues, bitorder="little"), _BLOCK_WORDS)
+        marks, higher_bits = [], []
+        for higher in (some >> width for some in _slices(values)):
+            marks.append(np.packbits(higher > 0, bitorder="little"))
+            higher_bits.append(higher.compress(higher > 0))
+        bitmap = _in_words(marks, _BLOCK_WORDS)
         per_block = np.bitwise_count(bitmap).reshape(-1, _BLOCK_WORDS).sum(axis=1, dtype=_WORD)
-        levels.append(Level(width, _packed(values, width), bitmap, per_block.cumsum() - per_block))
-        values = higher.compress(continues)
+        levels.append(Level(width, _chunks(values, width), bitmap, per_block.cumsum() - per_block))
+        values = np.concatenate(higher_bits)
     nothing = np.empty(0, _WORD)
-    return [*levels, Level(widths[-1], _packed(values, widths[-1]), nothing, nothing)]
+    return [*levels, Level(widths[-1], _chunks(values, widths[-1]), nothing, nothing)]
 
 
 def values_at(levels: Sequence[Level], places: np.ndarray) -> np.ndarray:
@@ -93,7 +98,8 @@ def best_widths(values: np.ndarray) -> list[int]:
     top = max(1, int(values.max(initial=0)).bit_length())
     best = {}
     for low in reversed(range(top)):
-        size = np.count_nonzero(values >= 1 << low) if low else len(values)
+        least = 1 << low if low else 0
+        size = sum(np.count_nonzero(some >= least) for some in _slices(values))
         choices = [(size * (top - low), [top - low])]
         for cut, (bits, widths) in best.items():
             choices.append((size * (cut - low + _BITS_PER_MARK) + bits, [cut - low, *widths]))
@@ -101,19 +107,27 @@ def best_widths(values: np.ndarray) -> list[int]:
     return best[0][1]
 
 
+def _slices(values: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, range(_VALUES_AT_ONCE, len(values), _VALUES_AT_ONCE))
+
+
+def _chunks(values: np.ndarray, width: int) -> np.ndarray:
+    return _in_words([_packed(some, width) for some in _slices(values)], 1)
+
+
 def _packed(values: np.ndarray, width: int) -> np.ndarray:
     """The lowest `width` bits of each value, back to back; eight chunks fill `width` bytes."""
     packed = np.zeros((-(-len(values) // 8), width), np.uint8)
     for lane in range(8):
         first_byte, shift = divmod(lane * width, 8)
-        chunks = (values[lane::8] & np.uint32((1 << width) - 1)).astype(_WORD) << shift
+        chunks = (values[lane::8].astype(_WORD) & (1 << width) - 1) << shift
         own_bytes = chunks.view(np.uint8).reshape(-1, _WORD.itemsize)
         for byte in range(-(-(shift + width) // 8)):
             packed[: len(chunks), first_byte + byte] |= own_bytes[:, byte]
-    return _in_words(np.append(packed, np.zeros(_WORD.itemsize, np.uint8)), 1)
+    return packed.ravel()
 
 
-def _in_words(data: np.ndarray, multiple: int) -> np.ndarray:
-    """Bytes as a multiple of so many words, with at least one byte to spare."""
-    unit = multiple * _WORD.itemsize
-    return np.pad(data, (0, unit - len(data) % unit)).view(_WORD)
+def _in_words(parts: list[np.ndarray], multiple: int) -> np.ndarray:
+    """Bytes as a multiple of so many words, with a word to spare for reads at the very end."""
+    spare = -(sum(map(len, parts)) + _WORD.itemsize) % (multiple * _WORD.itemsize) + _WORD.itemsize
+    return np.concatenate([*parts, np.zeros(spare, np.uint8)]).view(_WORD)

@@ -11,6 +11,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,7 +25,7 @@ from wardsift.llm.tokens.words import follows_visible, is_space, no_starts, word
 TOKEN_ID = np.dtype("<u4")
 
 _WORDS_PER_TEXT = 128
-_BYTES_PER_CALL = 16 * 1024
+_BYTES_PER_CALL = 32 * 1024
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Path:
@@ -83,8 +84,9 @@ class Encoder:
             starts, ids_of = no_starts, partial(_encode_each, tokenizer)
 
         for distinct, group in word_groups(batches, starts):
-            per_word = ids_of(distinct)
-            ids_per_word = np.diff(flat_bytes(per_word)[1]).astype(np.int32) // TOKEN_ID.itemsize
+            calls = bounded_runs(flat_bytes(distinct)[1], _BYTES_PER_CALL)
+            per_word = pa.concat_arrays([ids_of(distinct[start:stop]) for start, stop in calls])
+            ids_per_word = pc.binary_length(per_word).to_numpy() // TOKEN_ID.itemsize
             for texts in group:
                 ids = flat_bytes(per_word.take(texts.codes))[0].view(TOKEN_ID)
                 lengths = texts.sum_per_text(ids_per_word)
@@ -136,12 +138,9 @@ def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
 
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     """The bytes of each text's ids."""
-    encoded = []
-    for start, stop in bounded_runs(flat_bytes(texts)[1], _BYTES_PER_CALL):
-        some = texts[start:stop].cast(pa.string()).to_pylist()
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            encoded.append(np.array(encoding.ids, TOKEN_ID).tobytes())
-    return pa.array(encoded, pa.binary())
+    strings = texts.cast(pa.string()).to_pylist()
+    encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+    return pa.array([np.array(each.ids, TOKEN_ID).tobytes() for each in encodings], pa.binary())
 
 
 def _encode_words(tokenizer: Tokenizer, token_sizes: np.ndarray, words: pa.Array) -> pa.Array:

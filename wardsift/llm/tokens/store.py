@@ -112,10 +112,14 @@ def _write_shards(
         first_token += len(ids)
 
 
-def _per_shard(encoded: Iterator[EncodedTexts]) -> Iterator[EncodedTexts]:
-    for first in encoded:
+def _per_shard(encoded: Iterable[EncodedTexts]) -> Iterator[EncodedTexts]:
+    """Gather whole documents until a shard is full, holding their ids in the narrowest type."""
+    narrow = (
+        part._replace(ids=part.ids.astype(np.min_scalar_type(part.ids.max()))) for part in encoded
+    )
+    for first in narrow:
         parts, n_tokens = [first], len(first.ids)
-        while n_tokens < _TOKENS_PER_SHARD and (part := next(encoded, None)):
+        while n_tokens < _TOKENS_PER_SHARD and (part := next(narrow, None)):
             parts.append(part._replace(bounds=part.bounds[1:] + n_tokens))
             n_tokens += len(part.ids)
         yield EncodedTexts(*map(np.concatenate, zip(*parts)))

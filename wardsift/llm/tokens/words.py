@@ -91,9 +91,12 @@ def _numbered(
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[starts(data)] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words.append(binary_array(data, cuts))
+        # Arrow would drop a chunk without words, so that gets one which no text uses.
+        words.append(binary_array(data, cuts) if len(data) else pa.array([b" "]))
         text_bounds.append(cuts.searchsorted(bounds))
 
-    numbered = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    codes = np.split(numbered.indices.to_numpy(), np.cumsum(list(map(len, words))))
-    return numbered.dictionary, list(map(WordedTexts, group, codes, text_bounds))
+    numbered = pa.chunked_array(words).dictionary_encode().chunks
+    return numbered[-1].dictionary, [
+        WordedTexts(rows, chunk.indices.to_numpy()[: bounds[-1]], bounds)
+        for rows, chunk, bounds in zip(group, numbered, text_bounds, strict=True)
+    ]
