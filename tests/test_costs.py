@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.hospital import edit, score
@@ -86,3 +87,18 @@ def test_a_backlog_is_worked_off_in_several_batches(hospital, tmp_path):
     main(["stream", "signals", *places, "--files-per-batch", "1"])
     assert len(list(tmp_path.glob("mart/_streams/*/commits/[0-9]"))) == 2
     assert hospital.mart.read(GCS_SCORE).count() == 5
+
+
+def test_an_incremental_sync_lists_no_files_of_other_days(hospital, monkeypatch):
+    listed, read = [], DataFrameReader.parquet
+
+    def recording(reader, *paths):
+        listed.extend(path.rpartition("/")[2] for path in paths if f"/{GCS_SCORE.name}/" in path)
+        return read(reader, *paths)
+
+    hospital.sync(GCS_SCORE)
+    hospital.add(FACT_SIGNAL, score(1, "2026-06-05 08:00", 12))
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    (report,) = hospital.sync(GCS_SCORE).entities
+    assert listed == ["stored_day=2026-06-03"]
+    assert (report.merge.inserted, report.merge.before.count()) == (1, 4)

@@ -3,6 +3,7 @@
 import random
 import threading
 from contextlib import suppress
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -99,6 +100,7 @@ def test_a_series_is_read_by_day_and_knows_its_greatest_id_without_a_scan(spark,
     scores.append(local_frame(spark, rows, GCS_SCORE.schema))
     scores.upsert(local_frame(spark, [(7, 1, times[0], 4.0)], GCS_SCORE.schema))
     assert rows_of(scores.read(days=[None]), "score_id") == [(10,)]
+    assert rows_of(scores.read(days=[])) == rows_of(scores.read(days=[date.min])) == []
 
     for file in tmp_path.glob("gcs_score/*/stored_day=2026-05-20/*.parquet"):
         file.write_bytes(b"corrupted on purpose, so that opening it would fail")

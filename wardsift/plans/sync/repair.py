@@ -85,7 +85,7 @@ def _release(mart: Mart, entity: Entity) -> EntityReport:
     if entity.cursor_column or entity.selection.table == EDIT_EVENTS:
         merge = merge_batch(mart, checked.accepted)
     else:
-        merge = Merge(0, 0, mart.read(entity))
+        merge = Merge(table := mart.table(entity), table.version())
     still_held = quarantine.replace(checked.rejected, version) if batch.count else 0
     return EntityReport(checked, still_held, merge)
 

@@ -26,11 +26,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Merge:
-    """What a merge did: the keys it added, the keys it overwrote, and the table it started from."""
+    """What a merge did to a table that was at `version`: the keys it added and overwrote."""
 
-    inserted: int
-    updated: int
-    before: DataFrame
+    table: Table
+    version: int
+    inserted: int = 0
+    updated: int = 0
+
+    @property
+    def before(self) -> DataFrame:
+        """The rows that the merge started from. Only asking for them lists the whole table."""
+        return self.table.read_version(self.version)
 
 
 @dataclass(frozen=True)
@@ -87,16 +93,16 @@ def store_batch(
 def merge_batch(mart: Mart, batch: Batch) -> Merge:
     """Store a batch by its entity's conflict mode, writing only rows that are new or differ."""
     entity, table = batch.entity, mart.table(batch.entity)
-    version, stored = table.version(), table.read()
+    version = table.version()
     if not batch.count:
-        return Merge(0, 0, stored)
+        return Merge(table, version)
 
     rows, rivals = as_stored(entity, batch.staged.rows), _within_reach(table, batch)
     if entity.on_conflict == "ignore":
         if entity.key:
             first = winning_rows(rows, rivals, entity.key, entity.arrival, first_per_key)
             rows = first.where("NOT is_stored")
-        return Merge(table.append(_ready_to_insert(rows, table), version), 0, stored)
+        return Merge(table, version, table.append(_ready_to_insert(rows, table), version))
 
     last = winning_rows(rows, rivals, entity.key, entity.arrival, last_per_key)
     winners = materialize(last, "winners", updated=F.count_if("is_stored"))
@@ -108,7 +114,7 @@ def merge_batch(mart: Mart, batch: Batch) -> Merge:
         table.upsert(unseen.unionByName(overwritten), version)
     else:
         table.append(unseen, version)
-    return Merge(winners.count - updated, updated, stored)
+    return Merge(table, version, winners.count - updated, updated)
 
 
 def _ready_to_insert(rows: DataFrame, table: Table) -> DataFrame:

@@ -34,6 +34,12 @@ def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
         yield entries[index].getPath().getName()
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob pattern."""
+    files, location = locate(spark, pattern)
+    return [entry.getPath().toString() for entry in files.globStatus(location) or ()]
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     files, location = locate(spark, path)

@@ -30,6 +30,9 @@ from wardsift.runtime.session import shuffle_partitions
 
 _ID_BITS_PER_FILE = 22
 
+# What Spark calls the partition of the rows without a day.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
 
 class _Marker(NamedTuple):
     """What a version consists of: perhaps the seed, folders of rows, and folders of upserts."""
@@ -73,11 +76,15 @@ class Table:
     ) -> DataFrame:
         """The rows as of now; a table that was never written is empty.
 
-        `days` opens only some partitions of a series. `among` holds distinct values of key columns,
-        and drops the rows of all other keys before anything is shuffled.
+        `days` lists and opens only some partitions of a series. `among` holds distinct values of
+        key columns, and drops the rows of all other keys before anything is shuffled.
         """
         return self._rows(self._marker(self.version()), days, among)
 
+    def read_version(self, version: int) -> DataFrame:
+        """The rows as they were after that many commits."""
+        return self._rows(self._marker(version))
+
     def read_sized(self) -> Sized:
         """The rows as of now, with the size of the files behind them."""
         marker = self._marker(self.version())
@@ -167,9 +174,9 @@ class Table:
 
         parts = [wanted(self._with_day(self.seed.rows))] if marker.on_seed else []
         if marker.appended:
-            parts.append(wanted(self._scan(marker.appended)))
+            parts.append(wanted(self._scan(marker.appended, days)))
         if marker.upserted:
-            changes = wanted(self._scan(marker.upserted))
+            changes = wanted(self._scan(marker.upserted, days))
             changed = changes.select(*entity.identity)
             parts = [join_null_safe(part, changed, entity.identity, "left_anti") for part in parts]
             if len(marker.upserted) > 1:
@@ -179,10 +186,22 @@ class Table:
             return local_frame(self.spark, [], entity.schema)
         return reduce(DataFrame.union, [part.select(entity.schema.names) for part in parts])
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
+    def _scan(self, names: Sequence[str], days: Collection[date | None] | None) -> DataFrame:
+        """Spark lists every file under its paths before it prunes, so it gets only the days'."""
         schema = StructType([*self.entity.schema, *columns(commit=TEXT, stored_day=DATE)])
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*(f"{self.folder}/{name}" for name in names))
+        if days is None:
+            paths = [f"{self.folder}/{name}" for name in names]
+        else:
+            partitions = [*map(str, self._period_starts(days)), *[_UNDATED] * (None in days)]
+            pattern = f"{self.folder}/{_any_of(names)}/stored_day={_any_of(partitions)}"
+            paths = folders.matching(self.spark, pattern)
+        if not paths:
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+
+    def _period_starts(self, days: Collection[date | None]) -> set[date]:
+        period = timedelta(self.entity.days_per_partition)
+        return {day - (day - date.min) % period for day in days if day}
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         time, period = self.entity.day_column, self.entity.days_per_partition
@@ -190,9 +209,7 @@ class Table:
 
     def _on_days(self, days: Collection[date | None]) -> Column:
         """The rows of some days, with a condition on their partitions that prunes all others."""
-        period = timedelta(self.entity.days_per_partition)
-        starts = day_literals({day - (day - date.min) % period for day in days if day})
-        partition = F.col("stored_day")
+        starts, partition = day_literals(self._period_starts(days)), F.col("stored_day")
         is_wanted = F.array_contains(starts, partition) | partition.isNull() & F.lit(None in days)
         return is_wanted & on_days(F.col(self.entity.day_column), days)
 
@@ -244,5 +261,9 @@ class Table:
         return rows.repartition(shuffle_partitions(self.spark), "stored_day", run_of_ids)
 
 
+def _any_of(names: Sequence[str]) -> str:
+    return "{" + ",".join(names) + "}"
+
+
 def _numbered(version: int) -> str:
     return f"{version:012d}"
