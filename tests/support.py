@@ -2,7 +2,9 @@
 
 import inspect
 import os
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
@@ -99,6 +101,46 @@ def shuffled_rows(frame: DataFrame) -> list[int]:
     return list(below(frame._jdf.queryExecution().executedPlan()))
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Lose the output of one task of every shuffle in a block, as with a lost executor.
+
+    Spark has to run that task again and combine its new output with the old one of the others.
+    """
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    finished = threading.Event()
+
+    def shuffles() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    def lose_one_output(status) -> bool:
+        outputs = status.mapStatuses()
+        task = next((task for task, output in enumerate(outputs) if output), None)
+        if task is None:
+            return False
+        status.removeMapOutput(task, executor)
+        tracker.incrementEpoch()
+        return outputs[task] is None
+
+    def lose_each_once(earlier: set[int]) -> set[int]:
+        lost = set()
+        while not finished.wait(0.005):
+            for shuffle in shuffles() - earlier - lost:
+                status = tracker.shuffleStatuses().get(shuffle)
+                if status.isDefined() and lose_one_output(status.get()):
+                    lost.add(shuffle)
+        return lost
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_each_once, shuffles())
+        try:
+            yield
+        finally:
+            finished.set()
+    assert losses.result(), "the block had no shuffle output to lose"
+
+
 def run_sql(folder: Path, statement: str) -> list[tuple]:
     """The rows of a statement in DuckDB, with each table of the folder as a view."""
     with _views_of(folder) as database:
