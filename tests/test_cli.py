@@ -7,8 +7,10 @@ from tests.hospital import edit
 from tests.support import add_file, rows_of
 from wardsift.cli.main import main
 from wardsift.errors import SOURCE_FAILURES
+from wardsift.model.declarations import BIGINT, columns
 from wardsift.model.entities import PATIENTS, REGISTER
 from wardsift.model.source import EDIT_EVENTS
+from wardsift.plans.review.register import decisions
 from wardsift.plans.review.worklists import PUBLISHED_SIZES
 from wardsift.sources.mart import Mart
 
@@ -53,6 +55,25 @@ def test_edits_are_refused_if_any_file_lacks_the_decision(hospital):
     assert not hospital.mart.table(REGISTER).exists()
 
 
+@pytest.mark.parametrize(("last_decision", "merged"), [("Nein", ""), ("", "Ja")])
+def test_applying_the_log_again_keeps_the_decision_of_a_merge(
+    hospital, tmp_path, last_decision, merged
+):
+    places = ["--source", str(hospital.folder), "--mart", hospital.mart.root]
+    groups = [{"patient_id": patient, "person_id": 99} for patient in (1, 2)]
+    add_file(tmp_path, "groups", columns(patient_id=BIGINT, person_id=BIGINT), groups)
+    hospital.add(EDIT_EVENTS, edit(2, last_decision))
+    hospital.sync(PATIENTS)
+
+    main(["merge", *places, "--groups", str(tmp_path / "groups.parquet")])
+    main(["edits", *places])
+    assert rows_of(decisions(hospital.mart.read(REGISTER))) == [(1, merged)]
+
+    hospital.add(EDIT_EVENTS, edit(2, "Nein"))
+    main(["edits", *places])
+    assert rows_of(decisions(hospital.mart.read(REGISTER))) == [(1, "Nein")]
+
+
 def test_a_missing_location_is_a_usage_error(spark, capsys):
     with pytest.raises(SystemExit):
         main(["refresh"])

@@ -195,7 +195,7 @@ def test_a_stopped_merge_is_finished_and_new_rows_go_to_the_survivor(spark, hosp
         merge(1, 2)
     merge(1, 2)
     assert rows_of(merged_patients(mart)) == [(1, 3, 4, 4, 5, 9.5, "", True)]
-    assert rows_of(mart.read(RETIRED_IDS)) == [(2, 1, "Nein", True), (3, 1, "Nein", False)]
+    assert rows_of(mart.read(RETIRED_IDS)) == [(2, 1, "Nein", True, None), (3, 1, "Nein", False, None)]
 
     versions = [mart.table(entity).version() for entity in MART_TABLES]
     merge(1, 2, 3)

@@ -137,11 +137,13 @@ def _repair(call: Invocation) -> None:
 
 
 def _merge(call: Invocation) -> None:
-    """Fold the ids that are one person into one patient."""
+    """Apply the edit log, if there is one, and fold the ids that are one person into one."""
     if call.options.groups:
-        merge_patients(call.mart, call.spark.read.parquet(call.options.groups))
+        groups = call.spark.read.parquet(call.options.groups)
     else:
-        merge_patients(call.mart, persons(call.source.read(DIM_PATIENT)))
+        groups = persons(call.source.read(DIM_PATIENT))
+    edits = call.edit_log.read_every_file_checked(EDIT_EVENTS) if call.has_edit_log else None
+    merge_patients(call.mart, groups, edits=edits)
 
 
 def _purge(call: Invocation) -> None:
@@ -190,7 +192,7 @@ def _parser() -> ArgumentParser:
     add(_sql, "mart", "output").add_argument("statement")
     add(_export, "mart").add_argument("folder")
     add(_repair, "mart")
-    add(_merge, "source", "mart").add_argument(
+    add(_merge, "source", "edits", "mart").add_argument(
         "--groups", help="a Parquet table of patient_id and person_id (default: by exact evidence)"
     )
     add(_purge, "source", "mart")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardsift.model.declarations import SourceTable
 from wardsift.model.source import EDIT_EVENTS
 from wardsift.plans.sync.run import ORPHAN_POLICIES, Sync
+from wardsift.runtime import folders
 from wardsift.sources.database import DatabaseWarehouse
 from wardsift.sources.mart import Mart
 from wardsift.sources.warehouse import FILES_PER_BATCH, ParquetWarehouse, Warehouse
@@ -105,6 +106,16 @@ class Invocation:
         """The folder that holds the edit log."""
         return ParquetWarehouse(self.spark, self.options.edits) if self.options.edits else self.feed
 
+    @cached_property
+    def has_edit_log(self) -> bool:
+        """Whether an edit log was named, or the source is a folder in which edits have arrived."""
+        if self.options.edits:
+            return True
+        if not (self.options.source and isinstance(self.source, ParquetWarehouse)):
+            return False
+        log = f"{self.options.source}/{EDIT_EVENTS.name}.parquet"
+        return folders.exists(self.spark, log) and folders.size_bytes(self.spark, log) > 0
+
     @cached_property
     def edits(self) -> DataFrame:
         """All edits so far."""

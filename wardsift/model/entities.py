@@ -126,9 +126,16 @@ OTHER_CONSENTS = Entity(
 )
 
 # The ids that were merged into another patient. Only a mart with such merges has this table.
+# `last_edit` is the greatest `seq` of the edits that the merge took into account.
 RETIRED_IDS = Entity(
     "retired_ids",
-    columns(patient_id=BIGINT, survivor_id=BIGINT, former_decision=TEXT, decision_conflict=FLAG),
+    columns(
+        patient_id=BIGINT,
+        survivor_id=BIGINT,
+        former_decision=TEXT,
+        decision_conflict=FLAG,
+        last_edit=BIGINT,
+    ),
     key=("patient_id",),
 )
 

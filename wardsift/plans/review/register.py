@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.functions.clinical import decision_text, worklist_of
-from wardsift.model.entities import PATIENTS, REGISTER
+from wardsift.model.entities import PATIENTS, REGISTER, RETIRED_IDS
 from wardsift.operators.dedupe import last_per_key
+from wardsift.operators.joins import join_per_key
 from wardsift.plans.sync.extract import is_due, stage
 from wardsift.plans.sync.quarantine import quarantine_of
 from wardsift.plans.sync.store import EntityReport, store_batch
@@ -19,7 +20,8 @@ def apply_edits(mart: Mart, edits: DataFrame) -> EntityReport:
     Only patients whose decision changes are written, so nobody's edit undoes someone else's.
     Edits of other columns are ignored. Decisions for a missing or unknown patient wait in the
     register's quarantine. Those of an edited patient compete with the new edits and are then
-    dropped from it, so that releasing them later cannot undo a newer decision.
+    dropped from it, so that releasing them later cannot undo a newer decision. Edits that a merge
+    of patients has settled change nothing, so the whole log can always be applied again.
     """
     edits, quarantine = edits.where(is_due(REGISTER)), mart.table(quarantine_of(REGISTER))
     held = None
@@ -28,6 +30,7 @@ def apply_edits(mart: Mart, edits: DataFrame) -> EntityReport:
         held = materialize(quarantine.read(among=patients_of(arrived)).drop("reasons"), "held")
         edits = arrived.rows.unionByName(held.rows.join(arrived.rows, "seq", "left_anti"))
 
+    edits = unsettled_edits(mart, mart.under_survivors(edits))
     report = store_batch(mart, *stage(edits, [REGISTER]), REGISTER.foreign_keys)
     accepted = report.checked.accepted.staged.rows
     if held and held.count and not held.rows.join(accepted, "seq", "left_semi").isEmpty():
@@ -36,6 +39,19 @@ def apply_edits(mart: Mart, edits: DataFrame) -> EntityReport:
     return report
 
 
+def unsettled_edits(mart: Mart, edits: DataFrame) -> DataFrame:
+    """Of edits under surviving ids, those that no merge of their patient has taken into account."""
+    retired = mart.table(RETIRED_IDS)
+    if not retired.version():
+        return edits
+    survivor, last_edit = F.col("survivor_id").alias("patient_id"), F.col("last_edit")
+    merges = retired.read_sized().reduced(
+        lambda ids: ids.groupBy(survivor).agg(F.max(last_edit).alias("last_edit"))
+    )
+    joined = join_per_key(edits, merges, ["patient_id"], "left")
+    return joined.where(last_edit.isNull() | (F.col("seq") > last_edit)).select(edits.columns)
+
+
 def patients_of(rows: Sized) -> Sized:
     """The distinct `patient_id` values of some rows."""
     return rows.reduced(lambda each: each.select("patient_id").distinct())

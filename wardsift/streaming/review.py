@@ -18,7 +18,7 @@ from wardsift.model.declarations import BIGINT, DOUBLE, TEXT, Entity, columns
 from wardsift.model.entities import PATIENTS, REGISTER
 from wardsift.operators.dedupe import last_per_key
 from wardsift.plans.audit.decisions import decision_edits
-from wardsift.plans.review.register import apply_edits, patients_of, with_decision
+from wardsift.plans.review.register import apply_edits, patients_of, unsettled_edits, with_decision
 from wardsift.plans.review.worklists import (
     PUBLISHED_SIZES,
     count_worklists,
@@ -170,9 +170,10 @@ def _publish_if_changed(mart: Mart, scores: LatestReadings, among: Sized | None)
 
 def _listed_patients(mart: Mart, scores: LatestReadings, among: Sized | None) -> DataFrame:
     worklist = worklist_of(F.coalesce("decision", "registered")).alias("worklist")
+    edited = unsettled_edits(mart, mart.table(_LIVE_DECISIONS).read(among=among))
     return (
         with_decision(mart.table(PATIENTS).read(among=among), mart, among)
-        .join(mart.table(_LIVE_DECISIONS).read(among=among), "patient_id", "left")
+        .join(edited, "patient_id", "left")
         .join(scores.per_patient(among), "patient_id", "left")
         .select("patient_id", worklist, "gcs_latest")
         .dropna(subset="worklist")
