@@ -29,7 +29,8 @@ def join_per_key(
     That side is broadcast if its measured size allows. Otherwise both are shuffled, after one
     pass over the key columns has found the hot keys: their rows are salted in proportion to their
     number, and only their partners are copied once per salt. A stream's hot keys cannot be known
-    beforehand, so join each of its batches instead.
+    beforehand, so join each of its batches instead. The result is also right if a key has several
+    partners, but they are not spread: each of its salts receives them all.
     """
     join = join_null_safe if nulls_match else DataFrame.join
     if fits_broadcast(other):
