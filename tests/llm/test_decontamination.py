@@ -5,10 +5,11 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents_of, identified, odd_rows, prose
 from tests.support import AS_IF_LARGE, rows_of, settings
-from wardsift.llm.decontamination import Overlap, contamination
+from wardsift.llm.decontamination import Overlap, benchmark_overlaps, contamination
 from wardsift.model.declarations import BIGINT, TEXT, columns
 from wardsift.runtime.local import local_frame
 
@@ -65,6 +66,15 @@ def test_short_items_must_appear_whole_even_at_the_end_of_a_long_text(spark):
     assert checked(spark, rows, items) == [(1, True, []), (2, False, []), (3, False, [])]
 
 
+def test_a_passage_in_every_document_is_verified_by_many_tasks(spark, as_if_large):
+    one_seed = "one two three four five six seven"
+    benchmark = local_frame(spark, [(1, one_seed)], columns(item_id=BIGINT, text=TEXT))
+    documents = documents_of(spark, enumerate([one_seed] * 2000))
+    hits = benchmark_overlaps(documents, benchmark).withColumn("task", F.spark_partition_id())
+    per_task = [count for _, count in rows_of(hits.groupBy("task").count())]
+    assert sum(per_task) == 2000 and max(per_task) < 1000
+
+
 def test_either_table_may_be_empty(spark):
     text = prose(random.Random(1), 20)
     assert checked(spark, [(1, text)], []) == [(1, False, [])]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardsift.llm.arrays import bind, indices
 from wardsift.llm.corpus import join_findings, texts_of
-from wardsift.operators.joins import fits_broadcast, join_per_key
+from wardsift.operators.joins import join_per_key
 from wardsift.runtime.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -81,7 +81,8 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """`doc_id`, `item_id` and `word`, the seed's place in the document, for each verified hit.
 
-    Words are lower-cased runs of letters and digits, so case and punctuation hide nothing.
+    Words are lower-cased runs of letters and digits, so case and punctuation hide nothing. Where
+    the benchmark is too large to broadcast, the seeds of a much-copied passage are salted.
     """
     items = benchmark.select("item_id", _word_hashes().alias("words"))
     mask_length = F.get(F.lit(list(map(len, overlap.masks))), "mask")
@@ -106,8 +107,7 @@ def benchmark_overlaps(
         "doc_id", "word", "seed", _surroundings(overlap).alias("own_words")
     )
 
-    partners = F.broadcast(index.rows) if fits_broadcast(index) else index.rows
-    verified = around.join(partners, "seed").where(_has_close_window(overlap))
+    verified = join_per_key(around, index, ["seed"], "inner").where(_has_close_window(overlap))
     return verified.select("doc_id", "item_id", "word")
 
 
