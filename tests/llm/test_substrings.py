@@ -14,6 +14,7 @@ from tests.support import rows_of, shuffled_rows
 from wardsift.llm.batches import flat_bytes
 from wardsift.llm.substrings.anchors import anchor_runs
 from wardsift.llm.substrings.doubling import prefix_lengths, rank_windows
+from wardsift.llm.substrings.pieces import collapse_copies
 from wardsift.llm.substrings.removal import remove_repeated_strings
 from wardsift.llm.substrings.spans import with_ranges
 from wardsift.runtime.session import setting
@@ -71,6 +72,25 @@ def test_a_corpus_without_any_window(spark, rows):
     assert cleaned(spark, rows) == brute_force(rows, 50)
 
 
+def test_a_piece_that_its_own_document_repeats_is_cut_at_every_place(spark, as_if_large):
+    draw = random.Random(3)
+    passage = prose(draw, 40)
+    rows = [(1, passage), (2, "".join(f"{number % 3}{passage[20:90]}#" for number in range(90)))]
+    rows += [(3, "to and fro " * 400), (4, "fro to and " * 5), (5, "and fro to " * 300 + passage)]
+    assert cleaned(spark, rows) == brute_force(rows, 50)
+
+
+@pytest.mark.parametrize("documents, repeats", [(400, 1), (2, 200)])
+def test_more_repeats_of_a_passage_leave_no_more_to_sort(spark, documents, repeats):
+    passage = prose(random.Random(4), 40).encode()
+    texts = [passage * repeats] * documents
+    starts = pa.array([0] * documents, "int32")
+    table = pa.table({"doc_id": range(documents), "start": starts, "piece": texts})
+    collapsed = collapse_copies(spark.createDataFrame(table).repartition(8), 50, buckets=2477)
+    left = [row.piece for row in collapsed.dropna(subset="piece").collect()]
+    assert sum(len(piece) - 49 for piece in left) <= len(passage)
+
+
 def test_ranks_sort_the_windows_even_where_one_pair_spans_several_tasks(spark, as_if_large):
     draw, length = random.Random(2), 7
     pieces = [bytes(draw.choices(b"a\x00\xff", k=30)) for _ in range(60)] + [b"a" * 60] * 60

@@ -43,3 +43,18 @@ def text_batches(
     for batch in batches:
         for start, stop in bounded_runs(flat_bytes(batch[column])[1], most_bytes):
             yield batch.slice(start, stop - start)
+
+
+def full_batches(
+    batches: Iterable[pa.RecordBatch], most_bytes: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Like `text_batches`, with small batches joined for as long as they fit."""
+    held, size = [], 0
+    for batch in text_batches(batches, most_bytes, column):
+        if held and size + batch[column].nbytes > most_bytes:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+        held.append(batch)
+        size += batch[column].nbytes
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()

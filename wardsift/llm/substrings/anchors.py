@@ -48,6 +48,23 @@ def anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int)
     return np.concatenate(found)
 
 
+def leaders_of(anchors: np.ndarray) -> np.ndarray:
+    """For each row, the one row that stands for all with its anchor."""
+    order = anchors.argsort()
+    later = np.flatnonzero(np.diff(anchors[order]) == 0) + 1
+    firsts = np.maximum.accumulate((later - 1) * (np.diff(later, prepend=-1) > 1))
+    leaders = np.arange(len(anchors))
+    leaders[order[later]] = order[firsts]
+    return leaders
+
+
+def is_contested(leaders: np.ndarray, doc_ids: np.ndarray, is_known: np.ndarray) -> np.ndarray:
+    """Whether each row's anchor is in several documents, or in a row where that `is_known`."""
+    marked = np.zeros(len(leaders), bool)
+    marked[leaders[is_known | (doc_ids != doc_ids[leaders])]] = True
+    return marked[leaders]
+
+
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     count = len(data) - length + 1
     padded = np.append(data, np.zeros(_WORD_BYTES, np.uint8))

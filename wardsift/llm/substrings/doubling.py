@@ -36,6 +36,7 @@ def rank_windows(pieces: DataFrame, window: int, first_bytes: int) -> DataFrame:
     `pieces` has the bytes `piece` from byte `start` of `doc_id`. Ranks order the windows by their
     bytes and are equal for equal ones, so sorting by rank gives the suffix array of the repeats.
     `first_doc_id` is the smallest id with that rank. A few unique windows may be among the rows.
+    Each row also has the `start` of its piece.
     """
     lengths = prefix_lengths(window, first_bytes)
     ranked = _reranked(_first_pairs(pieces, lengths))
@@ -46,7 +47,7 @@ def rank_windows(pieces: DataFrame, window: int, first_bytes: int) -> DataFrame:
             break
         ranked = _reranked(pairs.rows)
     position = (F.col("start") + F.col("offset")).alias("position")
-    return ranked.select("doc_id", position, "rank", "first_doc_id")
+    return ranked.select("doc_id", position, "rank", "first_doc_id", "start")
 
 
 def prefix_lengths(window: int, first_bytes: int) -> list[int]:

@@ -3,6 +3,7 @@
 Text is cut where the anchor changes, so copies of a passage fall into the same pieces. The windows
 of a later copy would get the very ranks of the first, so they need no sorting to be known as
 repeats. Nor does a piece that is left alone with its anchor, as all its ranks would be unique.
+A piece that its own document repeats is kept once, with the list of its `starts`.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,106 +13,149 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-from wardsift.llm.batches import binary_array, cut_out, flat_bytes, text_batches
-from wardsift.llm.substrings.anchors import anchor_runs, long_anchor, short_anchor
+from pyspark.sql import functions as F
+
+from wardsift.llm.batches import binary_array, cut_out, flat_bytes, full_batches
+from wardsift.llm.substrings.anchors import (
+    anchor_runs,
+    is_contested,
+    leaders_of,
+    long_anchor,
+    short_anchor,
+)
 from wardsift.llm.substrings.spans import (
     BUCKET_BYTES,
     RANGES,
+    bucket_count,
     by_bucket,
     packed_ranges,
+    packed_records,
     per_bucket,
     records_of,
 )
 
 # A piece `is_open` if others with its anchor may lie in another bucket.
 _LABEL = np.dtype(
-    [("doc_id", "<i8"), ("start", "<i4"), ("anchor", "<i8"), ("is_open", "?"), ("length", "<i4")]
+    [("doc_id", "<i8"), ("anchor", "<i4"), ("is_open", "?"), ("length", "<i4"), ("n_starts", "<i4")]
 )
+_START = np.dtype("<i4")
 
 # A batch sends an anchor's bucket its fair share of pieces at most, or this many if that is more.
 _FEWEST_SENT = 4
 
+# Pieces overlap, and take about this many times the bytes of the text that they are cut from.
+_OVERLAP = 5
+
 
 def collapse_copies(stretches: DataFrame, window: int, buckets: int) -> DataFrame:
-    """Rows of `RANGES` for the later copies, and of `doc_id`, `start` and `piece` to be sorted."""
+    """Rows of `RANGES` for the later copies, and of `doc_id`, `starts` and `piece` to be sorted."""
 
     def collapse(bucket: pa.Table) -> pa.Table:
-        coarse_copies, contested = _sifted(_received(bucket))
-        fine_copies, contested = _sifted(_cut_at_anchors(contested, window, long_anchor(window)))
+        known_copies = bucket.select(["bucket", "ranges"]).drop_null()
+        coarse_copies, distinct = _folded(_received(bucket))
+        fine_copies, distinct = _folded(_cut_finer(_contested(distinct), window))
         ranges = [_as_ranges(copies, buckets) for copies in (coarse_copies, fine_copies)]
-        unsettled = pa.table(contested.select(["doc_id", "start", "piece"]))
-        return pa.concat_tables([*ranges, unsettled], promote_options="default")
-
-    deal = partial(_deal_pieces, window, buckets)
-    dealt = stretches.mapInArrow(deal, "bucket int, labels binary, pieces binary")
-    schema = f"{RANGES}, doc_id long, start int, piece binary"
+        unsettled = pa.table(_contested(distinct).select(["doc_id", "starts", "piece"]))
+        return pa.concat_tables([known_copies, *ranges, unsettled], promote_options="permissive")
+
+    total_bytes = stretches.agg(F.sum(F.length("piece"))).first()[0] or 0
+    anchor_buckets = bucket_count(stretches.sparkSession, _OVERLAP * total_bytes)
+    deal = partial(_deal_pieces, window, buckets, anchor_buckets)
+    listed = stretches.select("doc_id", F.array("start").alias("starts"), "piece")
+    dealt = listed.mapInArrow(deal, f"{RANGES}, labels binary, starts binary, pieces binary")
+    schema = f"{RANGES}, doc_id long, starts array<int>, piece binary"
     return per_bucket(dealt).applyInArrow(collapse, schema)
 
 
 def _deal_pieces(
-    window: int, buckets: int, batches: Iterable[pa.RecordBatch]
+    window: int, buckets: int, anchor_buckets: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send pieces to their anchor's bucket. A frequent anchor is salted, but for one piece."""
-    for batch in text_batches(batches, BUCKET_BYTES, "piece"):
-        pieces = _cut_at_anchors(batch, window, short_anchor(window))
-        doc_ids, starts, anchors = (pieces[name].to_numpy() for name in _LABEL.names[:3])
-        groups = _numbered(pieces["anchor"])
-        is_open = np.bincount(groups)[groups] > max(_FEWEST_SENT, len(groups) // buckets)
-        is_first = np.diff(np.maximum.accumulate(groups), prepend=-1) > 0
-        salts = (doc_ids[0] | 1) * (is_open & ~is_first)
-
-        lengths = pc.binary_length(pieces["piece"]).to_numpy()
-        labels = np.rec.fromarrays([doc_ids, starts, anchors, is_open, lengths], _LABEL)
-        order, used, bounds = by_bucket((anchors ^ salts) % buckets)
-        data, piece_bounds = flat_bytes(pieces["piece"].take(order))
-        yield pa.record_batch(
-            {
-                "bucket": used,
-                "labels": binary_array(labels.take(order), bounds),
-                "pieces": binary_array(data, piece_bounds[bounds]),
-            }
-        )
+    """Send each batch's distinct pieces on, and only the ranges of the copies within it."""
+    for batch in full_batches(batches, BUCKET_BYTES // _OVERLAP, "piece"):
+        runs = anchor_runs(*flat_bytes(batch["piece"]), window, short_anchor(window))
+        copies, distinct = _folded(_cut_into(runs, batch, window))
+        rows = [_as_ranges(copies, buckets), _addressed(distinct, anchor_buckets)]
+        yield from pa.concat_tables(rows, promote_options="default").to_batches()
+
+
+def _addressed(pieces: pa.RecordBatch, buckets: int) -> pa.Table:
+    """Pack pieces for their anchor's bucket. A frequent anchor is salted, but for one piece."""
+    doc_ids, anchors = pieces["doc_id"].to_numpy(), pieces["anchor"].to_numpy()
+    leaders = leaders_of(anchors)
+    is_open = np.bincount(leaders)[leaders] > max(_FEWEST_SENT, len(pieces) // buckets)
+    salts = (doc_ids[0] | 1) * (is_open & (leaders != np.arange(len(pieces))))
+    order, used, bounds = by_bucket((anchors ^ salts) % buckets)
+
+    data, piece_bounds = flat_bytes(pieces["piece"].take(order))
+    starts = pieces["starts"].take(order)
+    start_bounds = starts.offsets.to_numpy()
+    sizes = np.diff(piece_bounds), np.diff(start_bounds)
+    labels = [doc_ids[order], anchors[order] >> 32, is_open[order], *sizes]
+    return pa.table(
+        {
+            "bucket": used,
+            "labels": packed_records(np.rec.fromarrays(labels, _LABEL), bounds),
+            "starts": packed_records(starts.values.to_numpy(), start_bounds[bounds]),
+            "pieces": binary_array(data, piece_bounds[bounds]),
+        }
+    )
 
 
 def _received(bucket: pa.Table) -> pa.RecordBatch:
     """A bucket's pieces; one open piece opens all others with its anchor."""
     labels = records_of(bucket["labels"], _LABEL)
-    columns = {name: labels[name].copy() for name in ("doc_id", "start", "anchor")}
-    columns["is_open"] = np.isin(labels["anchor"], labels["anchor"][labels["is_open"]])
-    bounds = np.append(0, labels["length"].cumsum())
-    columns["piece"] = binary_array(records_of(bucket["pieces"], np.uint8), bounds)
+    columns = {name: labels[name].copy() for name in ("doc_id", "anchor")}
+    columns["is_open"] = np.isin(columns["anchor"], columns["anchor"][labels["is_open"]])
+    start_bounds = np.append(0, labels["n_starts"].cumsum()).astype(np.int32)
+    columns["starts"] = pa.ListArray.from_arrays(start_bounds, records_of(bucket["starts"], _START))
+    data, _ = flat_bytes(bucket["pieces"].combine_chunks())
+    columns["piece"] = binary_array(data, np.append(0, labels["length"].cumsum()))
     return pa.record_batch(columns)
 
 
-def _cut_at_anchors(pieces: pa.RecordBatch, window: int, anchor: int) -> pa.RecordBatch:
+def _cut_finer(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """Cut pieces at their long anchors, and keep the parts that may still share one."""
+    runs = anchor_runs(*flat_bytes(pieces["piece"]), window, long_anchor(window))
+    doc_ids, is_open = (np.asarray(pieces[name])[runs["text"]] for name in ("doc_id", "is_open"))
+    is_kept = is_contested(leaders_of(runs["anchor"].copy()), doc_ids, is_open)
+    return _cut_into(runs.compress(is_kept), pieces, window)
+
+
+def _cut_into(runs: np.ndarray, pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """One smaller piece, with its `anchor`, for each run of windows; other columns are repeated."""
     data, bounds = flat_bytes(pieces["piece"])
-    runs = anchor_runs(data, bounds, window, anchor)
     rows = runs["text"].copy()
-    firsts = bounds[rows] + runs["start"]
+    firsts, outer = bounds[rows] + runs["start"], pieces["starts"].take(rows)
+    starts = outer.values.to_numpy() + np.repeat(runs["start"], np.diff(outer.offsets))
     return (
-        pieces.drop_columns(["start", "piece"])
+        pieces.drop_columns(["starts", "piece"])
         .take(rows)
-        .append_column("start", pa.array(pieces["start"].to_numpy()[rows] + runs["start"]))
+        .append_column("starts", pa.ListArray.from_arrays(outer.offsets, starts))
         .append_column("piece", cut_out(data, firsts, firsts + runs["n_windows"] + (window - 1)))
         .append_column("anchor", pa.array(runs["anchor"].copy()))
     )
 
 
-def _sifted(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """The copies of earlier documents' pieces, and those others that may still share an anchor."""
-    is_copy = _follows_another_document(_numbered(pieces["piece"]), pieces)
-    others = pieces.filter(~is_copy)
-    anchors = _numbered(others["anchor"])
-    is_contested = np.isin(anchors, anchors[_follows_another_document(anchors, others)])
-    contested = others.filter(pc.or_(is_contested, others["is_open"]))
-    return pieces.filter(is_copy), contested.drop_columns("anchor")
+def _folded(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The copies of earlier documents' pieces, and the other pieces, once with all their starts."""
+    groups = pieces["piece"].dictionary_encode().indices.to_numpy()
+    is_copy = _follows_another_document(groups, pieces)
+    rows = np.flatnonzero(~is_copy)
+    rows = rows[groups[rows].argsort(kind="stable")]
+    firsts = np.flatnonzero(np.diff(groups[rows], prepend=-1))
+
+    starts = pieces["starts"].take(rows)
+    bounds = starts.offsets.take(np.append(firsts, len(rows)))
+    distinct = pieces.drop_columns("starts").take(rows[firsts])
+    all_starts = pa.ListArray.from_arrays(bounds, starts.values)
+    return pieces.filter(is_copy), distinct.append_column("starts", all_starts)
 
 
-def _numbered(values: pa.Array) -> np.ndarray:
-    """Number distinct values in the order of their first appearance."""
-    return values.dictionary_encode().indices.to_numpy()
+def _contested(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """The pieces whose anchor another document may have."""
+    leaders = leaders_of(pieces["anchor"].to_numpy())
+    is_kept = is_contested(leaders, pieces["doc_id"].to_numpy(), np.asarray(pieces["is_open"]))
+    return pieces.filter(is_kept).drop_columns("anchor")
 
 
 def _follows_another_document(groups: np.ndarray, pieces: pa.RecordBatch) -> np.ndarray:
@@ -123,6 +167,7 @@ def _follows_another_document(groups: np.ndarray, pieces: pa.RecordBatch) -> np.
 
 
 def _as_ranges(pieces: pa.RecordBatch, buckets: int) -> pa.Table:
-    starts = pieces["start"].to_numpy()
-    stops = starts + pc.binary_length(pieces["piece"]).to_numpy()
-    return packed_ranges(pieces["doc_id"].to_numpy(), starts, stops, buckets)
+    rows = pieces["starts"].value_parent_indices().to_numpy()
+    starts = pieces["starts"].flatten().to_numpy()
+    stops = starts + pc.binary_length(pieces["piece"]).to_numpy()[rows]
+    return packed_ranges(pieces["doc_id"].to_numpy()[rows], starts, stops, buckets)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.llm.batches import binary_array
-from wardsift.llm.corpus import as_bytes, texts_of
+from wardsift.llm.corpus import as_bytes, join_findings, texts_of
 from wardsift.llm.substrings.doubling import rank_windows
 from wardsift.llm.substrings.pieces import collapse_copies
 from wardsift.llm.substrings.spans import (
@@ -71,15 +71,21 @@ def _one_text_per_id(texts: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _later_windows(pieces: DataFrame, window: int, first_bytes: int, buckets: int) -> DataFrame:
-    """The `RANGES` of the windows whose rank an earlier document has."""
+    """The `RANGES` of the windows whose rank an earlier document has, at all a piece's `starts`."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids, starts = batch["doc_id"].to_numpy(), batch["position"].to_numpy()
             yield from packed_ranges(doc_ids, starts, starts + window, buckets).to_batches()
 
-    later = rank_windows(pieces, window, first_bytes).where("doc_id > first_doc_id")
-    return later.select("doc_id", "position").mapInArrow(pack, RANGES)
+    placed = pieces.withColumn("start", F.col("starts")[0])
+    later = rank_windows(placed, window, first_bytes).where("doc_id > first_doc_id")
+    recurring = placed.where(F.size("starts") > 1).select("doc_id", "start", "starts")
+    everywhere = join_findings(later, recurring, ["doc_id", "start"], "left").withColumn(
+        "place", F.explode(F.coalesce("starts", F.array("start")))
+    )
+    position = (F.col("position") - F.col("start") + F.col("place")).alias("position")
+    return everywhere.select("doc_id", position).mapInArrow(pack, RANGES)
 
 
 def _without_ranges(texts: MarkedTexts) -> pa.Table:

@@ -6,7 +6,7 @@ sixteen bytes. So they travel as arrays, one row per task and bucket of document
 
 import math
 from collections.abc import Callable
-from itertools import count
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +19,9 @@ from wardsift.runtime.session import shuffle_partitions
 
 RANGES = "bucket int, ranges binary"
 
-# A task holds about this much text, or what is derived from it, at a time.
-BUCKET_BYTES = 4 * 1024 * 1024
+# A task holds about this much text, or what is derived from it, at a time. Each such share sends
+# a row to every bucket, so smaller shares would cost rows by the square.
+BUCKET_BYTES = 16 * 1024 * 1024
 
 _RANGE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 
@@ -55,9 +56,25 @@ def per_bucket(rows: DataFrame) -> GroupedData:
     return rows.repartitionById(tasks, F.col("bucket")).groupBy("bucket")
 
 
+def packed_records(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One value for each slice of records: all their first bytes, all second ones, and so on.
+
+    That puts the bytes that hardly vary side by side, where a shuffle's compression finds them.
+    """
+    width, planes = records.itemsize, np.empty(records.nbytes, np.uint8)
+    grid = records.view(np.uint8, np.ndarray).reshape(-1, width)
+    for start, stop in pairwise(bounds.tolist()):
+        planes[start * width : stop * width].reshape(width, -1)[:] = grid[start:stop].T
+    return binary_array(planes, bounds * width)
+
+
 def records_of(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
-    """All records that the rows of a binary column hold."""
-    return flat_bytes(column.combine_chunks())[0].view(kind)
+    """All records that a column of `packed_records` holds."""
+    planes, bounds = flat_bytes(column.combine_chunks())
+    width, data = kind.itemsize, np.empty_like(planes)
+    for start, stop in pairwise(bounds.tolist()):
+        data[start:stop].reshape(-1, width)[:] = planes[start:stop].reshape(width, -1).T
+    return data.view(kind)
 
 
 def packed_ranges(
@@ -71,7 +88,7 @@ def packed_ranges(
 
     ranges = np.rec.fromarrays([doc_ids[firsts], starts[firsts], stops[lasts]], _RANGE)
     order, used, bounds = by_bucket(ranges["doc_id"] % buckets)
-    return pa.table({"bucket": used, "ranges": binary_array(ranges.take(order), bounds)})
+    return pa.table({"bucket": used, "ranges": packed_records(ranges.take(order), bounds)})
 
 
 def with_ranges(

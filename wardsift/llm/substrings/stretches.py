@@ -10,31 +10,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardsift.llm.batches import binary_array, cut_out, flat_bytes, text_batches
-from wardsift.llm.substrings.anchors import RUN, anchor_runs, short_anchor
+from wardsift.llm.batches import cut_out, flat_bytes, full_batches
+from wardsift.llm.substrings.anchors import anchor_runs, is_contested, leaders_of, short_anchor
 from wardsift.llm.substrings.spans import (
     BUCKET_BYTES,
     RANGES,
     MarkedTexts,
     by_bucket,
     packed_ranges,
+    packed_records,
     per_bucket,
     records_of,
     with_ranges,
 )
 from wardsift.runtime.scratch import materialize
 
-_MARKED_RUN = np.dtype([("run", RUN), ("is_shared", "?")])
+# The whole anchor picks the bucket, and there half of it tells nearly all anchors apart.
+_SENT_RUN = np.dtype(
+    [("anchor", "<i4"), ("doc_id", "<i8"), ("start", "<i4"), ("n_windows", "u1"), ("shared", "?")]
+)
 
 
 def shared_stretches(texts: DataFrame, window: int, buckets: int) -> DataFrame:
     """`doc_id`, `start` and `piece`: the stretches of windows with another document's anchor."""
 
     def shared_ranges(bucket: pa.Table) -> pa.Table:
-        marked, _ = _mark_shared(records_of(bucket["runs"], _MARKED_RUN))
-        runs = marked.compress(marked["is_shared"])["run"]
+        runs = records_of(bucket["runs"], _SENT_RUN)
+        leaders = leaders_of(runs["anchor"].copy())
+        runs = runs.compress(is_contested(leaders, runs["doc_id"].copy(), runs["shared"]))
         stops = runs["start"] + runs["n_windows"] + (window - 1)
-        return packed_ranges(runs["text"], runs["start"], stops, buckets)
+        return packed_ranges(runs["doc_id"], runs["start"], stops, buckets)
 
     dealt = texts.mapInArrow(partial(_deal_runs, window, buckets), "bucket int, runs binary")
     shared = materialize(per_bucket(dealt).applyInArrow(shared_ranges, RANGES), "shared")
@@ -44,31 +49,25 @@ def shared_stretches(texts: DataFrame, window: int, buckets: int) -> DataFrame:
 def _deal_runs(
     window: int, buckets: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, BUCKET_BYTES):
-        runs = anchor_runs(*flat_bytes(batch["text"]), window, short_anchor(window))
-        runs["text"] = batch["doc_id"].to_numpy()[runs["text"]]
-        marked = np.zeros(len(runs), _MARKED_RUN)
-        marked["run"] = runs
-        marked, is_first = _mark_shared(marked)
-
-        # One run is enough to tell a bucket that an anchor is shared. The others go anywhere.
-        runs, is_spare = marked["run"], marked["is_shared"] & ~is_first
-        order, used, bounds = by_bucket((runs["anchor"] ^ (runs["text"] * is_spare)) % buckets)
-        yield pa.record_batch({"bucket": used, "runs": binary_array(marked.take(order), bounds)})
-
-
-def _mark_shared(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort runs by anchor and mark the anchors of several documents; also flag each first run."""
-    marked = marked.take(marked["run"]["anchor"].argsort())
-    anchors, doc_ids = marked["run"]["anchor"], marked["run"]["text"]
-    is_first = np.ones(len(marked), bool)
-    is_first[1:] = anchors[1:] != anchors[:-1]
-    groups = is_first.cumsum() - 1
-
-    is_shared = np.zeros(len(marked), bool)
-    is_shared[groups[marked["is_shared"] | (~is_first & (doc_ids != np.roll(doc_ids, 1)))]] = True
-    marked["is_shared"] = is_shared[groups]
-    return marked, is_first
+    for batch in full_batches(batches, BUCKET_BYTES):
+        runs, targets = _addressed_runs(batch, window, buckets)
+        order, used, bounds = by_bucket(targets)
+        yield pa.record_batch({"bucket": used, "runs": packed_records(runs.take(order), bounds)})
+
+
+def _addressed_runs(
+    batch: pa.RecordBatch, window: int, buckets: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A batch's runs, marked if it alone shows them to be shared, and the bucket of each."""
+    runs = anchor_runs(*flat_bytes(batch["text"]), window, short_anchor(window))
+    anchors, doc_ids = runs["anchor"].copy(), batch["doc_id"].to_numpy()[runs["text"]]
+    leaders = leaders_of(anchors)
+    is_shared = is_contested(leaders, doc_ids, np.False_)
+
+    # One run is enough to tell a bucket that an anchor is shared. The others go by document.
+    is_spare = is_shared & (leaders != np.arange(len(runs)))
+    fields = [anchors >> 32, doc_ids, runs["start"], runs["n_windows"], is_shared]
+    return np.rec.fromarrays(fields, _SENT_RUN), np.where(is_spare, doc_ids, anchors) % buckets
 
 
 def _cut(texts: MarkedTexts) -> pa.Table:
