@@ -8,10 +8,11 @@ from itertools import combinations
 import pytest
 
 from tests.hospital import edit, score
-from tests.support import AS_IF_LARGE, rows_of, settings
+from tests.support import AS_IF_LARGE, rows_of, settings, shuffled_rows, written_frames
 from wardsift.model.declarations import BIGINT, DATE, TEXT, columns
 from wardsift.model.entities import GCS_SCORE, MART_TABLES, REGISTER, RETIRED_IDS
 from wardsift.model.source import EDIT_EVENTS, FACT_SIGNAL
+from wardsift.plans.identity import suggestions
 from wardsift.plans.identity.duplicates import persons
 from wardsift.plans.identity.merging import merge_patients, merged_patients
 from wardsift.plans.identity.suggestions import likely_duplicates
@@ -39,6 +40,21 @@ def groups_of(pairs):
     return set(groups.values())
 
 
+def namesakes(count):
+    """People who share each of their fields with many others, but few of whom are alike."""
+    draw = random.Random(3)
+    names = ["".join(draw.choices("abdefghiklmnoprstuvz", k=12)) for _ in range(80)]
+    days = [BORN + timedelta(days=draw.randrange(15_000)) for _ in range(40)]
+    return [tuple(map(draw.choice, (names[:40], names[40:], days))) for _ in range(count)]
+
+
+def rows_moved(build):
+    """The number of rows that are shuffled or written on the way to a result."""
+    with written_frames() as frames:
+        frames.append(build())
+    return sum(sum(shuffled_rows(frame)) + frame.count() for frame in frames)
+
+
 def test_exact_evidence_links_through_chains_but_placeholders_do_not(spark):
     found = persons(
         records(
@@ -175,6 +191,24 @@ def test_every_planted_duplicate_with_up_to_two_faults_is_found(spark):
     assert planted <= set(found) and len(found) <= 1.05 * len(planted)
 
 
+def test_sharing_a_field_with_others_moves_no_shortened_forms(spark):
+    people = records(spark, *namesakes(400))
+    assert rows_moved(lambda: likely_duplicates(people)) < 35 * 400
+
+
+def test_splitting_crowded_groups_changes_no_suggestion(spark, monkeypatch):
+    draw = random.Random(4)
+
+    def person():
+        names = ["".join(draw.choices("ab𠀀", k=draw.randint(0, 4))) for _ in range(2)]
+        return *names, draw.choice([None, *(BORN + timedelta(days=9 * n) for n in range(9))]), None
+
+    people = local_frame(spark, [(draw.randrange(250), *person()) for _ in range(300)], RECORD)
+    within_tasks = rows_of(likely_duplicates(people))
+    monkeypatch.setattr(suggestions, "_MOST_CHARACTERS", 40)
+    assert len(within_tasks) > 300 and rows_of(likely_duplicates(people)) == within_tasks
+
+
 def test_a_stopped_merge_is_finished_and_new_rows_go_to_the_survivor(spark, hospital, monkeypatch):
     def merge(*ids):
         schema = columns(patient_id=BIGINT, person_id=BIGINT)
