@@ -8,13 +8,14 @@ from itertools import combinations
 import pytest
 
 from tests.hospital import edit, score
-from tests.support import AS_IF_LARGE, rows_of, settings, shuffled_rows, written_frames
+from tests.support import AS_IF_LARGE, add_file, rows_of, settings, shuffled_rows, written_frames
 from wardsift.model.declarations import BIGINT, DATE, TEXT, columns
 from wardsift.model.entities import GCS_SCORE, MART_TABLES, REGISTER, RETIRED_IDS
-from wardsift.model.source import EDIT_EVENTS, FACT_SIGNAL
+from wardsift.model.source import DIM_PATIENT, EDIT_EVENTS, FACT_SIGNAL
 from wardsift.plans.identity import suggestions
 from wardsift.plans.identity.duplicates import persons
 from wardsift.plans.identity.merging import merge_patients, merged_patients
+from wardsift.plans.identity.queries import duplicate_patient_suggestions
 from wardsift.plans.identity.suggestions import likely_duplicates
 from wardsift.plans.review.register import apply_edits
 from wardsift.runtime.local import local_frame
@@ -196,6 +197,13 @@ def test_sharing_a_field_with_others_moves_no_shortened_forms(spark):
     assert rows_moved(lambda: likely_duplicates(people)) < 35 * 400
 
 
+def test_suggestions_from_the_patient_table_move_few_rows_per_patient(spark, tmp_path):
+    people = enumerate(namesakes(800))
+    rows = [dict(zip(RECORD.names, (number, *person)), src_seq=number) for number, person in people]
+    add_file(tmp_path, DIM_PATIENT.name, DIM_PATIENT.schema, rows)
+    assert rows_moved(lambda: duplicate_patient_suggestions(spark, str(tmp_path))) < 35 * 800
+
+
 def test_splitting_crowded_groups_changes_no_suggestion(spark, monkeypatch):
     draw = random.Random(4)
 
