@@ -204,6 +204,28 @@ def test_suggestions_from_the_patient_table_move_few_rows_per_patient(spark, tmp
     assert rows_moved(lambda: duplicate_patient_suggestions(spark, str(tmp_path))) < 35 * 800
 
 
+def test_a_record_is_moved_once_per_field_and_not_once_per_way_to_differ(spark):
+    people = records(spark, *namesakes(800))
+    assert rows_moved(lambda: likely_duplicates(people)) < 11 * 800
+
+
+def test_one_very_common_name_changes_no_suggestion_and_no_id_takes_no_part(spark, monkeypatch):
+    draw = random.Random(5)
+
+    def person():
+        last, first = ("".join(draw.choices("abc", k=draw.randint(0, 4))) for _ in range(2))
+        days = [None, date(1961, 7, 3), *(BORN + timedelta(days=9 * n) for n in range(9))]
+        return last, draw.choice([first, "abca"]), draw.choice(days), None
+
+    people = [(draw.randrange(250), *person()) for _ in range(300)]
+    within_tasks = rows_of(likely_duplicates(local_frame(spark, people, RECORD)))
+    people += [(None, *person()) for _ in range(20)]
+    monkeypatch.setattr(suggestions, "_MOST_CHARACTERS", 1000)
+    with settings(spark, AS_IF_LARGE):
+        found = rows_of(likely_duplicates(local_frame(spark, people, RECORD)))
+    assert len(within_tasks) > 300 and found == within_tasks
+
+
 def test_splitting_crowded_groups_changes_no_suggestion(spark, monkeypatch):
     draw = random.Random(4)
 
