Stop benchmark_contamination (op3) from shuffling the corpus

Symptom: Looking for benchmark passages shuffled 1.14 times the input, although few documents have a hit.
Evidence: On 0.51 GB, 563 of 581 shuffled MB were the texts of all 256,410 documents, sent to a sort-merge join only to fetch the words of the 6,863 with a seed hit.
Fix: Where the benchmark's seeds are broadcast anyway (measured, 16 MiB at most by default), verify each hit in the task that reads the text; nothing of the corpus is broadcast, and a larger benchmark keeps the salted joins.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 282 -> 187 s, shuffle 0.71 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.61 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 207 -> 76 MB; at 6 GB of input CPU 1085 -> 874 s, shuffle 7.07 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 6.07 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 173 -> 84 MB; with hot keys, at 0.6 GB of input CPU 174 -> 128 s, shuffle 0.22 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 140 -> 76 MB.

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from wardsift.llm.arrays import bind, indices
 from wardsift.llm.corpus import join_findings, texts_of
-from wardsift.operators.joins import join_per_key
-from wardsift.runtime.scratch import materialize
+from wardsift.operators.joins import fits_broadcast, join_per_key
+from wardsift.runtime.scratch import Sized, materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -81,8 +81,9 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """`doc_id`, `item_id` and `word`, the seed's place in the document, for each verified hit.
 
-    Words are lower-cased runs of letters and digits, so case and punctuation hide nothing. Where
-    the benchmark is too large to broadcast, the seeds of a much-copied passage are salted.
+    Words are lower-cased runs of letters and digits, so case and punctuation hide nothing. The
+    texts are read once and not shuffled, unless the benchmark is too large to broadcast. In that
+    case, the seeds of a much-copied passage are salted.
     """
     items = benchmark.select("item_id", _word_hashes().alias("words"))
     mask_length = F.get(F.lit(list(map(len, overlap.masks))), "mask")
@@ -95,22 +96,31 @@ def benchmark_overlaps(
     )
     index = materialize(item_seeds.distinct(), "benchmark-seeds")
 
-    # Words are fetched only for the documents with a hit, so that a seed's row stays narrow.
-    texts = texts_of(documents)
-    seeds = _seeds(texts.select("doc_id", _word_hashes().alias("words")), overlap).drop("words")
     known = index.reduced(lambda rows: rows.select("seed").distinct())
-    hits = join_per_key(seeds, known, ["seed"], "left_semi")
-    own_hits = F.collect_set(F.struct("word", "seed")).alias("hits")
-    per_document = materialize(hits.groupBy("doc_id").agg(own_hits), "hits")
-    suspects = join_findings(texts, per_document.rows, "doc_id").withColumn("words", _word_hashes())
-    around = suspects.select("doc_id", "words", F.inline_outer("hits")).select(
-        "doc_id", "word", "seed", _surroundings(overlap).alias("own_words")
-    )
+    hits = _seed_hits(texts_of(documents), known, overlap)
+    around = hits.select("doc_id", "word", "seed", _surroundings(overlap).alias("own_words"))
 
     verified = join_per_key(around, index, ["seed"], "inner").where(_has_close_window(overlap))
     return verified.select("doc_id", "item_id", "word")
 
 
+def _seed_hits(texts: DataFrame, known: Sized, overlap: Overlap) -> DataFrame:
+    """`doc_id`, `word`, `seed` and the text's `words`, wherever a text has a `known` seed.
+
+    Broadcast seeds are looked up by the task that reads the text, which has its words at hand.
+    """
+    seeds = _seeds(texts.select("doc_id", _word_hashes().alias("words")), overlap)
+    if fits_broadcast(known):
+        return join_per_key(seeds, known, ["seed"], "left_semi")
+
+    # A shuffled seed's row has to stay narrow, so the words are fetched again for the hits.
+    hits = join_per_key(seeds.drop("words"), known, ["seed"], "left_semi")
+    own_hits = F.collect_set(F.struct("word", "seed")).alias("hits")
+    per_document = materialize(hits.groupBy("doc_id").agg(own_hits), "hits")
+    suspects = join_findings(texts, per_document.rows, "doc_id").withColumn("words", _word_hashes())
+    return suspects.select("doc_id", "words", F.inline_outer("hits"))
+
+
 def _word_hashes() -> Column:
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     return F.transform(words, lambda word: F.xxhash64(word))
