@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.hospital import edit, score
-from tests.support import AS_IF_LARGE, plan_of, settings, shuffled_rows, written_frames
+from tests.support import AS_IF_LARGE, plan_of, rows_of, settings, shuffled_rows, written_frames
 from wardsift.cli.main import main
 from wardsift.model.entities import GCS_SCORE, PATIENTS, REGISTER
 from wardsift.model.source import EDIT_EVENTS, FACT_SIGNAL
@@ -18,6 +18,8 @@ from wardsift.plans.review.screening import screen_without_mart
 from wardsift.sources.mart import Mart
 from wardsift.sources.warehouse import ParquetWarehouse
 from wardsift.streaming.latest import LatestReadings
+from wardsift.streaming.review import track_worklists
+from wardsift.streaming.running import read_once
 
 
 @pytest.fixture
@@ -42,6 +44,23 @@ def test_one_new_signal_shuffles_only_its_own_series(spark, sample_source):
     assert max(count for frame in frames for count in shuffled_rows(frame)) < 5
 
 
+def test_live_worklists_read_each_arrived_row_once(hospital):
+    hospital.sync(PATIENTS)
+    blank, behind_it = score(1, "2026-07-01 00:00", None), score(1, "2026-07-01 00:00:00.5", 3)
+    hospital.add(FACT_SIGNAL, blank, behind_it)
+    tables = FACT_SIGNAL, EDIT_EVENTS
+    job = track_worklists(*(hospital.source.stream(table, 1) for table in tables), hospital.mart)
+    job.awaitTermination()
+    arrived = sum(hospital.source.read(table).count() for table in tables)
+    assert sum(batch.numInputRows for batch in job.recentProgress) == arrived
+
+
+def test_a_batch_that_is_read_once_is_not_packed_into_fewer_tasks(spark):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    with read_once(spark.range(100 * tasks, numPartitions=tasks)) as batch:
+        assert rows_of(batch.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * tasks
+
+
 def test_one_edit_shuffles_only_its_patients_decision(spark, sample_source, hospital):
     mart = Mart.trial(spark, sample_source.folder)
     (patient,) = mart.read(REGISTER).join(mart.read(PATIENTS), "patient_id").first()[:1]

@@ -226,6 +226,29 @@ def test_a_decision_moves_a_patient_and_a_delayed_older_edit_does_not(hospital):
     assert rows_of(hospital.mart.read(review.LIVE_WORKLIST_SIZES), "patients") == [(1,)] * 3
 
 
+@pytest.mark.parametrize("sizes", [{}, AS_IF_LARGE], ids=["small batches", "large batches"])
+def test_lists_follow_batches_of_only_scores_only_edits_or_nothing_of_use(spark, hospital, sizes):
+    def lists_after(table, *rows):
+        hospital.add(table, *rows)
+        signals, edits = map(hospital.source.stream, (FACT_SIGNAL, EDIT_EVENTS))
+        with settings(spark, sizes):
+            review.track_worklists(signals, edits, hospital.mart).awaitTermination()
+        return rows_of(hospital.mart.read(review.LIVE_WORKLISTS))
+
+    hospital.sync(PATIENTS)
+    at_first = [(1, "included", 1, 9.5), (2, "pending", 1, 7), (3, "pending", 2, None)]
+    assert lists_after(EDIT_EVENTS) == at_first
+    assert lists_after(FACT_SIGNAL, score(3, None, 3), diagnosis(3)) == at_first
+
+    scores = [score(3, "2026-07-01 00:00", 4)] * 2 + [score(None, "2026-07-01 00:00", 5)]
+    scores += [score(2, "2026-05-01 02:00:00.5", 3), score(1, "1500-01-01 00:00", 3)]
+    scored = [(1, "included", 1, 9.5), (2, "pending", 2, 7), (3, "pending", 1, 4)]
+    assert lists_after(FACT_SIGNAL, *scores) == scored
+
+    edits = [edit(1, None, seq=900)] * 2 + [edit(None, "Ja"), edit(2, "Ja", seq=None), edit(3, "?")]
+    assert lists_after(EDIT_EVENTS, *edits) == [(1, "pending", 2, 9.5), (2, "pending", 1, 7)]
+
+
 def test_the_service_publishes_what_the_batch_jobs_give(spark, awkward_tables):
     folder = str(awkward_tables)
     source, mart = ParquetWarehouse(spark, folder), Mart.trial(spark, folder)

Read each micro-batch of stream_worklists once

Symptom: Keeping the live worklists current read every arriving signal and edit four times.
Evidence: On 0.10 GB, four stages each scanned all 5,555,663 source rows: for the touched patients, the decisions, the newest scores and the scores hidden by a blank. Filters on a micro-batch do not reach its files.
Fix: Write the batch's scores and edits once to a scratch table, which is read with as many tasks and freed after the batch, and take the touched patients from the already reduced scores and edits.
Effect: at 1 GB of input CPU 471 -> 422 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 1.79 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 263 -> 263 MB; at 6 GB of input CPU 1694 -> 1446 s, shuffle 2.78 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 27.15 -> 11.49 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 384 -> 384 MB; with hot keys, at 1 GB of input CPU 506 -> 448 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 1.78 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 262 -> 262 MB.

@@ -44,8 +44,11 @@ class LatestReadings:
     name: str = "latest_values"
     parameters: Collection[int] = tuple(codes.SERIES_PARAMETERS.values())
 
-    def absorb(self, signals: DataFrame) -> None:
-        """Take in a batch of signals, writing only the series that it moves forward."""
+    def absorb(self, signals: DataFrame) -> DataFrame:
+        """Take in a batch of signals, writing only the series that it moves forward.
+
+        Returns the `patient_id`, perhaps repeated, of everyone whose readings it may have changed.
+        """
         latest, blanks = self._latest(), self.mart.table(Entity(f"{self.name}_blanks", _BLANKS))
         dated = dated_signals(signals, self.parameters)
         if blanks.exists():
@@ -59,6 +62,7 @@ class LatestReadings:
         latest.upsert(_moved_forward(stored, summaries.rows.select(_LATEST.names)))
         blanks.append(summaries.rows.dropna(subset="blank_second"))
         self.mart.compact_crowded(latest.entity, blanks.entity)
+        return summaries.rows.select("patient_id")
 
     def per_patient(self, among: Sized | None = None) -> DataFrame:
         """The last known score, last score time and newest consent codes, of all or of some ids."""

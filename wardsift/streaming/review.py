@@ -32,7 +32,7 @@ from wardsift.runtime.concurrency import side_by_side
 from wardsift.runtime.scratch import Sized, materialize, scratch_scope
 from wardsift.sources.mart import Mart
 from wardsift.streaming.latest import LatestReadings
-from wardsift.streaming.running import checkpoint_in, start_stream
+from wardsift.streaming.running import checkpoint_in, read_once, start_stream
 
 REGISTER_COUNTS = Entity("register_counts", PUBLISHED_SIZES.schema)
 LIVE_WORKLISTS = Entity(
@@ -126,13 +126,11 @@ def track_worklists(
 
     def absorb_and_publish(arrived: DataFrame) -> None:
         nonlocal shown_versions
-        batch = mart.under_survivors(arrived)
-        touched = materialize(batch.select("patient_id").distinct(), "touched")
-        side_by_side(
-            mart.spark,
-            lambda: scores.absorb(batch),
-            lambda: _absorb_decisions(mart, batch.dropna(subset="seq"), touched),
-        )
+        with read_once(mart.under_survivors(arrived)) as batch:
+            scored, edited = side_by_side(
+                mart.spark, lambda: scores.absorb(batch), lambda: _absorb_decisions(mart, batch)
+            )
+        touched = materialize(scored.union(edited).distinct(), "touched")
         versions = _stored_versions(mart)
         _publish_if_changed(mart, scores, touched if versions == shown_versions else None)
         shown_versions = versions
@@ -145,13 +143,18 @@ def _stored_versions(mart: Mart) -> tuple[int, int]:
     return mart.table(PATIENTS).version(), mart.table(REGISTER).version()
 
 
-def _absorb_decisions(mart: Mart, edits: DataFrame, patients: Sized) -> None:
+def _absorb_decisions(mart: Mart, batch: DataFrame) -> DataFrame:
+    """Store a batch's newer decisions, and return the `patient_id` of everyone it has edits for."""
     table = mart.table(_LIVE_DECISIONS)
-    applied = table.read(among=patients).select("patient_id", F.col("seq").alias("applied_seq"))
-    last_edits = last_per_key(edits, ["patient_id"], "seq").join(applied, "patient_id", "left")
+    # Unlike `dropna`, this filter reaches Parquet, which then skips the signals.
+    edits = batch.where(F.col("seq").isNotNull()).select(_LIVE_DECISIONS.schema.names)
+    last_edits = materialize(last_per_key(edits, ["patient_id"], "seq"), "edits")
+    edited = last_edits.reduced(lambda rows: rows.select("patient_id"))
+    applied = table.read(among=edited).select("patient_id", F.col("seq").alias("applied_seq"))
     is_newer = F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq"))
-    table.upsert(last_edits.where(is_newer))
+    table.upsert(last_edits.rows.join(applied, "patient_id", "left").where(is_newer))
     mart.compact_crowded(_LIVE_DECISIONS)
+    return edited.rows
 
 
 def _publish_if_changed(mart: Mart, scores: LatestReadings, among: Sized | None) -> None:

@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardsift.runtime.scratch import scratch_scope
-from wardsift.runtime.session import is_local
+from wardsift.runtime.scratch import materialize, scratch_scope
+from wardsift.runtime.session import is_local, setting
 from wardsift.sources.mart import Mart
 
 # One state row per patient or stay outgrows an executor's heap.
@@ -45,6 +45,19 @@ def start_stream(
         return writer.trigger(**trigger).foreachBatch(apply_in_scope).start()
 
 
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch as a scratch table, since each use of the batch itself reads all its files.
+
+    Within the block, about as many tasks read the table as wrote it. Spark would otherwise pack
+    the small files of a filtered batch into fewer tasks, each with more rows to sort.
+    """
+    spark, rows = batch.sparkSession, materialize(batch, "batch").rows
+    tasks = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
+    with setting(spark, "spark.sql.files.minPartitionNum", str(tasks)):
+        yield rows
+
+
 def as_interval(duration: timedelta) -> str:
     """A duration as Spark's triggers, windows and watermarks take it."""
     return f"{duration // timedelta(milliseconds=1)} milliseconds"
